@@ -1,0 +1,108 @@
+"""Sequential Huffman JPEG (ITU-T T.81), grey or YCbCr, for executors without Pillow."""
+
+import functools
+import re
+import struct
+
+import numpy as np
+
+_SEQUENTIAL_FRAMES, _HUFFMAN_TABLES, _SCAN, _QUANTIZERS, _RESTART_INTERVAL = (0xC0, 0xC1), 0xC4, 0xDA, 0xDB, 0xDD
+# The JFIF conversion: what a unit of Y, of Cb and of Cr adds to red, green and blue.
+_YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], np.float32)
+
+Codes = list[tuple[int, int, int]]
+
+
+def decode_jpeg(content: bytes) -> np.ndarray:
+    quantizers, codes, frame, interval = {}, {}, b"", 0
+    marker, at = None, 2
+    while marker != _SCAN:
+        while content[at + 1] == 0xFF:
+            at += 1
+        marker, size = struct.unpack_from(">xBH", content, at)
+        body, at = content[at + 4 : at + 2 + size], at + 2 + size
+        if marker in _SEQUENTIAL_FRAMES:
+            frame = body
+        elif marker == _RESTART_INTERVAL:
+            interval = int.from_bytes(body)
+        while marker == _QUANTIZERS and body:
+            table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
+            quantizers[body[0] & 15], body = table.astype(np.float32), body[1 + table.nbytes :]
+        while marker == _HUFFMAN_TABLES and body:
+            end = 17 + sum(body[1:17])
+            codes[body[0]], body = _code_lookup(body[1:end]), body[end:]
+
+    precision, height, width, n_planes = struct.unpack_from(">BHHB", frame)
+    if precision != 8 or n_planes not in (1, 3) or body[0] != n_planes:
+        raise ValueError("unsupported JPEG variant")
+    sampling = [divmod(factors, 16) for factors in frame[7::3]] if n_planes == 3 else [(1, 1)]
+    max_across, max_down = map(max, zip(*sampling))
+    columns, rows = -(-width // (8 * max_across)), -(-height // (8 * max_down))
+    unit = [
+        (plane, codes[choice >> 4], codes[16 | choice & 15])
+        for plane, ((across, down), choice) in enumerate(zip(sampling, body[2::2]))
+        for _ in range(across * down)
+    ]
+
+    scan = re.split(rb"\xff[^\x00\xd0-\xd7]", content[at:], maxsplit=1)[0]
+    stretches = re.split(rb"\xff[\xd0-\xd7]", scan)
+    interval = interval or rows * columns
+    sizes = [min(interval, rows * columns - start) for start in range(0, rows * columns, interval)]
+    coefficients = np.concatenate([_read_units(stretches[index], unit, size) for index, size in enumerate(sizes)])
+
+    planes = []
+    for plane, (across, down) in enumerate(sampling):
+        blocks = coefficients[:, [owner == plane for owner, _, _ in unit]] * quantizers[frame[8 + 3 * plane]]
+        tiles = (blocks.reshape(-1, 64) @ _cosine_basis()).reshape(rows, columns, down, across, 8, 8)
+        samples = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1).round().clip(-128, 127)
+        planes.append(samples.repeat(max_down // down, 0).repeat(max_across // across, 1)[:height, :width])
+    pixels = np.stack(planes, axis=2) @ _YCBCR_TO_RGB[:n_planes]
+    return (pixels + 128.5).clip(0, 255).astype(np.uint8)
+
+
+def _read_units(stuffed: bytes, unit: list[tuple[int, Codes, Codes]], n_units: int) -> np.ndarray:
+    """The quantized coefficients of the coding units between two restarts, in zigzag order."""
+    data = stuffed.replace(b"\xff\x00", b"\xff")
+    if n_units * len(unit) > 4 * len(data):
+        raise ValueError("too few bytes for the declared size")
+    windows = (np.ndarray(len(data), ">u8", data + bytes(7), strides=1) >> 24).tolist()
+    coefficients = np.zeros((n_units, len(unit), 64), np.float32)
+    cells = memoryview(coefficients.reshape(-1))
+    last_dc, position = [0, 0, 0], 0
+    for block, (plane, codes, ac_codes) in enumerate(unit * n_units):
+        first = cell = 64 * block
+        while cell < first + 64:
+            bits = windows[position >> 3] >> 8 - (position & 7)
+            length, zeros, size = codes[bits >> 16 & 0xFFFF]
+            position += length + size
+            cell += zeros
+            if size:
+                ones = (1 << size) - 1
+                value = bits >> 32 - length - size & ones
+                cells[cell] = value if value > ones >> 1 else value - ones
+            elif zeros != 15 and cell > first:
+                break
+            cell, codes = cell + 1, ac_codes
+        cells[first] = last_dc[plane] = last_dc[plane] + cells[first]
+    if position > 8 * len(data):
+        raise ValueError("the scan is cut short")
+    return coefficients
+
+
+@functools.lru_cache(maxsize=32)
+def _code_lookup(table: bytes) -> Codes:
+    """For each value of the next 16 bits: the code's length, the zeros to skip and the bits of the coefficient."""
+    lengths = [length for length, count in enumerate(table[:16], 1) for _ in range(count)]
+    lookup = []
+    for length, symbol in zip(lengths, table[16:]):
+        lookup += [(length, symbol >> 4, symbol & 15)] * (1 << 16 - length)
+    return lookup
+
+
+@functools.cache
+def _cosine_basis() -> np.ndarray:
+    """The 8 x 8 pattern of each coefficient, in zigzag order."""
+    waves = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+    waves[0] /= np.sqrt(2)
+    zigzag = sorted(np.ndindex(8, 8), key=lambda cell: (sum(cell), cell[0] if sum(cell) % 2 else cell[1]))
+    return np.array([np.outer(waves[row], waves[column]).ravel() for row, column in zigzag], np.float32)

@@ -1,0 +1,148 @@
+"""Decoding one image file to RGB.
+
+Pillow does it wherever the executors have it. Without it, small NumPy decoders cover the common variants: PNG
+without interlacing, sequential JPEG, the first frame of a GIF, and uncompressed true-colour BMP.
+"""
+
+import io
+import struct
+import zlib
+
+import numpy as np
+
+from boxframe.formats.jpeg import decode_jpeg
+
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
+# Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+_PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def decode_image(content: bytes) -> np.ndarray | None:
+    """``height x width x 3`` bytes, with grey repeated and alpha dropped. None unless the file decodes in full."""
+    if Image is not None:
+        return _decode_with_pillow(content)
+    decoders = {b"\xff\xd8": decode_jpeg, b"\x89P": _decode_png, b"GI": _decode_gif, b"BM": _decode_bmp}
+    try:
+        pixels = decoders[content[:2]](content)
+    except (ValueError, LookupError, ArithmeticError, struct.error, zlib.error):
+        return None
+    return pixels[..., :3] if pixels.shape[2] >= 3 else pixels[..., :1].repeat(3, axis=2)
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray | None:
+    try:
+        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
+        return None
+
+
+def _decode_bmp(content: bytes) -> np.ndarray:
+    start, _, width, height, _, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
+    if bits not in (24, 32) or compression:
+        raise ValueError("unsupported BMP variant")
+    row_bytes = width * bits // 8
+    stride = row_bytes + -row_bytes % 4
+    rows = np.frombuffer(content, np.uint8, stride * abs(height), start).reshape(-1, stride)
+    pixels = rows[:, :row_bytes].reshape(-1, width, bits // 8)[..., 2::-1]
+    return pixels[::-1] if height > 0 else pixels
+
+
+def _decode_png(content: bytes) -> np.ndarray:
+    chunks, at = {}, 8
+    while at + 8 <= len(content):
+        size, kind = struct.unpack_from(">I4s", content, at)
+        chunks.setdefault(kind, bytearray()).extend(content[at + 8 : at + 8 + size])
+        at += size + 12
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if interlaced:
+        raise ValueError("unsupported PNG variant")
+    pixel_bits = _PNG_CHANNELS[colour] * depth
+    line_bytes = 1 + (width * pixel_bits + 7) // 8
+    raw = zlib.decompressobj().decompress(chunks[b"IDAT"], height * line_bytes)
+    lines = np.frombuffer(raw, np.uint8).reshape(height, line_bytes)
+    samples = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, -1, max(pixel_bits // 8, 1)))
+    if depth == 16:
+        samples = samples[..., ::2]
+    elif depth < 8:
+        levels = (1 << depth) - 1
+        packed = samples >> np.arange(8 - depth, -1, -depth, dtype=np.uint8) & levels
+        samples = packed.reshape(height, -1, 1)[:, :width] * (1 if colour == 3 else 255 // levels)
+    return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]] if colour == 3 else samples
+
+
+def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Undo PNG's row filters: 0 none, 1 left, 2 above, 3 their average, 4 Paeth."""
+    if filters.max() <= 2:
+        samples = np.where((filters == 1)[:, None, None], residuals.cumsum(axis=1, dtype=np.uint8), residuals)
+        for row in np.flatnonzero(filters[1:] == 2):
+            samples[row + 1] += samples[row]
+        return samples
+
+    # A pixel depends on those to its left and above, so each anti-diagonal can be restored at once.
+    height, width, channels = residuals.shape
+    grid = np.zeros((height + 1, width + 1, channels), np.int16)
+    grid[1:, 1:] = residuals
+    flat = grid.reshape(-1, channels)
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
+        start, stop = top * width + diagonal, bottom * width + diagonal + 1
+        here, left, above, corner = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
+        to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+        paeth = np.where(to_left <= np.minimum(to_above, to_corner), left, np.where(to_above <= to_corner, above, corner))
+        here += filters[top - 1 : bottom, None].choose((0, left, above, (left + above) >> 1, paeth))
+        here &= 255
+    return grid[1:, 1:].astype(np.uint8)
+
+
+def _decode_gif(content: bytes) -> np.ndarray:
+    stream = io.BytesIO(content)
+
+    def read_palette(flags: int) -> bytes:
+        return stream.read(6 << (flags & 7)) if flags & 0x80 else b""
+
+    def read_blocks() -> bytes:
+        return b"".join(iter(lambda: stream.read(stream.read(1)[0]), b""))
+
+    width, height, flags = struct.unpack("<6xHHB2x", stream.read(13))
+    palette = read_palette(flags)
+    while stream.read(1) == b"!":
+        stream.read(1)
+        read_blocks()
+    left, top, frame_width, frame_height, flags = struct.unpack("<4HB", stream.read(9))
+    palette = read_palette(flags) or palette
+    indexes = np.frombuffer(_expand_lzw(stream.read(1)[0], read_blocks()), np.uint8, frame_width * frame_height)
+    rows = np.arange(top, top + frame_height)
+    if flags & 0x40:
+        rows = np.concatenate([rows[::8], rows[4::8], rows[2::4], rows[1::2]])
+    canvas = np.zeros((height, width), np.uint8)
+    canvas[rows, left : left + frame_width] = indexes.reshape(frame_height, frame_width)
+    return np.frombuffer(palette, np.uint8).reshape(-1, 3)[canvas]
+
+
+def _expand_lzw(root_bits: int, data: bytes) -> bytes:
+    roots = [bytes([value]) for value in range(1 << root_bits)] + [b"", b""]
+    clear, end = len(roots) - 2, len(roots) - 1
+    table, previous, parts = roots.copy(), b"", []
+    bits, n_bits, code_bits = 0, 0, root_bits + 1
+    for byte in data:
+        bits |= byte << n_bits
+        n_bits += 8
+        while n_bits >= code_bits:
+            code = bits & (1 << code_bits) - 1
+            bits >>= code_bits
+            n_bits -= code_bits
+            if code == end:
+                return b"".join(parts)
+            if code == clear:
+                table, previous, code_bits = roots.copy(), b"", root_bits + 1
+                continue
+            entry = previous + previous[:1] if code == len(table) else table[code]
+            if previous and len(table) < 4096:
+                table.append(previous + entry[:1])
+                code_bits += len(table) == 1 << code_bits and code_bits < 12
+            parts.append(previous := entry)
+    return b"".join(parts)
