@@ -30,8 +30,8 @@ def csv_fields(record: Column) -> Column:
     """The fields of one CSV record, unquoted and untrimmed. A backslash is an ordinary character."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner, rest = (F.regexp_extract(field, rf"(?s){_QUOTED}(.*)", part) for part in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))

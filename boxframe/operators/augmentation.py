@@ -110,13 +110,13 @@ def crop_images(images: DataFrame, window: Column, min_covered: Column | float =
     def moved(box: Column) -> Column:
         return box_in_window(box, window, F.col("width"), F.col("height"))
 
-    changes = {
-        "boxes": F.transform(F.filter("boxes", is_kept), moved),
-        "lost_boxes": F.filter("boxes", lambda box: ~is_kept(box)),
-        "width": window["w"],
-        "height": window["h"],
-    }
-    return add_edit(placed.withColumns(changes), pixels.crop, *(window[name] for name in "xywh"))
+    # The size changes in a step of its own: within one projection, the lambdas would see the new size.
+    cropped = (
+        placed.withColumn("lost_boxes", F.filter("boxes", lambda box: ~is_kept(box)))
+        .withColumn("boxes", F.transform(F.filter("boxes", is_kept), moved))
+        .withColumns({"width": window["w"], "height": window["h"]})
+    )
+    return add_edit(cropped, pixels.crop, *(window[name] for name in "xywh"))
 
 
 def _find_window(source: Column, limits: WindowLimits, suits: Callable[[Column], Column] | None = None) -> Column:

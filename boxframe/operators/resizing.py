@@ -29,5 +29,5 @@ def resize_to_range(images: DataFrame, short_side: int, long_side: int) -> DataF
 def pad_to_square(images: DataFrame, side: int) -> DataFrame:
     """Put each image at the top left of a black square, and shrink its boxes to their share of that square."""
     boxes = F.transform("boxes", lambda box: scale_box(box, F.col("width") / side, F.col("height") / side))
-    padded = images.withColumns({"boxes": boxes, "width": F.lit(side).cast("long"), "height": F.lit(side).cast("long")})
+    padded = images.withColumn("boxes", boxes).withColumns(dict.fromkeys(("width", "height"), F.lit(side).cast("long")))
     return add_edit(padded, pixels.crop, 0, 0, side, side)
