@@ -1,0 +1,141 @@
+"""A baseline detector that Spark fits for all runs at once, to check a dataset before GPU time is spent on it.
+
+It proposes regions of even colour, scores each by a ridge regression on its overlap with an object, and names it
+after the class with the nearest mean colour. Both fits depend on the data only through sums, called evidence here.
+Evidence is aggregated like any other sum, and continuing a run means adding to that run's evidence. The fit is exact
+after one pass, so steps only number the checkpoints.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boxframe.functions.boxes import CORNERS
+from boxframe.functions.numbers import seeded_hash
+from boxframe.models.box_classifier import corner_array
+from boxframe.models.features import N_BOX_FEATURES, box_colours, box_features, propose_boxes
+from boxframe.operators.greedy import overlap
+from boxframe.operators.images import attach_images, probe_images
+from boxframe.operators.lineage import chain_totals
+from boxframe.operators.rendering import render_images
+from boxframe.operators.resizing import resize_to_shape
+from boxframe.operators.skew import lookup, task_count
+from boxframe.sources.tables import VERSION
+from boxframe.tasks import flat_map
+from boxframe.workspace import materialize
+
+INPUT_SIDE = 48
+# A family trades accuracy for speed by how densely it searches.
+SEARCH_GRIDS = {"faster_rcnn": 12, "ssd": 9, "ssd_mobilenet": 7}
+TRAINING_GRID = 6
+RIDGE = 0.3
+
+_OBJECTNESS = "objectness"
+_CLASS_PREFIX = "class "
+
+
+def detector_inputs(manifest: DataFrame, image_files: DataFrame | None) -> DataFrame:
+    """Add each image's small square of ``pixels``, which is all that later steps read."""
+    attached = attach_images(manifest.repartition(task_count(manifest), "file_id"), image_files)
+    return render_images(resize_to_shape(probe_images(attached), INPUT_SIDE, INPUT_SIDE))
+
+
+def fit_checkpoints(runs: DataFrame, inputs: DataFrame, n_checkpoints: int) -> DataFrame:
+    """Each run's checkpoints: ``step``, ``model_name``, ``weights`` and ``classes``.
+
+    Checkpoint k has seen the evidence of all the run's ancestors and k parts of its own version's training images.
+    """
+    own = materialize(_gather_evidence(inputs.where("split = 'train'"), n_checkpoints), "evidence")
+    whole = lookup(runs, own.where(F.col("part") == n_checkpoints), VERSION)
+    inherited = chain_totals(whole, F.col("evidence"), _add_evidence).selectExpr("run_id AS prev_run_id", "total")
+    names = inputs.select(*VERSION, F.inline("boxes")).groupBy(*VERSION)
+    names = names.agg(F.sort_array(F.collect_set(F.struct("label_id", "label"))).alias("names"))
+
+    states = lookup(lookup(lookup(runs, inherited, ["prev_run_id"]), own, VERSION, "inner"), names, VERSION, "inner")
+    classes = f"""filter(
+        transform(names, name -> named_struct('label_id', name.label_id, 'sums', evidence['{_CLASS_PREFIX}' || name.label])),
+        class -> class.sums IS NOT NULL)"""
+    states = states.withColumn("evidence", _add_evidence(F.col("evidence"), F.col("total"))).selectExpr(
+        "run_id",
+        *VERSION,
+        "model_name",
+        f"resume_step + greatest(num_steps, {n_checkpoints}) * part DIV {n_checkpoints} AS step",
+        f"evidence['{_OBJECTNESS}'] AS moments",
+        f"{classes} AS classes",
+    )
+    return flat_map(states.where(F.size("classes") > 0), _solve, ["moments"], "weights ARRAY<DOUBLE>", states.columns)
+
+
+def detect(inputs: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Raw detections of every checkpoint on the inputs of its version. An image is searched once per family."""
+    families = checkpoints.select(*VERSION, "model_name").distinct()
+    searches = lookup(inputs, families, VERSION, "inner").repartition(task_count(inputs), "file_id")
+    found = "corners ARRAY<DOUBLE>, features ARRAY<DOUBLE>, colours ARRAY<DOUBLE>"
+    proposals = flat_map(searches, _search, ["pixels", "model_name"], found, [*VERSION, "model_name", "file_id", "path"])
+
+    scored = flat_map(
+        lookup(proposals, checkpoints.drop("moments"), [*VERSION, "model_name"], "inner"),
+        _score,
+        ["corners", "features", "colours", "weights", "classes"],
+        ", ".join(["label_id BIGINT", *(f"{name} DOUBLE" for name in ("score", *CORNERS))]),
+        keep=["run_id", "step", "file_id", "path"],
+    )
+    return scored.withColumn("det_id", F.xxhash64("run_id", "step", "file_id", *CORNERS))
+
+
+def _gather_evidence(inputs: DataFrame, n_parts: int) -> DataFrame:
+    """For each version and ``part``, the ``evidence`` of its images up to that part, as a map of summed vectors."""
+    dealt = inputs.withColumn("part", F.pmod(seeded_hash(0, "file_id"), n_parts) + 1)
+    terms = flat_map(dealt, _observe, ["pixels", "boxes"], "term STRING, addends ARRAY<DOUBLE>", [*VERSION, "part"])
+    return (
+        terms.withColumn("part", F.explode(F.sequence("part", F.lit(n_parts))))
+        .groupBy(*VERSION, "part", "term")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("addends"))).alias("sums"))
+        .groupBy(*VERSION, "part")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "sums"))).alias("evidence"))
+    )
+
+
+def _add_evidence(first: Column, second: Column) -> Column:
+    def add(_: Column, left: Column, right: Column) -> Column:
+        return F.coalesce(F.zip_with(left, right, lambda a, b: a + b), left, right)
+
+    return F.coalesce(F.map_zip_with(first, second, add), first, second)
+
+
+def _observe(data: bytes, boxes: list[dict]) -> Iterator[tuple[str, np.ndarray]]:
+    """One image's share of the regression's normal equations, and of each class's count and colour sums."""
+    pixels, truth = _as_image(data), corner_array(boxes)
+    proposals = propose_boxes(pixels, TRAINING_GRID)
+    features = box_features(pixels, proposals)
+    targets = overlap(proposals[:, :, None], truth[:, None]).max(axis=1, initial=0)
+    yield _OBJECTNESS, (features.T @ np.column_stack([features, targets])).ravel()
+    for box, colour in zip(boxes, box_colours(pixels, truth.clip(0, 1))):
+        yield _CLASS_PREFIX + box["label"], np.append(1.0, colour)
+
+
+def _solve(moments: list[float]) -> Iterator[tuple[np.ndarray]]:
+    equations = np.reshape(moments, (N_BOX_FEATURES, -1))
+    yield (np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(N_BOX_FEATURES), equations[:, -1]),)
+
+
+def _search(data: bytes, model_name: str) -> Iterator[tuple[np.ndarray, ...]]:
+    pixels = _as_image(data)
+    boxes = propose_boxes(pixels, SEARCH_GRIDS[model_name])
+    yield boxes.ravel(), box_features(pixels, boxes).ravel(), box_colours(pixels, boxes).astype(float).ravel()
+
+
+def _score(corners: list, features: list, colours: list, weights: list, classes: list[dict]) -> Iterator[tuple]:
+    # Rounding keeps the order in which Spark added up the evidence from showing in the scores.
+    scores = (np.reshape(features, (-1, N_BOX_FEATURES)) @ weights).clip(0, 1).round(6)
+    sums = np.array([known["sums"] for known in classes])
+    nearest = np.square(np.reshape(colours, (-1, 1, 3)) - sums[:, 1:] / sums[:, :1]).sum(axis=2).argmin(axis=1)
+    return zip((classes[index]["label_id"] for index in nearest), scores.tolist(), *np.reshape(corners, (4, -1)).tolist())
+
+
+def _as_image(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(INPUT_SIDE, INPUT_SIDE, 3)

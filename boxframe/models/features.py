@@ -1,0 +1,64 @@
+"""What the baseline models see of an image. Boxes are ``4 x n`` arrays of fractions: xmin, ymin, xmax, ymax."""
+
+import numpy as np
+
+# Where a box is sampled along each axis, as fractions of its side.
+_INSIDE = np.linspace(0.15, 0.85, 5)
+_AROUND = np.array([-0.25, *_INSIDE, 1.25])
+# The colour distances at which a region is taken to end: one for faint objects, one for noisy images.
+_TOLERANCES = np.array([30.0, 65.0])
+
+N_BOX_FEATURES = 18
+
+
+def box_colours(pixels: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """The median colour inside each box, which neither its edges nor a smaller object in front of it can sway."""
+    samples = _sample(pixels, boxes, _INSIDE)
+    return np.median(samples.reshape(len(samples), _INSIDE.size**2, 3), axis=1)
+
+
+def propose_boxes(pixels: np.ndarray, cells: int) -> np.ndarray:
+    """From each point of a ``cells x cells`` grid, the box up to where its colour ends in the four directions."""
+    height, width, _ = pixels.shape
+    rows, columns = ((np.indices((cells, cells)).reshape(2, -1) + 0.5) * [[height], [width]] / cells).astype(np.intp)
+    colours = pixels[rows, columns, None].astype(np.float32)
+    left, right = _reach(pixels[rows] - colours, columns)
+    top, bottom = _reach(pixels.swapaxes(0, 1)[columns] - colours, rows)
+    return np.unique([left / width, top / height, right / width, bottom / height], axis=1)
+
+
+def box_features(pixels: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """How even each box is, how it stands out from each side and from the image, and its size."""
+    samples = _sample(pixels, boxes, _AROUND)
+    colours = samples[:, 1:-1, 1:-1].mean(axis=(1, 2))
+    contrast = _contrast(samples - colours[:, None, None])
+    sides = np.array([contrast[:, 1:-1, 0], contrast[:, 0, 1:-1], contrast[:, 1:-1, -1], contrast[:, -1, 1:-1]]).mean(2)
+    evenness = 1 - contrast[:, 1:-1, 1:-1].mean(axis=(1, 2))
+    salience = _contrast(colours - np.median(pixels[::4, ::4], axis=(0, 1)))
+    sizes = np.sqrt(boxes[2:] - boxes[:2])
+    cues = np.array([sides.min(axis=0), evenness, salience, sides.min(axis=0) * evenness * salience])
+    short = sizes.min(axis=0)
+    return np.column_stack([*sides, *cues, *(cues * short), *sizes, *sizes**2, short, np.ones_like(short)])
+
+
+def _contrast(differences: np.ndarray) -> np.ndarray:
+    """A colour difference on a scale from 0 to 1."""
+    squared = np.square(differences).sum(axis=-1)
+    return squared / (squared + _TOLERANCES.prod())
+
+
+def _reach(lines: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each tolerance and line of colour differences, the two edges of the run of small ones around its start."""
+    differs = np.square(lines).sum(axis=2) > _TOLERANCES[:, None, None] ** 2
+    places = np.arange(lines.shape[1])
+    first = np.where(differs & (places < starts[:, None]), places + 1, 0).max(axis=2)
+    end = np.where(differs & (places > starts[:, None]), places, len(places)).min(axis=2)
+    return first.ravel(), end.ravel()
+
+
+def _sample(pixels: np.ndarray, boxes: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    """The pixels on a square grid over each box, as ``boxes x rows x columns x 3``."""
+    height, width, _ = pixels.shape
+    xs, ys = boxes[:2, :, None] + fractions * (boxes[2:] - boxes[:2])[:, :, None]
+    columns, rows = (xs * width).clip(0, width - 1).astype(np.intp), (ys * height).clip(0, height - 1).astype(np.intp)
+    return pixels[rows[:, :, None], columns[:, None]].astype(np.float32)

@@ -89,7 +89,7 @@ def match_detections(
     once for all of this.
     """
     image = [*by, "path"]
-    run_truth = lookup(detections.select(*image).distinct(), truth, ["path"], "inner")
+    run_truth = lookup(detections.select(*image).distinct(), truth, [key for key in image if key in truth.columns], "inner")
     candidates = filter_by_score(usable_detections(detections), post.min_score)
     rows = candidates.select(*image, "det_id", "label_id", "score", *CORNERS)
     rows = _image_by_image(rows.unionByName(run_truth.select(*image, "label_id", *CORNERS), True), image)

@@ -18,7 +18,6 @@ from boxframe.sources.tables import VERSION
 ENTRY = (*VERSION, "step")
 DONE = "done"
 TRAINING_STEP = "startTrainingJob"
-TRAINING_KINDS = ("train", "retrain")
 # The payload keys under which a converted model's addresses are published, and the request column of each.
 MODEL_URIS = {"deploymentUri": "tf_url", "tfliteUri": "tflite_url"}
 

@@ -1,8 +1,6 @@
-"""From requests for training runs to the settings that the trainer needs, and the ancestry of runs."""
+"""From requests for training runs to the settings that the trainer needs."""
 
-import functools
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.operators.annotations import filter_version_files
@@ -10,8 +8,8 @@ from boxframe.operators.checkpoints import latest_checkpoint
 from boxframe.operators.skew import lookup
 from boxframe.operators.splits import planned_sizes
 from boxframe.sources.tables import VERSION
-from boxframe.workspace import materialize
 
+TRAINING_KINDS = ("train", "retrain")
 BATCH_SIZE = 8
 DEFAULT_STEPS = 20_000
 DEFAULT_OPTIMIZATION = "high-accuracy"
@@ -56,42 +54,3 @@ def training_settings(requests: DataFrame, tags: DataFrame, files: DataFrame, ch
         .withColumn("quantization_delay", F.when(quantized, half_way))
         .withColumn("quantization_bits", F.when(quantized, QUANTIZATION_BITS))
     )
-
-
-def trace_lineage(requests: DataFrame) -> DataFrame:
-    """Each run's ``root_run_id``, its ``depth`` below that root, and the ``chain_steps`` asked for along the way.
-
-    Every pass lets an untraced run jump to where its ancestor has got to, which doubles the distance covered, so a
-    chain of n runs takes about log2(n) joins. Depths have no gaps, so a pass that traces no run proves that all the
-    remaining ones lead into cycles; they get nulls.
-    """
-    parents = requests.selectExpr("run_id AS prev_run_id", "run_id AS next_id")
-    walks = lookup(requests, parents, ["prev_run_id"]).selectExpr(
-        "run_id",
-        "next_id",
-        "run_id AS top_id",
-        "1L AS n_runs",
-        "CAST(coalesce(num_steps, 0) AS DECIMAL(38, 0)) AS steps",
-    )
-    traced = []
-    while True:
-        progress = Observation()
-        counts = F.count("*").alias("n_walks"), F.count("next_id").alias("n_open")
-        walks = materialize(walks.observe(progress, *counts), "lineage")
-        if progress.get["n_open"] in (0, progress.get["n_walks"]):
-            break
-        known = _union(walks, *traced).selectExpr("run_id AS next_id", "struct(next_id, top_id, n_runs, steps) AS rest")
-        traced.append(walks.where("next_id IS NULL"))
-        walks = lookup(walks, known, ["next_id"], "inner").selectExpr(
-            "run_id", "rest.next_id", "rest.top_id", "n_runs + rest.n_runs AS n_runs", "steps + rest.steps AS steps"
-        )
-    return _union(walks, *traced).selectExpr(
-        "run_id",
-        "if(next_id IS NULL, top_id, NULL) AS root_run_id",
-        "if(next_id IS NULL, n_runs - 1, NULL) AS depth",
-        "if(next_id IS NULL, try_cast(steps AS BIGINT), NULL) AS chain_steps",
-    )
-
-
-def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, others, first)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from boxframe.functions.text import join_list
 from boxframe.functions.times import seconds_between
 from boxframe.operators import status
-from boxframe.operators.status import DONE, ENTRY, MODEL_URIS, TRAINING_KINDS
+from boxframe.operators.status import DONE, ENTRY, MODEL_URIS
+from boxframe.operators.training_requests import TRAINING_KINDS
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.stored_tables import KeyedTable
 from boxframe.sources.tables import VERSION, read_table

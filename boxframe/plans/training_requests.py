@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxframe.operators.lineage import chain_totals
 from boxframe.operators.screening import flag
-from boxframe.operators.training_requests import BATCH_SIZE, resume_steps, trace_lineage, training_settings
+from boxframe.operators.training_requests import BATCH_SIZE, resume_steps, training_settings
 from boxframe.sources.job_output import job_output
 from boxframe.sources.label_maps import export_label_map, label_map_file
 from boxframe.sources.tables import VERSION, read_table
@@ -52,4 +53,6 @@ def prepare_retraining(
 
 def retrain_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every run back to the first one that it descends from, adding up the steps asked for along the way."""
-    return trace_lineage(read_table(spark, data_dir, "job_requests"))
+    # Sums keep doubling around a cycle until it is recognized, so they are kept in a type that has room for that.
+    chains = chain_totals(read_table(spark, data_dir, "job_requests"), F.zeroifnull("num_steps").cast("decimal(38, 0)"))
+    return chains.selectExpr("run_id", "root_run_id", "depth", "try_cast(total AS BIGINT) AS chain_steps")

@@ -1,17 +1,22 @@
 """Training logs: files of framed ``Event`` records, read into the shape of the ``metric_events`` table."""
 
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boxframe.formats.messages import as_text
-from boxframe.functions.paths import EVENT_LOG_PREFIX
+from boxframe.formats.framing import frame
+from boxframe.formats.messages import as_text, new_message
+from boxframe.functions.paths import EVENT_LOG_PREFIX, group_file
 from boxframe.functions.times import from_epoch_seconds
-from boxframe.sources.files import list_files
-from boxframe.sources.tables import SUMMARY
+from boxframe.sources.files import INDEX, arrange_by_file, list_files, write_files
+from boxframe.sources.storage import qualify
+from boxframe.sources.tables import RUN, SUMMARY
 from boxframe.sources.tfrecords import read_records
+from boxframe.workspace import store
 
 
 def read_events(files: DataFrame) -> DataFrame:
@@ -29,6 +34,28 @@ def scan_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_events(list_files(spark, folder, pathGlobFilter=f"{EVENT_LOG_PREFIX}*", recursiveFileLookup="true"))
 
 
+def write_event_logs(steps: DataFrame, scalars: Mapping[str, Column], folder: str, by: Sequence[str] = RUN) -> DataFrame:
+    """Write each group's evaluation log, with one event per row holding its ``step`` and its non-null scalars."""
+
+    def encode(batch: pa.RecordBatch) -> Iterator[bytes]:
+        for row in batch.to_pylist():
+            event = new_message("Event")
+            event.wall_time, event.step = row["wall_time"], row["step"]
+            for tag, number in zip(tags, row["numbers"]):
+                if number is not None:
+                    event.summary.value.add(tag=tag.encode(), simple_value=number)
+            yield frame(event.SerializeToString())
+
+    tags, folder = list(scalars), qualify(steps.sparkSession, folder)
+    events = steps.select(
+        group_file(by, F.concat(F.lit(f"eval_0/{EVENT_LOG_PREFIX}"), F.unix_timestamp())).alias("file"),
+        F.unix_timestamp().alias("wall_time"),
+        "step",
+        F.array(*scalars.values()).alias("numbers"),
+    )
+    return store(write_files(arrange_by_file(events, ["step"]), folder, encode), f"{folder}/{INDEX}")
+
+
 def _to_row(event: Any) -> tuple:
     values = [
         (as_text(value.tag), value.simple_value if value.HasField("simple_value") else None)

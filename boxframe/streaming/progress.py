@@ -8,7 +8,8 @@ where per-key stream state would put it into one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.operators.status import ENTRY, TRAINING_KINDS, TRAINING_STEP, fold_training_status, request_starts
+from boxframe.operators.status import ENTRY, TRAINING_STEP, fold_training_status, request_starts
+from boxframe.operators.training_requests import TRAINING_KINDS
 from boxframe.sources.stored_tables import AppendTable, KeyedTable
 from boxframe.sources.tables import RUN, VERSION
 from boxframe.streaming.runner import StreamJob
