@@ -23,7 +23,7 @@ from boxframe.operators.images import attach_images, probe_images
 from boxframe.operators.lineage import chain_totals
 from boxframe.operators.rendering import render_images
 from boxframe.operators.resizing import resize_to_shape
-from boxframe.operators.skew import lookup, task_count
+from boxframe.operators.skew import distribute, lookup
 from boxframe.sources.tables import VERSION
 from boxframe.tasks import flat_map
 from boxframe.workspace import materialize
@@ -40,7 +40,7 @@ _CLASS_PREFIX = "class "
 
 def detector_inputs(manifest: DataFrame, image_files: DataFrame | None) -> DataFrame:
     """Add each image's small square of ``pixels``, which is all that later steps read."""
-    attached = attach_images(manifest.repartition(task_count(manifest), "file_id"), image_files)
+    attached = attach_images(distribute(manifest, "file_id"), image_files)
     return render_images(resize_to_shape(probe_images(attached), INPUT_SIDE, INPUT_SIDE))
 
 
@@ -73,7 +73,7 @@ def fit_checkpoints(runs: DataFrame, inputs: DataFrame, n_checkpoints: int) -> D
 def detect(inputs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Raw detections of every checkpoint on the inputs of its version. An image is searched once per family."""
     families = checkpoints.select(*VERSION, "model_name").distinct()
-    searches = lookup(inputs, families, VERSION, "inner").repartition(task_count(inputs), "file_id")
+    searches = distribute(lookup(inputs, families, VERSION, "inner"), "file_id")
     found = "corners ARRAY<DOUBLE>, features ARRAY<DOUBLE>, colours ARRAY<DOUBLE>"
     proposals = flat_map(searches, _search, ["pixels", "model_name"], found, [*VERSION, "model_name", "file_id", "path"])
 

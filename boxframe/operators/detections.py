@@ -16,7 +16,7 @@ from boxframe.functions.numbers import is_finite
 from boxframe.operators import greedy
 from boxframe.operators.box_table import filter_split
 from boxframe.operators.labels import join_label_names
-from boxframe.operators.skew import lookup, task_count, top_k
+from boxframe.operators.skew import distribute, lookup, top_k
 from boxframe.sources.tables import RUN
 from boxframe.tasks import Batches, map_batches
 
@@ -120,7 +120,7 @@ def _best_first() -> list[Column]:
 def _image_by_image(rows: DataFrame, image: Sequence[str]) -> DataFrame:
     """Sorting by a hash first spares most comparisons of long paths."""
     order = [F.xxhash64(*image), *image, F.desc_nulls_first("score"), "det_id"]
-    return rows.repartition(task_count(rows), *image).sortWithinPartitions(*order)
+    return distribute(rows, *image).sortWithinPartitions(*order)
 
 
 def _post_process(batches: Batches, image: Sequence[str], post: PostProcessing) -> Batches:

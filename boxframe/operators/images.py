@@ -9,7 +9,7 @@ from boxframe.functions.boxes import CORNERS, has_finite_corners
 from boxframe.functions.headers import image_header
 from boxframe.operators.columns import with_fields
 from boxframe.operators.screening import flag
-from boxframe.operators.skew import lookup, task_count
+from boxframe.operators.skew import distribute, lookup, task_count
 from boxframe.sources.storage import open_file
 from boxframe.tasks import flat_map
 
@@ -40,7 +40,7 @@ def screen_images(rows: DataFrame, image_files: DataFrame | None = None) -> Data
     Headers are read where the bytes lie, so only a few numbers per image are joined.
     """
     if image_files is None:
-        image_files = attach_images(rows.select("path").distinct().repartition(task_count(rows)))
+        image_files = attach_images(distribute(rows.select("path").distinct(), "path"))
     headers = probe_images(image_files.select("path", "content")).drop("content")
     return flag_unreadable(lookup(rows, headers, ["path"]))
 
@@ -53,7 +53,7 @@ def boxed_images(boxes: DataFrame, image_files: DataFrame | None, fields: Sequen
     box = F.when(has_finite_corners(), F.struct(*fields, *CORNERS))
     grouped = boxes.where(F.isnotnull("path")).groupBy("path").agg(F.sort_array(F.collect_list(box)).alias("boxes"))
     if image_files is None:
-        attached = attach_images(grouped.repartition(task_count(boxes), "path"))
+        attached = attach_images(distribute(grouped, "path"))
     else:
         # Both sides have a path once, so this join cannot be skewed. Hashing the boxes spares sorting the bytes.
         stored = image_files.select("path", "content").repartition(task_count(boxes), "path")

@@ -1,38 +1,40 @@
 """Average precision and recall as in COCO (Lin et al. 2014), from the result of ``match_detections``.
 
-These operators read their input more than once, so pass them stored matches.
+A class's ranked detections are first reduced to points: the best precision for each limit, recall level and score
+band. Level and band move together along a ranking, so a class has only about a hundred points per limit however
+large it is, and the rest is a small window. The exact operators read their input twice, so pass them stored matches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxframe.functions.numbers import divide_up, let
+from boxframe.functions.numbers import divide_up
 from boxframe.functions.thresholds import ScoreGrid
 from boxframe.operators.detections import COCO_LIMITS, is_matched, is_truth
 from boxframe.operators.skew import Fold, lookup, running
 from boxframe.sources.tables import RUN
+from boxframe.workspace import materialize
 
 RECALL_LEVELS = 101
 SCORE_BINS = 1000
 BLOCK_ROWS = 10_000
 
+# A sweep handles this many thresholds side by side as columns, and repeats its points for each further set.
+_THRESHOLDS_AT_ONCE = 20
+
 
 def class_average_precision(
     matches: DataFrame, limits: Sequence[float] = COCO_LIMITS, by: Sequence[str] = RUN, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For each class with truth: ``n_truth``, ``ap`` and ``recall`` over all limits, and ``ap_<percent>`` at each."""
-    curves = _precision_curves(matches, F.lit(0), len(limits), by, block_rows)
-    scored = curves.withColumn("ap", _average_precision(F.col("points")))
-    at_limits = [
-        F.sum(F.when(F.col("limit_no") == number, F.col("ap")).otherwise(0.0)).alias(f"ap_{round(100 * limit)}")
-        for number, limit in enumerate(limits)
-    ]
-    return scored.groupBy(*by, "label_id", "n_truth").agg(
-        (F.sum("ap") / len(limits)).alias("ap"),
-        *at_limits,
-        (F.sum(_recall(F.col("points"))) / len(limits)).alias("recall"),
+    in_class = [*by, "label_id"]
+    shares = _shares(_exact_points(matches, F.lit(0), len(limits), in_class, block_rows), in_class, ["true"])
+    return shares.groupBy(*in_class, "n_truth").agg(
+        F.expr(f"sum(ap_0) / {len(limits)} AS ap"),
+        *(F.expr(f"sum(if(limit_no = {n}, ap_0, 0)) AS ap_{round(100 * limit)}") for n, limit in enumerate(limits)),
+        F.expr(f"sum(found_0) / {len(limits)} / n_truth AS recall"),
     )
 
 
@@ -55,31 +57,25 @@ def average_recall(matches: DataFrame, limits: Sequence[float] = COCO_LIMITS, by
 
 
 def threshold_sweep(
-    matches: DataFrame,
-    grid: ScoreGrid = ScoreGrid(),
-    limits: Sequence[float] = COCO_LIMITS,
-    by: Sequence[str] = RUN,
-    block_rows: int = BLOCK_ROWS,
+    matches: DataFrame, grid: ScoreGrid = ScoreGrid(), limits: Sequence[float] = COCO_LIMITS, by: Sequence[str] = RUN
 ) -> DataFrame:
     """Mean average ``precision`` and ``recall`` at each ``threshold_no`` of the grid, for each group with truth.
 
     Suppression, capping and matching all go by falling score, so a threshold only cuts the end off a ranking and
-    never changes a decision before it. One matching therefore serves all thresholds.
+    never changes a decision before it. One matching and one ranking therefore serve all thresholds.
     """
-    curves = _precision_curves(matches, grid.band("score"), len(limits), by, block_rows)
-    classes = curves.groupBy(*by, "label_id", "n_truth").agg(F.collect_list("points").alias("curves"))
-
-    def mean_over_limits(measure: Callable[[Column], Column]) -> Column:
-        def add(total: Column, points: Column) -> Column:
-            return total + let(F.filter(points, lambda point: point["band"] >= F.col("threshold_no")), measure)
-
-        return F.avg(F.aggregate("curves", F.lit(0.0), add) / len(limits))
-
-    return (
-        classes.withColumn("threshold_no", F.explode(grid.numbers()))
-        .groupBy(*by, "threshold_no")
-        .agg(mean_over_limits(_average_precision).alias("precision"), mean_over_limits(_recall).alias("recall"))
+    in_class, columns = [*by, "label_id"], range(min(grid.size, _THRESHOLDS_AT_ONCE))
+    points = _exact_points(matches, grid.band("score"), len(limits), in_class, BLOCK_ROWS)
+    points = points.selectExpr("*", f"explode(sequence(1, {grid.size}, {len(columns)})) AS first_no")
+    shares = _shares(points, [*in_class, "first_no"], [f"band >= first_no + {n}" for n in columns])
+    n_curves = f"({len(limits)} * count_if(level IS NULL))"
+    means = ", ".join(
+        f"first_no + {n}, sum(ap_{n}) / {n_curves}, sum(found_{n} / n_truth) / {n_curves}" for n in columns
+    )
+    curves = shares.groupBy(*by, "first_no").agg(
+        F.expr(f"stack({len(columns)}, {means}) AS (threshold_no, precision, recall)")
     )
+    return curves.where(F.col("threshold_no") <= grid.size).drop("first_no")
 
 
 def binned_mean_average_precision(matches: DataFrame, bins: int = SCORE_BINS, by: Sequence[str] = RUN) -> DataFrame:
@@ -93,68 +89,61 @@ def binned_mean_average_precision(matches: DataFrame, bins: int = SCORE_BINS, by
         F.count("score").alias("rank"),
         F.count_if(~is_truth() & is_matched()).alias("hits"),
     )
-    so_far = Window.partitionBy(*in_class).orderBy(F.desc_nulls_first("bin"))
+    so_far = Window.partitionBy(*in_class).orderBy(F.desc_nulls_first("bin")).rowsBetween(Window.unboundedPreceding, 0)
     totals = histograms.withColumns({name: F.sum(name).over(so_far) for name in ("n_truth", "rank", "hits")})
-    curves = _gather_points(totals.where("n_truth > 0").withColumn("band", F.lit(0)), in_class)
-    return curves.groupBy(*by).agg(
-        F.count("*").alias("n_classes"), F.avg(_average_precision(F.col("points"))).alias("mean_ap")
-    )
+    points = _points(totals.where("n_truth > 0").selectExpr("*", "0 AS limit_no", "0 AS band"), in_class)
+    classes = _shares(points, in_class, ["true"]).groupBy(*in_class).agg(F.sum("ap_0").alias("ap"))
+    return classes.groupBy(*by).agg(F.count("*").alias("n_classes"), F.avg("ap").alias("mean_ap"))
 
 
-def _precision_curves(matches: DataFrame, band: Column, n_limits: int, by: Sequence[str], block_rows: int) -> DataFrame:
-    """The ``points`` of each class and ``limit_no``. A class without any hit has one row with no points.
+def _exact_points(matches: DataFrame, band: Column, n_limits: int, in_class: Sequence[str], block_rows: int) -> DataFrame:
+    """The points of each class with truth, and one more row without a level, so that a class without hits counts.
 
     A class is ranked in about one score range per ``block_rows`` detections, so the commonest class of the largest
     run is spread over the cluster like everything else.
     """
-    in_class = [*by, "label_id"]
-    classes = (
-        matches.groupBy(*in_class)
-        .agg(F.count_if(is_truth()).alias("n_truth"), divide_up(F.count("score"), block_rows).alias("n_blocks"))
-        .where("n_truth > 0")
+    sizes = matches.groupBy(*in_class).agg(
+        F.count_if(is_truth()).alias("n_truth"), divide_up(F.count("score"), block_rows).alias("n_blocks")
     )
+    classes = materialize(sizes.where("n_truth > 0"), "classes")
     hits = {f"hits_{number}": Fold(F.sum, is_matched(number).cast("int")) for number in range(n_limits)}
     ranked = running(
         lookup(matches.where(~is_truth()), classes, in_class, "inner"),
         {"rank": Fold(F.sum, F.lit(1)), **hits},
         by=in_class,
-        block=F.floor(-F.col("score") * F.col("n_blocks")),
+        block=F.expr("floor(-score * n_blocks)"),
         order=[F.desc("score"), "path", "det_id"],
     )
     each_hit = (
-        ranked.select("*", F.posexplode("overlaps").alias("limit_no", "overlap"))
-        .where(F.isnotnull("overlap"))
-        .withColumns({"band": band, "hits": F.get(F.array(*hits), "limit_no")})
-        .select(*in_class, "n_truth", "limit_no", "band", "rank", "hits")
+        ranked.select("*", band.alias("band"), F.posexplode("overlaps").alias("limit_no", "overlap"))
+        .where("overlap IS NOT NULL")
+        .withColumn("hits", F.get(F.array(*hits), "limit_no"))
     )
-    each_class = classes.select(*in_class, "n_truth", F.lit(0).alias("limit_no"))
-    return _gather_points(each_hit.unionByName(each_class, True), [*in_class, "n_truth", "limit_no"])
+    return _points(each_hit, in_class).unionByName(classes.drop("n_blocks"), allowMissingColumns=True)
 
 
-def _gather_points(ranks: DataFrame, curve: Sequence[str]) -> DataFrame:
-    """Reduce the ranks of each curve to the best precision per recall level and band, highest recall first.
-
-    Level and band move together along a ranking, so a curve keeps fewer points than there are levels and bands.
-    """
-    level = F.expr(f"{RECALL_LEVELS - 1} * hits DIV n_truth").alias("level")
-    points = ranks.groupBy(*curve, level, "band").agg(
-        F.max(F.try_divide("hits", "rank")).alias("precision"), F.max("hits").alias("hits")
+def _points(ranks: DataFrame, in_class: Sequence[str]) -> DataFrame:
+    level = F.expr(f"{RECALL_LEVELS - 1} * hits DIV n_truth AS level")
+    return ranks.groupBy(*in_class, "n_truth", "limit_no", level, "band").agg(
+        F.expr("max(try_divide(hits, rank)) AS precision"), F.max("hits").alias("hits")
     )
-    point = F.when(F.col("hits") > 0, F.struct("level", "hits", "band", "precision"))
-    return points.groupBy(*curve).agg(F.sort_array(F.collect_list(point), asc=False).alias("points"))
-
-
-def _average_precision(points: Column) -> Column:
-    """Going down in recall, each rise of the best precision so far counts for its own level and all below it."""
 
-    def add(state: Column, point: Column) -> Column:
-        best = F.greatest(state["best"], point["precision"])
-        total = state["total"] + (best - state["best"]) * (point["level"] + 1)
-        return F.struct(best.alias("best"), total.alias("total"))
 
-    start = F.struct(F.lit(0.0).alias("best"), F.lit(0.0).alias("total"))
-    return F.aggregate(points, start, add, lambda state: state["total"] / RECALL_LEVELS)
+def _shares(points: DataFrame, in_class: Sequence[str], conditions: Sequence[str]) -> DataFrame:
+    """What each point adds to its curve's average precision, ``ap_<n>``, and to its hits, ``found_<n>``.
 
-
-def _recall(points: Column) -> Column:
-    return F.coalesce(F.get(points, 0)["hits"], F.lit(0)) / F.col("n_truth")
+    A point stands for the recall levels above that of the point before it, at the best precision from there on.
+    Each of the ``conditions`` gives a pair of columns, and picks the points that count: a start of the ranking.
+    """
+    backwards = f"PARTITION BY {', '.join(in_class)}, limit_no ORDER BY hits DESC, precision DESC"
+    n_levels = f"(level - lead(level, 1, -1) OVER ({backwards}))"
+    n_found = f"(hits - lead(hits, 1, 0) OVER ({backwards}))"
+    best = [
+        f"max(if({condition}, precision, 0)) OVER ({backwards} ROWS UNBOUNDED PRECEDING) AS best_{n}"
+        for n, condition in enumerate(conditions)
+    ]
+    return points.selectExpr("*", f"{n_levels} AS n_levels", f"{n_found} AS n_found", *best).selectExpr(
+        *points.columns,
+        *(f"coalesce(n_levels * best_{n}, 0) / {RECALL_LEVELS} AS ap_{n}" for n in range(len(conditions))),
+        *(f"if({condition} AND n_found > 0, n_found, 0) AS found_{n}" for n, condition in enumerate(conditions)),
+    )

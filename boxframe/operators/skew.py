@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.functions.numbers import divide_up
+
 
 class Fold(NamedTuple):
     """A value and an aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``."""
@@ -78,7 +80,8 @@ def running(
     )
     results = {name: fold.combine(name).over(so_far) for name, fold in folds.items()}
     results |= {name: F.first(name).over(so_far) for name in total}
-    seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    # Left to itself, Spark would reuse a partitioning by the whole group wherever the input happens to have one.
+    seeded = rows.unionByName(seeds, allowMissingColumns=True).repartition(*by, "_block")
     return seeded.withColumns(results).where(F.isnull("_seed")).drop("_seed", "_block")
 
 
@@ -88,6 +91,18 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def distribute(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition by ``key`` into ``task_count`` tasks. Going by its hash keeps Spark from dropping or merging them."""
+    return rows.repartition(task_count(rows), F.xxhash64(*key))
+
+
+def salted(rows: DataFrame, by: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Partition so that a small group stays in one task and a large one is cut into parts of about that many rows."""
+    sizes = rows.groupBy(*by).agg(divide_up(F.count("*"), rows_per_task).alias("_n_salts"))
+    salt = F.pmod(F.xxhash64(*rows.columns), "_n_salts")
+    return distribute(lookup(rows, sizes, by), *by, salt).drop("_n_salts")
+
+
 def spread(scan: DataFrame, key: str = "path") -> DataFrame:
     """Share a scan out among all cores if it has too few partitions. A large table is never shuffled for this."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -26,8 +26,8 @@ def unpack_manifest_lists(spark: SparkSession, data_dir: str, output: str | None
 
 def split_manifest_files(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Unite each run's manifest pages, write them as train, val and test CSV under ``splits``, and read those back."""
-    rows = materialize(csv_files.manifest_page_rows(read_table(spark, data_dir, "job_files")), "manifest")
-    assigned = split_dataset(rows, ["file", "row_pos"], RUN, seed=seed)
+    rows = csv_files.manifest_page_rows(read_table(spark, data_dir, "job_files"))
+    assigned = materialize(split_dataset(rows, ["file", "row_pos"], RUN, seed=seed), "manifest")
     with job_output(spark, output) as out:
         folder = out.path("splits")
         locations = {

@@ -9,12 +9,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from boxframe.functions import paths
 from boxframe.functions.text import csv_fields, csv_records, or_empty
 from boxframe.operators.packing import PACKED_COLUMNS
-from boxframe.operators.skew import spread, task_count
+from boxframe.operators.skew import distribute, salted, spread
 
 PAGE_SIZE = 200
 # The header of a tag map, and the dictionary column under each name.
 TAG_MAP_COLUMNS = {"id": "tag_id", "labelMapId": "label_map_id", "name": "name"}
 
+_PAGES_PER_TASK = 50
+_SPLIT_ROWS_PER_TASK = 250_000
 # RFC 4180 rather than Spark's defaults: quotes are doubled, and backslashes and outer spaces are ordinary text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -77,24 +79,20 @@ def scan_tag_maps(spark: SparkSession, folder: str, partitions: str = "") -> Dat
 
 def write_manifest_pages(packed: DataFrame, folder: str, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> None:
     """Write each group's manifest to its own sub-folder, as files of at most ``page_size`` rows."""
-    _write_csv(_balanced(packed.select(*by, *PACKED_COLUMNS), by), folder, by, maxRecordsPerFile=page_size)
+    rows = salted(packed, by, _PAGES_PER_TASK * page_size) if by else packed
+    _write_csv(rows.select(*by, *PACKED_COLUMNS), folder, by, maxRecordsPerFile=page_size)
 
 
 def write_split_csv(packed: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
     """Write each group's train, val and test rows to a ``split=<name>`` sub-folder of its own."""
     by = [*by, "split"]
-    _write_csv(_balanced(packed.select(*by, *PACKED_COLUMNS), by), folder, by)
+    _write_csv(salted(packed, by, _SPLIT_ROWS_PER_TASK).select(*by, *PACKED_COLUMNS), folder, by)
 
 
 def write_tag_map(tags: DataFrame, folder: str, by: Sequence[str]) -> None:
     """Write each dictionary as one file, in its ``pos`` order, since the last entry of a repeated id wins."""
-    ordered = tags.repartition(task_count(tags), *by).sortWithinPartitions(*by, "pos")
-    _write_csv(ordered.select(*by, *(F.col(source).alias(name) for name, source in TAG_MAP_COLUMNS.items())), folder, by)
-
-
-def _balanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep a small group in one task, so that it makes few files, and let Spark cut a large one into many."""
-    return rows.hint("rebalance", *by)
+    columns = [F.col(source).alias(name) for name, source in TAG_MAP_COLUMNS.items()]
+    _write_csv(distribute(tags, *by).sortWithinPartitions(*by, "pos").select(*by, *columns), folder, by)
 
 
 def _write_csv(rows: DataFrame, folder: str, by: Sequence[str], **options: int) -> None:

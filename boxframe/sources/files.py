@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxframe.operators.skew import task_count
+from boxframe.operators.skew import distribute
 from boxframe.sources.storage import create_file, file_exists, open_file, qualify
 from boxframe.tasks import Batches, flat_map, map_batches
 from boxframe.workspace import store
@@ -60,7 +60,7 @@ def missing_files(rows: DataFrame, folder: str) -> DataFrame:
 
 def arrange_by_file(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
     """Bring the rows of each ``file`` together, in order. The sort spills, so no file need fit in memory."""
-    return pieces.repartition(task_count(pieces), "file").sortWithinPartitions("file", *order)
+    return distribute(pieces, "file").sortWithinPartitions("file", *order)
 
 
 def write_files(arranged: DataFrame, folder: str, encode: Encoder, keep: Sequence[str] = ()) -> DataFrame:

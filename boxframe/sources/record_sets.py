@@ -9,7 +9,7 @@ from boxframe.functions import paths
 from boxframe.operators.examples import build_examples, example_boxes
 from boxframe.operators.images import attach_images, probe_images
 from boxframe.operators.screening import fail_on_rejected, flag
-from boxframe.operators.skew import task_count
+from boxframe.operators.skew import distribute
 from boxframe.sources.tfrecords import read_examples, write_tfrecords
 
 
@@ -43,7 +43,7 @@ def describe_shard_sets(shards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def read_image_records(shards: DataFrame) -> DataFrame:
     """Read listed shards back, one row per record with its ``boxes``. Any damage is an error."""
-    files = shards.drop("n_records", "n_bytes").repartition(task_count(shards), "path")
+    files = distribute(shards.drop("n_records", "n_bytes"), "path")
     return fail_on_rejected(example_boxes(read_examples(files))).select(
         *files.columns,
         *(F.col(f"image/{name}").alias(name) for name in ("filename", "height", "width", "format")),
