@@ -14,6 +14,7 @@ MASK_DELTA = 0xA282EAD8
 _ALL_BITS = 0xFFFFFFFF
 _BLOCK_BYTES = 256
 _BLOCKS_AT_ONCE = 256
+_TABLE_STARTS = np.arange(0, 256 * _BLOCK_BYTES, 256).astype(np.uint16)
 _READ_BYTES = 16 << 20
 
 
@@ -22,8 +23,7 @@ class DamagedFile(ValueError):
 
 
 def frame(payload: bytes) -> bytes:
-    length = struct.pack("<Q", len(payload))
-    return b"".join((length, _checksum(length), payload, _checksum(payload)))
+    return b"".join((_head(len(payload)), payload, _checksum(payload)))
 
 
 def read_frames(stream: BinaryIO) -> Iterator[bytes]:
@@ -31,9 +31,10 @@ def read_frames(stream: BinaryIO) -> Iterator[bytes]:
     while head := stream.read(12):
         if len(head) < 12:
             raise DamagedFile("cut_short")
-        if _checksum(head[:8]) != head[8:]:
+        size = int.from_bytes(head[:8], "little")
+        if head != _head(size):
             raise DamagedFile("bad_length_checksum")
-        payload = _read_exactly(stream, int.from_bytes(head[:8], "little"))
+        payload = _read_exactly(stream, size)
         if _checksum(payload) != _read_exactly(stream, 4):
             raise DamagedFile("bad_payload_checksum")
         yield payload
@@ -51,15 +52,20 @@ def crc32c(data: bytes) -> int:
     # Inverting the first four bytes stands for the initial value, after which leading zeros change nothing.
     padded = bytes(-len(data) % _BLOCK_BYTES) + bytes(byte ^ 255 for byte in data[:4]) + data[4:]
     blocks = np.frombuffer(padded, np.uint8).reshape(-1, _BLOCK_BYTES)
-    table_starts = np.arange(0, 256 * _BLOCK_BYTES, 256)
     crc = 0
     for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
-        terms = by_position.take(blocks[start : start + _BLOCKS_AT_ONCE] + table_starts)
+        terms = by_position.take(blocks[start : start + _BLOCKS_AT_ONCE] + _TABLE_STARTS, mode="wrap")
         for block in np.bitwise_xor.reduce(terms, axis=1).tolist():
             crc = block ^ first[crc & 255] ^ second[crc >> 8 & 255] ^ third[crc >> 16 & 255] ^ fourth[crc >> 24]
     return crc ^ _ALL_BITS
 
 
+@functools.lru_cache(maxsize=4096)
+def _head(size: int) -> bytes:
+    length = struct.pack("<Q", size)
+    return length + _checksum(length)
+
+
 def _checksum(data: bytes) -> bytes:
     crc = crc32c(data)
     return struct.pack("<I", ((crc >> 15 | crc << 17) + MASK_DELTA) & _ALL_BITS)

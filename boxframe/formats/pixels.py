@@ -1,7 +1,12 @@
 """Edits of one ``height x width x 3`` array with values from 0 to 255."""
 
+import functools
+
 import numpy as np
 
+# Up to this many rows, one matrix product is faster than gathering two rows for each new one.
+_FEW_ROWS = 128
+
 
 def flip(pixels: np.ndarray) -> np.ndarray:
     return pixels[:, ::-1]
@@ -20,24 +25,38 @@ def crop(pixels: np.ndarray, *window: float) -> np.ndarray:
 
 def resize(pixels: np.ndarray, width: float, height: float) -> np.ndarray:
     """Bilinear, with half-pixel centres, clamped edges and neither antialiasing nor rounding."""
+    width, height = int(width), int(height)
+    if len(pixels) <= _FEW_ROWS:
+        rows = _interpolate(pixels, 1, width).reshape(len(pixels), -1)
+        return (_row_weights(len(pixels), height) @ rows).reshape(height, width, 3)
     # Whole rows are the cheapest to gather, so that pass goes wherever the image is taller.
     if height < len(pixels):
-        return _interpolate(_interpolate(pixels, 0, int(height)), 1, int(width))
-    return _interpolate(_interpolate(pixels, 1, int(width)), 0, int(height))
+        return _interpolate(_interpolate(pixels, 0, height), 1, width)
+    return _interpolate(_interpolate(pixels, 1, width), 0, height)
 
 
 def _interpolate(pixels: np.ndarray, axis: int, size: int) -> np.ndarray:
-    last = pixels.shape[axis] - 1
-    centres = ((np.arange(size) + 0.5) * ((last + 1) / size) - 0.5).clip(0, last)
-    lower = centres.astype(np.intp)
-    start = pixels.take(lower, axis).astype(np.float32, copy=False)
-    result = pixels.take(np.minimum(lower + 1, last), axis).astype(np.float32, copy=False)
-    result -= start
-    result *= np.expand_dims((centres - lower).astype(np.float32), (1 - axis, 2))
+    lower, upper, share = _neighbours(pixels.shape[axis], size)
+    start = pixels.take(lower, axis)
+    result = np.subtract(pixels.take(upper, axis), start, dtype=np.float32)
+    result *= share[:, None].repeat(3, axis=1) if axis else share[:, None, None]
     result += start
     return result
 
 
+@functools.lru_cache(maxsize=256)
+def _neighbours(old: int, new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each new pixel, the two old ones around its centre and the weight of the second."""
+    centres = ((np.arange(new) + 0.5) * (old / new) - 0.5).clip(0, old - 1)
+    lower = centres.astype(np.intp)
+    return lower, np.minimum(lower + 1, old - 1), (centres - lower).astype(np.float32)
+
+
+@functools.lru_cache(maxsize=256)
+def _row_weights(old: int, new: int) -> np.ndarray:
+    return _interpolate(np.eye(old)[..., None], 0, new)[..., 0]
+
+
 def shift_hue(pixels: np.ndarray, turns: float) -> np.ndarray:
     red, green, blue = channels = np.moveaxis(pixels, 2, 0).astype(np.float32, order="C")
     value = channels.max(axis=0)
@@ -69,7 +88,9 @@ EDITS = {edit.__name__: edit for edit in (flip, crop, resize, shift_hue, scale_c
 
 
 def to_whole_values(pixels: np.ndarray) -> np.ndarray:
-    return pixels if pixels.dtype == np.uint8 else np.rint(pixels).astype(np.uint8)
+    if pixels.dtype == np.uint8:
+        return pixels
+    return np.rint(pixels, out=np.empty(pixels.shape, np.uint8), casting="unsafe")
 
 
 def to_model_values(pixels: np.ndarray) -> np.ndarray:
@@ -81,8 +102,8 @@ def to_model_values(pixels: np.ndarray) -> np.ndarray:
 
 def channel_means(pixels: np.ndarray) -> list[float]:
     """The mean of red, of green and of blue."""
-    columns = pixels.sum(axis=0, dtype=np.uint32 if pixels.dtype == np.uint8 else np.float64)
-    return (columns.mean(axis=0) / len(pixels)).tolist()
+    columns = pixels.sum(axis=0, dtype=np.uint32 if pixels.dtype == np.uint8 else None)
+    return (columns.mean(axis=0, dtype=np.float64) / len(pixels)).tolist()
 
 
 def mean_value(pixels: np.ndarray) -> float:

@@ -92,7 +92,8 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         start, stop = top * width + diagonal, bottom * width + diagonal + 1
         here, left, above, corner = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
         to_left, to_above, to_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
-        paeth = np.where(to_left <= np.minimum(to_above, to_corner), left, np.where(to_above <= to_corner, above, corner))
+        paeth = np.where(to_above <= to_corner, above, corner)
+        paeth = np.where(to_left <= np.minimum(to_above, to_corner), left, paeth)
         here += filters[top - 1 : bottom, None].choose((0, left, above, (left + above) >> 1, paeth))
         here &= 255
     return grid[1:, 1:].astype(np.uint8)

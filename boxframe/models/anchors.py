@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,5 +25,6 @@ def fit_anchor_ratios(boxes: DataFrame, start: Sequence[float] = USUAL_RATIOS, i
         found = values.groupBy(nearest).agg(F.avg("value"), F.count("*")).collect()
         centres = {number: (position, 0) for number, (position, _) in centres.items()}
         centres |= {number: (mean, count) for number, mean, count in found}
-    fitted = [(number, math.exp(position), count) for number, (position, count) in centres.items()]
-    return boxes.sparkSession.createDataFrame(fitted, "centre BIGINT, aspect_ratio DOUBLE, n_boxes BIGINT")
+    positions, counts = zip(*centres.values())
+    fitted = {"centre": list(centres), "aspect_ratio": list(map(math.exp, positions)), "n_boxes": counts}
+    return boxes.sparkSession.createDataFrame(pa.table(fitted))

@@ -57,7 +57,7 @@ def fit_checkpoints(runs: DataFrame, inputs: DataFrame, n_checkpoints: int) -> D
 
     states = lookup(lookup(lookup(runs, inherited, ["prev_run_id"]), own, VERSION, "inner"), names, VERSION, "inner")
     classes = f"""filter(
-        transform(names, name -> named_struct('label_id', name.label_id, 'sums', evidence['{_CLASS_PREFIX}' || name.label])),
+        transform(names, name -> struct(name.label_id, evidence['{_CLASS_PREFIX}' || name.label] AS sums)),
         class -> class.sums IS NOT NULL)"""
     states = states.withColumn("evidence", _add_evidence(F.col("evidence"), F.col("total"))).selectExpr(
         "run_id",
@@ -75,7 +75,8 @@ def detect(inputs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     families = checkpoints.select(*VERSION, "model_name").distinct()
     searches = distribute(lookup(inputs, families, VERSION, "inner"), "file_id")
     found = "corners ARRAY<DOUBLE>, features ARRAY<DOUBLE>, colours ARRAY<DOUBLE>"
-    proposals = flat_map(searches, _search, ["pixels", "model_name"], found, [*VERSION, "model_name", "file_id", "path"])
+    search = [*VERSION, "model_name", "file_id", "path"]
+    proposals = flat_map(searches, _search, ["pixels", "model_name"], found, keep=search)
 
     scored = flat_map(
         lookup(proposals, checkpoints.drop("moments"), [*VERSION, "model_name"], "inner"),
@@ -134,7 +135,8 @@ def _score(corners: list, features: list, colours: list, weights: list, classes:
     scores = (np.reshape(features, (-1, N_BOX_FEATURES)) @ weights).clip(0, 1).round(6)
     sums = np.array([known["sums"] for known in classes])
     nearest = np.square(np.reshape(colours, (-1, 1, 3)) - sums[:, 1:] / sums[:, :1]).sum(axis=2).argmin(axis=1)
-    return zip((classes[index]["label_id"] for index in nearest), scores.tolist(), *np.reshape(corners, (4, -1)).tolist())
+    label_ids = [classes[index]["label_id"] for index in nearest]
+    return zip(label_ids, scores.tolist(), *np.reshape(corners, (4, -1)).tolist())
 
 
 def _as_image(data: bytes) -> np.ndarray:

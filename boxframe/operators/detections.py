@@ -18,13 +18,18 @@ from boxframe.operators.box_table import filter_split
 from boxframe.operators.labels import join_label_names
 from boxframe.operators.skew import distribute, lookup, top_k
 from boxframe.sources.tables import RUN
-from boxframe.tasks import Batches, map_batches
+from boxframe.tasks import Batches, map_batches, merge_batches
+from boxframe.workspace import materialize
 
 SERVING_THRESHOLD = 0.05
 MAX_OVERLAP = 0.6
 MAX_DETECTIONS = 100
+CROWD_ROWS = 20_000
 COCO_LIMITS = tuple(percent / 100 for percent in range(50, 100, 5))
 
+# The number of lockstep passes is set by the most crowded image, so it pays to advance many images at once.
+_BATCHES_AT_ONCE = 5
+
 
 @dataclass(frozen=True)
 class PostProcessing:
@@ -56,21 +61,30 @@ def cap_detections(
     detections: DataFrame, per_class: int = MAX_DETECTIONS, per_image: int = MAX_DETECTIONS, by: Sequence[str] = RUN
 ) -> DataFrame:
     """Keep an image's best detections of each class, and the best of those; add ``class_rank`` and ``image_rank``."""
-    best_of_class = top_k(detections, per_class, [*by, "path", "label_id"], _best_first(), "class_rank")
-    return top_k(best_of_class, per_image, [*by, "path"], _best_first(), "image_rank")
+    caps = [(per_class, [*by, "path", "label_id"], "class_rank"), (per_image, [*by, "path"], "image_rank")]
+    capped = detections
+    # If the image's cap implies the class's, the ranks are the same in either order, and this one saves a shuffle.
+    for k, group, place in caps if per_class < per_image else reversed(caps):
+        capped = top_k(capped, k, group, _best_first(), place)
+    return capped.select(*detections.columns, "class_rank", "image_rank")
 
 
 def non_max_suppression(
-    detections: DataFrame, max_overlap: float = MAX_OVERLAP, min_score: float = 0.0, by: Sequence[str] = RUN
+    detections: DataFrame,
+    max_overlap: float = MAX_OVERLAP,
+    min_score: float = 0.0,
+    by: Sequence[str] = RUN,
+    crowd: int = CROWD_ROWS,
 ) -> DataFrame:
     """Drop copies, and each detection that overlaps a better, kept one of its image and class by more than the limit.
 
     It takes one shuffle. An image's rows are streamed and never gathered: only its survivors are held in memory.
     """
     post = PostProcessing(min_score, max_overlap, per_class=math.inf, per_image=math.inf)
-    image = [*by, "path"]
-    rows = _image_by_image(filter_by_score(usable_detections(detections), min_score), image)
-    return map_batches(rows, lambda batches: _post_process(batches, image, post), rows.schema)
+    # Without a cap the classes of an image are independent, so each is handled like an image of its own.
+    group = [*by, "path", "label_id"]
+    sizes = detections.groupBy(*by, "path").count()
+    return _surviving(_candidates(detections, sizes, post, crowd), group, post)
 
 
 def match_detections(
@@ -80,6 +94,7 @@ def match_detections(
     post: PostProcessing = PostProcessing(),
     same_class: bool = True,
     by: Sequence[str] = RUN,
+    crowd: int = CROWD_ROWS,
 ) -> DataFrame:
     """Post-process raw detections and pair them one to one with truth boxes, separately at each overlap limit.
 
@@ -89,9 +104,9 @@ def match_detections(
     once for all of this.
     """
     image = [*by, "path"]
-    run_truth = lookup(detections.select(*image).distinct(), truth, [key for key in image if key in truth.columns], "inner")
-    candidates = filter_by_score(usable_detections(detections), post.min_score)
-    rows = candidates.select(*image, "det_id", "label_id", "score", *CORNERS)
+    sizes = materialize(detections.groupBy(*image).count(), "images")
+    run_truth = lookup(sizes, truth, [key for key in image if key in truth.columns], "inner")
+    rows = _candidates(detections.select(*image, "det_id", "label_id", "score", *CORNERS), sizes, post, crowd)
     rows = _image_by_image(rows.unionByName(run_truth.select(*image, "label_id", *CORNERS), True), image)
     schema = StructType(rows.drop(*CORNERS).schema.fields.copy())
     schema = schema.add("overlaps", ArrayType(DoubleType())).add("partner_id", "long")
@@ -117,6 +132,29 @@ def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("det_id")]
 
 
+def _candidates(detections: DataFrame, sizes: DataFrame, post: PostProcessing, crowd: int) -> DataFrame:
+    """The rows that post-processing has to see, with images of more than ``crowd`` rows thinned by all tasks together.
+
+    Thinning never changes the outcome. It drops copies, and if an image's best rows alone fill its cap, the others.
+    """
+    rows = filter_by_score(usable_detections(detections), post.min_score)
+    crowded = sizes.where(F.col("count") > crowd).drop("count")
+    if crowded.isEmpty():
+        return rows
+    image, crowded = crowded.columns, materialize(crowded, "crowded-images")
+    thinned = lookup(rows, crowded, image, "left_semi").distinct()
+    if post.per_image <= crowd:
+        best = top_k(thinned, crowd, image, _best_first(), "place").drop("place")
+        kept = materialize(_surviving(best, image, post), "survivors")
+        full = kept.groupBy(*image).count().where(F.col("count") == post.per_image)
+        thinned = lookup(kept, full, image, "left_semi").unionByName(lookup(thinned, full, image, "left_anti"))
+    return lookup(rows, crowded, image, "left_anti").unionByName(thinned)
+
+
+def _surviving(rows: DataFrame, image: Sequence[str], post: PostProcessing) -> DataFrame:
+    return map_batches(_image_by_image(rows, image), lambda batches: _post_process(batches, image, post), rows.schema)
+
+
 def _image_by_image(rows: DataFrame, image: Sequence[str]) -> DataFrame:
     """Sorting by a hash first spares most comparisons of long paths."""
     order = [F.xxhash64(*image), *image, F.desc_nulls_first("score"), "det_id"]
@@ -130,7 +168,7 @@ def _post_process(batches: Batches, image: Sequence[str], post: PostProcessing)
     going over them again changes nothing.
     """
     unfinished = None
-    for batch in batches:
+    for batch in merge_batches(batches, _BATCHES_AT_ONCE):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         images = _image_numbers(rows, image)
         kept = _survivors(rows, images, post)
@@ -146,7 +184,7 @@ def _survivors(rows: pa.RecordBatch, images: np.ndarray, post: PostProcessing) -
     detections = np.flatnonzero(~kept)
     ids = _whole_numbers(rows["det_id"])[detections]
     detections = detections[greedy.run_starts(ids) | greedy.run_starts(images[detections])]
-    groups, boxes = _class_groups(rows, images)[detections], _boxes(rows)[:, detections]
+    groups, boxes = _class_groups(rows, images)[detections], _boxes(rows).take(detections, axis=1)
     detections = detections[greedy.suppress(groups, boxes, post.max_overlap, min(post.per_class, post.per_image))]
     kept[detections[greedy.places(images[detections]) < post.per_image]] = True
     return kept

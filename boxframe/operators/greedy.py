@@ -12,7 +12,7 @@ def overlap(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     with np.errstate(all="ignore"):
         width, height = np.minimum(first[2:], second[2:]) - np.maximum(first[:2], second[:2])
         shared = width * height
-        ratio = shared / ((first[2:] - first[:2]).prod(axis=0) + (second[2:] - second[:2]).prod(axis=0) - shared)
+        ratio = shared / (_area(first) + _area(second) - shared)
     return np.where((width > 0) & (height > 0) & (ratio > 0), ratio, 0.0)
 
 
@@ -39,7 +39,7 @@ def suppress(groups: np.ndarray, boxes: np.ndarray, max_overlap: float, max_kept
         best, rivals = undecided[is_best], undecided[~is_best]
         kept[best] = True
         their_best = best[is_best.cumsum()[~is_best] - 1]
-        undecided = rivals[overlap(boxes[:, rivals], boxes[:, their_best]) <= max_overlap]
+        undecided = rivals[overlap(boxes.take(rivals, axis=1), boxes.take(their_best, axis=1)) <= max_overlap]
         n_kept += 1
     return kept
 
@@ -61,13 +61,17 @@ def match(
     while (waiting := turn < end).any():
         truth, turn, end = truth[waiting], turn[waiting], end[waiting]
         suitors = detections[turn]
-        ratio = overlap(boxes[:, suitors], boxes[:, truth])
-        pair, limit = np.nonzero((ratio[:, None] >= limits) & (partners[truth] < 0))
-        contests = suitors[pair] * len(limits) + limit
-        ranked = np.lexsort((-ratio[pair], contests))
-        winners = ranked[run_starts(contests[ranked])]
-        pair, limit = pair[winners], limit[winners]
+        ratio = overlap(boxes.take(suitors, axis=1), boxes.take(truth, axis=1))
+        close = np.flatnonzero(ratio >= limits.min())
+        close = close[np.lexsort((-ratio[close], suitors[close]))]
+        limit, choice = np.nonzero((ratio[close] >= limits[:, None]) & (partners[truth[close]].T < 0))
+        is_first_choice = run_starts(suitors[close[choice]]) | run_starts(limit)
+        pair, limit = close[choice[is_first_choice]], limit[is_first_choice]
         partners[suitors[pair], limit], partners[truth[pair], limit] = truth[pair], suitors[pair]
         overlaps[suitors[pair], limit] = overlaps[truth[pair], limit] = ratio[pair]
         turn += 1
     return partners, overlaps
+
+
+def _area(boxes: np.ndarray) -> np.ndarray:
+    return (boxes[2] - boxes[0]) * (boxes[3] - boxes[1])

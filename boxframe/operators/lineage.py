@@ -12,7 +12,7 @@ from boxframe.workspace import materialize
 
 
 def chain_totals(runs: DataFrame, value: Column, add: Callable[[Column, Column], Column] = operator.add) -> DataFrame:
-    """Each run's ``root_run_id``, its ``depth`` below that root, and the ``total`` of its own and all ancestors' values.
+    """Each run's ``root_run_id``, its ``depth`` below that root, and the ``total`` over itself and its ancestors.
 
     Every pass lets an untraced run jump to where its ancestor has got to, which doubles the distance covered, so a
     chain of n runs takes about log2(n) joins. Depths have no gaps, so a pass that traces no run proves that all the

@@ -10,27 +10,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxframe.functions.numbers import divide_up
 from boxframe.functions.thresholds import ScoreGrid
 from boxframe.operators.detections import COCO_LIMITS, is_matched, is_truth
-from boxframe.operators.skew import Fold, lookup, running
+from boxframe.operators.skew import Fold, even_blocks, lookup, running
 from boxframe.sources.tables import RUN
 from boxframe.workspace import materialize
 
 RECALL_LEVELS = 101
 SCORE_BINS = 1000
-BLOCK_ROWS = 10_000
+LARGE_CLASS = 100_000
 
 # A sweep handles this many thresholds side by side as columns, and repeats its points for each further set.
 _THRESHOLDS_AT_ONCE = 20
 
 
 def class_average_precision(
-    matches: DataFrame, limits: Sequence[float] = COCO_LIMITS, by: Sequence[str] = RUN, block_rows: int = BLOCK_ROWS
+    matches: DataFrame, limits: Sequence[float] = COCO_LIMITS, by: Sequence[str] = RUN, large_class: int = LARGE_CLASS
 ) -> DataFrame:
     """For each class with truth: ``n_truth``, ``ap`` and ``recall`` over all limits, and ``ap_<percent>`` at each."""
     in_class = [*by, "label_id"]
-    shares = _shares(_exact_points(matches, F.lit(0), len(limits), in_class, block_rows), in_class, ["true"])
+    shares = _shares(_exact_points(matches, F.lit(0), len(limits), in_class, large_class), in_class, ["true"])
     return shares.groupBy(*in_class, "n_truth").agg(
         F.expr(f"sum(ap_0) / {len(limits)} AS ap"),
         *(F.expr(f"sum(if(limit_no = {n}, ap_0, 0)) AS ap_{round(100 * limit)}") for n, limit in enumerate(limits)),
@@ -65,7 +64,7 @@ def threshold_sweep(
     never changes a decision before it. One matching and one ranking therefore serve all thresholds.
     """
     in_class, columns = [*by, "label_id"], range(min(grid.size, _THRESHOLDS_AT_ONCE))
-    points = _exact_points(matches, grid.band("score"), len(limits), in_class, BLOCK_ROWS)
+    points = _exact_points(matches, grid.band("score"), len(limits), in_class, LARGE_CLASS)
     points = points.selectExpr("*", f"explode(sequence(1, {grid.size}, {len(columns)})) AS first_no")
     shares = _shares(points, [*in_class, "first_no"], [f"band >= first_no + {n}" for n in columns])
     n_curves = f"({len(limits)} * count_if(level IS NULL))"
@@ -96,30 +95,31 @@ def binned_mean_average_precision(matches: DataFrame, bins: int = SCORE_BINS, by
     return classes.groupBy(*by).agg(F.count("*").alias("n_classes"), F.avg("ap").alias("mean_ap"))
 
 
-def _exact_points(matches: DataFrame, band: Column, n_limits: int, in_class: Sequence[str], block_rows: int) -> DataFrame:
+def _exact_points(
+    matches: DataFrame, band: Column, n_limits: int, in_class: Sequence[str], large_class: int
+) -> DataFrame:
     """The points of each class with truth, and one more row without a level, so that a class without hits counts.
 
-    A class is ranked in about one score range per ``block_rows`` detections, so the commonest class of the largest
-    run is spread over the cluster like everything else.
+    Classes with more than ``large_class`` detections are ranked in even blocks, however many of their scores tie.
     """
     sizes = matches.groupBy(*in_class).agg(
-        F.count_if(is_truth()).alias("n_truth"), divide_up(F.count("score"), block_rows).alias("n_blocks")
+        F.count_if(is_truth()).alias("n_truth"), (F.count("score") > large_class).alias("is_large")
     )
     classes = materialize(sizes.where("n_truth > 0"), "classes")
+    best_first = [F.desc("score"), "path", "det_id"]
+    detections, large = matches.where(~is_truth()), classes.where("is_large")
+    rows = lookup(detections, classes.where("NOT is_large"), in_class, "inner").selectExpr("*", "int(NULL) AS block")
+    if not large.isEmpty():
+        rows = rows.unionByName(even_blocks(lookup(detections, large, in_class, "inner"), [*in_class, *best_first]))
+
     hits = {f"hits_{number}": Fold(F.sum, is_matched(number).cast("int")) for number in range(n_limits)}
-    ranked = running(
-        lookup(matches.where(~is_truth()), classes, in_class, "inner"),
-        {"rank": Fold(F.sum, F.lit(1)), **hits},
-        by=in_class,
-        block=F.expr("floor(-score * n_blocks)"),
-        order=[F.desc("score"), "path", "det_id"],
-    )
+    ranked = running(rows, {"rank": Fold(F.sum, F.lit(1)), **hits}, by=in_class, block=F.col("block"), order=best_first)
     each_hit = (
         ranked.select("*", band.alias("band"), F.posexplode("overlaps").alias("limit_no", "overlap"))
         .where("overlap IS NOT NULL")
         .withColumn("hits", F.get(F.array(*hits), "limit_no"))
     )
-    return _points(each_hit, in_class).unionByName(classes.drop("n_blocks"), allowMissingColumns=True)
+    return _points(each_hit, in_class).unionByName(classes.drop("is_large"), allowMissingColumns=True)
 
 
 def _points(ranks: DataFrame, in_class: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.functions.numbers import divide_up
+from boxframe.workspace import materialize
 
 
 class Fold(NamedTuple):
@@ -58,13 +59,16 @@ def running(
 ) -> DataFrame:
     """Add running aggregates over each group in ``order``, without ever sorting a whole group in one task.
 
-    ``block`` cuts a group into stretches and must never fall along ``order``. Blocks are aggregated first, and
-    only those aggregates are accumulated per group. Each block then starts from a seed row that stands for all
-    rows before it. Unless ``inclusive``, a row's own value is left out. With ``totals``, ``<name>_total`` holds the
-    aggregate of the whole group. ``rows`` is read twice, so it must be deterministic.
+    ``block`` cuts a group into stretches and must never fall along ``order``; it may be null throughout a group
+    that is known to be small. Blocks are aggregated first, and only those aggregates are accumulated per group.
+    Each block then starts from a seed row that stands for all rows before it.
+
+    Unless ``inclusive``, a row's own value is left out. With ``totals``, ``<name>_total`` holds the aggregate of the
+    whole group. ``rows`` is read twice, so it must be deterministic.
     """
     rows = rows.withColumns({"_block": block, **{name: fold.value for name, fold in folds.items()}})
-    blocks = rows.groupBy(*by, "_block").agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
+    divided = rows if totals else rows.where(F.isnotnull("_block"))
+    blocks = divided.groupBy(*by, "_block").agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
 
     group = Window.partitionBy(*by).orderBy("_block")
     earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,6 +89,15 @@ def running(
     return seeded.withColumns(results).where(F.isnull("_seed")).drop("_seed", "_block")
 
 
+def even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add a ``block`` for ``running`` where no formula cuts the order evenly.
+
+    The cuts come from a sample, so the result is stored: a retried task must not see other cuts than its peers.
+    """
+    ranges = rows.repartitionByRange(task_count(rows), *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks a step gets whose cost lies in computing, where Spark would size it by its bytes."""
     spark = rows.sparkSession

@@ -122,7 +122,7 @@ def step_durations(status: DataFrame) -> DataFrame:
 def request_starts(
     requests: DataFrame, starts: DataFrame, patience: datetime.timedelta = datetime.timedelta(hours=24)
 ) -> DataFrame:
-    """Count the ``starts`` of a request's version from its ``requested_at`` until ``patience`` later, and time the first.
+    """Count the ``starts`` of each request's version within ``patience`` after the request, and time the first.
 
     Both ends of each period are placed among the starts, and the starts after each end are counted. A version with
     many requests and many starts therefore never has them paired.

@@ -9,6 +9,7 @@ from boxframe.functions.text import join_list
 from boxframe.operators import annotations, labels, splits
 from boxframe.operators.annotations import FAULTS, MAX_BOXES, filter_version, filter_version_files
 from boxframe.operators.splits import SEED, SPLITS
+from boxframe.sources import label_maps
 from boxframe.sources.job_output import job_output
 from boxframe.sources.tables import VERSION, read_table
 from boxframe.workspace import materialize
@@ -57,6 +58,13 @@ def split_dataset(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
     return splits.split_dataset(files.select("file_id", *VERSION).distinct(), ["file_id"], VERSION, seed=seed)
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files each version's splits get. The sizes follow from the file count, so nothing is ranked."""
+    files = filter_version_files(read_table(spark, data_dir, "annotated_files"))
+    sizes = splits.planned_sizes(F.count_distinct("file_id"))
+    return files.groupBy(*VERSION).agg(*(size.alias(name) for name, size in sizes.items()))
+
+
 def class_counts_per_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The images and boxes that each class has in each split of each version, to spot classes that a split lacks."""
     tag_sizes = F.expr("transform(tags, tag -> named_struct('tag_id', tag.id, 'n', array_size(tag.annotations)))")
@@ -96,6 +104,14 @@ def count_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.count_classes(read_table(spark, data_dir, "version_tags"))
 
 
+def export_label_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every version's label map under ``label_maps``, and give the number of items and bytes in each."""
+    tags = read_table(spark, data_dir, "version_tags")
+    with job_output(spark, output) as out:
+        files = label_maps.export_label_map(tags, tags, out.path("label_maps"))
+    return files.selectExpr(*VERSION, "n_pieces AS n_items", "n_bytes")
+
+
 def validate_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each version's files by the faults that would break or distort a build, and report the faulty files."""
     files = read_table(spark, data_dir, "annotated_files").drop("name")

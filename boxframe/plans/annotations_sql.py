@@ -37,6 +37,11 @@ WHERE len(tags) > 0 AND url IS NOT NULL
 GROUP BY ALL
 HAVING least(count(label), count(label_id), count(xmin)) = count(ann_pos)"""
 
+SPLIT_SIZES_SQL = """
+SELECT namespace, version_id, n - rest AS n_train, rest // 2 AS n_val, rest - rest // 2 AS n_test
+FROM (SELECT namespace, version_id, count(DISTINCT file_id) AS n, (3 * n + 9) // 10 AS rest
+      FROM annotated_files WHERE len(tags) > 0 GROUP BY namespace, version_id)"""
+
 CAP_BOXES_SQL = f"""
 WITH {FILE_ANNOTATIONS},
 numbered AS (
@@ -53,6 +58,15 @@ SELECT namespace, version_id, count(*) AS num_classes, count(DISTINCT tag_id) AS
            AND list_sort(list(coalesce(label_map_id, 0))) = range(1, count(*) + 1) AS consistent
 FROM version_tags GROUP BY namespace, version_id"""
 
+EXPORT_LABEL_MAP_SQL = r"""
+WITH items AS (
+    SELECT namespace, version_id, regexp_replace(nullif(name, ''), '[\\"''\t\n\r]', '\\\0', 'g') AS marked,
+           translate(marked, E'\t\n\r', 'tnr') AS escaped,
+           E'item {\n  name: "' || escaped || E'"\n  id: ' || label_map_id || E'\n}\n' AS item
+    FROM version_tags)
+SELECT namespace, version_id, count(item) AS n_items, coalesce(sum(strlen(item)), 0)::BIGINT AS n_bytes
+FROM items GROUP BY ALL"""
+
 VALIDATE_ANNOTATIONS_SQL = f"""
 WITH {FILE_ANNOTATIONS}
 SELECT f.namespace, f.version_id, count(DISTINCT file_id) AS n_files,

@@ -18,7 +18,9 @@ from boxframe.sources.tables import read_table
 def load_box_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ``boxes`` with their class ids in one folder per split, and count each split's boxes and images."""
     boxes = labels.join_label_names(read_table(spark, data_dir, "boxes"), read_table(spark, data_dir, "label_map"))
-    screened = flag(boxes, no_split=box_table.has_no_split(), no_path=F.isnull("path"), bad_number=~has_finite_corners())
+    screened = flag(
+        boxes, no_split=box_table.has_no_split(), no_path=F.isnull("path"), bad_number=~has_finite_corners()
+    )
     with job_output(spark, output) as out:
         usable = out.quarantine("boxes", screened).withColumn("split", F.lower("type")).drop("type")
         stored = out.table("boxes", usable, partition_by=["split"])
@@ -32,7 +34,8 @@ def group_boxes(spark: SparkSession, data_dir: str, output: str | None = None) -
     screened = box_table.screen_incomplete(read_table(spark, data_dir, "boxes"))
     with job_output(spark, output) as out:
         grouped = box_table.group_boxes(out.quarantine("boxes", screened))
-        images = out.table("images", grouped.select(*IMAGE_IN_SPLIT, *(f"boxes.{name}" for name in ("label", *CORNERS))))
+        lists = [f"boxes.{name}" for name in ("label", *CORNERS)]
+        images = out.table("images", grouped.select(*IMAGE_IN_SPLIT, *lists))
     unambiguous = ~F.exists("label", lambda label: label.contains(LIST_SEPARATOR))
     return images.select(
         *IMAGE_IN_SPLIT,
@@ -69,7 +72,7 @@ def validate_box_table(spark: SparkSession, data_dir: str, output: str | None =
 def merge_box_loads(spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3) -> DataFrame:
     """Apply the box table to the stored per-image ``manifest`` in loads of about equal size, cut by load time."""
     root = output_root(spark, output)
-    manifest = KeyedTable(spark, f"{root}/manifest", IMAGE_IN_SPLIT)
+    manifest = stored_manifest(spark, root)
     boxes = read_table(spark, data_dir, "boxes")
     second = time_slot(F.col("loaded_at"), 1)
     cuts = boxes.select(second.alias("second")).approxQuantile("second", [n / n_loads for n in range(n_loads)], 0.01)
@@ -87,7 +90,11 @@ def merge_box_loads(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def stored_manifest(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/manifest", IMAGE_IN_SPLIT, group=IMAGE_IN_SPLIT)
+
+
 def apply_box_load(manifest: KeyedTable, load: DataFrame) -> None:
     """Upsert the images that one load touches. Loads may come in any order and any number of times."""
-    stored = manifest.read(matching=load.select(*IMAGE_IN_SPLIT)) if manifest.exists() else None
+    stored = manifest.read(matching=load) if manifest.exists() else None
     manifest.upsert(box_table.merge_loads(load, stored))

@@ -14,7 +14,8 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(info.name) for info in found]
     return {
         name: function
         for module in modules

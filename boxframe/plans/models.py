@@ -37,7 +37,8 @@ def train_box_classifier(spark: SparkSession, data_dir: str, output: str | None
     boxes = read_table(spark, data_dir, "boxes").where(is_proper_box() & ~has_no_split())
     boxes = join_label_names(boxes, read_table(spark, data_dir, "label_map"), "inner")
     columns = ("path", "type", *CORNERS, "label_id")
-    images = boxed_images(boxes.select(*columns).distinct(), read_table(spark, data_dir, "image_files"), ["type", "label_id"])
+    boxes = boxes.select(*columns).distinct()
+    images = boxed_images(boxes, read_table(spark, data_dir, "image_files"), ["type", "label_id"])
     coloured = materialize(box_classifier.coloured_boxes(images), "colours")
     training, held_out = coloured.where("type = 'TRAIN'"), coloured.where("type != 'TRAIN'")
     with job_output(spark, output) as out:
@@ -68,7 +69,8 @@ def train_detector(
         matches = materialize(match_detections(raw, truth, by=[*checkpoint, "file_id"]), "matches")
         classes = class_average_precision(matches, by=checkpoint)
         scores = classes.groupBy(*checkpoint).agg(*(F.avg(name).alias(name) for name in LOGGED_METRICS))
-        scores = out.table("scores", checkpoints.select(*checkpoint, *VERSION, "model_name").join(scores, checkpoint, "left"))
+        described = checkpoints.select(*checkpoint, *VERSION, "model_name")
+        scores = out.table("scores", described.join(scores, checkpoint, "left"))
         write_event_logs(scores, {tag: F.col(name) for name, tag in LOGGED_METRICS.items()}, out.path("logs"))
     return scores.withColumnsRenamed({"ap": "mean_ap", "ap_50": "map_50", "recall": "mean_recall"})
 
@@ -84,7 +86,8 @@ def detect_objects(
     if current_output(spark, root) is None:
         with job_output(spark, root) as out:
             _fit_detectors(spark, data_dir, out, n_checkpoints=1, seed=SEED)
-    inputs, checkpoints = (spark.read.parquet(f"{current_output(spark, root)}/{name}") for name in ("inputs", "checkpoints"))
+    trained = current_output(spark, root)
+    inputs, checkpoints = spark.read.parquet(f"{trained}/inputs"), spark.read.parquet(f"{trained}/checkpoints")
     raw = detector.detect(accepted(inputs).where("split = 'val'"), latest(checkpoints, RUN, ["step"]))
     kept = cap_detections(non_max_suppression(raw, min_score=min_score))
     return kept.select("det_id", "run_id", "step", "path", "label_id", "score", *CORNERS)
@@ -97,7 +100,8 @@ def _fit_detectors(
     files = filter_version_files(read_table(spark, data_dir, "annotated_files"))
     images = read_table(spark, data_dir, "image_files")
     screened = screen_images(build_manifest(files, read_table(spark, data_dir, "version_tags")), images)
-    manifest = split_dataset(out.quarantine("files", materialize(screened, "manifest")), ["file_id"], VERSION, seed=seed)
+    usable = out.quarantine("files", materialize(screened, "manifest"))
+    manifest = split_dataset(usable, ["file_id"], VERSION, seed=seed)
     manifest = manifest.select("file_id", *VERSION, "split", "path", "boxes")
     inputs = out.quarantine("images", out.table("inputs", detector.detector_inputs(manifest, images)))
 

@@ -52,7 +52,8 @@ def annotations_to_records(
         screened = materialize(screen_images(build_manifest(files, tags), images), "manifest")
         usable = out.quarantine("files", screened)
         manifest = out.table("manifest", split_dataset(usable, ["file_id"], VERSION, seed=seed))
-        records = _write_and_read(out, plan_shards(manifest, ["file_id"], SPLITS, VERSION, shard_bytes), images, VERSION)
+        plan = plan_shards(manifest, ["file_id"], SPLITS, VERSION, shard_bytes)
+        records = _write_and_read(out, plan, images, VERSION)
     return records.select(
         *VERSION,
         *("split", "filename", "height", "width", "format", "image_md5"),
@@ -93,7 +94,8 @@ def split_files_to_records(
     images = _image_table(spark, data_dir, fetch_images)
     with job_output(spark, output) as out:
         manifest = out.quarantine("rows", materialize(screen_images(rows, images), "manifest"))
-        records = _write_and_read(out, plan_shards(manifest, ["file", "row_pos"], SPLITS, RUN, shard_bytes), images, RUN)
+        plan = plan_shards(manifest, ["file", "row_pos"], SPLITS, RUN, shard_bytes)
+        records = _write_and_read(out, plan, images, RUN)
     return records.select(
         *("run_id", "split", "filename", "height", "width", "format"),
         join_list(F.col("boxes.label")).alias("labels"),
@@ -102,7 +104,9 @@ def split_files_to_records(
     )
 
 
-def resume_record_build(spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 3) -> DataFrame:
+def resume_record_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 3
+) -> DataFrame:
     """Build the training split in two sittings: stop after ``stop_after`` shards, then start again and finish."""
     root = output_root(spark, output)
     continue_record_build(spark, data_dir, root, max_shards=stop_after)
@@ -154,7 +158,9 @@ def _image_table(spark: SparkSession, data_dir: str, fetch_images: bool) -> Data
 
 def _manifest_of_boxes(out: JobOutput, boxes: DataFrame, label_map: DataFrame, images: DataFrame | None) -> DataFrame:
     classed = join_label_names(boxes, label_map)
-    screened = flag(classed, no_split=has_no_split(), unknown_label=F.isnull("label_id"), bad_number=~has_finite_corners())
+    screened = flag(
+        classed, no_split=has_no_split(), unknown_label=F.isnull("label_id"), bad_number=~has_finite_corners()
+    )
     usable = out.quarantine("boxes", materialize(screen_images(screened, images), "boxes"))
     usable = usable.withColumn("split", F.lower("type"))
     return group_boxes(usable, ["path", "split", "n_bytes"], ["label_id", *CORNERS, "label"])

@@ -38,7 +38,8 @@ versions AS (
 SELECT namespace, version_id, run_id, done_seq IS NOT NULL AS published, if(published, 'done', old_status) AS status,
        if(published, tf_url, NULL) AS deployment_uri, if(published, tflite_url, NULL) AS tflite_uri,
        (SELECT value FROM pairs WHERE last_seq = done_seq AND key = 'tfjsUri') AS tfjs_uri,
-       if(published, (SELECT count(*) FROM pairs WHERE last_seq = done_seq AND key NOT IN ('deploymentUri', 'tfliteUri')),
+       if(published,
+          (SELECT count(*) FROM pairs WHERE last_seq = done_seq AND key NOT IN ('deploymentUri', 'tfliteUri')),
           NULL) AS n_other_keys
 FROM exports LEFT JOIN versions USING (namespace, version_id)"""
 

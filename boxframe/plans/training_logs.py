@@ -22,8 +22,15 @@ def scan_event_logs(spark: SparkSession, data_dir: str, output: str | None = Non
     with job_output(spark, output) as out:
         events = _logged_events(spark, data_dir, paths.basename("path").startswith(paths.EVENT_LOG_PREFIX))
         scalars = metrics.extract_scalar_metrics(out.quarantine("events", events))
-    return scalars.withColumn("folder", paths.parent_name("file")).selectExpr(
-        "file AS path", "record_pos", "bigint(value_pos) AS value_pos", "run_id", "folder", "step", "tag", "simple_value"
+    return scalars.select(
+        F.col("file").alias("path"),
+        "record_pos",
+        F.col("value_pos").cast("long"),
+        "run_id",
+        paths.parent_name("file").alias("folder"),
+        "step",
+        "tag",
+        "simple_value",
     )
 
 
@@ -38,6 +45,12 @@ def select_best_checkpoint(
         return out.table("checkpoints", chosen)
 
 
+def extract_scalar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scalar of the decoded logs with its place and time, unmerged, for plotting a run's restarts."""
+    scalars = metrics.extract_scalar_metrics(read_table(spark, data_dir, "metric_events"))
+    return scalars.withColumn("value_pos", F.col("value_pos").cast("long")).distinct()
+
+
 def merge_step_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One value per run, step and tag. Writes them as ``step_metrics``, with one map for each step."""
     scalars = metrics.extract_scalar_metrics(read_table(spark, data_dir, "metric_events"))
@@ -78,7 +91,8 @@ def compare_retrained_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_runs_per_namespace(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each account's best runs, with the checkpoint to deploy for each."""
-    runs = best_step(spark, data_dir).join(read_table(spark, data_dir, "job_requests").select("run_id", *VERSION), "run_id")
+    requests = read_table(spark, data_dir, "job_requests").select("run_id", *VERSION)
+    runs = best_step(spark, data_dir).join(requests, "run_id")
     top = top_k(runs, k, ["namespace"], [F.desc("best_map"), "run_id"], "place")
     top = top.select("namespace", "place", "run_id", "version_id", "best_step", "best_map")
     return asof_checkpoint(top, read_table(spark, data_dir, "run_checkpoints"), "best_step").drop("checkpoint_step")
@@ -86,7 +100,8 @@ def top_runs_per_namespace(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 
 def parse_storage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, object key, base name and checkpoint number of every stored image and checkpoint."""
-    images, checkpoints = (read_table(spark, data_dir, name).select("path") for name in ("image_files", "run_checkpoints"))
+    images = read_table(spark, data_dir, "image_files").select("path")
+    checkpoints = read_table(spark, data_dir, "run_checkpoints").select("path")
     return path_columns(images.union(checkpoints).distinct())
 
 

@@ -2,7 +2,7 @@
 
 METRICS = """
 entries AS (
-    SELECT run_id, step, file, record_pos, unnest(summary.value) AS entry,
+    SELECT run_id, step, file, record_pos, wall_time, unnest(summary.value) AS entry,
            generate_subscripts(summary.value, 1) AS value_pos
     FROM (SELECT DISTINCT ON (file, record_pos) * FROM metric_events)),
 merged AS (
@@ -24,6 +24,11 @@ saved AS (
     SELECT run_id, {_STEP_OF_PATH} AS checkpoint_step, min(path) AS checkpoint_path FROM run_checkpoints
     WHERE checkpoint_step IS NOT NULL GROUP BY ALL)"""
 
+EXTRACT_SCALAR_METRICS_SQL = f"""
+WITH {METRICS}
+SELECT run_id, file, record_pos, wall_time, step, value_pos - 1 AS value_pos, entry.tag, entry.simple_value
+FROM entries WHERE entry.tag IS NOT NULL AND entry.simple_value IS NOT NULL"""
+
 MERGE_STEP_METRICS_SQL = f"WITH {METRICS} SELECT * FROM merged"
 
 BEST_STEP_SQL = f"WITH {METRICS} SELECT * FROM best"

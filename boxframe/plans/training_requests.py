@@ -23,7 +23,8 @@ def prepare_training(
     with job_output(spark, output) as out:
         label_maps = out.path("label_maps")
         out.meanwhile(lambda: export_label_map(tags, requests, label_maps))
-        extras = {"batch_size": F.lit(batch_size), "label_map_path": F.concat(F.lit(f"{label_maps}/"), label_map_file())}
+        label_map_path = F.concat(F.lit(f"{label_maps}/"), label_map_file())
+        extras = {"batch_size": F.lit(batch_size), "label_map_path": label_map_path}
         settings = out.table("settings", settings.withColumns(extras))
         out.report("no_checkpoint", settings.where(F.isnull("resume_step")).select("run_id", *VERSION, "prev_run_id"))
     return settings.select(

@@ -34,7 +34,9 @@ def scan_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_events(list_files(spark, folder, pathGlobFilter=f"{EVENT_LOG_PREFIX}*", recursiveFileLookup="true"))
 
 
-def write_event_logs(steps: DataFrame, scalars: Mapping[str, Column], folder: str, by: Sequence[str] = RUN) -> DataFrame:
+def write_event_logs(
+    steps: DataFrame, scalars: Mapping[str, Column], folder: str, by: Sequence[str] = RUN
+) -> DataFrame:
     """Write each group's evaluation log, with one event per row holding its ``step`` and its non-null scalars."""
 
     def encode(batch: pa.RecordBatch) -> Iterator[bytes]:

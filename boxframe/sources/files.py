@@ -9,16 +9,15 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxframe.operators.skew import distribute
 from boxframe.sources.storage import create_file, file_exists, open_file, qualify
-from boxframe.tasks import Batches, flat_map, map_batches
+from boxframe.tasks import Batches, flat_map, map_batches, python_rows
 from boxframe.workspace import store
 
-INDEX = "_index"
+INDEX = "index"
 
 Encoder = Callable[[pa.RecordBatch], Iterable[bytes | None]]
 
@@ -76,8 +75,7 @@ def write_files(arranged: DataFrame, folder: str, encode: Encoder, keep: Sequenc
 
     def encoded(batches: Batches) -> Iterator[tuple[tuple, bytes | None]]:
         for batch in batches:
-            files = zip(*(batch[name].to_pylist() for name in ("file", *keep)))
-            yield from zip(files, encode(batch))
+            yield from zip(python_rows(batch, ["file", *keep]), encode(batch))
 
     def write(batches: Batches) -> Batches:
         written = []
@@ -94,8 +92,10 @@ def write_files(arranged: DataFrame, folder: str, encode: Encoder, keep: Sequenc
     return map_batches(arranged, write, schema)
 
 
-def write_text_files(rows: DataFrame, folder: str, file: Column, text: Column, order: Sequence[str] = ()) -> DataFrame:
-    """Write each row's ``text`` as UTF-8 to its ``file``, in ``order``, and list the files in ``<folder>/_index``."""
+def write_text_files(
+    rows: DataFrame, folder: str, file: Column, text: Column, order: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Write each row's ``text`` as UTF-8 to its ``file``, in ``order``, and list the files in ``<folder>/index``."""
     folder = qualify(rows.sparkSession, folder)
-    pieces = arrange_by_file(rows.select(file.alias("file"), *order, text.cast("binary").alias("piece")), order)
-    return store(write_files(pieces, folder, lambda batch: batch["piece"].to_pylist()), f"{folder}/{INDEX}")
+    pieces = arrange_by_file(rows.select(file.alias("file"), *order, *keep, text.cast("binary").alias("piece")), order)
+    return store(write_files(pieces, folder, lambda batch: batch["piece"].to_pylist(), keep), f"{folder}/{INDEX}")

@@ -27,7 +27,7 @@ def export_label_map(tags: DataFrame, wanted: DataFrame, folder: str, by: Sequen
     tags = lookup(wanted.select(*by).distinct(), tags, by)
     usable = (F.col("name") != "") & F.isnotnull("label_map_id")
     item = F.when(usable, label_map_item(F.col("name"), F.col("label_map_id")))
-    return write_text_files(tags, folder, label_map_file(by), item, order=["pos"])
+    return write_text_files(tags, folder, label_map_file(by), item, order=["pos"], keep=by)
 
 
 def render_tag_maps(files: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def render_tag_maps(files: DataFrame) -> DataFrame:
     def render(record: Column, row_pos: Column) -> Column:
         def item(fields: Column) -> Column:
             class_id, name = F.get(fields, 1), F.get(fields, 2)
-            return F.when((name != "") & class_id.rlike(r"\A[0-9]{1,18}\z"), label_map_item(name, class_id.cast("long")))
+            usable = (name != "") & class_id.rlike(r"\A[0-9]{1,18}\z")
+            return F.when(usable, label_map_item(name, class_id.cast("long")))
 
         return F.struct(row_pos.alias("row_pos"), record.alias("record"), let(csv_fields(record), item).alias("item"))
 

@@ -57,6 +57,13 @@ def create_file(address: str) -> Iterator[NativeFile]:
     system.move(draft, path)
 
 
+def move_file(address: str, new_address: str) -> None:
+    """Give a file another address on the same file system."""
+    (system, path), (_, new_path) = _locate(address), _locate(new_address)
+    system.create_dir(posixpath.dirname(new_path))
+    system.move(path, new_path)
+
+
 def file_exists(address: str) -> bool:
     system, path = _locate(address)
     return system.get_file_info(path).is_file

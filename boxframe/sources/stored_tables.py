@@ -1,6 +1,7 @@
-"""Parquet tables that grow batch by batch. A batch costs only its own rows and is visible whole or not at all."""
+"""Parquet tables that grow batch by batch. A batch writes only its own rows and is visible whole or not at all."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,66 @@ from boxframe.operators.skew import latest, lookup
 from boxframe.sources import editions
 from boxframe.sources.storage import qualify
 
+_BLOOM_FILTER = {"parquet.bloom.filter.enabled#_group": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 class _StoredTable:
-    def __init__(self, spark: SparkSession, folder: str):
+    """A list of parts, one per batch. ``group`` names the columns by which batches look up earlier rows."""
+
+    # Whenever this many parts cover equally many batches they are rewritten as one, so parts stay few.
+    parts_per_merge = 16
+    # Up to this many groups are looked up by a filter that Parquet can skip data with, and more by a join.
+    max_listed_groups = 2000
+
+    def __init__(self, spark: SparkSession, folder: str, group: Sequence[str] = ()):
         self.spark = spark
         self.folder = qualify(spark, folder)
+        self._group = F.xxhash64(*group) if group else F.lit(0)
 
     def exists(self) -> bool:
         return editions.last_note(self.folder) is not None
 
-    def _scan(self, matching: DataFrame | None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the groups that occur in ``matching``."""
         note = editions.last_note(self.folder)
         if note is None:
             raise FileNotFoundError(f"No table has been stored at {self.folder}")
-        rows = self._read_parts(StructType.fromJson(note["schema"]), *note["folders"])
-        return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self._scan(note, note["parts"])
+        if matching is not None:
+            groups = matching.select(self._group.alias("_group")).distinct()
+            listed = [str(row[0]) for row in groups.take(self.max_listed_groups + 1)]
+            if 0 < len(listed) <= self.max_listed_groups:
+                rows = rows.where(f"_group IN ({', '.join(listed)})")
+            else:
+                rows = lookup(rows, groups, ["_group"], "left_semi")
+        return self._merge(rows).drop("_group", "_edition")
+
+    def _add(self, rows: DataFrame, note: dict[str, Any] | None, **facts: int) -> None:
+        number, name = editions.next_edition(note)
+        parts = note["parts"] if note else []
+        n = self.parts_per_merge
+        while len(parts) >= n and parts[-n]["n_batches"] == parts[-1]["n_batches"]:
+            n_batches = n * parts[-1]["n_batches"]
+            merged = self._merge(self._scan(note, parts[-n:])).hint("rebalance", "_group")
+            parts = [*parts[:-n], self._write(merged, f"{name}-of-{n_batches}", n_batches)]
+        rows = rows.withColumns({"_group": self._group, "_edition": F.lit(number).cast("long")})
+        parts = [*parts, self._write(rows, name, 1)]
+        editions.publish(self.folder, number, parts=parts, schema=rows.schema.jsonValue(), **facts)
+
+    def _last_batch(self) -> DataFrame:
+        note = editions.last_note(self.folder)
+        return self._scan(note, note["parts"][-1:]).drop("_group", "_edition")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _scan(self, note: dict[str, Any], parts: list[dict[str, Any]]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(*(f"{self.folder}/{part['folder']}" for part in parts))
 
-    def _read_parts(self, schema: StructType, *names: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
+    def _write(self, rows: DataFrame, name: str, n_batches: int) -> dict[str, Any]:
+        rows.write.options(**_BLOOM_FILTER).parquet(f"{self.folder}/{name}")
+        return {"folder": name, "n_batches": n_batches}
 
 
 class AppendTable(_StoredTable):
@@ -36,52 +79,32 @@ class AppendTable(_StoredTable):
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch, unless it was added before the stream last stopped, and return it as stored."""
         note = editions.last_note(self.folder)
-        if note and batch_id == note["batch_id"]:
-            return self._read_parts(rows.schema, note["folders"][-1])
         if note and batch_id < note["batch_id"]:
             raise ValueError(f"{self.folder} is ahead of batch {batch_id}: it belongs to another stream checkpoint")
-        number, name = editions.next_edition(note)
-        rows.write.parquet(f"{self.folder}/{name}")
-        folders = [*(note["folders"] if note else []), name]
-        editions.publish(self.folder, number, folders=folders, schema=rows.schema.jsonValue(), batch_id=batch_id)
-        return self._read_parts(rows.schema, name)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that equal some row of ``matching`` in its columns."""
-        return self._scan(matching)
+        if not note or batch_id > note["batch_id"]:
+            self._add(rows, note, batch_id=batch_id)
+        return self._last_batch()
 
 
 class KeyedTable(_StoredTable):
-    """A table with one row per key, changed by upserts.
-
-    The row with the greatest ``precedence`` columns wins, and among equals the one written last. Upserts are kept
-    as separate parts and merged on reading; whenever there are ``max_parts`` of them they are rewritten as one.
-    """
+    """A table with one row per ``key``: that with the greatest ``precedence`` columns, and among equals the newest."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], precedence: Sequence[str] = (), max_parts: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        group: Sequence[str] = (),
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, group)
         self.key = tuple(key)
         self.precedence = tuple(precedence)
-        self.max_parts = max_parts
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, in which no key may come twice, and return them as stored."""
-        note = editions.last_note(self.folder)
-        number, name = editions.next_edition(note)
-        folders = note["folders"] if note else []
-        rows = rows.withColumn("_edition", F.lit(number).cast("long"))
-        if len(folders) >= self.max_parts:
-            folders = [f"{name}-base"]
-            self._merge(self._scan(None)).write.parquet(f"{self.folder}/{folders[0]}")
-        rows.write.parquet(f"{self.folder}/{name}")
-        editions.publish(self.folder, number, folders=[*folders, name], schema=rows.schema.jsonValue())
-        return self._read_parts(rows.schema, name).drop("_edition")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that equal some row of ``matching`` in its columns, which are part of the key."""
-        return self._merge(self._scan(matching)).drop("_edition")
+        self._add(rows, editions.last_note(self.folder))
+        return self._last_batch()
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, [*self.precedence, "_edition"])

@@ -19,6 +19,8 @@ from boxframe.operators.screening import REASON
 from boxframe.operators.skew import lookup
 from boxframe.sources.files import arrange_by_file, list_files, read_files, write_files
 from boxframe.sources.storage import qualify
+from boxframe.tasks import python_rows
+from boxframe.workspace import materialize
 
 # The features that object detection trainers expect in every record.
 EXAMPLE = (
@@ -38,6 +40,7 @@ EXAMPLE = (
 )
 
 SHARD_BYTES = 256 << 20
+SHARD_RECORDS = 4096
 MAX_SHARDS = 99_999
 
 _LIST_KINDS = {"string": "bytes_list", "binary": "bytes_list", "float": "float_list", "long": "int64_list"}
@@ -60,8 +63,8 @@ class _Feature(NamedTuple):
         return cls(column.name, _LIST_KINDS[item], is_list, item == "string")
 
     def read(self, stored: dict[str, Any]) -> Any:
-        values = getattr(stored[self.name], self.kind).value if self.name in stored else ()
-        values = [as_text(value) for value in values] if self.is_text else list(values)
+        values = getattr(stored[self.name], self.kind).value if self.name in stored else []
+        values = [as_text(value) for value in values] if self.is_text else values[:]
         return values if self.is_list else next(iter(values), None)
 
     def write(self, value: Any, example: Any) -> None:
@@ -141,15 +144,18 @@ def plan_shards(
 ) -> DataFrame:
     """Give each row the shard ``file`` and the ``place`` in it that its record will have.
 
-    Each group and ``split`` gets as many shards as its ``n_bytes`` call for, so a large one is written by many
-    tasks. Rows are dealt and ordered by a hash of ``key``, which also shuffles them for training. Every shard has one
-    more row, without a ``place``, so that it exists even if empty and each of ``splits`` has a complete set.
+    Each group and ``split`` gets as many shards as its rows and their ``n_bytes`` call for, so a large one is
+    written by many tasks. Rows are dealt and ordered by a hash of ``key``, which also shuffles them for training.
+    Every shard has one more row, without a ``place``, so that it exists even if it is empty and each of ``splits``
+    has a complete set.
     """
     shard_set = [*by, "split"]
     groups = rows.select(*by).distinct() if by else rows.sparkSession.range(1, numPartitions=1)
-    expected = groups.select(*by, F.explode(F.lit(list(splits))).alias("split"), F.lit(0).alias("n_bytes"))
-    n_shards = F.least(F.greatest(divide_up(F.sum("n_bytes"), shard_bytes), F.lit(min_shards)), F.lit(MAX_SHARDS))
-    sets = rows.select(*shard_set, "n_bytes").unionByName(expected).groupBy(*shard_set).agg(n_shards.alias("n_shards"))
+    expected = groups.select(*by, F.explode(F.lit(list(splits))).alias("split"))
+    needed = F.greatest(divide_up(F.sum("n_bytes"), shard_bytes), divide_up(F.count("n_bytes"), SHARD_RECORDS))
+    n_shards = F.least(F.greatest(needed, F.lit(min_shards)), F.lit(MAX_SHARDS)).alias("n_shards")
+    sizes = rows.select(*shard_set, "n_bytes").unionByName(expected, allowMissingColumns=True)
+    sets = materialize(sizes.groupBy(*shard_set).agg(n_shards), "shard-sets")
 
     placed = lookup(rows.withColumn("place", seeded_hash(0, *key)), sets, shard_set, "inner")
     placed = placed.withColumn("shard", F.pmod("place", "n_shards"))
@@ -172,7 +178,7 @@ def write_tfrecords(
     declared = [_Feature.of(column) for column in schema]
 
     def encode(batch: pa.RecordBatch) -> Iterator[bytes | None]:
-        for place, *values in zip(*(batch[name].to_pylist() for name in ("place", *schema.names))):
+        for place, *values in python_rows(batch, ["place", *schema.names]):
             example = new_message("Example")
             for feature, value in zip(declared, values):
                 feature.write(value, example)

@@ -1,33 +1,40 @@
-"""Feeding stored history to a streaming job, which can afterwards go on with live files from the same checkpoint."""
+"""Passing stored tables through a streaming job in several batches."""
+
+import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from boxframe.sources.job_output import current_output, job_output
+from boxframe.sources.storage import file_exists, list_names, move_file, qualify
 from boxframe.sources.tables import read_table, table_path
-from boxframe.streaming.runner import StreamJob
-
-DELIVERIES = 3
-
-# A cheap column of each table by which its rows are dealt out to deliveries.
-_DEALT_BY = {
-    "detections": "det_id",
-    "image_files": "path",
-    "job_requests": "run_id",
-    "metric_events": "wall_time",
-    "server_pages": "request_id",
-    "status_updates": "seq",
-}
+from boxframe.streaming.runner import FILES_PER_BATCH, StreamJob
 
 
-def backfill(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Pass the job's input tables through it in even deliveries, restarting it for each, and return its result.
+def backfill(job: StreamJob, data_dir: str, min_batches: int = 3) -> DataFrame:
+    """Let the job catch up with its input tables and return its result. Calling this again goes on where it stopped.
 
-    The jobs do not depend on the order of arrival, so rows are dealt by hash, which needs no sort.
+    Tables of many files are streamed where they lie. A file cannot be divided between batches, so tables of fewer
+    files are first cut into pieces, which then land one at a time, with the stream stopped and restarted in between.
     """
-    landing = f"{job.folder}/landing"
-    for number in range(deliveries):
+    spark = job.spark
+    n_files = min(len(_data_files(qualify(spark, table_path(data_dir, name)))) for name in job.inputs)
+    if n_files >= min_batches:
+        job.catch_up(data_dir, min(math.ceil(n_files / min_batches), FILES_PER_BATCH))
+        return job.result()
+
+    pieces, landing = f"{job.folder}/pieces", f"{job.folder}/landing"
+    if current_output(spark, pieces) is None:
+        with job_output(spark, pieces) as out:
+            for name in job.inputs:
+                out.table(name, read_table(spark, data_dir, name).repartition(min_batches))
+    for _ in range(min_batches):
         for name in job.inputs:
-            rows = read_table(job.spark, data_dir, name).where(F.pmod(F.xxhash64(_DEALT_BY[name]), deliveries) == number)
-            rows.write.parquet(table_path(landing, name), mode="append")
+            waiting = f"{current_output(spark, pieces)}/{name}"
+            for file in _data_files(waiting)[:1]:
+                move_file(f"{waiting}/{file}", f"{table_path(landing, name)}/{file}")
         job.catch_up(landing)
     return job.result()
+
+
+def _data_files(folder: str) -> list[str]:
+    return [] if file_exists(folder) else [name for name in list_names(folder) if not name.startswith("_")]

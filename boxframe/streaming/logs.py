@@ -27,7 +27,7 @@ class BestStepStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None = None, tag: str = MEAN_AP_TAG):
         super().__init__(spark, output)
         self.tag = tag
-        self.steps = KeyedTable(spark, f"{self.folder}/steps", [*RUN, "step"])
+        self.steps = KeyedTable(spark, f"{self.folder}/steps", [*RUN, "step"], group=RUN)
         self.runs = KeyedTable(spark, f"{self.folder}/runs", RUN)
 
     def prepare(self, events: DataFrame) -> DataFrame:

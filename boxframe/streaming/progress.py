@@ -22,15 +22,15 @@ class TrainingStatusStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.history = AppendTable(spark, f"{self.folder}/history")
+        self.history = AppendTable(spark, f"{self.folder}/history", group=VERSION)
         self.status = KeyedTable(spark, f"{self.folder}/status", ENTRY)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.history.append(batch, batch_id).select(*VERSION)
-        self.status.upsert(fold_training_status(self.history.read(matching=touched)))
+        known = self.history.read(matching=self.history.append(batch, batch_id))
+        self.status.upsert(fold_training_status(known))
 
     def result(self) -> DataFrame:
         return self.status.read()
@@ -43,7 +43,7 @@ class RequestStartStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.history = AppendTable(spark, f"{self.folder}/history")
+        self.history = AppendTable(spark, f"{self.folder}/history", group=VERSION)
         self.starts = KeyedTable(spark, f"{self.folder}/starts", RUN)
 
     def prepare(self, requests: DataFrame, updates: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class RequestStartStream(StreamJob):
         return requests.unionByName(starts, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.history.read(matching=self.history.append(batch, batch_id).select(*VERSION))
+        known = self.history.read(matching=self.history.append(batch, batch_id))
         self.starts.upsert(request_starts(known.where(F.isnotnull("run_id")), known.where(F.isnotnull("seq"))))
 
     def result(self) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from boxframe.sources.job_output import output_root
 from boxframe.sources.tables import SCHEMAS, table_path
 
+FILES_PER_BATCH = 1000
+
 
 class StreamJob(ABC):
     """Keeps stored tables under ``output`` current with the files that land for its ``inputs``.
@@ -25,7 +27,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = output_root(spark, output)
 
-    def start(self, landing: str, files_per_batch: int = 1000, **trigger: str | bool) -> StreamingQuery:
+    def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH, **trigger: str | bool) -> StreamingQuery:
         """Go on from the job's checkpoint, reading ``<landing>/<input>.parquet``. ``trigger`` is passed to Spark."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         streams = [reader.schema(SCHEMAS[name]).parquet(table_path(landing, name)) for name in self.inputs]
@@ -33,7 +35,7 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, landing: str, files_per_batch: int = 1000) -> None:
+    def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process everything that has landed so far, then stop."""
         self.start(landing, files_per_batch, availableNow=True).awaitTermination()
 

@@ -2,6 +2,7 @@
 
 import functools
 import io
+import itertools
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -20,6 +21,8 @@ from boxframe.workspace import scratch_folder
 OUTPUT_BATCH_BYTES = 16 << 20
 SMALL_ROW_BYTES = 1 << 10
 
+_PLAIN_TYPES = {pa.bool_(), pa.int32(), pa.int64(), pa.float32(), pa.float64(), pa.string(), pa.binary()}
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -52,7 +55,7 @@ def flat_map(
     def expand(batches: Batches) -> Batches:
         for batch in batches:
             parents, results, n_bytes = [], [], 0
-            for parent, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
+            for parent, values in enumerate(python_rows(batch, inputs)):
                 for result in function(*values):
                     parents.append(parent)
                     results.append(result)
@@ -66,6 +69,33 @@ def flat_map(
     return map_batches(rows.select(*dict.fromkeys([*keep, *inputs])), expand, schema)
 
 
+def merge_batches(batches: Batches, n: int) -> Batches:
+    """Join every ``n`` consecutive batches into one."""
+    while group := list(itertools.islice(batches, n)):
+        yield pa.concat_batches(group)
+
+
+def python_rows(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+    """The named columns row by row, with the values that ``to_pylist`` gives but converted a column at a time."""
+    return zip(*(_python_values(batch[name]) for name in names))
+
+
+def _python_values(column: pa.Array) -> list:
+    kind = column.type
+    if not len(column):
+        return []
+    if column.null_count:
+        present = iter(_python_values(column.drop_null()))
+        return [next(present) if valid else None for valid in _python_values(column.is_valid())]
+    if pa.types.is_list(kind):
+        items, offsets = _python_values(column.flatten()), column.offsets.to_numpy()
+        return [items[start:end] for start, end in itertools.pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_struct(kind):
+        names = kind.names
+        return [dict(zip(names, values)) for values in zip(*map(_python_values, column.flatten()))]
+    return column.to_numpy(zero_copy_only=False).tolist() if kind in _PLAIN_TYPES else column.to_pylist()
+
+
 def _estimate_bytes(row: tuple) -> int:
     return SMALL_ROW_BYTES + sum(memoryview(value).nbytes for value in row if isinstance(value, (bytes, np.ndarray)))
 

@@ -68,9 +68,8 @@ def iou(a, b):
 @functools.cache
 def average_precision(hits, n_truth):
     ranks = [(sum(hits[:rank]), rank) for rank in range(1, len(hits) + 1) if hits[rank - 1]]
-    return fmean(
-        max((found / rank for found, rank in ranks if 100 * found >= level * n_truth), default=0) for level in range(101)
-    )
+    reached = ([found / rank for found, rank in ranks if 100 * found >= level * n_truth] for level in range(101))
+    return fmean(max(precisions, default=0) for precisions in reached)
 
 
 @functools.cache

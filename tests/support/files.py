@@ -103,7 +103,8 @@ def event_bytes(step, values=None, wall_time=1.74e9):
     if values is None:
         return message + nested(3, b"version 2")
     bodies = (
-        (nested(1, tag.encode()) if tag else b"") + (nested(4, b"") if number is None else struct.pack("<Bf", 21, number))
+        (nested(1, tag.encode()) if tag else b"")
+        + (nested(4, b"") if number is None else struct.pack("<Bf", 21, number))
         for tag, number in values
     )
     return message + nested(5, b"".join(nested(1, body) for body in bodies))

@@ -27,7 +27,8 @@ def jvm_convert(spark, content, image_format, image_type="TYPE_3BYTE_BGR", progr
     width, height = source.getWidth(), source.getHeight()
     image = images(width, height, getattr(images, image_type))
     image.setRGB(0, 0, width, height, source.getRGB(0, 0, width, height, None, 0, width), 0, width)
-    writer, result = codecs.ImageIO.getImageWritersByFormatName(image_format).next(), jvm.java.io.ByteArrayOutputStream()
+    writer = codecs.ImageIO.getImageWritersByFormatName(image_format).next()
+    result = jvm.java.io.ByteArrayOutputStream()
     options, stream = writer.getDefaultWriteParam(), codecs.stream.MemoryCacheImageOutputStream(result)
     if options.canWriteProgressive():
         options.setProgressiveMode(int(progressive))

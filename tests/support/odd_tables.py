@@ -12,6 +12,7 @@ import numpy as np
 
 from boxframe.operators.metrics import MEAN_AP_TAG
 from boxframe.operators.packing import PACKED_COLUMNS
+from tests.support.evaluation import CORNERS
 from tests.support.files import bmp_bytes, csv_bytes, event_bytes, example_bytes, framed, png_bytes
 
 # Shortly before clocks go forward in the test session's time zone.
@@ -65,7 +66,7 @@ def _image_files(draw):
     noise = np.random.default_rng(draw.randrange(1000))
     sizes = [(9, 12), (1, 1), (30, 7), (5, 41), (24, 32), (3, 8), (16, 16), (20, 25), (11, 13), (260, 330)]
     pixels = [noise.integers(0, 256, (*size, 3), np.uint8) for size in sizes]
-    whole = [png_bytes(image, range(5)) if n % 2 else bmp_bytes(image, top_down=n > 4) for n, image in enumerate(pixels)]
+    whole = [png_bytes(image, range(5)) if n % 2 else bmp_bytes(image, n > 4) for n, image in enumerate(pixels)]
     contents = [*whole, whole[7][:200], whole[0][:7], b"", b"<html>gone</html>"]
     return [(path, _time(draw), content) for path, content in zip(IMAGES, contents, strict=True)] + [
         ("no-folder", _time(draw), whole[0]),
@@ -141,7 +142,8 @@ def _response(draw, request_id):
     broken += ['{"data":null}', '{"data":{"files":{},"tags":"none"}}', "{'data':{'files':[],'tags':[]}}"]
     limit, offset = _mostly(draw, [10], [None, 0, 20]), _mostly(draw, [0, 10, 20, 40], [None, -10, 5, 900])
     status = _mostly(draw, [200], [None, 503])
-    return request_id, *draw.choice(VERSIONS), endpoint, limit, offset, _time(draw), status, _mostly(draw, [body], broken, 0.25)
+    request = request_id, *draw.choice(VERSIONS), endpoint, limit, offset
+    return *request, _time(draw), status, _mostly(draw, [body], broken, 0.25)
 
 
 def _request(draw, run_id):
@@ -177,7 +179,8 @@ def _metric_event(draw, position):
 
 
 def _checkpoint(draw):
-    ending = _mostly(draw, [_step(draw), f"000{_step(draw)}"], ["best", "5_temp", "5\n", "9" * 19, "", "1/ckpt-2"], 0.25)
+    odd_endings = ["best", "5_temp", "5\n", "9" * 19, "", "1/ckpt-2"]
+    ending = _mostly(draw, [_step(draw), f"000{_step(draw)}"], odd_endings, 0.25)
     return draw.randrange(9), f"gs://made-up/{draw.choice('ab')}/ckpt-{ending}", draw.choice([START, None])
 
 
@@ -186,14 +189,17 @@ def _update(draw, seq):
     step = draw.choice(steps)
     args = [draw.choice(["a", "a=", "B", "é", "tfjsUri", "tfliteUri", "", None]) for _ in range(draw.randrange(9))]
     version = _mostly(draw, VERSIONS, [("brief", number) for number in range(15)], 0.4)
-    return seq, *version, _time(draw), step, _mostly(draw, [step], [None, "other", *steps], 0.4), _mostly(draw, [args], [None])
+    time, new_step = _time(draw), _mostly(draw, [step], [None, "other", *steps], 0.4)
+    return seq, *version, time, step, new_step, _mostly(draw, [args], [None])
 
 
 def _packed_row(draw):
     n = draw.randrange(4)
     labels = [draw.choice(NAMES) for _ in range(n)]
-    ids = [_mostly(draw, ["1", "2", "3.0", "007"], ["3.5", "x", ""], 0.06) for _ in range(_mostly(draw, [n], [2], 0.06))]
-    numbers = [[_mostly(draw, ["0.25", "5e-05", "1", ".5"], ["None", "inf", "1d"], 0.02) for _ in labels] for _ in "xxyy"]
+    n_ids = _mostly(draw, [n], [2], 0.06)
+    ids = [_mostly(draw, ["1", "2", "3.0", "007"], ["3.5", "x", ""], 0.06) for _ in range(n_ids)]
+    usual, odd = ["0.25", "5e-05", "1", ".5"], ["None", "inf", "1d"]
+    numbers = [[_mostly(draw, usual, odd, 0.02) for _ in labels] for _ in CORNERS]
     row = [_mostly(draw, IMAGES, UNSTORED_IMAGES), draw.choice(NAMES), *map(";".join, [labels, ids, *numbers])]
     return dict(zip(PACKED_COLUMNS, row))
 
@@ -208,7 +214,7 @@ def _example(draw, images):
         "image/source_id": ["é".encode()],
         "image/encoded": [content],
         "image/format": [b"PNG"],
-        **{f"image/object/bbox/{name}": list(values) for name, values in zip(("xmin", "ymin", "xmax", "ymax"), zip(*boxes))},
+        **{f"image/object/bbox/{name}": list(values) for name, values in zip(CORNERS, zip(*boxes))},
         "image/object/class/text": [draw.choice(NAMES).encode() for _ in boxes],
         "image/object/class/label": [draw.choice([1, 300, -1]) for _ in boxes],
         "note": [b"\xff"],
@@ -225,7 +231,8 @@ def _sometimes_damaged(draw, content):
 
 def _run_files(draw, run_id, images):
     def table(header, columns):
-        rows = [[row.get(name, "1") for name in columns] for row in (_packed_row(draw) for _ in range(draw.randrange(16)))]
+        packed = [_packed_row(draw) for _ in range(draw.randrange(16))]
+        rows = [[row.get(name, "1") for name in columns] for row in packed]
         rows = [_mostly(draw, [row], [row[:2], [*row, "surplus"], []], 0.08) for row in _with_copies(draw, rows)]
         return csv_bytes(header, *rows, line_end=draw.choice(["\n", "\r\n"]))
 
@@ -235,12 +242,15 @@ def _run_files(draw, run_id, images):
     for name in ("train.csv", "val.csv", "test.csv", "test.csv.bak"):
         files[f"split/{name}"] = table([column.upper() for column in PACKED_COLUMNS], PACKED_COLUMNS)
     extra_tags = [["t5", "3.0", "x"], ["t6", "007", "x"], ["t7", "9" * 19, "x"], ["t8", "4"]]
-    files["dataset/tag_map.csv"] = csv_bytes(["id", "labelMapId", "name"], *(_tags(draw) + extra_tags if run_id else []))
+    tags = _tags(draw) + extra_tags if run_id else []
+    files["dataset/tag_map.csv"] = csv_bytes(["id", "labelMapId", "name"], *tags)
     shards = ["train-00000-of-00002", "train-00001-of-00002", "train-00000-of-00003", "val-00001-of-00001", "loose"]
     for name in draw.sample(shards, 4):
-        files[f"records/{name}.tfrecords"] = _sometimes_damaged(draw, framed(*(_example(draw, images) for _ in range(5))))
+        examples = [_example(draw, images) for _ in range(5)]
+        files[f"records/{name}.tfrecords"] = _sometimes_damaged(draw, framed(*examples))
     for name in ("eval_0/events.out.tfevents.1", "eval_0/events.out.tfevents.2", "train/events.out.tfevents.1"):
         events = [event_bytes(_step(draw), _scalars(draw), draw.choice([1.74e9, math.nan, 1e300])) for _ in range(12)]
         files[f"model/{name}"] = _sometimes_damaged(draw, framed(*events))
-    files["dataset/all/files-x.csv"] = files["records/val-00000-of-00001.tfrecords.tmp"] = files["old/tag_map.csv"] = b""
+    for name in ("dataset/all/files-x.csv", "records/val-00000-of-00001.tfrecords.tmp", "old/tag_map.csv"):
+        files[name] = b""
     return [(f"gs://made-up/run {run_id}/{name}", run_id, START, content) for name, content in files.items()]

@@ -16,7 +16,8 @@ from boxframe.sources.tables import SCHEMAS, table_path
 def arrow_table(name, rows):
     """Rows are dicts, in which absent columns are null, or whole tuples."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def make_table(spark, name, rows):

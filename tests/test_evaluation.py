@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.thresholds import ScoreGrid
 from boxframe.operators import precision
-from boxframe.operators.detections import PostProcessing, ground_truth, match_detections
+from boxframe.operators.detections import PostProcessing, ground_truth, match_detections, non_max_suppression
 from boxframe.plans import detections, evaluation
 from boxframe.sources.tables import read_table
 from tests.support.evaluation import LIMITS, average_precision, evaluate, iou, survivors
@@ -18,10 +18,14 @@ PERCENTS = range(5, 100, 5)
 
 
 def expected_matches(data_dir):
+    def overlap(run, detection, limit):
+        return iou(detection.box, run.taken[limit][detection].box) if detection in run.taken[limit] else None
+
     return [
         (
             *detection[:5],
-            *(iou(detection.box, box.box) if (box := run.taken[limit].get(detection)) else None for limit in (0.5, 0.75)),
+            overlap(run, detection, 0.5),
+            overlap(run, detection, 0.75),
             sum(detection in taken for taken in run.taken.values()),
         )
         for run in evaluate(data_dir)
@@ -62,6 +66,14 @@ def test_images_may_span_many_batches(spark, odd_dir, set_conf, batch_rows):
     assert_same_rows(kept, [detection[:1] for detection in survivors(odd_dir)])
 
 
+@pytest.mark.parametrize("crowd", [5, 100, 400])
+def test_thinning_crowded_images_changes_nothing(spark, odd_dir, crowd):
+    raw, boxes, label_map = (read_table(spark, odd_dir, name) for name in ("detections", "boxes", "label_map"))
+    truth = ground_truth(boxes, label_map)
+    assert_same_rows(match_detections(raw, truth, crowd=crowd), match_detections(raw, truth).collect())
+    assert_same_rows(non_max_suppression(raw, crowd=crowd), non_max_suppression(raw).collect())
+
+
 def test_the_two_caps_are_separate(spark, tmp_path):
     rows = [(n, 1, "image", n // 4, 0.9, float(n), 0.0, n + 1.0, 1.0) for n in range(12)]
     capped = detections.cap_detections(spark, write_tables(tmp_path, detections=rows), per_class=2, per_image=5)
@@ -79,7 +91,7 @@ def test_class_average_precision(spark, data_dir):
 
 def test_ranking_a_class_in_many_blocks_changes_nothing(spark, odd_dir):
     raw, boxes, label_map = (read_table(spark, odd_dir, name) for name in ("detections", "boxes", "label_map"))
-    scores = precision.class_average_precision(match_detections(raw, ground_truth(boxes, label_map)), block_rows=2)
+    scores = precision.class_average_precision(match_detections(raw, ground_truth(boxes, label_map)), large_class=2)
     columns = ("run_id", "label_id", "n_truth", "ap", "ap_50", "ap_75", "recall")
     assert_same_rows(scores.select(*columns), expected_class_scores(odd_dir))
 
@@ -117,7 +129,8 @@ def test_a_hand_worked_curve_with_another_increment(spark, tmp_path, output):
     evaluation.evaluate_score_thresholds(spark, tables, output, increment=0.1)
     expected = [(k / 10, (51 + 50 * 2 / 3) / 101, 1.0) for k in range(1, 7)]
     expected += [(0.7, 51 / 101, 0.5), (0.8, 51 / 101, 0.5), (0.9, 0.0, 0.0)]
-    assert_same_rows([(row.scoreThreshold, row.precision, row.recall) for row in written(spark, output, "curves")], expected)
+    curve = [(row.scoreThreshold, row.precision, row.recall) for row in written(spark, output, "curves")]
+    assert_same_rows(curve, expected)
 
 
 @pytest.mark.parametrize(("increment", "size"), [(0.05, 19), (0.1, 9), (0.3, 3), (0.025, 39)])

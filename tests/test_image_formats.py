@@ -20,7 +20,8 @@ def probe(spark, *contents):
 
 
 def test_probing_the_store(spark, data_dir):
-    headers = [(row["path"], plain_header(row["content"]), len(row["content"])) for row in load(data_dir, "image_files")]
+    files = load(data_dir, "image_files")
+    headers = [(row["path"], plain_header(row["content"]), len(row["content"])) for row in files]
     expected = [(path, bool(header), *(header or [None] * 3), size) for path, header, size in headers]
     assert_same_rows(images.probe_images(spark, data_dir), expected)
 

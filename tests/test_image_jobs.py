@@ -106,7 +106,7 @@ def test_scoring(spark, data_dir):
     expected = []
     for path, pixels in decoded(data_dir).items():
         yellowness = (plain_resize(pixels, 224, 224) / 127 - 1) @ [1, 1, -1]
-        odds = [math.exp(yellowness[top : top + 112, left : left + 112].mean()) for top in (0, 112) for left in (0, 112)]
+        odds = [math.exp(quadrant.mean()) for half in np.vsplit(yellowness, 2) for quadrant in np.hsplit(half, 2)]
         expected += [(path, number, value / sum(odds)) for number, value in enumerate(odds)]
     assert_same_rows(images.score_images(spark, data_dir), expected, 1e-6)
 
@@ -137,7 +137,8 @@ def test_resizing_with_the_aspect_kept(spark, data_dir):
     for path in wanted & decoded(data_dir).keys():
         height, width, _ = decoded(data_dir)[path].shape
         size = fitted_size(width, height, 600, 1024)
-        corner = plain_resize(decoded(data_dir)[path], *size).round()[: math.ceil(size[1] / 2), : math.ceil(size[0] / 2)]
+        resized = plain_resize(decoded(data_dir)[path], *size).round()
+        corner = resized[: math.ceil(size[1] / 2), : math.ceil(size[0] / 2)]
         expected.append((path, width, height, *size, corner.mean()))
     assert_same_rows(images.resize_keep_aspect(spark, data_dir), expected, 1e-3)
 
@@ -262,5 +263,6 @@ def test_training_inputs(spark, data_dir):
             assert is_whole(frame) or is_within_limits(frame, 0.75, (0.75, 3))
             assert row.n_boxes == len(boxes)
             assert row.n_kept == min(100, sum(clip(box, *frame)[1] is not None for box in boxes))
-            assert row.mean_value == pytest.approx(plain_resize(pixels[y : y + h, x : x + w], 640, 640).mean(), abs=0.05)
+            resized = plain_resize(pixels[y : y + h, x : x + w], 640, 640)
+            assert row.mean_value == pytest.approx(resized.mean(), abs=0.05)
     assert not rows

@@ -33,7 +33,8 @@ def test_unpacking(spark, data_dir, output):
 def test_unpacking_undoes_packing(spark):
     box = "STRUCT<label: STRING, label_id: BIGINT, xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE>"
     rows = [("a", [(" x ", 2**62, 5e-05, 0.1 + 0.2, -3.0, 1e300), ("", 1, 0.0, 0.0, 1.0, 1.0)]), ("b", [])]
-    manifest = spark.createDataFrame([*rows, ("c", [("x;y", 1, 0.0, 0.0, 1.0, 1.0)])], f"path STRING, boxes ARRAY<{box}>")
+    unpackable = ("c", [("x;y", 1, 0.0, 0.0, 1.0, 1.0)])
+    manifest = spark.createDataFrame([*rows, unpackable], f"path STRING, boxes ARRAY<{box}>")
     *usable, ambiguous = unpack_lists(pack_lists(manifest)).select("path", "boxes", "reason").orderBy("path").collect()
     assert usable == [(*row, None) for row in rows]
     assert ambiguous.reason == "separator_in_label"

@@ -53,8 +53,8 @@ def check_shard_sets(spark, output):
     reports = written(spark, output, "reports/shard_sets")
     for report in reports:
         shards = sorted(map(local, glob.glob(str(local(report.pattern)))))
-        count = report.n_shards
-        assert [shard.name for shard in shards] == [f"{report.split}-{n:05}-of-{count:05}.tfrecords" for n in range(count)]
+        names = [f"{report.split}-{n:05}-of-{report.n_shards:05}.tfrecords" for n in range(report.n_shards)]
+        assert [shard.name for shard in shards] == names
         payloads, damaged = unframed(b"".join(shard.read_bytes() for shard in shards))
         assert (len(payloads), damaged) == (report.n_records, False)
         assert all(list(parse_example(payload)) == EXAMPLE.names for payload in payloads)

@@ -50,10 +50,10 @@ def test_class_counts_follow_the_split(spark, data_dir):
         for label_id, n in Counter(label_id for _, label_id, _ in file["annotations"] if label_id is not None).items():
             images[*file["version"], label_id][split_of[file["file_id"]]] += 1
             boxes[*file["version"], label_id][split_of[file["file_id"]]] += n
-    expected = [
-        (*key, images[key].total(), boxes[key].total(), *(n[key][name] for n in (images, boxes) for name in splits.SPLITS))
-        for key in images
-    ]
+    expected = []
+    for key in images:
+        by_split = [counts[key][name] for counts in (images, boxes) for name in splits.SPLITS]
+        expected.append((*key, images[key].total(), boxes[key].total(), *by_split))
     assert_same_rows(annotations.class_counts_per_split(spark, data_dir), expected)
 
 
