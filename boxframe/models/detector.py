@@ -52,8 +52,13 @@ def fit_checkpoints(runs: DataFrame, inputs: DataFrame, n_checkpoints: int) -> D
     own = materialize(_gather_evidence(inputs.where("split = 'train'"), n_checkpoints), "evidence")
     whole = lookup(runs, own.where(F.col("part") == n_checkpoints), VERSION)
     inherited = chain_totals(whole, F.col("evidence"), _add_evidence).selectExpr("run_id AS prev_run_id", "total")
-    names = inputs.select(*VERSION, F.inline("boxes")).groupBy(*VERSION)
-    names = names.agg(F.sort_array(F.collect_set(F.struct("label_id", "label"))).alias("names"))
+    names = (
+        inputs.select(*VERSION, F.inline("boxes"))
+        .groupBy(*VERSION, "label")
+        .agg(F.mode("label_id", deterministic=True).alias("label_id"))
+        .groupBy(*VERSION)
+        .agg(F.sort_array(F.collect_list(F.struct("label_id", "label"))).alias("names"))
+    )
 
     states = lookup(lookup(lookup(runs, inherited, ["prev_run_id"]), own, VERSION, "inner"), names, VERSION, "inner")
     classes = f"""filter(
@@ -67,25 +72,23 @@ def fit_checkpoints(runs: DataFrame, inputs: DataFrame, n_checkpoints: int) -> D
         f"evidence['{_OBJECTNESS}'] AS moments",
         f"{classes} AS classes",
     )
-    return flat_map(states.where(F.size("classes") > 0), _solve, ["moments"], "weights ARRAY<DOUBLE>", states.columns)
+    fitted = flat_map(states, _solve, ["moments"], "weights ARRAY<DOUBLE>", keep=states.columns)
+    return fitted.where(F.size("classes") > 0)
 
 
 def detect(inputs: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Raw detections of every checkpoint on the inputs of its version. An image is searched once per family."""
-    families = checkpoints.select(*VERSION, "model_name").distinct()
-    searches = distribute(lookup(inputs, families, VERSION, "inner"), "file_id")
-    found = "corners ARRAY<DOUBLE>, features ARRAY<DOUBLE>, colours ARRAY<DOUBLE>"
-    search = [*VERSION, "model_name", "file_id", "path"]
-    proposals = flat_map(searches, _search, ["pixels", "model_name"], found, keep=search)
-
-    scored = flat_map(
-        lookup(proposals, checkpoints.drop("moments"), [*VERSION, "model_name"], "inner"),
-        _score,
-        ["corners", "features", "colours", "weights", "classes"],
-        ", ".join(["label_id BIGINT", *(f"{name} DOUBLE" for name in ("score", *CORNERS))]),
-        keep=["run_id", "step", "file_id", "path"],
+    """Raw detections on each input by the checkpoints of its version, which must all belong to one run."""
+    models = checkpoints.groupBy(*VERSION, "run_id", "model_name").agg(
+        F.collect_list(F.struct("step", "weights", "classes")).alias("checkpoints")
+    )
+    found = flat_map(
+        distribute(lookup(inputs, models, VERSION, "inner"), "file_id"),
+        _search,
+        ["pixels", "model_name", "checkpoints"],
+        ", ".join(["step BIGINT", "label_id BIGINT", *(f"{name} DOUBLE" for name in ("score", *CORNERS))]),
+        keep=["run_id", "file_id", "path"],
     )
-    return scored.withColumn("det_id", F.xxhash64("run_id", "step", "file_id", *CORNERS))
+    return found.withColumn("det_id", F.xxhash64("run_id", "step", "file_id", *CORNERS))
 
 
 def _gather_evidence(inputs: DataFrame, n_parts: int) -> DataFrame:
@@ -124,19 +127,18 @@ def _solve(moments: list[float]) -> Iterator[tuple[np.ndarray]]:
     yield (np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(N_BOX_FEATURES), equations[:, -1]),)
 
 
-def _search(data: bytes, model_name: str) -> Iterator[tuple[np.ndarray, ...]]:
+def _search(data: bytes, model_name: str, checkpoints: list[dict]) -> Iterator[tuple]:
     pixels = _as_image(data)
     boxes = propose_boxes(pixels, SEARCH_GRIDS[model_name])
-    yield boxes.ravel(), box_features(pixels, boxes).ravel(), box_colours(pixels, boxes).astype(float).ravel()
-
-
-def _score(corners: list, features: list, colours: list, weights: list, classes: list[dict]) -> Iterator[tuple]:
-    # Rounding keeps the order in which Spark added up the evidence from showing in the scores.
-    scores = (np.reshape(features, (-1, N_BOX_FEATURES)) @ weights).clip(0, 1).round(6)
-    sums = np.array([known["sums"] for known in classes])
-    nearest = np.square(np.reshape(colours, (-1, 1, 3)) - sums[:, 1:] / sums[:, :1]).sum(axis=2).argmin(axis=1)
-    label_ids = [classes[index]["label_id"] for index in nearest]
-    return zip(label_ids, scores.tolist(), *np.reshape(corners, (4, -1)).tolist())
+    features, colours = box_features(pixels, boxes), box_colours(pixels, boxes)
+    for checkpoint in checkpoints:
+        # Rounding keeps the order in which Spark added up the evidence from showing in the scores.
+        scores = (features @ checkpoint["weights"]).clip(0, 1).round(6)
+        label_ids = np.array([known["label_id"] for known in checkpoint["classes"]])
+        sums = np.array([known["sums"] for known in checkpoint["classes"]])
+        nearest = np.square(colours[:, None] - sums[:, 1:] / sums[:, :1]).sum(axis=2).argmin(axis=1)
+        for detection in zip(label_ids[nearest].tolist(), scores.tolist(), *boxes.tolist()):
+            yield checkpoint["step"], *detection
 
 
 def _as_image(data: bytes) -> np.ndarray:

@@ -117,6 +117,10 @@ def salted(rows: DataFrame, by: Sequence[str], rows_per_task: int) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str = "path") -> DataFrame:
-    """Share a scan out among all cores if it has too few partitions. A large table is never shuffled for this."""
+    """Share a scan of few, small files out among all cores. A large table is never shuffled for this.
+
+    Counting partitions alone would not do: a file with one row group is cut into several, of which one gets all rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores, key) if is_narrow else scan

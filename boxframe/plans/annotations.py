@@ -8,6 +8,7 @@ from boxframe.functions.numbers import list_size
 from boxframe.functions.text import join_list
 from boxframe.operators import annotations, labels, splits
 from boxframe.operators.annotations import FAULTS, MAX_BOXES, filter_version, filter_version_files
+from boxframe.operators.skew import spread
 from boxframe.operators.splits import SEED, SPLITS
 from boxframe.sources import label_maps
 from boxframe.sources.job_output import job_output
@@ -21,7 +22,7 @@ SKETCH_BITS = 14
 def polygons_to_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bounding box per polygon, with its place in the file and its class number."""
     files = read_table(spark, data_dir, "annotated_files").select("file_id", *VERSION, "tags")
-    boxes = annotations.polygon_to_bbox(annotations.flatten_annotations(files))
+    boxes = annotations.polygon_to_bbox(annotations.flatten_annotations(spread(files, "file_id")))
     classed = labels.join_tag_ids(boxes, read_table(spark, data_dir, "version_tags"))
     return classed.selectExpr(
         "file_id", "bigint(tag_pos) AS tag_pos", "bigint(ann_pos) AS ann_pos", "label", "label_id", *CORNERS
@@ -39,7 +40,7 @@ def build_manifest(
     files = filter_version_files(read_table(spark, data_dir, "annotated_files"), namespace, version_id)
     tags = filter_version(read_table(spark, data_dir, "version_tags"), namespace, version_id)
     with job_output(spark, output) as out:
-        screened = materialize(annotations.build_manifest(files, tags), "manifest")
+        screened = materialize(annotations.build_manifest(spread(files, "file_id"), tags), "manifest")
         manifest = out.table("manifest", out.quarantine("files", screened))
     return manifest.select(
         "file_id",
@@ -114,7 +115,7 @@ def export_label_map(spark: SparkSession, data_dir: str, output: str | None = No
 
 def validate_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each version's files by the faults that would break or distort a build, and report the faulty files."""
-    files = read_table(spark, data_dir, "annotated_files").drop("name")
+    files = spread(read_table(spark, data_dir, "annotated_files").drop("name"), "file_id")
     with job_output(spark, output) as out:
         checked = out.table("checks", annotations.annotation_faults(files, read_table(spark, data_dir, "version_tags")))
         faults = F.array_compact(F.array(*(F.when(F.col(name), name) for name in FAULTS))).alias("faults")

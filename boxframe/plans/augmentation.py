@@ -15,7 +15,7 @@ from boxframe.operators.examples import BOX_FEATURES, example_boxes
 from boxframe.operators.images import boxed_images, flag_unreadable, probe_images
 from boxframe.operators.rendering import Statistics
 from boxframe.operators.resizing import resize_to_shape
-from boxframe.operators.skew import spread
+from boxframe.operators.skew import distribute
 from boxframe.operators.splits import SEED
 from boxframe.plans.images import render_and_store
 from boxframe.sources import tfrecords
@@ -71,8 +71,10 @@ def build_training_inputs(spark: SparkSession, data_dir: str, output: str | None
     shards = read_table(spark, data_dir, "job_files").where(paths.shard_split("path") == "train")
     needed = tfrecords.features("image/encoded", *BOX_FEATURES.values())
     record = ["path", "record_pos"]
+    # Shards differ in size, and shuffling a record costs far less than its pixels do.
+    examples = distribute(tfrecords.read_examples(shards.select("path", "content"), needed), *record)
     inputs = (
-        example_boxes(tfrecords.read_examples(spread(shards.select("path", "content")), needed))
+        example_boxes(examples)
         .withColumnRenamed("image/encoded", "content")
         .withColumn("n_boxes", list_size("boxes"))
         .transform(probe_images)

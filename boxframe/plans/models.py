@@ -14,9 +14,15 @@ from boxframe.operators.labels import join_label_names
 from boxframe.operators.metrics import MEAN_AP_TAG
 from boxframe.operators.precision import class_average_precision
 from boxframe.operators.screening import accepted
-from boxframe.operators.skew import latest, lookup
+from boxframe.operators.skew import latest, lookup, spread
 from boxframe.operators.splits import SEED, split_dataset
-from boxframe.operators.training_requests import DEFAULT_STEPS, TRAINING_KINDS, choose_model, resume_steps
+from boxframe.operators.training_requests import (
+    DEFAULT_STEPS,
+    TRAINING_KINDS,
+    choose_model,
+    latest_requests,
+    resume_steps,
+)
 from boxframe.sources.event_logs import write_event_logs
 from boxframe.sources.job_output import JobOutput, current_output, job_output, output_root
 from boxframe.sources.tables import RUN, VERSION, read_table
@@ -58,11 +64,13 @@ def train_detector(
 ) -> DataFrame:
     """Fit the baseline detector for every training request, and write its ``checkpoints`` and evaluation ``logs``.
 
-    A run learns from its version's train split, on top of the run that it continues, and is judged on the val split.
+    A run learns from its version's train split, on top of the run that it continues. A version's newest run
+    supersedes its earlier ones, and is the one whose checkpoints are judged on the val split.
     """
     checkpoint = [*RUN, "step"]
     with job_output(spark, output) as out:
         inputs, checkpoints = _fit_detectors(spark, data_dir, out, n_checkpoints, seed)
+        checkpoints = _of_current_runs(spark, data_dir, checkpoints)
         validation = inputs.where("split = 'val'")
         truth = validation.select("file_id", "path", F.inline("boxes"))
         raw = materialize(detector.detect(validation, checkpoints), "detections")
@@ -78,7 +86,7 @@ def train_detector(
 def detect_objects(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, min_score: float = SERVING_THRESHOLD
 ) -> DataFrame:
-    """Restore each run's last checkpoint and give its scored boxes on the val split of the run's version.
+    """Restore the last checkpoint of each version's newest run, and give its scored boxes on the val split.
 
     ``model_dir`` is an output of ``train_detector``. If nothing has been published there, the runs are fitted first.
     """
@@ -88,16 +96,22 @@ def detect_objects(
             _fit_detectors(spark, data_dir, out, n_checkpoints=1, seed=SEED)
     trained = current_output(spark, root)
     inputs, checkpoints = spark.read.parquet(f"{trained}/inputs"), spark.read.parquet(f"{trained}/checkpoints")
-    raw = detector.detect(accepted(inputs).where("split = 'val'"), latest(checkpoints, RUN, ["step"]))
+    restored = latest(_of_current_runs(spark, data_dir, checkpoints), RUN, ["step"])
+    raw = materialize(detector.detect(accepted(inputs).where("split = 'val'"), restored), "detections")
     kept = cap_detections(non_max_suppression(raw, min_score=min_score))
     return kept.select("det_id", "run_id", "step", "path", "label_id", "score", *CORNERS)
 
 
+def _of_current_runs(spark: SparkSession, data_dir: str, checkpoints: DataFrame) -> DataFrame:
+    current = latest_requests(read_table(spark, data_dir, "job_requests"), *TRAINING_KINDS)
+    return lookup(checkpoints, current, RUN, "left_semi")
+
+
 def _fit_detectors(
     spark: SparkSession, data_dir: str, out: JobOutput, n_checkpoints: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Files are screened and split exactly as for the training shards, so both hold the same images in each split."""
-    files = filter_version_files(read_table(spark, data_dir, "annotated_files"))
+    files = spread(filter_version_files(read_table(spark, data_dir, "annotated_files")), "file_id")
     images = read_table(spark, data_dir, "image_files")
     screened = screen_images(build_manifest(files, read_table(spark, data_dir, "version_tags")), images)
     usable = out.quarantine("files", materialize(screened, "manifest"))

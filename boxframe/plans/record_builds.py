@@ -18,7 +18,7 @@ from boxframe.operators.images import screen_images
 from boxframe.operators.labels import join_label_names, unknown_labels
 from boxframe.operators.packing import unpack_lists
 from boxframe.operators.screening import flag
-from boxframe.operators.skew import lookup
+from boxframe.operators.skew import lookup, spread
 from boxframe.operators.splits import SEED, SPLITS, split_dataset
 from boxframe.sources.csv_files import split_file_rows
 from boxframe.sources.files import missing_files
@@ -49,7 +49,7 @@ def annotations_to_records(
     images = _image_table(spark, data_dir, fetch_images)
     with job_output(spark, output) as out:
         out.meanwhile(lambda: export_label_map(tags, files, out.path("label_maps")))
-        screened = materialize(screen_images(build_manifest(files, tags), images), "manifest")
+        screened = materialize(screen_images(build_manifest(spread(files, "file_id"), tags), images), "manifest")
         usable = out.quarantine("files", screened)
         manifest = out.table("manifest", split_dataset(usable, ["file_id"], VERSION, seed=seed))
         plan = plan_shards(manifest, ["file_id"], SPLITS, VERSION, shard_bytes)

@@ -7,7 +7,7 @@ from boxframe.functions.boxes import area_sum
 from boxframe.functions.numbers import list_size
 from boxframe.operators.annotations import build_manifest, count_annotations, count_points, filter_version
 from boxframe.operators.packing import pack_lists, unpack_lists
-from boxframe.operators.skew import latest, lookup
+from boxframe.operators.skew import latest, lookup, spread
 from boxframe.sources import csv_files
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.server_pages import current_pages, listed_files, page_coverage, parse_responses, scan_tags
@@ -55,7 +55,7 @@ def extract_manifest_pages(
     """Write each version's manifest as CSV pages under ``manifests``, with its tag map, and read the pages back."""
     saved = filter_version(read_table(spark, data_dir, "server_pages"), namespace, version_id)
     with job_output(spark, output) as out:
-        pages = out.quarantine("responses", materialize(parse_responses(saved), "responses"))
+        pages = out.quarantine("responses", materialize(parse_responses(spread(saved, "request_id")), "responses"))
         tags = scan_tags(pages)
         out.meanwhile(lambda: csv_files.write_tag_map(tags, out.path("tag_maps"), VERSION))
         packed = pack_lists(build_manifest(listed_files(current_pages(pages)), tags))
@@ -91,7 +91,8 @@ def upsert_annotated_files(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _file_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_responses(read_table(spark, data_dir, "server_pages").where("endpoint = 'files'"))
+    saved = read_table(spark, data_dir, "server_pages").where("endpoint = 'files'")
+    return parse_responses(spread(saved, "request_id"))
 
 
 def _one_per_url(files: DataFrame, *order: str) -> DataFrame:

@@ -7,7 +7,7 @@ from boxframe.functions.text import join_list
 from boxframe.functions.times import seconds_between
 from boxframe.operators import status
 from boxframe.operators.status import DONE, ENTRY, MODEL_URIS
-from boxframe.operators.training_requests import TRAINING_KINDS
+from boxframe.operators.training_requests import TRAINING_KINDS, latest_requests
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.stored_tables import KeyedTable
 from boxframe.sources.tables import VERSION, read_table
@@ -25,7 +25,7 @@ def publish_model_uris(spark: SparkSession, data_dir: str, output: str | None =
     """Put each version's latest converted model into the stored ``status``; report versions without a done entry."""
     root = output_root(spark, output)
     table = _stored_status(spark, data_dir, root)
-    exports = status.latest_requests(read_table(spark, data_dir, "job_requests"), "convert")
+    exports = latest_requests(read_table(spark, data_dir, "job_requests"), "convert")
     table.upsert(status.publish_model_uris(table.read(), exports))
 
     done_payload = F.any_value(F.when(F.col("step") == DONE, F.col("payload")), True)
@@ -57,7 +57,7 @@ def find_unfinished_versions(spark: SparkSession, data_dir: str, silent_hours: f
     updates = read_table(spark, data_dir, "status_updates")
     silence = seconds_between(F.col("last_ts"), updates.agg(F.max("ts")).scalar())
     stuck = status.version_progress(updates).where(~F.col("status").eqNullSafe(DONE) & (silence > 3600 * silent_hours))
-    requests = status.latest_requests(read_table(spark, data_dir, "job_requests"), *TRAINING_KINDS)
+    requests = latest_requests(read_table(spark, data_dir, "job_requests"), *TRAINING_KINDS)
     return stuck.join(requests.select(*VERSION, "run_id"), list(VERSION), "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from boxframe.functions import paths
 from boxframe.functions.text import csv_fields, csv_records, or_empty
 from boxframe.operators.packing import PACKED_COLUMNS
-from boxframe.operators.skew import distribute, salted, spread
+from boxframe.operators.skew import distribute, salted
 
 PAGE_SIZE = 200
 # The header of a tag map, and the dictionary column under each name.
@@ -25,37 +25,35 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], by_header: bool) -
     """The data rows of the CSV in each row's ``content``, as text; missing and empty fields are ''.
 
     ``columns`` are found by each file's own header, or else by position. The file's ``path`` becomes ``file``,
-    and ``row_pos`` counts its data rows from 0.
+    and ``row_pos`` counts its data rows from 0. The task that holds a file only finds its record boundaries; all
+    further work is shared out, however large one file is.
     """
     files = files.withColumnRenamed("path", "file")
     keep = files.drop("content").columns
     header = csv_fields(F.get("records", 0)) if by_header else F.lit(list(columns))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    return (
+    records = (
         files.select(*keep, csv_records(F.col("content")).alias("records"))
         .select(*keep, "records", header.alias("header"))
         .select(*keep, "records", places.alias("places"))
         .select(*keep, "places", F.posexplode(F.slice("records", 2, F.size("records"))).alias("row_pos", "record"))
-        .select(*keep, "places", "row_pos", csv_fields(F.col("record")).alias("fields"))
-        .select(
-            *keep,
-            "row_pos",
-            *(or_empty(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(columns)),
-        )
     )
+    rows = distribute(records, "file", "row_pos").withColumn("fields", csv_fields(F.col("record")))
+    fields = [or_empty(F.get("fields", F.col("places")[index])).alias(name) for index, name in enumerate(columns)]
+    return rows.select(*keep, "row_pos", *fields)
 
 
 def manifest_page_rows(job_files: DataFrame) -> DataFrame:
     """The rows of all runs' manifest pages, whose columns may come in any order."""
     pages = job_files.where(F.col("path").rlike(paths.MANIFEST_PAGE)).select("run_id", "path", "content")
-    return parse_csv_files(spread(pages), PACKED_COLUMNS, by_header=True)
+    return parse_csv_files(pages, PACKED_COLUMNS, by_header=True)
 
 
 def split_file_rows(job_files: DataFrame) -> DataFrame:
     """The rows of all runs' train, val and test files, with the ``split`` that the file's name gives."""
     split = F.regexp_extract("path", paths.SPLIT_FILE, 1).alias("split")
     files = job_files.where(F.col("path").rlike(paths.SPLIT_FILE)).select("run_id", split, "path", "content")
-    return parse_csv_files(spread(files), PACKED_COLUMNS, by_header=False)
+    return parse_csv_files(files, PACKED_COLUMNS, by_header=False)
 
 
 def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], partitions: str = "") -> DataFrame:
