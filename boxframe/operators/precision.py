@@ -1,18 +1,18 @@
 """Average precision and recall as in COCO (Lin et al. 2014), from the result of ``match_detections``.
 
-A class's ranked detections are first reduced to points: the best precision for each limit, recall level and score
-band. Level and band move together along a ranking, so a class has only about a hundred points per limit however
-large it is, and the rest is a small window. The exact operators read their input twice, so pass them stored matches.
+A class has one curve per overlap limit. Each hit gives a point on it, with its precision, its recall level from 0 to
+100 and its score band. A window turns points into their shares of the average precision, which are then added up.
+The exact operators read their input twice, so pass them stored matches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.functions.thresholds import ScoreGrid
 from boxframe.operators.detections import COCO_LIMITS, is_matched, is_truth
-from boxframe.operators.skew import Fold, even_blocks, lookup, running
+from boxframe.operators.skew import Fold, even_blocks, lookup, running, task_count
 from boxframe.sources.tables import RUN
 from boxframe.workspace import materialize
 
@@ -22,6 +22,14 @@ LARGE_CLASS = 100_000
 
 # A sweep handles this many thresholds side by side as columns, and repeats its points for each further set.
 _THRESHOLDS_AT_ONCE = 20
+_POINT = (
+    "n_truth",
+    "limit_no",
+    "band",
+    "hits",
+    f"{RECALL_LEVELS - 1} * hits DIV n_truth AS level",
+    "try_divide(hits, rank) AS precision",
+)
 
 
 def class_average_precision(
@@ -29,7 +37,9 @@ def class_average_precision(
 ) -> DataFrame:
     """For each class with truth: ``n_truth``, ``ap`` and ``recall`` over all limits, and ``ap_<percent>`` at each."""
     in_class = [*by, "label_id"]
-    shares = _shares(_exact_points(matches, F.lit(0), len(limits), in_class, large_class), in_class, ["true"])
+    shares = _exact_shares(
+        matches, in_class, len(limits), F.lit(0), lambda points: _shares(points, in_class, ["true"]), large_class
+    )
     return shares.groupBy(*in_class, "n_truth").agg(
         F.expr(f"sum(ap_0) / {len(limits)} AS ap"),
         *(F.expr(f"sum(if(limit_no = {n}, ap_0, 0)) AS ap_{round(100 * limit)}") for n, limit in enumerate(limits)),
@@ -56,7 +66,11 @@ def average_recall(matches: DataFrame, limits: Sequence[float] = COCO_LIMITS, by
 
 
 def threshold_sweep(
-    matches: DataFrame, grid: ScoreGrid = ScoreGrid(), limits: Sequence[float] = COCO_LIMITS, by: Sequence[str] = RUN
+    matches: DataFrame,
+    grid: ScoreGrid = ScoreGrid(),
+    limits: Sequence[float] = COCO_LIMITS,
+    by: Sequence[str] = RUN,
+    large_class: int = LARGE_CLASS,
 ) -> DataFrame:
     """Mean average ``precision`` and ``recall`` at each ``threshold_no`` of the grid, for each group with truth.
 
@@ -64,9 +78,12 @@ def threshold_sweep(
     never changes a decision before it. One matching and one ranking therefore serve all thresholds.
     """
     in_class, columns = [*by, "label_id"], range(min(grid.size, _THRESHOLDS_AT_ONCE))
-    points = _exact_points(matches, grid.band("score"), len(limits), in_class, LARGE_CLASS)
-    points = points.selectExpr("*", f"explode(sequence(1, {grid.size}, {len(columns)})) AS first_no")
-    shares = _shares(points, [*in_class, "first_no"], [f"band >= first_no + {n}" for n in columns])
+
+    def to_shares(points: DataFrame) -> DataFrame:
+        repeated = points.selectExpr("*", f"explode(sequence(1, {grid.size}, {len(columns)})) AS first_no")
+        return _shares(repeated, [*in_class, "first_no"], [f"band >= first_no + {n}" for n in columns])
+
+    shares = _exact_shares(matches, in_class, len(limits), grid.band("score"), to_shares, large_class)
     n_curves = f"({len(limits)} * count_if(level IS NULL))"
     means = ", ".join(
         f"first_no + {n}, sum(ap_{n}) / {n_curves}, sum(found_{n} / n_truth) / {n_curves}" for n in columns
@@ -90,42 +107,57 @@ def binned_mean_average_precision(matches: DataFrame, bins: int = SCORE_BINS, by
     )
     so_far = Window.partitionBy(*in_class).orderBy(F.desc_nulls_first("bin")).rowsBetween(Window.unboundedPreceding, 0)
     totals = histograms.withColumns({name: F.sum(name).over(so_far) for name in ("n_truth", "rank", "hits")})
-    points = _points(totals.where("n_truth > 0").selectExpr("*", "0 AS limit_no", "0 AS band"), in_class)
+    points = totals.where("n_truth > 0").selectExpr("*", "0 AS limit_no", "0 AS band").selectExpr(*in_class, *_POINT)
     classes = _shares(points, in_class, ["true"]).groupBy(*in_class).agg(F.sum("ap_0").alias("ap"))
     return classes.groupBy(*by).agg(F.count("*").alias("n_classes"), F.avg("ap").alias("mean_ap"))
 
 
-def _exact_points(
-    matches: DataFrame, band: Column, n_limits: int, in_class: Sequence[str], large_class: int
+def _exact_shares(
+    matches: DataFrame,
+    in_class: Sequence[str],
+    n_limits: int,
+    band: Column,
+    to_shares: Callable[[DataFrame], DataFrame],
+    large_class: int,
 ) -> DataFrame:
-    """The points of each class with truth, and one more row without a level, so that a class without hits counts.
+    """The shares of each class with truth, and one more row without a level, so that a class without hits counts.
 
-    Classes with more than ``large_class`` detections are ranked in even blocks, however many of their scores tie.
+    Up to ``large_class`` detections, a class takes one shuffle and every hit is a point. Larger classes are ranked in
+    even blocks, however many of their scores tie, and their points are reduced before they meet in one task.
     """
     sizes = matches.groupBy(*in_class).agg(
         F.count_if(is_truth()).alias("n_truth"), (F.count("score") > large_class).alias("is_large")
     )
     classes = materialize(sizes.where("n_truth > 0"), "classes")
-    best_first = [F.desc("score"), "path", "det_id"]
     detections, large = matches.where(~is_truth()), classes.where("is_large")
-    rows = lookup(detections, classes.where("NOT is_large"), in_class, "inner").selectExpr("*", "int(NULL) AS block")
-    if not large.isEmpty():
-        rows = rows.unionByName(even_blocks(lookup(detections, large, in_class, "inner"), [*in_class, *best_first]))
-
+    best_first = [F.desc("score"), "path", "det_id"]
     hits = {f"hits_{number}": Fold(F.sum, is_matched(number).cast("int")) for number in range(n_limits)}
-    ranked = running(rows, {"rank": Fold(F.sum, F.lit(1)), **hits}, by=in_class, block=F.col("block"), order=best_first)
-    each_hit = (
-        ranked.select("*", band.alias("band"), F.posexplode("overlaps").alias("limit_no", "overlap"))
-        .where("overlap IS NOT NULL")
-        .withColumn("hits", F.get(F.array(*hits), "limit_no"))
-    )
-    return _points(each_hit, in_class).unionByName(classes.drop("is_large"), allowMissingColumns=True)
+    counts = {"rank": Fold(F.sum, F.lit(1)), **hits}
+
+    def points(ranked: DataFrame) -> DataFrame:
+        return (
+            ranked.select("*", band.alias("band"), F.posexplode("overlaps").alias("limit_no", "overlap"))
+            .where("overlap IS NOT NULL")
+            .withColumn("hits", F.get(F.array(*hits), "limit_no"))
+            .selectExpr(*in_class, *_POINT)
+        )
+
+    so_far = Window.partitionBy(*in_class).orderBy(*best_first).rowsBetween(Window.unboundedPreceding, 0)
+    small = lookup(detections, classes.where("NOT is_large"), in_class, "inner")
+    small = small.repartition(task_count(small), *in_class)
+    shares = to_shares(points(small.withColumns({name: F.sum(n.value).over(so_far) for name, n in counts.items()})))
+    if not large.isEmpty():
+        blocks = even_blocks(lookup(detections, large, in_class, "inner"), [*in_class, *best_first])
+        ranked = running(blocks, counts, by=in_class, block=F.col("block"), order=best_first)
+        shares = shares.unionByName(to_shares(_reduce(points(ranked), in_class)))
+    unscored = classes.withColumns(dict.fromkeys(("limit_no", "band", "hits", "rank"), F.lit(None).cast("int")))
+    return shares.unionByName(to_shares(unscored.selectExpr(*in_class, *_POINT)))
 
 
-def _points(ranks: DataFrame, in_class: Sequence[str]) -> DataFrame:
-    level = F.expr(f"{RECALL_LEVELS - 1} * hits DIV n_truth AS level")
-    return ranks.groupBy(*in_class, "n_truth", "limit_no", level, "band").agg(
-        F.expr("max(try_divide(hits, rank)) AS precision"), F.max("hits").alias("hits")
+def _reduce(points: DataFrame, in_class: Sequence[str]) -> DataFrame:
+    """Keep the best point per level and band. The two move together, so about a hundred per limit remain."""
+    return points.groupBy(*in_class, "n_truth", "limit_no", "level", "band").agg(
+        F.max("precision").alias("precision"), F.max("hits").alias("hits")
     )
 
 

@@ -89,9 +89,13 @@ def test_class_average_precision(spark, data_dir):
     assert_same_rows(evaluation.class_average_precision(spark, data_dir), expected_class_scores(data_dir))
 
 
-def test_ranking_a_class_in_many_blocks_changes_nothing(spark, odd_dir):
+@pytest.mark.parametrize("large_class", [2, 30])
+def test_ranking_a_class_in_many_blocks_changes_nothing(spark, odd_dir, large_class):
     raw, boxes, label_map = (read_table(spark, odd_dir, name) for name in ("detections", "boxes", "label_map"))
-    scores = precision.class_average_precision(match_detections(raw, ground_truth(boxes, label_map)), large_class=2)
+    matches = match_detections(raw, ground_truth(boxes, label_map))
+    sweep = precision.threshold_sweep(matches, large_class=large_class)
+    assert_same_rows(sweep, precision.threshold_sweep(matches).collect())
+    scores = precision.class_average_precision(matches, large_class=large_class)
     columns = ("run_id", "label_id", "n_truth", "ap", "ap_50", "ap_75", "recall")
     assert_same_rows(scores.select(*columns), expected_class_scores(odd_dir))
 
@@ -118,6 +122,13 @@ def test_the_sweep_equals_a_separate_evaluation_at_each_threshold(spark, data_di
     assert_same_rows(evaluation.evaluate_score_thresholds(spark, data_dir), expected)
 
 
+def test_a_finer_grid_has_the_points_of_a_coarser_one(spark, odd_dir):
+    fine = evaluation.evaluate_score_thresholds(spark, odd_dir, increment=0.01).collect()
+    coarse = evaluation.evaluate_score_thresholds(spark, odd_dir)
+    assert {row.score_pct for row in fine} == set(range(1, 100))
+    assert_same_rows(coarse, [row for row in fine if row.score_pct in PERCENTS])
+
+
 def test_a_hand_worked_curve_with_another_increment(spark, tmp_path, output):
     first, second, elsewhere = (0.0, 0.0, 0.2, 0.2), (0.5, 0.5, 0.9, 0.9), (0.0, 0.8, 0.1, 0.9)
     tables = write_tables(
