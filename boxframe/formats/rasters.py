@@ -19,6 +19,8 @@ except ImportError:
 
 # Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# A GIF of a few bytes can declare a canvas of many gigabytes around its frame.
+_MAX_GIF_CANVAS = 1 << 28
 
 
 def decode_image(content: bytes) -> np.ndarray | None:
@@ -30,6 +32,8 @@ def decode_image(content: bytes) -> np.ndarray | None:
         pixels = decoders[content[:2]](content)
     except (ValueError, LookupError, ArithmeticError, struct.error, zlib.error):
         return None
+    if not pixels.size:
+        return None
     return pixels[..., :3] if pixels.shape[2] >= 3 else pixels[..., :1].repeat(3, axis=2)
 
 
@@ -109,6 +113,8 @@ def _decode_gif(content: bytes) -> np.ndarray:
         return b"".join(iter(lambda: stream.read(stream.read(1)[0]), b""))
 
     width, height, flags = struct.unpack("<6xHHB2x", stream.read(13))
+    if width * height > _MAX_GIF_CANVAS:
+        raise ValueError("implausible GIF size")
     palette = read_palette(flags)
     while stream.read(1) == b"!":
         stream.read(1)

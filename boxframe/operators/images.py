@@ -9,7 +9,8 @@ from boxframe.functions.boxes import CORNERS, has_finite_corners
 from boxframe.functions.headers import image_header
 from boxframe.operators.columns import with_fields
 from boxframe.operators.screening import flag
-from boxframe.operators.skew import distribute, lookup, task_count
+from boxframe.operators.skew import distribute, lookup
+from boxframe.session import task_count
 from boxframe.sources.storage import open_file
 from boxframe.tasks import flat_map
 
@@ -56,7 +57,7 @@ def boxed_images(boxes: DataFrame, image_files: DataFrame | None, fields: Sequen
         attached = attach_images(distribute(grouped, "path"))
     else:
         # Both sides have a path once, so this join cannot be skewed. Hashing the boxes spares sorting the bytes.
-        stored = image_files.select("path", "content").repartition(task_count(boxes), "path")
+        stored = image_files.select("path", "content").repartition(task_count(boxes.sparkSession), "path")
         attached = grouped.hint("shuffle_hash").join(stored, "path", "left")
     return flag_unreadable(probe_images(attached)).withColumn("original", F.struct("width", "height"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.thresholds import ScoreGrid
 from boxframe.operators.detections import COCO_LIMITS, is_matched, is_truth
-from boxframe.operators.skew import Fold, even_blocks, lookup, running, task_count
+from boxframe.operators.skew import Fold, even_blocks, lookup, running
+from boxframe.session import task_count
 from boxframe.sources.tables import RUN
 from boxframe.workspace import materialize
 
@@ -131,8 +132,8 @@ def _exact_shares(
     classes = materialize(sizes.where("n_truth > 0"), "classes")
     detections, large = matches.where(~is_truth()), classes.where("is_large")
     best_first = [F.desc("score"), "path", "det_id"]
-    hits = {f"hits_{number}": Fold(F.sum, is_matched(number).cast("int")) for number in range(n_limits)}
-    counts = {"rank": Fold(F.sum, F.lit(1)), **hits}
+    hits = {f"hits_{number}": is_matched(number).cast("int") for number in range(n_limits)}
+    counted = {"rank": F.lit(1), **hits}
 
     def points(ranked: DataFrame) -> DataFrame:
         return (
@@ -144,11 +145,13 @@ def _exact_shares(
 
     so_far = Window.partitionBy(*in_class).orderBy(*best_first).rowsBetween(Window.unboundedPreceding, 0)
     small = lookup(detections, classes.where("NOT is_large"), in_class, "inner")
-    small = small.repartition(task_count(small), *in_class)
-    shares = to_shares(points(small.withColumns({name: F.sum(n.value).over(so_far) for name, n in counts.items()})))
+    small = small.repartition(task_count(small.sparkSession), *in_class)
+    ranked = small.withColumns({name: F.sum(value).over(so_far) for name, value in counted.items()})
+    shares = to_shares(points(ranked))
     if not large.isEmpty():
         blocks = even_blocks(lookup(detections, large, in_class, "inner"), [*in_class, *best_first])
-        ranked = running(blocks, counts, by=in_class, block=F.col("block"), order=best_first)
+        sums = {name: Fold(F.sum, value) for name, value in counted.items()}
+        ranked = running(blocks, sums, by=in_class, block=F.col("block"), order=best_first)
         shares = shares.unionByName(to_shares(_reduce(points(ranked), in_class)))
     unscored = classes.withColumns(dict.fromkeys(("limit_no", "band", "hits", "rank"), F.lit(None).cast("int")))
     return shares.unionByName(to_shares(unscored.selectExpr(*in_class, *_POINT)))

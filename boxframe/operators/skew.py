@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.functions.numbers import divide_up
+from boxframe.session import task_count
 from boxframe.workspace import materialize
 
 
@@ -93,19 +94,13 @@ def even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The cuts come from a sample, so the result is stored: a retried task must not see other cuts than its peers.
     """
-    ranges = rows.repartitionByRange(task_count(rows), *order)
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
     return materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks a step gets whose cost lies in computing, where Spark would size it by its bytes."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def distribute(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition by ``key`` into ``task_count`` tasks. Going by its hash keeps Spark from dropping or merging them."""
-    return rows.repartition(task_count(rows), F.xxhash64(*key))
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
 
 
 def salted(rows: DataFrame, by: Sequence[str], rows_per_task: int) -> DataFrame:

@@ -1,9 +1,11 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs, and what the jobs need to know about any other."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,3 +24,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("boxframe").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step gets that Spark cannot size by its bytes. One machine gains nothing from many waves."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return min(wanted, 2 * cores) if is_local(spark) else wanted

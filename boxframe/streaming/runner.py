@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from boxframe.session import SHUFFLE_PARTITIONS, task_count
 from boxframe.sources.job_output import output_root
 from boxframe.sources.tables import SCHEMAS, table_path
 
@@ -33,7 +34,13 @@ class StreamJob(ABC):
         streams = [reader.schema(SCHEMAS[name]).parquet(table_path(landing, name)) for name in self.inputs]
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the settings when it starts, and keeps one state store per shuffle partition from then on.
+        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, task_count(self.spark))
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process everything that has landed so far, then stop."""

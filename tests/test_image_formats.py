@@ -1,3 +1,4 @@
+import itertools
 import struct
 
 import numpy as np
@@ -56,6 +57,15 @@ def test_every_cut_of_a_file_is_probed_alike_and_none_inside_the_pixels_decodes(
         assert all(decode_image(cut) is None for cut in cuts[: -22 if content is source else -5])
 
 
+def test_no_damage_makes_decoding_raise(spark):
+    # The damage is made up for the test: each byte in turn is set to an extreme value.
+    source = png_bytes(NOISE[:6, :5, :3], range(5))
+    for content in (source, *(jvm_convert(spark, source, name) for name in ("jpeg", "gif", "bmp"))):
+        for at, value in itertools.product(range(len(content)), (b"\x00", b"\xff")):
+            pixels = decode_image(content[:at] + value + content[at + 1 :])
+            assert pixels is None or (pixels.size > 0 and pixels.shape[2] == 3 and pixels.dtype == np.uint8)
+
+
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (2, 1, 2, 0), (4, 0, 3, 1, 2)])
 @pytest.mark.parametrize(("channels", "as_rgb"), [(1, [0, 0, 0]), (2, [0, 0, 0]), (3, [0, 1, 2]), (4, [0, 1, 2])])
 def test_png_round_trip(filters, channels, as_rgb):
