@@ -47,11 +47,16 @@ def split_list(text: Column) -> Column:
     return F.when(text != "", F.split(text, LIST_SEPARATOR)).otherwise(F.array())
 
 
-def label_map_item(name: Column, class_id: Column) -> Column:
-    """One ``item`` block of a label map in the protocol buffer text format."""
+def quoted(text: Column) -> Column:
+    """The text as a string of the protocol buffer text format."""
     for character, escaped in _ESCAPES.items():
-        name = F.replace(name, F.lit(character), F.lit(escaped))
-    return F.format_string('item {\n  name: "%s"\n  id: %d\n}\n', name, class_id)
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    return F.concat(F.lit('"'), text, F.lit('"'))
+
+
+def label_map_item(name: Column, class_id: Column) -> Column:
+    """One ``item`` block of a label map."""
+    return F.format_string("item {\n  name: %s\n  id: %d\n}\n", quoted(name), class_id)
 
 
 def args_to_map(args: Column) -> Column:

@@ -13,7 +13,6 @@ TRAINING_KINDS = ("train", "retrain")
 BATCH_SIZE = 8
 DEFAULT_STEPS = 20_000
 DEFAULT_OPTIMIZATION = "high-accuracy"
-QUANTIZATION_BITS = 8
 
 _MODEL_NAME = """
     CASE WHEN train_method = 'edge' THEN 'ssd_mobilenet'
@@ -28,8 +27,9 @@ def latest_requests(requests: DataFrame, *kinds: str) -> DataFrame:
 
 
 def choose_model(requests: DataFrame) -> DataFrame:
-    """Add the ``model_name`` of the detector family that suits each request's options."""
-    return requests.withColumn("model_name", F.expr(_MODEL_NAME))
+    """Add the ``model_name`` of the detector family that suits each request's options, and its ``architecture``."""
+    chosen = requests.withColumn("model_name", F.expr(_MODEL_NAME))
+    return chosen.withColumn("architecture", F.expr("if(model_name = 'ssd_mobilenet', 'ssd', model_name)"))
 
 
 def resume_steps(requests: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -57,5 +57,4 @@ def training_settings(requests: DataFrame, tags: DataFrame, files: DataFrame, ch
         .withColumn("resume_step", F.expr("if(prev_run_id IS NULL, 0, last_step)"))
         .withColumn("total_steps", F.try_add("resume_step", "num_steps"))
         .withColumn("quantization_delay", F.when(quantized, half_way))
-        .withColumn("quantization_bits", F.when(quantized, QUANTIZATION_BITS))
     )

@@ -21,7 +21,11 @@ def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post-processed detection with its overlap at the limits 0.50 and 0.75, and its number of hits."""
     kept = _matches(spark, data_dir).where(~detections.is_truth())
     return kept.select(
-        *("det_id", "run_id", "path", "label_id", "score"),
+        "det_id",
+        "run_id",
+        "path",
+        "label_id",
+        "score",
         F.get("overlaps", COCO_LIMITS.index(0.5)).alias("iou_50"),
         F.get("overlaps", COCO_LIMITS.index(0.75)).alias("iou_75"),
         F.size(F.array_compact("overlaps")).cast("long").alias("n_hits"),

@@ -56,7 +56,12 @@ def annotations_to_records(
         records = _write_and_read(out, plan, images, VERSION)
     return records.select(
         *VERSION,
-        *("split", "filename", "height", "width", "format", "image_md5"),
+        "split",
+        "filename",
+        "height",
+        "width",
+        "format",
+        "image_md5",
         join_list(F.col("boxes.label_id")).alias("label_ids"),
         area_sum("boxes").alias("area_sum"),
     )
@@ -97,7 +102,12 @@ def split_files_to_records(
         plan = plan_shards(manifest, ["file", "row_pos"], SPLITS, RUN, shard_bytes)
         records = _write_and_read(out, plan, images, RUN)
     return records.select(
-        *("run_id", "split", "filename", "height", "width", "format"),
+        "run_id",
+        "split",
+        "filename",
+        "height",
+        "width",
+        "format",
         join_list(F.col("boxes.label")).alias("labels"),
         join_list(F.col("boxes.label_id")).alias("label_ids"),
         area_sum("boxes").alias("area_sum"),

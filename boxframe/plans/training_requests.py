@@ -1,20 +1,29 @@
 """Jobs that prepare requested training runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxframe.functions import paths
 from boxframe.operators.lineage import chain_totals
 from boxframe.operators.screening import flag
 from boxframe.operators.training_requests import BATCH_SIZE, resume_steps, training_settings
 from boxframe.sources.job_output import job_output
 from boxframe.sources.label_maps import export_label_map, label_map_file
 from boxframe.sources.tables import VERSION, read_table
+from boxframe.sources.trainer_configs import write_trainer_configs
 
 
 def prepare_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    records_dir: str | None = None,
 ) -> DataFrame:
-    """Write the ``settings`` and the label map for every training request; report those that cannot resume."""
+    """Write the ``settings``, trainer config and label map of every training request; report those that cannot resume.
+
+    Given the ``records`` folder of ``annotations_to_records``, the configs name each version's shards too.
+    """
     requests = read_table(spark, data_dir, "job_requests").where("kind = 'train'").drop("kind", "tf_url", "tflite_url")
     tags = read_table(spark, data_dir, "version_tags")
     settings = training_settings(
@@ -23,10 +32,15 @@ def prepare_training(
     with job_output(spark, output) as out:
         label_maps = out.path("label_maps")
         out.meanwhile(lambda: export_label_map(tags, requests, label_maps))
-        label_map_path = F.concat(F.lit(f"{label_maps}/"), label_map_file())
-        extras = {"batch_size": F.lit(batch_size), "label_map_path": label_map_path}
+        extras = {
+            "batch_size": F.lit(batch_size),
+            "label_map_path": F.concat(F.lit(f"{label_maps}/"), label_map_file()),
+            "train_path": _shards_of_version(records_dir, "train"),
+            "val_path": _shards_of_version(records_dir, "val"),
+        }
         settings = out.table("settings", settings.withColumns(extras))
         out.report("no_checkpoint", settings.where(F.isnull("resume_step")).select("run_id", *VERSION, "prev_run_id"))
+        write_trainer_configs(settings.where(F.isnotnull("total_steps")), out.path("configs"))
     return settings.select(
         "run_id", "model_name", "num_classes", "eval_count", "resume_step", "total_steps", "quantization_delay"
     )
@@ -35,7 +49,7 @@ def prepare_training(
 def prepare_retraining(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Write the ``settings`` of each retraining request that has a checkpoint to resume from; set the others aside."""
+    """Write the ``settings`` and trainer config of each retraining request that can resume; set the others aside."""
     requests = read_table(spark, data_dir, "job_requests").where("kind = 'retrain'")
     requests = requests.select("run_id", *VERSION, "prev_run_id", "num_steps")
     resumed = resume_steps(requests, read_table(spark, data_dir, "run_checkpoints"))
@@ -46,7 +60,8 @@ def prepare_retraining(
         no_step_target=F.isnull("total_steps"),
     )
     with job_output(spark, output) as out:
-        out.table("settings", out.quarantine("requests", screened).withColumn("batch_size", F.lit(batch_size)))
+        ready = out.quarantine("requests", screened).withColumn("batch_size", F.lit(batch_size))
+        write_trainer_configs(out.table("settings", ready), out.path("configs"))
     return resumed.selectExpr(
         "run_id", "prev_run_id", "last_step", "checkpoint_path", "total_steps", "total_steps IS NOT NULL AS ready"
     )
@@ -57,3 +72,8 @@ def retrain_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     # Sums keep doubling around a cycle until it is recognized, so they are kept in a type that has room for that.
     chains = chain_totals(read_table(spark, data_dir, "job_requests"), F.zeroifnull("num_steps").cast("decimal(38, 0)"))
     return chains.selectExpr("run_id", "root_run_id", "depth", "try_cast(total AS BIGINT) AS chain_steps")
+
+
+def _shards_of_version(records_dir: str | None, split: str) -> Column:
+    pattern = paths.group_file(VERSION, paths.shard_pattern(F.lit(split)))
+    return F.concat(F.lit(records_dir).cast("string"), F.lit("/"), pattern)

@@ -96,6 +96,17 @@ def test_variants_written_by_another_encoder(spark, image_format, image_type, pr
     assert abs(decode_image(content).astype(int) - jvm_decode(spark, content)).mean() <= tolerance
 
 
+def test_a_jpeg_with_restart_markers(spark):
+    tiles = [jvm_convert(spark, png_bytes(NOISE[:8, 8 * n :][:, :8, :3]), "jpeg", "TYPE_BYTE_GRAY") for n in range(3)]
+    frame, scan = tiles[0].index(b"\xff\xc0"), tiles[0].index(b"\xff\xda")
+    widened = tiles[0][: frame + 7] + struct.pack(">H", 24) + tiles[0][frame + 9 : scan]
+    restart_after_each_tile = b"\xff\xdd\x00\x04\x00\x01"
+    ends = (b"\xff\xd0", b"\xff\xd1", b"\xff\xd9")
+    data = b"".join(tile[scan + 10 : -2] + end for tile, end in zip(tiles, ends))
+    content = widened + restart_after_each_tile + tiles[0][scan : scan + 10] + data
+    assert abs(decode_image(content).astype(int) - jvm_decode(spark, content)).max() <= 1
+
+
 def test_stored_images_decode_as_in_the_jvm(spark, sample_dir):
     for row in load(sample_dir, "image_files"):
         pixels = decode_image(row["content"])

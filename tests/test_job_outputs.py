@@ -1,5 +1,6 @@
 """What jobs leave in their output folders, beyond the rows that they return."""
 
+import glob
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxframe.operators.box_table import screen_incomplete
 from boxframe.operators.screening import accepted
-from boxframe.plans import annotations, box_table, server_pages, training_logs, training_requests
+from boxframe.plans import annotations, box_table, record_builds, server_pages, training_logs, training_requests
 from boxframe.sources.tables import read_table
 from tests.support.files import csv_rows
 from tests.support.manifests import HEADER, extent, tagged_files
@@ -83,11 +84,30 @@ def test_training_settings_point_to_their_label_maps(spark, odd_dir, output):
     assert_same_rows([row[:1] for row in written(spark, output, "reports/no_checkpoint")], unresumable)
 
 
+def test_trainer_configs_name_the_shards_that_were_built(spark, odd_dir, tmp_path, output):
+    record_builds.annotations_to_records(spark, odd_dir, str(tmp_path / "built"), namespace="a/b c%20=*")
+    records_dir = str(edition(spark, str(tmp_path / "built")) / "records")
+    training_requests.prepare_training(spark, odd_dir, output, records_dir=records_dir)
+    ready = [row for row in written(spark, output, "settings") if row.total_steps is not None]
+    configs = {row.run_id: local(row.path).read_text() for row in written(spark, output, "configs/index")}
+    assert configs.keys() == {row.run_id for row in ready}
+    for row in ready:
+        config, architecture = configs[row.run_id], row.model_name.removesuffix("_mobilenet")
+        assert config.startswith(f"model {{ {architecture} {{ num_classes: {row.num_classes} }} }}\n")
+        assert f"num_steps: {row.total_steps} batch_size: 8" in config
+        assert (f"delay: {row.quantization_delay} " in config) == (row.quantization_delay is not None)
+        n_found = [len(glob.glob(pattern)) for pattern in re.findall('input_path: "(.+?)"', config)]
+        assert n_found == ([1, 1] if row.namespace == "a/b c%20=*" else [0, 0])
+
+
 def test_only_ready_retraining_requests_get_settings(spark, odd_dir, output):
     rows = training_requests.prepare_retraining(spark, odd_dir, output).collect()
     for name, ready in (("settings", True), ("quarantine/requests", False)):
         expected = {row.run_id for row in rows if row.ready == ready}
         assert {row.run_id for row in written(spark, output, name)} == expected
+    assert {row.run_id: local(row.path).read_text() for row in written(spark, output, "configs/index")} == {
+        row.run_id: f"train_config {{ num_steps: {row.total_steps} batch_size: 8 }}\n" for row in rows if row.ready
+    }
 
 
 def test_step_metrics_are_stored_as_maps(spark, odd_dir, output):
