@@ -73,11 +73,16 @@ def augment_ssd_crop(images: DataFrame, seed: int, key: Sequence[str] = IMAGE_KE
 def augment_square_crop(
     images: DataFrame, seed: int, scale: tuple[float, float] = SQUARE_SCALE, key: Sequence[str] = IMAGE_KEY
 ) -> DataFrame:
-    """Cut a square around a random pixel, with a side of ``scale`` times the image's longer one."""
+    """Cut a square around a random point inside the image, with a side of ``scale`` times the image's longer one."""
     source = seeded_hash(seed, F.lit("square crop"), *key)
     side = F.greatest(F.rint(uniform(source, "scale", *scale) * F.greatest("width", "height")), F.lit(1))
-    x, y = (F.floor(uniform(source, size) * F.col(size)) - F.floor(side / 2) for size in ("width", "height"))
-    return crop_images(images, _window(x, y, side, side))
+
+    def start(size: str) -> Column:
+        # An odd side is centred on a pixel, and an even one on the border between two.
+        first = F.least(1 - side % 2, F.col(size) - 1)
+        return first + F.floor(uniform(source, size) * (F.col(size) - first)) - F.floor(side / 2)
+
+    return crop_images(images, _window(start("width"), start("height"), side, side))
 
 
 def augment_color(

@@ -33,7 +33,7 @@ _BATCHES_AT_ONCE = 5
 
 @dataclass(frozen=True)
 class PostProcessing:
-    """What an exported detector does to its raw boxes: a score threshold, suppression and two caps."""
+    """What an exported detector does to its raw boxes: a threshold, suppression and two caps, which may be infinite."""
 
     min_score: float = 0.0
     max_overlap: float = MAX_OVERLAP
@@ -101,13 +101,14 @@ def match_detections(
     The result has a row for each surviving detection and, with a null ``det_id`` and ``score``, for each truth box
     on an image that the run has seen. ``overlaps`` holds a row's overlap with its partner at each limit, and is
     empty if it never has one. ``partner_id`` is the class of its partner at the first limit. Detections are shuffled
-    once for all of this.
+    once for all of this. Truth is found by ``path``, and by any of the ``by`` columns that it has.
     """
     image = [*by, "path"]
     sizes = materialize(detections.groupBy(*image).count(), "images")
     run_truth = lookup(sizes, truth, [key for key in image if key in truth.columns], "inner")
     rows = _candidates(detections.select(*image, "det_id", "label_id", "score", *CORNERS), sizes, post, crowd)
-    rows = _image_by_image(rows.unionByName(run_truth.select(*image, "label_id", *CORNERS), True), image)
+    rows = rows.unionByName(run_truth.select(*image, "label_id", *CORNERS), allowMissingColumns=True)
+    rows = _image_by_image(rows, image)
     schema = StructType(rows.drop(*CORNERS).schema.fields.copy())
     schema = schema.add("overlaps", ArrayType(DoubleType())).add("partner_id", "long")
 

@@ -50,10 +50,11 @@ def fold_training_status(updates: DataFrame) -> DataFrame:
         *VERSION, "before.new_step AS step", "at", "'leave' AS event"
     )
     resets = writes.where("is_reset").groupBy(*ENTRY).agg(F.max("at").alias("last_reset"))
+    restarts = lookup(arrivals, resets, ENTRY, "inner").where("at > last_reset")
 
-    events = writes.unionByName(lookup(arrivals, resets, ENTRY, "inner").where("at > last_reset"), True)
     entries = (
-        events.unionByName(departures, True)
+        writes.unionByName(restarts, allowMissingColumns=True)
+        .unionByName(departures, allowMissingColumns=True)
         .groupBy(*ENTRY)
         .agg(
             F.expr("min(at.ts) FILTER (WHERE event = 'write')").alias("first_written"),

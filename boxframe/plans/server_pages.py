@@ -7,7 +7,7 @@ from boxframe.functions.boxes import area_sum
 from boxframe.functions.numbers import list_size
 from boxframe.operators.annotations import build_manifest, count_annotations, count_points, filter_version
 from boxframe.operators.packing import pack_lists, unpack_lists
-from boxframe.operators.skew import latest, lookup, spread
+from boxframe.operators.skew import latest, spread
 from boxframe.sources import csv_files
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.server_pages import current_pages, listed_files, page_coverage, parse_responses, scan_tags
@@ -39,7 +39,8 @@ def export_tag_maps(spark: SparkSession, data_dir: str, output: str | None = Non
     responses = materialize(parse_responses(saved.where("endpoint = 'tags'")), "responses")
     with job_output(spark, output) as out:
         answered = out.quarantine("responses", responses)
-        out.report("versions_without_tags", lookup(saved.select(*VERSION).distinct(), answered, VERSION, "left_anti"))
+        asked, served = saved.select(*VERSION).distinct(), answered.select(*VERSION).distinct()
+        out.report("versions_without_tags", asked.join(served, list(VERSION), "left_anti"))
         csv_files.write_tag_map(scan_tags(answered), out.path("tag_maps"), VERSION)
     tags = csv_files.scan_tag_maps(spark, out.path("tag_maps"), VERSION_FOLDERS)
     return tags.select(*VERSION, "tag_id", "label_map_id", "name")
