@@ -14,6 +14,8 @@ from boxframe.session import task_count
 from boxframe.sources.storage import open_file
 from boxframe.tasks import flat_map
 
+MAX_BROADCAST_PATHS = 2_000_000
+
 
 def attach_images(rows: DataFrame, image_files: DataFrame | None = None) -> DataFrame:
     """Add the ``content`` of the image at each row's ``path``, null if there is none.
@@ -26,6 +28,17 @@ def attach_images(rows: DataFrame, image_files: DataFrame | None = None) -> Data
     return lookup(rows, image_files.select("path", "content"), ["path"])
 
 
+def narrow_store(image_files: DataFrame, wanted: DataFrame, max_paths: int = MAX_BROADCAST_PATHS) -> DataFrame:
+    """Drop, right at the scan, the images that a small job has no use for, so that it does not shuffle the store.
+
+    Hashes of the ``wanted`` paths are broadcast if they number at most ``max_paths``. Otherwise nothing is dropped.
+    """
+    hashes = wanted.select(F.xxhash64("path").alias("path_hash"))
+    if hashes.count() > max_paths:
+        return image_files
+    return image_files.join(F.broadcast(hashes), F.xxhash64("path") == F.col("path_hash"), "left_semi")
+
+
 def probe_images(images: DataFrame) -> DataFrame:
     """Add ``n_bytes``, and the ``format``, ``width`` and ``height`` that the header gives; null if unreadable."""
     return with_fields(images.withColumn("n_bytes", F.length("content").cast("long")), image_header())

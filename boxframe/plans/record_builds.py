@@ -14,7 +14,7 @@ from boxframe.functions.numbers import list_size
 from boxframe.functions.text import join_list
 from boxframe.operators.annotations import build_manifest, filter_version, filter_version_files
 from boxframe.operators.box_table import TABLE_SPLITS, filter_split, group_boxes, has_no_split
-from boxframe.operators.images import screen_images
+from boxframe.operators.images import narrow_store, screen_images
 from boxframe.operators.labels import join_label_names, unknown_labels
 from boxframe.operators.packing import unpack_lists
 from boxframe.operators.screening import flag
@@ -47,6 +47,8 @@ def annotations_to_records(
     files = filter_version_files(read_table(spark, data_dir, "annotated_files"), namespace, version_id)
     tags = filter_version(read_table(spark, data_dir, "version_tags"), namespace, version_id)
     images = _image_table(spark, data_dir, fetch_images)
+    if images is not None and (namespace, version_id) != (None, None):
+        images = narrow_store(images, files.selectExpr("url AS path"))
     with job_output(spark, output) as out:
         out.meanwhile(lambda: export_label_map(tags, files, out.path("label_maps")))
         screened = materialize(screen_images(build_manifest(spread(files, "file_id"), tags), images), "manifest")
@@ -158,6 +160,8 @@ def continue_record_build(
     if max_shards is not None:
         due = due.orderBy("file").limit(max_shards)
     work = lookup(plan, materialize(due, "due-shards"), ["file"], "left_semi")
+    if images is not None:
+        images = narrow_store(images, work)
     write_image_records(work, images, folder).write.format("noop").mode("append").save()
     return shards.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"))
 

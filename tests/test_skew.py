@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from boxframe.operators.images import narrow_store
 from boxframe.operators.skew import Fold, even_blocks, latest, lookup, running, salted, top_k
 from boxframe.operators.splits import split_dataset
 from boxframe.plans import annotations, detections, images, status, training_logs
@@ -82,6 +83,12 @@ def test_a_lookup_between_aggregations_on_its_key_is_still_split(skewed, set_con
     assert "skew=true" in final_plan(joined, capsys)
 
 
+def test_the_store_is_narrowed_only_for_few_paths(spark):
+    store, wanted = (spark.range(n).selectExpr("string(id) AS path") for n in (100, 10))
+    assert_same_rows(narrow_store(store, wanted, max_paths=10), wanted.collect())
+    assert narrow_store(store, wanted, max_paths=9) is store
+
+
 def test_top_k_and_latest_reduce_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in final_plan(top_k(skewed, 3, ["key"], ["id"], "place"), capsys)
     assert "partial_max_by" in final_plan(latest(skewed, ["key"], ["id"]), capsys)
