@@ -1,4 +1,6 @@
-"""Jobs on the saved responses of the annotation server."""
+"""Jobs on the responses of the annotation server."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from boxframe.operators.annotations import build_manifest, count_annotations, co
 from boxframe.operators.packing import pack_lists, unpack_lists
 from boxframe.operators.skew import latest, spread
 from boxframe.sources import csv_files
+from boxframe.sources.annotation_server import CONNECTIONS, HttpFetcher, fetch_annotation_pages
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.server_pages import current_pages, listed_files, page_coverage, parse_responses, scan_tags
+from boxframe.sources.storage import open_file
 from boxframe.sources.stored_tables import KeyedTable
 from boxframe.sources.tables import VERSION, read_table
 from boxframe.workspace import materialize
@@ -19,6 +23,32 @@ VERSION_FOLDERS = "namespace STRING, version_id BIGINT"
 FILE_IN_VERSION = (*VERSION, "url")
 
 
+def fetch_server_pages(
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str,
+    output: str,
+    namespace: str | None = None,
+    version_id: int | None = None,
+    headers_file: str | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Fetch the pages of the versions that are to be trained into a new ``server_pages``, and show what is missing.
+
+    The edition can serve as ``data_dir`` for the jobs that read that table. ``headers_file`` holds the HTTP headers
+    as a JSON object, which keeps credentials off the command line.
+    """
+    headers = {}
+    if headers_file:
+        with open_file(headers_file) as stream:
+            headers = json.loads(stream.read())
+    requests = filter_version(read_table(spark, data_dir, "job_requests"), namespace, version_id)
+    fetch = HttpFetcher(base_url, headers)
+    responses = fetch_annotation_pages(requests.where("kind = 'train'"), fetch, connections=connections)
+    with job_output(spark, output) as out:
+        return page_coverage(parse_responses(out.table("server_pages.parquet", responses)))
+
+
 def scan_annotation_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ``files`` that the newest good response for each page lists, and count what each file holds."""
     with job_output(spark, output) as out:

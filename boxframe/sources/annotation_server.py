@@ -20,6 +20,8 @@ from boxframe.sources.tables import VERSION
 from boxframe.tasks import flat_map
 from boxframe.workspace import materialize
 
+CONNECTIONS = 16
+
 
 class Request(NamedTuple):
     """What to ask for. The ``tags`` endpoint is not paged, and has no limit or offset."""
@@ -75,7 +77,7 @@ class HttpFetcher:
 
 
 def fetch_annotation_pages(
-    versions: DataFrame, fetch: Fetcher, page_size: int = PAGE_SIZE, connections: int = 16
+    versions: DataFrame, fetch: Fetcher, page_size: int = PAGE_SIZE, connections: int = CONNECTIONS
 ) -> DataFrame:
     """Fetch the dictionary and all pages of each version, with at most ``connections`` requests at a time.
 

@@ -4,9 +4,10 @@ import urllib.error
 import urllib.parse
 
 from boxframe.operators.screening import accepted
+from boxframe.plans import server_pages
 from boxframe.sources.annotation_server import HttpFetcher, Request, fetch_annotation_pages
 from boxframe.sources.server_pages import current_pages, listed_files, page_coverage, parse_responses, scan_tags
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, edition, write_tables
 
 
 def test_every_page_that_the_total_calls_for_is_fetched(spark):
@@ -29,6 +30,21 @@ def test_every_page_that_the_total_calls_for_is_fetched(spark):
     assert scan_tags(accepted(responses)).count() == 5
 
 
+def test_fetched_pages_can_be_extracted(spark, tmp_path, output, monkeypatch):
+    def made_up_server(base_url, headers):
+        data = {"tags": [], "files": [{"url": f"{base_url}/image", "name": headers["Authorization"]}], "total": 1}
+        return lambda request: (200, json.dumps({"data": data}))
+
+    monkeypatch.setattr(server_pages, "HttpFetcher", made_up_server)
+    # The token is made up for the test.
+    (tmp_path / "headers.json").write_text('{"Authorization": "made-up"}')
+    tables = write_tables(tmp_path, job_requests=[(1, "train", "account", 3), (2, "convert", "account", 4)])
+    coverage = server_pages.fetch_server_pages(spark, tables, "host", output, headers_file=f"{tmp_path}/headers.json")
+    assert_same_rows(coverage, [("account", 3, 1, 1, 0, 0, None)])
+    extracted = server_pages.extract_manifest_pages(spark, str(edition(spark, output)))
+    assert_same_rows(extracted, [("account", 3, "host/image", "made-up", "", "", 0.0)])
+
+
 def test_the_http_fetcher_retries_only_what_may_pass(monkeypatch):
     class Response(io.BytesIO):
         status = 200
