@@ -28,7 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow``, after making sure that the executors can import this package."""
-    _ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(function, schema)
 
 
@@ -101,7 +101,8 @@ def _estimate_bytes(row: tuple) -> int:
 
 
 @functools.lru_cache(maxsize=1)
-def _ship_package(context: SparkContext) -> None:
+def ship_package(context: SparkContext) -> None:
+    """Send this package to the executors, once, by way of the shared folder."""
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for name, source in _modules(resources.files(__package__), __package__):

@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
