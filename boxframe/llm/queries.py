@@ -7,8 +7,16 @@ from boxframe.llm.decontamination import find_contamination, flag_contamination
 from boxframe.llm.language import fit_language_model, identify_language
 from boxframe.llm.near_duplicates import group_near_duplicates
 from boxframe.llm.packing import Tokenizer, pack_into_buckets
+from boxframe.llm.passages import cut_passages, find_repeated_passages
 from boxframe.llm.personal_data import BASE_KINDS, find_personal_data
+from boxframe.llm.secret_scan import find_secrets, fit_secret_model
+from boxframe.llm.similar_vectors import group_similar_vectors
 from boxframe.llm.tables import held_out, read_documents, read_table
+from boxframe.llm.toxicity import fit_toxicity_model, score_toxicity
+from boxframe.llm.warc import read_warc, write_warc
+from boxframe.operators.skew import lookup
+from boxframe.sources.job_output import output_root
+from boxframe.workspace import materialize
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,14 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85)
     return group_near_duplicates(read_documents(spark, data_dir), threshold)
 
 
+def toxicity(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:
+    """Score every document for toxicity, using only the labels of documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out())))
+    predicted = (F.col("score") >= cutoff).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Predict every document's language with a model learned from the documents that are not held out."""
     model = fit_language_model(read_table(spark, data_dir, "documents").where(~held_out()), vocabulary_path)
@@ -41,6 +57,11 @@ def languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None =
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Give every embedding its number of close neighbours and its group, and keep each group's smallest id."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold)
+
+
 def length_buckets(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Tokenize every document and place its sequences in batches that need little padding."""
     return pack_into_buckets(read_documents(spark, data_dir), Tokenizer(vocabulary_path))
@@ -53,5 +74,56 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "item_ids", "similarity")
 
 
-def _listed(spans: Column, label: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
+def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
+    """Cut from every document the long passages that an earlier one holds, and tell where they came from.
+
+    ``repeats`` marks the documents that lost something, and ``shares_passage`` also those that they copied.
+    """
+    passages = find_repeated_passages(read_documents(spark, data_dir), min_words)
+    docs = cut_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), passages)
+    repeats = F.col("n_removed_words") > 0
+    return docs.select(
+        "doc_id",
+        repeats.alias("repeats"),
+        (repeats | F.col("is_source")).alias("shares_passage"),
+        "n_removed_words",
+        "source_ids",
+        _listed(F.col("removed")).alias("removed"),
+        "text",
+    )
+
+
+def secrets(spark: SparkSession, data_dir: str, findings: str | None = None) -> DataFrame:
+    """Locate the credentials in every document, as ``rule:start:end``.
+
+    ``findings`` may name a Parquet table of reviewed findings to train on, in place of the generated ones.
+    """
+    model = fit_secret_model(spark, spark.read.parquet(findings) if findings else None)
+    return find_secrets(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        (F.size("secrets") > 0).alias("has_secret"),
+        F.size("secrets").cast("long").alias("n_secrets"),
+        F.array_max("secrets.probability").alias("probability"),
+        _listed(F.col("secrets"), "rule").alias("spans"),
+    )
+
+
+def warc_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read those back, and describe each page's record.
+
+    A revisit is followed to its response, which gives the length of its payload and the page that it refers to.
+    """
+    folder = output_root(spark, output)
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).withColumn("n_bytes", F.length("payload").cast("long"))
+    records = materialize(records.drop("path", "url", "payload"), "records")
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "n_bytes").distinct()
+    resolved = lookup(revisits.drop("n_bytes"), targets, ["refers_to_record"])
+    described = responses.unionByName(resolved, allowMissingColumns=True)
+    return described.selectExpr("page_id", "n_bytes AS payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _listed(spans: Column, *labels: str) -> Column:
+    fields = (*labels, "start", "end")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
