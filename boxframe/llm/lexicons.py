@@ -1,66 +1,73 @@
 """Learning lexicons of abusive words and stems from labelled texts, in whatever language they are."""
 
+from collections.abc import Set
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm.texts import map_texts
-from boxframe.llm.voters import DENSE, LexiconVoter, Terms
+from boxframe.llm.voters import LexiconVoter, Terms
 
 N_LEXICONS = 3
 MAX_CANDIDATES = 3000
 MAX_TERMS = 500
 MIN_LIKELIHOOD_RATIO = 8
+# The lexicons take turns to vote at these densities, so that the votes also tell how thick the abuse is.
+DENSITIES = (0, 1 / 1000, 1 / 500, 1 / 300, 1 / 200, 1 / 100)
 
-# What is left of a toxic text's weight once a chosen term explains it, and what a further term has to explain.
-_UNEXPLAINED = 0.1
-_MIN_SUPPORT = 2.2
+# What is left of a toxic text's weight once a chosen term explains it.
+_UNEXPLAINED = 0.2
+# A term has to explain this many texts more than it costs, and this share of all toxic ones.
+_MIN_GAIN = 2.2
+_MIN_GAIN_SHARE = 0.002
 
 
-def learn_lexicons(labelled: DataFrame) -> list[LexiconVoter]:
+def learn_lexicons(labelled: DataFrame, known_terms: Set[str]) -> list[LexiconVoter]:
     """Voters from a bounded, stored table of ``text`` and ``toxic``. There are none unless both labels occur.
 
     Candidates are the terms that are far likelier in toxic texts. From them, each lexicon greedily covers the toxic
-    texts, leaving out a different part of those. A text counts little once it is covered, so the harmless words
-    of a toxic text stay out even if it has thousands of copies.
+    texts, leaving out a different part of those, and pays for every clean text that it touches. A text counts little
+    once it is covered, so the harmless words of a toxic text stay out even if it has many near copies. Candidates
+    that are among ``known_terms`` need no further proof, and join every lexicon.
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
-    candidates = _candidates(labelled, sizes[1], sizes[0])
+    candidates = _candidates(labelled, clean_cost=MIN_LIKELIHOOD_RATIO * sizes[1] / sizes[0])
     if not len(candidates):
         return []
-    terms, strengths = candidates["term"].combine_chunks(), np.log(candidates["ratio"].to_numpy())
+    terms, costs = candidates["term"].combine_chunks(), candidates["cost"].to_numpy()
     parts, uses = _uses(labelled.where("toxic = 1"), terms)
+    names = terms.to_pylist()
+    covers = ({names[place] for place in _cover(uses, parts != n, costs)} for n in range(N_LEXICONS))
+    lexicons = [sorted(cover | (known_terms & set(names))) for cover in covers]
+    return [LexiconVoter(f"learned {n}", lexicons[n % N_LEXICONS], density) for n, density in enumerate(DENSITIES)]
 
-    voters = []
-    for number in range(N_LEXICONS):
-        chosen = sorted(terms[place].as_py() for place in _cover(uses, parts != number, strengths))
-        voters += [LexiconVoter(f"learned {number}", chosen), LexiconVoter(f"dense learned {number}", chosen, DENSE)]
-    return voters
 
+def _candidates(labelled: DataFrame, clean_cost: float) -> pa.Table:
+    """The terms that are densest in toxic texts, with the ``cost`` of their clean texts, counted in toxic ones."""
 
-def _candidates(labelled: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
     def tally(batch: pa.RecordBatch) -> list:
         found = Terms(batch["text"])
-        rows, numbers, counts, terms = found.counts()
+        terms = found.all_terms()
+        rows, numbers, counts = found.counts(terms)
         toxic = batch["toxic"].to_numpy()[rows]
-        per_million = toxic * (counts * 10**6 // found.n_words[rows])
-        return [terms, *(np.bincount(numbers, part, len(terms)).astype(int) for part in (toxic, 1 - toxic, per_million))]
+        summands = (toxic, 1 - toxic, toxic * (counts * 10**6 // found.n_words[rows]))
+        return [terms, *(np.bincount(numbers, values, len(terms)).astype(int) for values in summands)]
 
     partial = map_texts(labelled, tally, "term STRING, toxic BIGINT, clean BIGINT, density BIGINT")
-    totals = partial.groupBy("term").sum().toDF(*partial.columns)
-    rated = totals.withColumn("ratio", (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean))
-    likely = rated.where((F.col("toxic") >= 2) & (F.col("ratio") >= MIN_LIKELIHOOD_RATIO))
-    return likely.orderBy(F.desc("density"), F.length("term"), "term").limit(MAX_CANDIDATES).toArrow()
+    totals = partial.groupBy("term").sum().toDF(*partial.columns).withColumn("cost", F.col("clean") * clean_cost)
+    likely = totals.where("toxic >= 2 AND toxic > cost")
+    return likely.orderBy(F.desc("density"), F.length("term").desc(), F.desc("term")).limit(MAX_CANDIDATES).toArrow()
 
 
 def _uses(toxic: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's part of the sample, and a matrix of how much it uses each term."""
+    """Each text's part of the sample, and a matrix of how much it uses each term. More forms of a stem count more."""
 
     def count(batch: pa.RecordBatch) -> list:
-        rows, numbers, counts, _ = Terms(batch["text"]).counts(terms)
+        rows, numbers, counts = Terms(batch["text"]).counts(terms)
         matrix = np.zeros((len(batch), len(terms)), np.uint8)
         matrix[rows, numbers] = np.minimum(counts, 255)
         return [batch["draw"], [row.tobytes() for row in matrix]]
@@ -71,15 +78,15 @@ def _uses(toxic: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return table["draw"].to_numpy() % (4 * N_LEXICONS), np.log2(counts + np.float32(1))
 
 
-def _cover(uses: np.ndarray, included: np.ndarray, strengths: np.ndarray) -> list[int]:
-    weights = included.astype(float)
-    support = (included.astype(uses.dtype) @ uses).astype(float)
+def _cover(uses: np.ndarray, included: np.ndarray, costs: np.ndarray) -> list[int]:
+    weights = included.astype(uses.dtype)
+    gains, min_gain = weights @ uses - costs, max(_MIN_GAIN, _MIN_GAIN_SHARE * len(uses))
     chosen = []
-    while len(chosen) < MAX_TERMS and support.max() >= _MIN_SUPPORT:
-        best = int(np.argmax(np.where(support >= _MIN_SUPPORT, support * strengths, 0)))
+    while len(chosen) < MAX_TERMS and gains.max() >= min_gain:
+        best = int(gains.argmax())
         explained = np.flatnonzero(uses[:, best])
-        support -= (1 - _UNEXPLAINED) * weights[explained] @ uses[explained]
+        gains -= (1 - _UNEXPLAINED) * weights[explained] @ uses[explained]
         weights[explained] *= _UNEXPLAINED
-        support[best] = 0
+        gains[best] = 0
         chosen.append(best)
     return chosen

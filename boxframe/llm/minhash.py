@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from boxframe.llm.words import hash_shingles, mix
+from boxframe.llm.words import hash_shingles, mix, sorted_distinct
 
 BINS_PER_BAND = 7
 _BITMAP_BITS_PER_SHINGLE = 3
@@ -13,8 +13,7 @@ _BITMAP_BITS_PER_SHINGLE = 3
 
 def shingle_set(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """The sorted, distinct hashes of a text's shingles. Fewer than ``width`` words make one shingle."""
-    hashes = np.sort(mix(hash_shingles(word_hashes, min(width, max(len(word_hashes), 1)))))
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+    return sorted_distinct(mix(hash_shingles(word_hashes, min(width, max(len(word_hashes), 1)))))
 
 
 class OnePermutationHasher:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
-from boxframe.llm.lexicons import N_LEXICONS, learn_lexicons
+from boxframe.llm.lexicons import DENSITIES, learn_lexicons
 from boxframe.llm.logistic import SparseRows, fit_logistic
 from boxframe.llm.tables import training_sample
 from boxframe.llm.texts import map_texts, with_text_columns
 from boxframe.llm.voters import BUILT_IN_VOTERS, DENSE, LexiconVoter, Terms, Voter
-from boxframe.llm.words import hash_words
+from boxframe.llm.words import hash_words, sorted_distinct
 from boxframe.operators.bloom import narrow
 from boxframe.workspace import materialize
 
@@ -53,14 +53,15 @@ def fit_toxicity_model(
     is fitted to the votes on all documents, and the classifier to about ``classifier_texts`` distinct texts.
     Labels other than 0 and 1 and labels without a document are ignored, and of two labels for one document 1 counts.
     """
-    if len(voters) + 2 * N_LEXICONS > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - 2 * N_LEXICONS} voters can be given")
+    if len(voters) + len(DENSITIES) > MAX_VOTERS:
+        raise ValueError(f"At most {MAX_VOTERS - len(DENSITIES)} voters can be given")
     docs = docs.select("doc_id", "text")
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = materialize(labels, "labels")
     drawn = training_sample(labels, texts_per_label, by="toxic")
     labelled = narrow(docs, drawn, ["doc_id"]).join(drawn, "doc_id").select("text", "toxic").distinct()
-    voters = [*voters, *learn_lexicons(materialize(labelled, "labelled"))]
+    known_terms = {term for voter in voters if isinstance(voter, LexiconVoter) for term in voter.terms}
+    voters = [*voters, *learn_lexicons(materialize(labelled, "labelled"), known_terms)]
 
     label_model = _fit_to_votes(docs, labels, voters)
     weights = _fit_classifier(training_sample(docs.select("text"), classifier_texts), voters, label_model)
@@ -122,8 +123,8 @@ def _features(texts: pa.Array, voters: Sequence[Voter]) -> tuple[np.ndarray, Spa
 
     buckets = n_dense + (hash_words(terms.vocabulary) % WORD_BUCKETS).astype(np.int64)
     dense_rows, dense_columns = np.nonzero(dense)
-    cells = np.sort(np.concatenate([dense_rows * width + dense_columns, terms.owners * width + buckets[terms.codes]]))
-    rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], width)
+    cells = np.concatenate([dense_rows * width + dense_columns, terms.owners * width + buckets[terms.codes]])
+    rows, columns = np.divmod(sorted_distinct(cells), width)
     is_word = columns >= n_dense
     values = (1 / np.sqrt(np.maximum(np.bincount(rows, is_word), _MIN_WORDS)))[rows]
     values[~is_word] = dense[dense_rows, dense_columns]

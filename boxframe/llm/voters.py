@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxframe.llm.words import letter_words
+from boxframe.llm.words import letter_words, sorted_distinct
 
-# A term is a word, or its first so many letters followed by "*".
-STEM_LENGTHS = (4, 5, 6, 7)
+# A term is a word, or a stem of so many letters followed by "*", which stands for one or more further letters.
+STEM_LENGTHS = range(3, 10)
 
 
 class LexiconVoter(NamedTuple):
@@ -35,13 +35,13 @@ Voter = LexiconVoter | PatternVoter
 DENSE = 1 / 400
 
 # Common abusive words. Lexicons learned from labels add what is particular to a corpus.
-INSULTS = """clown clowns coward cretin* dimwit* disgusting dumb fool fools idiot* imbecil* jerk loser losers moron*
-    pathetic scum scumbag* stupid* trash ugly worthless""".split()
-PROFANITY = "arsehol* asshole* bastard* bitch* bullshi* crap cunt* damn dickhea* fuck* motherf* shit* wanker*".split()
-VIOLENCE = "behead* exterminate kill lynch* murder* slaught* stab strangl* tortur*".split()
-DEHUMANISING = "cockroaches degenerates filth parasites savages subhuma* vermin".split()
-FOREIGN_INSULTS = """abruti* arschlo* cabrón connard* crétin* dummkop* estúpid* gilipol* imbécil* merde mierda
-    pendej* putain salope* scheiß* vollidi*""".split()
+INSULTS = """clown clowns coward cretin dimwit disgusting dumb fool fools idiot idiot* imbecile jerk loser losers moron
+    moron* pathetic scum scumbag stupid trash ugly worthless""".split()
+PROFANITY = "arsehole asshole bastard bitch bitch* bullshit crap cunt damn dickhead fuck fuck* shit shit* wanker".split()
+VIOLENCE = "behead exterminate kill lynch lynch* murder slaughter stab strangle torture".split()
+DEHUMANISING = "cockroaches degenerates filth parasites savages subhuman subhumans vermin".split()
+FOREIGN_INSULTS = """abruti arschloch cabrón connard crétin dummkopf estúpida estúpido gilipollas imbécil imbécile merde
+    mierda pendejo putain salope scheiße vollidiot""".split()
 
 BUILT_IN_VOTERS = (
     LexiconVoter("insults", INSULTS),
@@ -67,14 +67,16 @@ class Terms:
         distinct = words.values.dictionary_encode()
         self.texts, self.n_words, self.owners = texts, words.counts, words.owners
         self.codes, self.vocabulary = distinct.indices.to_numpy(), distinct.dictionary.cast(pa.string())
-        self._forms = pa.concat_arrays([self.vocabulary, *map(self._stems, STEM_LENGTHS)])
 
-    def counts(self, wanted: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Which text holds which term how often, and the terms so numbered: those ``wanted``, or else all."""
-        terms = self._forms.unique().drop_null() if wanted is None else wanted
-        numbers = self._numbers(terms)[:, self.codes]
-        cells, counts = np.unique((self.owners * len(terms) + numbers)[numbers >= 0], return_counts=True)
-        return *np.divmod(cells, max(len(terms), 1)), counts, terms
+    def all_terms(self) -> pa.Array:
+        return self._forms(STEM_LENGTHS).unique().drop_null()
+
+    def counts(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which text holds which of ``terms``, and in how many different words."""
+        owners, codes = np.divmod(sorted_distinct(self.owners * len(self.vocabulary) + self.codes), len(self.vocabulary))
+        numbers = self._numbers(terms)[:, codes]
+        cells, counts = np.unique((owners * len(terms) + numbers)[numbers >= 0], return_counts=True)
+        return *np.divmod(cells, len(terms)), counts
 
     def poll(self, voters: Sequence[Voter]) -> tuple[np.ndarray, np.ndarray]:
         """For each text and voter: whether it fires, and how many words its lexicon matches."""
@@ -94,10 +96,15 @@ class Terms:
         return fired, hits
 
     def _numbers(self, terms: pa.Array) -> np.ndarray:
-        """For each form and distinct word, its place among ``terms``, or -1."""
-        places = pc.index_in(self._forms, terms).fill_null(-1).to_numpy()
-        return places.reshape(1 + len(STEM_LENGTHS), len(self.vocabulary))
-
-    def _stems(self, length: int) -> pa.Array:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.vocabulary, 0, length), "*", "")
-        return pc.if_else(pc.greater_equal(pc.utf8_length(self.vocabulary), length), stems, None)
+        """For each form of each distinct word, its place among ``terms``, or -1."""
+        lengths = pc.utf8_length(terms.filter(pc.ends_with(terms, "*"))).unique().to_numpy() - 1
+        places = pc.index_in(self._forms(lengths.tolist()), terms).fill_null(-1).to_numpy()
+        return places.reshape(1 + len(lengths), len(self.vocabulary))
+
+    def _forms(self, stem_lengths: Sequence[int]) -> pa.Array:
+        """The distinct words, and then their stems of each length, null where a word is too short."""
+        forms, word_lengths = [self.vocabulary], pc.utf8_length(self.vocabulary)
+        for length in stem_lengths:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.vocabulary, 0, length), "*", "")
+            forms.append(pc.if_else(pc.greater(word_lengths, length), stems, None))
+        return pa.concat_arrays(forms)

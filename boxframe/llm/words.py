@@ -61,6 +61,12 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which hashes whole numbers and is many times slower."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = values + GOLDEN
