@@ -128,7 +128,7 @@ def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
     """For each ``block`` of a text, its ``familiar`` spans and its ``alignments`` with earlier documents."""
 
     def propose(doc_id: int, matches: list[list[int]]) -> Iterator[tuple]:
-        sources, windows, source_windows = np.array(matches).T
+        sources, windows, source_windows, _ = np.array(matches).T
         familiar = cw.overlaps(*cw.unpack(windows)[1:], rules.min_familiar)
         alignments = [
             (sources[same[0]], alignment.source_start, alignment.source_end, alignment.runs.ravel())
@@ -143,7 +143,7 @@ def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
     # A window also goes to the block before its centre's, if spans that start there can reach it.
     centre = F.shiftright("window", 32)
     blocks = F.sequence(F.floor(F.greatest(centre - rules.width, F.lit(0)) / BLOCK_SPANS), F.floor(centre / BLOCK_SPANS))
-    matches = F.collect_set(F.array("source_id", "window", "source_window")).alias("matches")
+    matches = F.collect_set(F.array("source_id", "window", "source_window", "min_hash")).alias("matches")
     grouped = shared.withColumn("block", F.explode(blocks)).groupBy("doc_id", "row_key", "block").agg(matches)
     outputs = """start INT, end INT, familiar ARRAY<BIGINT>,
         alignments ARRAY<STRUCT<source_id: BIGINT, source_start: INT, source_end: INT, runs: ARRAY<BIGINT>>>"""
