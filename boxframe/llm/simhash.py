@@ -1,5 +1,6 @@
 """SimHash fingerprints of word windows and their Hamming index, as Spark expressions only."""
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -7,28 +8,38 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
+_VOTES_PER_LEVEL = 18
+_WORDS_PER_REGION = 3
+
 
 def with_fingerprint(windows: DataFrame, max_words: int) -> DataFrame:
     """Replace ``window``, an odd number of word hashes, by ``fingerprint``: each bit is the one that most words have.
 
-    The 64 votes are counted side by side by a tree of carry-save adders, about five machine operations per word.
-    Each level of the tree is one projection, and all of them compile into one stage. Windows shorter than
+    The votes on all 64 bits are counted side by side by a tree of carry-save adders, a few machine operations per
+    word. Each level of the tree is one projection, and all of them compile into one stage. Windows shorter than
     ``max_words``, which is odd too, are filled up with pairs of votes that cancel.
     """
     others = windows.drop("window").columns
-    votes = {f"vote_{place}": f"coalesce(get(window, {place}), {-(place % 2)}L)" for place in range(max_words)}
-    top = max(max_words.bit_length() - 1, 0)
+    top = max_words.bit_length() - 1
     head_start = (1 << top) - (max_words + 1) // 2
 
     # Terms by the binary digit at which they count. With the head start, a majority carries into the top digit.
     terms = {digit: ["-1L"] * (head_start >> digit & 1) for digit in range(top + 1)}
-    terms[0] += votes
-    level = votes
-    while True:
-        windows = windows.selectExpr(*others, *(f"{value} AS {name}" for name, value in level.items()))
-        if all(len(terms[digit]) < 2 for digit in range(top)):
-            return windows.selectExpr(*others, f"{' | '.join(terms[top])} AS fingerprint")
+    unread = range(max_words)
+    while unread or any(len(terms[digit]) > 1 for digit in range(top)):
         level, terms = _add_level(terms, top)
+        votes = {f"vote_{place}": _vote(place) for place in unread[:_VOTES_PER_LEVEL]}
+        terms[0] += votes
+        unread = unread[_VOTES_PER_LEVEL:]
+        columns = [*others, *["window"] * bool(unread), *(f"{value} AS {name}" for name, value in (level | votes).items())]
+        # A generator begins a new Java method. In a single one, the tree would be too long for the JVM to compile.
+        windows = windows.selectExpr(*columns, "explode(array(0))")
+    return windows.selectExpr(*others, f"{' | '.join(terms[top])} AS fingerprint")
+
+
+def region_salt(place: int) -> int:
+    """A word votes together with its rough place, or all windows that repeat the commonest words would look alike."""
+    return random.Random(place // _WORDS_PER_REGION).getrandbits(BITS - 1)
 
 
 def probe_keys(radius: int) -> Column:
@@ -54,6 +65,10 @@ def _key(block: int, radius: int, flip: int) -> Column:
     return F.expr(f"((fingerprint >>> {block * width}) & {(1 << width) - 1}L) ^ {block << width | flip}L")
 
 
+def _vote(place: int) -> str:
+    return f"coalesce(get(window, {place}) ^ {region_salt(place)}L, {-(place % 2)}L)"
+
+
 def _add_level(terms: dict[int, list[str]], top: int) -> tuple[dict[str, str], dict[int, list[str]]]:
     """Add up each digit's terms three at a time. Returns the new columns, and their names by digit."""
     sums = defaultdict(list, {top: list(terms[top])})
