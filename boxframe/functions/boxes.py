@@ -31,6 +31,16 @@ def box_area(box: Column) -> Column:
     return (xmax - xmin) * (ymax - ymin)
 
 
+def overlap_ratio(one: Column, other: Column) -> Column:
+    """Intersection over union. It is 0 for a flat or inverted box."""
+    width, height = (
+        F.least(one[f"{axis}max"], other[f"{axis}max"]) - F.greatest(one[f"{axis}min"], other[f"{axis}min"])
+        for axis in "xy"
+    )
+    ratio = F.try_divide(width * height, box_area(one) + box_area(other) - width * height)
+    return F.when((width > 0) & (height > 0) & (F.nanvl(ratio, F.lit(0.0)) > 0), ratio).otherwise(0.0)
+
+
 def area_sum(boxes: Column | str) -> Column:
     return list_sum(boxes, box_area, "double")
 

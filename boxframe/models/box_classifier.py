@@ -9,28 +9,34 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.formats.rasters import decode_image
 from boxframe.functions.boxes import CORNERS
-from boxframe.models.features import box_colours
+from boxframe.operators.decoding import as_pixels, decode_images
+from boxframe.operators.screening import accepted
 from boxframe.tasks import flat_map
 
 COLOUR = ("red", "green", "blue")
 
+# Where a box is sampled along each axis, as fractions of its side.
+_INSIDE = np.linspace(0.15, 0.85, 5)
 
-def corner_array(boxes: list[dict]) -> np.ndarray:
-    return np.array([[box[name] for box in boxes] for name in CORNERS])
+
+def box_colours(pixels: np.ndarray, boxes: list[dict]) -> np.ndarray:
+    """The median colour on a grid inside each box, which neither its edges nor a smaller object in front can sway."""
+    height, width, _ = pixels.shape
+    corners = np.array([[box[name] for box in boxes] for name in CORNERS])
+    xs, ys = corners[:2, :, None] + _INSIDE * (corners[2:] - corners[:2])[:, :, None]
+    columns, rows = (xs * width).clip(0, width - 1).astype(np.intp), (ys * height).clip(0, height - 1).astype(np.intp)
+    return np.median(pixels[rows[:, :, None], columns[:, None]].reshape(len(boxes), _INSIDE.size**2, 3), axis=1)
 
 
 def coloured_boxes(images: DataFrame) -> DataFrame:
     """One row per box of each image that decodes, with the box's fields and its colour. An image is decoded once."""
 
-    def measure(content: bytes | None, boxes: list[dict]) -> Iterator[tuple]:
-        pixels = decode_image(content or b"")
-        if pixels is not None:
-            yield tuple(box_colours(pixels, corner_array(boxes)).T.tolist())
+    def measure(raster: bytes, boxes: list[dict]) -> Iterator[tuple]:
+        yield tuple(box_colours(as_pixels(raster), boxes).T.tolist())
 
     outputs = ", ".join(f"{channel} ARRAY<DOUBLE>" for channel in COLOUR)
-    measured = flat_map(images, measure, ["content", "boxes"], outputs, keep=["path", "boxes"])
+    measured = flat_map(accepted(decode_images(images)), measure, ["raster", "boxes"], outputs, keep=["path", "boxes"])
     return measured.select("path", F.inline(F.arrays_zip("boxes", *COLOUR))).select("path", "boxes.*", *COLOUR)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from boxframe.functions.boxes import CORNERS, has_finite_corners
+from boxframe.functions.boxes import CORNERS, has_finite_corners, overlap_ratio
 from boxframe.functions.numbers import is_finite
 from boxframe.operators import greedy
 from boxframe.operators.box_table import filter_split
 from boxframe.operators.labels import join_label_names
-from boxframe.operators.skew import distribute, lookup, top_k
+from boxframe.operators.skew import MAX_PARTIAL_TOP_K, distribute, lookup, top_k
 from boxframe.sources.tables import RUN
 from boxframe.tasks import Batches, map_batches, merge_batches
 from boxframe.workspace import materialize
@@ -136,7 +136,7 @@ def _best_first() -> list[Column]:
 def _candidates(detections: DataFrame, sizes: DataFrame, post: PostProcessing, crowd: int) -> DataFrame:
     """The rows that post-processing has to see, with images of more than ``crowd`` rows thinned by all tasks together.
 
-    Thinning never changes the outcome. It drops copies, and if an image's best rows alone fill its cap, the others.
+    Thinning never changes the outcome. It drops copies, and under a cap all but the image's survivors.
     """
     rows = filter_by_score(usable_detections(detections), post.min_score)
     crowded = sizes.where(F.col("count") > crowd).drop("count")
@@ -144,14 +144,31 @@ def _candidates(detections: DataFrame, sizes: DataFrame, post: PostProcessing, c
         return rows
     image, crowded = crowded.columns, materialize(crowded, "crowded-images")
     thinned = lookup(rows, crowded, image, "left_semi").distinct()
-    if post.per_image <= crowd:
-        best = top_k(thinned, crowd, image, _best_first(), "place").drop("place")
-        kept = materialize(_surviving(best, image, post), "survivors")
-        full = kept.groupBy(*image).count().where(F.col("count") == post.per_image)
-        thinned = lookup(kept, full, image, "left_semi").unionByName(lookup(thinned, full, image, "left_anti"))
+    if post.per_image < math.inf:
+        thinned = _survivors_in_passes(thinned, image, post, min(crowd, MAX_PARTIAL_TOP_K))
     return lookup(rows, crowded, image, "left_anti").unionByName(thinned)
 
 
+def _survivors_in_passes(undecided: DataFrame, image: Sequence[str], post: PostProcessing, k: int) -> DataFrame:
+    """The survivors of capped images, of which no task sees more than ``k`` rows from each other task.
+
+    A pass takes each image's ``k`` best undecided rows and finds the survivors so far. All tasks then strike out the
+    rows that those suppress. Every pass adds a survivor, so the cap bounds their number; nearly always one is enough.
+    """
+    kept = undecided.limit(0)
+    while True:
+        best = materialize(top_k(undecided, k, image, _best_first(), "place").drop("place"), "best")
+        kept = materialize(_surviving(kept.unionByName(best), image, post), "survivors")
+        survivors = kept.groupBy(*image).agg(F.collect_list(F.struct("label_id", *CORNERS)).alias("kept"))
+        unfilled = lookup(undecided, survivors.where(F.size("kept") < post.per_image), image, "inner")
+        rivals = F.filter("kept", lambda box: box["label_id"] == F.col("label_id"))
+        suppressed = F.exists(rivals, lambda box: overlap_ratio(box, F.struct(*CORNERS)) > post.max_overlap)
+        viable = unfilled.where((F.size(rivals) < post.per_class) & ~suppressed).drop("kept")
+        undecided = materialize(lookup(viable, best.select(*image, "det_id"), [*image, "det_id"], "left_anti"), "rest")
+        if undecided.isEmpty():
+            return kept
+
+
 def _surviving(rows: DataFrame, image: Sequence[str], post: PostProcessing) -> DataFrame:
     return map_batches(_image_by_image(rows, image), lambda batches: _post_process(batches, image, post), rows.schema)
 

@@ -4,8 +4,16 @@ Neither is a join or a window. Spark brings each image's rows together in score
 advance all groups of an Arrow batch in lockstep. Boxes are arrays of shape ``4 x n``: xmin, ymin, xmax, ymax.
 """
 
+import itertools
+import math
+
 import numpy as np
 
+# A group takes one pass per survivor, so those that may keep more than this are cut up and searched by place instead.
+_MAX_PASSES = 512
+# Below this limit nearly any two boxes may conflict, however they differ in size and place.
+_MIN_SEARCHABLE_OVERLAP = 0.05
+
 
 def overlap(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Intersection over union, pair by pair. It is 0 for a flat or inverted box."""
@@ -31,19 +39,29 @@ def places(groups: np.ndarray) -> np.ndarray:
 
 def suppress(groups: np.ndarray, boxes: np.ndarray, max_overlap: float, max_kept: float) -> np.ndarray:
     """Which rows survive, at most ``max_kept`` per group. Within a group, better rows come first."""
+    order = np.argsort(groups, kind="stable")
+    ranks = places(groups[order])
+    if min(max_kept, ranks.max(initial=0)) < _MAX_PASSES or max_overlap < _MIN_SEARCHABLE_OVERLAP:
+        survivors = _take_turns(order, groups, boxes, max_overlap, max_kept)
+    else:
+        survivors = _halve(order, ranks, groups, boxes, max_overlap)
+        survivors = survivors[np.lexsort((survivors, groups[survivors]))]
+        survivors = survivors[places(groups[survivors]) < max_kept]
     kept = np.zeros(len(groups), bool)
-    undecided = np.argsort(groups, kind="stable")
-    n_kept = 0
-    while len(undecided) and n_kept < max_kept:
-        is_best = run_starts(groups[undecided])
-        best, rivals = undecided[is_best], undecided[~is_best]
-        kept[best] = True
-        their_best = best[is_best.cumsum()[~is_best] - 1]
-        undecided = rivals[overlap(boxes.take(rivals, axis=1), boxes.take(their_best, axis=1)) <= max_overlap]
-        n_kept += 1
+    kept[survivors] = True
     return kept
 
 
+def first_survivors(groups: np.ndarray, boxes: np.ndarray, max_overlap: float, count: int) -> np.ndarray:
+    """The first ``count`` rows that survive, over all groups. Only as many rows are looked at as it takes."""
+    seen = 2 * count
+    while True:
+        survivors = np.flatnonzero(suppress(groups[:seen], boxes[:, :seen], max_overlap, count))
+        if len(survivors) >= count or seen >= len(groups):
+            return survivors[:count]
+        seen *= 3
+
+
 def match(
     groups: np.ndarray, is_truth: np.ndarray, boxes: np.ndarray, labels: np.ndarray, limits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -73,5 +91,70 @@ def match(
     return partners, overlaps
 
 
+def _take_turns(
+    undecided: np.ndarray, groups: np.ndarray, boxes: np.ndarray, max_overlap: float, max_kept: float = math.inf
+) -> np.ndarray:
+    """The survivors among rows that are sorted by group. In each pass, every group's best row ousts its rivals."""
+    kept = []
+    while len(undecided) and len(kept) < max_kept:
+        is_best = run_starts(groups[undecided])
+        best, rivals = undecided[is_best], undecided[~is_best]
+        kept.append(best)
+        their_best = best[is_best.cumsum()[~is_best] - 1]
+        undecided = rivals[overlap(boxes.take(rivals, axis=1), boxes.take(their_best, axis=1)) <= max_overlap]
+    return np.concatenate([undecided[:0], *kept])
+
+
+def _halve(rows: np.ndarray, ranks: np.ndarray, groups: np.ndarray, boxes: np.ndarray, max_overlap: float) -> np.ndarray:
+    """The survivors of the better half of each group, and of those in the worse half that they leave alone."""
+    if not len(rows):
+        return rows
+    if np.ptp(ranks) < _MAX_PASSES:
+        contested = _conflicts(rows, rows, groups, boxes, max_overlap)
+        return np.concatenate([rows[~contested], _take_turns(rows[contested], groups, boxes, max_overlap)])
+    better = ranks <= (ranks.min() + ranks.max()) // 2
+    kept = _halve(rows[better], ranks[better], groups, boxes, max_overlap)
+    rest = rows[~better][~_conflicts(rows[~better], kept, groups, boxes, max_overlap)]
+    return np.concatenate([kept, _halve(rest, places(groups[rest]), groups, boxes, max_overlap)])
+
+
+def _conflicts(rows: np.ndarray, others: np.ndarray, groups: np.ndarray, boxes: np.ndarray, limit: float) -> np.ndarray:
+    """Which ``rows`` overlap another of ``others`` in their group by more than ``limit``.
+
+    Such boxes are of like size and start near each other along both axes. So ``others`` are filed by a level of size
+    and a cell of a grid to match, both so coarse that a row has to look in only two of each per axis.
+    """
+    level_ratio = max(1.01 / limit**2, 2)
+    cell_ratio = max(2.02 * (1 - limit) / limit, 1)
+
+    def slots(members: np.ndarray, axis: int, reach: tuple[float, ...]) -> list[np.ndarray]:
+        starts = boxes[axis, members]
+        levels = np.log(boxes[axis + 2, members] - starts) / math.log(level_ratio)
+        return [
+            np.floor(starts / (cell_ratio * level_ratio ** (level + 1)) + side).astype(np.int64) * 4099
+            + level.astype(np.int64)
+            for level in (np.floor(levels + side) for side in reach)
+            for side in reach
+        ]
+
+    def keys(members: np.ndarray, *reach: float) -> list[np.ndarray]:
+        with np.errstate(all="ignore"):
+            pairs = itertools.product(slots(members, 0, reach), slots(members, 1, reach))
+        return [(groups[members] * 1_000_000_007 + across) * 2_000_000_011 + down for across, down in pairs]
+
+    others = others[(boxes[2:, others] > boxes[:2, others]).all(axis=0)]
+    (filed,) = keys(others, 0)
+    others, filed = others[np.argsort(filed)], np.sort(filed)
+    found = np.zeros(len(rows), bool)
+    wanted = np.concatenate(keys(rows, -0.5, 0.5))
+    seekers, at, end = np.arange(len(wanted)) % len(rows), *(np.searchsorted(filed, wanted, side) for side in ("left", "right"))
+    while (going := (at < end) & ~found[seekers]).any():
+        seekers, at, end = seekers[going], at[going], end[going]
+        one, other = rows[seekers], others[at]
+        found[seekers[(one != other) & (overlap(boxes.take(one, axis=1), boxes.take(other, axis=1)) > limit)]] = True
+        at += 1
+    return found
+
+
 def _area(boxes: np.ndarray) -> np.ndarray:
     return (boxes[2] - boxes[0]) * (boxes[3] - boxes[1])

@@ -7,36 +7,42 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.boxes import CORNERS, has_finite_corners
 from boxframe.functions.headers import image_header
+from boxframe.operators.bloom import narrow
 from boxframe.operators.columns import with_fields
 from boxframe.operators.screening import flag
-from boxframe.operators.skew import distribute, lookup
+from boxframe.operators.skew import distribute, is_narrow, lookup
 from boxframe.session import task_count
-from boxframe.sources.storage import open_file
+from boxframe.sources.storage import file_size, open_file
 from boxframe.tasks import flat_map
+from boxframe.workspace import materialize
 
-MAX_BROADCAST_PATHS = 2_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+# Nearly every header ends within this much of a file. Where one does not, the whole file is read.
+HEAD_BYTES = 96 << 10
 
 
 def attach_images(rows: DataFrame, image_files: DataFrame | None = None) -> DataFrame:
     """Add the ``content`` of the image at each row's ``path``, null if there is none.
 
-    The bytes come from a table of ``(path, content)``. Without one, every task fetches its rows' files from
-    storage, which keeps the rows' order and shuffles nothing.
+    The bytes come from a table of ``(path, content)``, whose unwanted rows are dropped at the scan. The others are
+    shuffled once, or not at all if the table is bucketed by ``path``. Without a table, every task fetches its rows'
+    files from storage, which keeps the rows' order and shuffles nothing.
     """
     if image_files is None:
-        return flat_map(rows, _fetch, ["path"], "content BINARY", keep=rows.columns)
-    return lookup(rows, image_files.select("path", "content"), ["path"])
+        return flat_map(rows, lambda path: [_fetch(path)[:1]], ["path"], "content BINARY", keep=rows.columns)
+    return rows.join(narrow(image_files.select("path", "content"), rows, ["path"]), "path", "left")
 
 
-def narrow_store(image_files: DataFrame, wanted: DataFrame, max_paths: int = MAX_BROADCAST_PATHS) -> DataFrame:
-    """Drop, right at the scan, the images that a small job has no use for, so that it does not shuffle the store.
+def route_images(rows: DataFrame, image_files: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``attach_images`` for stored ``rows`` that are about to be shuffled by another key.
 
-    Hashes of the ``wanted`` paths are broadcast if they number at most ``max_paths``. Otherwise nothing is dropped.
+    If they measure at most ``max_broadcast_bytes``, the rows go to the images, so that the bytes move only once.
     """
-    hashes = wanted.select(F.xxhash64("path").alias("path_hash"))
-    if hashes.count() > max_paths:
-        return image_files
-    return image_files.join(F.broadcast(hashes), F.xxhash64("path") == F.col("path_hash"), "left_semi")
+    if (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) > max_broadcast_bytes:
+        return attach_images(rows, image_files)
+    found = image_files.select("path", "content").join(F.broadcast(rows), "path")
+    missing = rows.join(narrow(image_files.select("path"), rows, ["path"]), "path", "left_anti")
+    return found.unionByName(missing, allowMissingColumns=True)
 
 
 def probe_images(images: DataFrame) -> DataFrame:
@@ -54,8 +60,9 @@ def screen_images(rows: DataFrame, image_files: DataFrame | None = None) -> Data
     Headers are read where the bytes lie, so only a few numbers per image are joined.
     """
     if image_files is None:
-        image_files = attach_images(distribute(rows.select("path").distinct(), "path"))
-    headers = probe_images(image_files.select("path", "content")).drop("content")
+        headers = _fetch_headers(distribute(rows.select("path").distinct(), "path"))
+    else:
+        headers = probe_images(image_files.select("path", "content")).drop("content")
     return flag_unreadable(lookup(rows, headers, ["path"]))
 
 
@@ -69,18 +76,29 @@ def boxed_images(boxes: DataFrame, image_files: DataFrame | None, fields: Sequen
     if image_files is None:
         attached = attach_images(distribute(grouped, "path"))
     else:
+        stored = narrow(image_files.select("path", "content"), boxes, ["path"])
+        if is_narrow(image_files):
+            stored = stored.repartition(task_count(boxes.sparkSession), "path")
         # Both sides have a path once, so this join cannot be skewed. Hashing the boxes spares sorting the bytes.
-        stored = image_files.select("path", "content").repartition(task_count(boxes.sparkSession), "path")
         attached = grouped.hint("shuffle_hash").join(stored, "path", "left")
     return flag_unreadable(probe_images(attached)).withColumn("original", F.struct("width", "height"))
 
 
-def _fetch(path: str | None) -> list[tuple[bytes | None]]:
-    """Only a missing file gives None. Any other error fails the task, so that Spark tries it again."""
+def _fetch_headers(paths: DataFrame) -> DataFrame:
+    heads = flat_map(paths, lambda path: [_fetch(path, HEAD_BYTES)], ["path"], "content BINARY, n_bytes BIGINT", ["path"])
+    probed = materialize(with_fields(heads, image_header()).drop("content"), "headers")
+    undecided = F.isnull("format") & (F.zeroifnull("n_bytes") > HEAD_BYTES)
+    whole = probe_images(attach_images(probed.where(undecided).select("path"))).drop("content")
+    return probed.where(~undecided).unionByName(whole)
+
+
+def _fetch(path: str | None, max_bytes: int | None = None) -> tuple[bytes | None, int | None]:
+    """A file's bytes and its size. Only a missing file gives None; any other error makes Spark retry the task."""
     if not path:
-        return [(None,)]
+        return None, None
     try:
-        with open_file(path) as stream:
-            return [(stream.read(),)]
+        with open_file(path, buffered=False) as stream:
+            content = stream.read(max_bytes)
     except FileNotFoundError:
-        return [(None,)]
+        return None, None
+    return content, file_size(path) if len(content) == max_bytes else len(content)

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from boxframe.formats.pixels import EDITS, resize, to_model_values, to_whole_values
-from boxframe.formats.rasters import decode_image
+from boxframe.operators.decoding import MAX_PIXELS, as_pixels, decode_images
 from boxframe.operators.screening import REASON
 from boxframe.tasks import Batches, flat_map, map_batches
 
 SERVING_SIDE = 224
-UNDECODABLE = "undecodable_image"
 
 Model = Callable[[np.ndarray], np.ndarray]
 ModelLoader = Callable[[], Model]
@@ -44,22 +43,28 @@ def add_edit(images: DataFrame, edit: Callable, *arguments: Column | float, when
     return images.withColumn("edits", F.concat("edits", step) if "edits" in images.columns else step)
 
 
-def render_images(images: DataFrame, statistics: Statistics = NO_STATISTICS, keep_pixels: bool = True) -> DataFrame:
+def render_images(images: DataFrame, statistics: Statistics = NO_STATISTICS, max_pixels: int = MAX_PIXELS) -> DataFrame:
     """Replace ``content`` and ``edits`` by ``pixels``: the result's RGB bytes in row, column, channel order."""
-    pixels = ("pixels BINARY", np.ndarray.tobytes) if keep_pixels else None
-    return _decode_and_finish(images, to_whole_values, statistics, pixels)
+    return _finish(decode_images(images, max_pixels), to_whole_values, statistics, "pixels")
 
 
 def preprocess_images(
-    images: DataFrame, side: int = SERVING_SIDE, statistics: Statistics = NO_STATISTICS, keep_values: bool = True
+    images: DataFrame, side: int = SERVING_SIDE, statistics: Statistics = NO_STATISTICS, max_pixels: int = MAX_PIXELS
 ) -> DataFrame:
-    """Replace ``content`` by ``values``: what the served model takes, in row, column, channel order."""
-    values = ("values ARRAY<FLOAT>", np.ravel) if keep_values else None
-    return _decode_and_finish(images, lambda pixels: _serving_input(pixels, side), statistics, values)
+    """Replace ``content`` by ``values``: the served model's little-endian 32-bit floats, by row, column and channel."""
+
+    def serving_values(pixels: np.ndarray) -> np.ndarray:
+        return _serving_input(pixels, side).astype("<f4", copy=False)
+
+    return _finish(decode_images(images, max_pixels), serving_values, statistics, "values")
 
 
 def score_images(
-    images: DataFrame, load_model: ModelLoader, side: int = SERVING_SIDE, batch_size: int = 32
+    images: DataFrame,
+    load_model: ModelLoader,
+    side: int = SERVING_SIDE,
+    batch_size: int = 32,
+    max_pixels: int = MAX_PIXELS,
 ) -> DataFrame:
     """Replace ``content`` by a model's ``predictions``, with a ``reason`` where the image does not decode.
 
@@ -73,19 +78,17 @@ def score_images(
         inputs = np.empty((batch_size, side, side, 3), np.float32)
         for batch in batches:
             predictions = [None] * batch.num_rows
-            for start in range(0, batch.num_rows, batch_size):
-                rows = []
-                for row, content in enumerate(batch["content"][start : start + batch_size].to_pylist(), start):
-                    if (pixels := decode_image(content or b"")) is not None:
-                        inputs[len(rows)] = _serving_input(pixels, side)
-                        rows.append(row)
-                for row, prediction in zip(rows, model(inputs[: len(rows)]) if rows else (), strict=True):
+            decoded = np.flatnonzero(batch[REASON].is_null()).tolist()
+            for start in range(0, len(decoded), batch_size):
+                rows = decoded[start : start + batch_size]
+                for place, row in enumerate(rows):
+                    inputs[place] = _serving_input(as_pixels(batch["raster"][row].as_py()), side)
+                for row, prediction in zip(rows, model(inputs[: len(rows)]), strict=True):
                     predictions[row] = np.array(prediction, np.float64).ravel()
-            reasons = pa.array([UNDECODABLE if value is None else None for value in predictions], pa.string())
-            columns = [*batch.select(keep.names).columns, pa.array(predictions, pa.list_(pa.float64())), reasons]
+            columns = [*batch.select(keep.names).columns, pa.array(predictions, pa.list_(pa.float64())), batch[REASON]]
             yield pa.record_batch(columns, names=schema.names)
 
-    return map_batches(images, score, schema)
+    return map_batches(decode_images(images, max_pixels), score, schema)
 
 
 def _serving_input(pixels: np.ndarray, side: int) -> np.ndarray:
@@ -95,25 +98,22 @@ def _serving_input(pixels: np.ndarray, side: int) -> np.ndarray:
     return to_model_values(resize(pixels, side, side))
 
 
-def _decode_and_finish(
-    images: DataFrame,
-    finish: Callable[[np.ndarray], np.ndarray],
-    statistics: Statistics,
-    result: tuple[str, Callable[[np.ndarray], object]] | None,
+def _finish(
+    decoded: DataFrame, finish: Callable[[np.ndarray], np.ndarray], statistics: Statistics, result: str
 ) -> DataFrame:
-    outputs = [f"{REASON} STRING", *(f"{name} DOUBLE" for name in statistics.names), *(result[:1] if result else ())]
+    outputs = [f"{REASON} STRING", *(f"{name} DOUBLE" for name in statistics.names), f"{result} BINARY"]
     nothing = (None,) * (len(outputs) - 1)
 
-    def process(content: bytes | None, edits: list[dict] | None, reason: str | None) -> Iterator[tuple]:
-        pixels = None if reason else decode_image(content or b"")
-        if pixels is None:
-            yield reason or UNDECODABLE, *nothing
+    def process(raster: bytes | None, edits: list[dict] | None, reason: str | None) -> Iterator[tuple]:
+        if reason:
+            yield reason, *nothing
             return
+        pixels = as_pixels(raster)
         for edit in edits or ():
             pixels = EDITS[edit["name"]](pixels, *edit["arguments"])
         pixels = finish(pixels)
-        yield None, *statistics.measure(pixels), *([result[1](pixels)] if result else ())
+        yield None, *statistics.measure(pixels), pixels.tobytes()
 
-    inputs = ["content", "edits", REASON]
-    images = images.withColumns({name: F.lit(None).cast("string") for name in inputs[1:] if name not in images.columns})
+    inputs = ["raster", "edits", REASON]
+    images = decoded if "edits" in decoded.columns else decoded.withColumn("edits", F.lit(None).cast("string"))
     return flat_map(images, process, inputs, ", ".join(outputs), keep=images.drop(*inputs).columns)

@@ -10,6 +10,9 @@ from boxframe.functions.numbers import divide_up
 from boxframe.session import task_count
 from boxframe.workspace import materialize
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_PARTIAL_TOP_K = 1000
+
 
 class Fold(NamedTuple):
     """A value and an aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``."""
@@ -42,7 +45,8 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFram
 def top_k(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column | str], place: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark limits each group within every task before the shuffle, so a hot group sends ``k`` rows per task.
+    Up to ``MAX_PARTIAL_TOP_K``, Spark limits each group within every task before the shuffle, so a hot group sends
+    ``k`` rows per task. For a larger ``k``, one task sorts the whole group.
     """
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col(place) <= k).withColumn(place, F.col(place).cast("long"))
@@ -110,11 +114,15 @@ def salted(rows: DataFrame, by: Sequence[str], rows_per_task: int) -> DataFrame:
     return distribute(lookup(rows, sizes, by), *by, salt).drop("_n_salts")
 
 
-def spread(scan: DataFrame, key: str = "path") -> DataFrame:
-    """Share a scan of few, small files out among all cores. A large table is never shuffled for this.
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan has too few, small files to keep all cores busy.
 
     Counting partitions alone would not do: a file with one row group is cut into several, of which one gets all rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores, key) if is_narrow else scan
+    return scan.rdd.getNumPartitions() <= 2 * cores and len(scan.inputFiles()) < cores
+
+
+def spread(scan: DataFrame, key: str = "path") -> DataFrame:
+    """Share a narrow scan out among all cores. A large table is never shuffled for this."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) if is_narrow(scan) else scan

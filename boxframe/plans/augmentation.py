@@ -1,4 +1,4 @@
-"""Jobs that make one augmented pass over the training data. Given an ``output``, they store the pixels too."""
+"""Jobs that make one augmented pass over the training data. Each stores pixels and boxes in the table ``images``."""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession

@@ -1,36 +1,23 @@
-"""Jobs that fit baseline models and apply them."""
+"""Jobs on models: fitting and checking anchors, a baseline classifier, and applying trained detectors."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.functions.boxes import CORNERS, is_proper_box
-from boxframe.models import anchors, box_classifier, detector
-from boxframe.operators.annotations import build_manifest, filter_version_files
+from boxframe.models import anchors, box_classifier, single_shot
+from boxframe.operators.anchor_matching import anchor_coverage
 from boxframe.operators.box_table import filter_split, has_no_split
-from boxframe.operators.detections import SERVING_THRESHOLD, cap_detections, match_detections, non_max_suppression
-from boxframe.operators.images import boxed_images, screen_images
+from boxframe.operators.checkpoints import latest_checkpoint
+from boxframe.operators.decoding import MAX_PIXELS
+from boxframe.operators.images import boxed_images
 from boxframe.operators.labels import join_label_names
-from boxframe.operators.metrics import MEAN_AP_TAG
-from boxframe.operators.precision import class_average_precision
-from boxframe.operators.screening import accepted
-from boxframe.operators.skew import latest, lookup, spread
-from boxframe.operators.splits import SEED, split_dataset
-from boxframe.operators.training_requests import (
-    DEFAULT_STEPS,
-    TRAINING_KINDS,
-    choose_model,
-    latest_requests,
-    resume_steps,
-)
-from boxframe.sources.event_logs import write_event_logs
-from boxframe.sources.job_output import JobOutput, current_output, job_output, output_root
-from boxframe.sources.tables import RUN, VERSION, read_table
+from boxframe.operators.screening import REASON, accepted, flag, rejected
+from boxframe.operators.skew import lookup
+from boxframe.sources.job_output import job_output
+from boxframe.sources.tables import RUN, read_table
 from boxframe.workspace import materialize
 
-# The tag under which each class average is logged.
-LOGGED_METRICS = {"ap": MEAN_AP_TAG, "ap_50": f"{MEAN_AP_TAG}@.50IOU", "recall": "DetectionBoxes_Recall/AR@100"}
-
 
 def fit_anchor_ratios(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Fit a detector's three anchor aspect ratios to the training boxes."""
@@ -38,6 +25,12 @@ def fit_anchor_ratios(spark: SparkSession, data_dir: str, iterations: int = 10)
     return anchors.fit_anchor_ratios(boxes, iterations=iterations)
 
 
+def check_anchor_coverage(spark: SparkSession, data_dir: str, min_overlap: float = 0.5) -> DataFrame:
+    """Show for each training box how well the single-shot detector's anchors fit it, and how many it would get."""
+    boxes = filter_split(read_table(spark, data_dir, "boxes"), "train").where(F.isnotnull("path") & is_proper_box())
+    return anchor_coverage(boxes, min_overlap=min_overlap)
+
+
 def train_box_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn classes from the pixels of training boxes, save the ``model``, and apply that copy to the other splits."""
     boxes = read_table(spark, data_dir, "boxes").where(is_proper_box() & ~has_no_split())
@@ -59,69 +52,31 @@ def train_box_classifier(spark: SparkSession, data_dir: str, output: str | None
     return predicted
 
 
-def train_detector(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_checkpoints: int = 2, seed: int = SEED
-) -> DataFrame:
-    """Fit the baseline detector for every training request, and write its ``checkpoints`` and evaluation ``logs``.
-
-    A run learns from its version's train split, on top of the run that it continues. A version's newest run
-    supersedes its earlier ones, and is the one whose checkpoints are judged on the val split.
-    """
-    checkpoint = [*RUN, "step"]
-    with job_output(spark, output) as out:
-        inputs, checkpoints = _fit_detectors(spark, data_dir, out, n_checkpoints, seed)
-        checkpoints = _of_current_runs(spark, data_dir, checkpoints)
-        validation = inputs.where("split = 'val'")
-        truth = validation.select("file_id", "path", F.inline("boxes"))
-        raw = materialize(detector.detect(validation, checkpoints), "detections")
-        matches = materialize(match_detections(raw, truth, by=[*checkpoint, "file_id"]), "matches")
-        classes = class_average_precision(matches, by=checkpoint)
-        scores = classes.groupBy(*checkpoint).agg(*(F.avg(name).alias(name) for name in LOGGED_METRICS))
-        described = checkpoints.select(*checkpoint, *VERSION, "model_name")
-        scores = out.table("scores", described.join(scores, checkpoint, "left"))
-        write_event_logs(scores, {tag: F.col(name) for name, tag in LOGGED_METRICS.items()}, out.path("logs"))
-    return scores.withColumnsRenamed({"ap": "mean_ap", "ap_50": "map_50", "recall": "mean_recall"})
-
-
 def detect_objects(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, min_score: float = SERVING_THRESHOLD
+    spark: SparkSession, data_dir: str, output: str | None = None, max_pixels: int = MAX_PIXELS
 ) -> DataFrame:
-    """Restore the last checkpoint of each version's newest run, and give its scored boxes on the val split.
+    """Restore each run's latest checkpoint and apply it to the run's validation images.
 
-    ``model_dir`` is an output of ``train_detector``. If nothing has been published there, the runs are fitted first.
+    The scored boxes are written as ``detections.parquet``, in the shape that the evaluation jobs read. Runs whose
+    checkpoint is missing or not whole are reported, and unusable images are set aside.
     """
-    root = output_root(spark, model_dir)
-    if current_output(spark, root) is None:
-        with job_output(spark, root) as out:
-            _fit_detectors(spark, data_dir, out, n_checkpoints=1, seed=SEED)
-    trained = current_output(spark, root)
-    inputs, checkpoints = spark.read.parquet(f"{trained}/inputs"), spark.read.parquet(f"{trained}/checkpoints")
-    restored = latest(_of_current_runs(spark, data_dir, checkpoints), RUN, ["step"])
-    raw = materialize(detector.detect(accepted(inputs).where("split = 'val'"), restored), "detections")
-    kept = cap_detections(non_max_suppression(raw, min_score=min_score))
-    return kept.select("det_id", "run_id", "step", "path", "label_id", "score", *CORNERS)
-
-
-def _of_current_runs(spark: SparkSession, data_dir: str, checkpoints: DataFrame) -> DataFrame:
-    current = latest_requests(read_table(spark, data_dir, "job_requests"), *TRAINING_KINDS)
-    return lookup(checkpoints, current, RUN, "left_semi")
-
-
-def _fit_detectors(
-    spark: SparkSession, data_dir: str, out: JobOutput, n_checkpoints: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Files are screened and split exactly as for the training shards, so both hold the same images in each split."""
-    files = spread(filter_version_files(read_table(spark, data_dir, "annotated_files")), "file_id")
-    images = read_table(spark, data_dir, "image_files")
-    screened = screen_images(build_manifest(files, read_table(spark, data_dir, "version_tags")), images)
-    usable = out.quarantine("files", materialize(screened, "manifest"))
-    manifest = split_dataset(usable, ["file_id"], VERSION, seed=seed)
-    manifest = manifest.select("file_id", *VERSION, "split", "path", "boxes")
-    inputs = out.quarantine("images", out.table("inputs", detector.detector_inputs(manifest, images)))
-
-    requests = choose_model(read_table(spark, data_dir, "job_requests").where(F.col("kind").isin(*TRAINING_KINDS)))
-    runs = resume_steps(requests.fillna({"num_steps": DEFAULT_STEPS}), read_table(spark, data_dir, "run_checkpoints"))
-    runs = runs.withColumn("resume_step", F.coalesce("last_step", F.lit(0)))
-    checkpoints = out.table("checkpoints", detector.fit_checkpoints(runs, inputs, n_checkpoints))
-    out.report("runs_without_training_boxes", lookup(requests, checkpoints, RUN, "left_anti").select(*RUN, *VERSION))
-    return inputs, checkpoints
+    listed = materialize(read_table(spark, data_dir, "validation_images").distinct(), "listed")
+    chosen = latest_checkpoint(read_table(spark, data_dir, "run_checkpoints")).toDF(*RUN, "step", "path")
+    runs = listed.select(*RUN).distinct().join(chosen, list(RUN), "left")
+    restored = flag(
+        lookup(runs, read_table(spark, data_dir, "checkpoint_weights"), ["path"]),
+        no_checkpoint=F.isnull("step"),
+        no_weights=F.isnull("input_size"),
+        broken_weights=~single_shot.is_whole_network(),
+    )
+    restored = materialize(restored, "networks")
+    with job_output(spark, output) as out:
+        out.report("runs_without_detector", rejected(restored).select(*RUN, "step", "path", REASON))
+        images = read_table(spark, data_dir, "image_files")
+        found = single_shot.apply_networks(listed, accepted(restored), images, max_pixels)
+        found = out.quarantine("images", materialize(found, "detections"))
+        boxes = found.select(*RUN, "path", "step", F.posexplode(F.arrays_zip(*single_shot.DETECTED)))
+        boxes = boxes.selectExpr(*RUN, "path", "pos + 1L AS place", "step", "col.*")
+        # Ids rise with the place on an image, because evaluations break ties by id.
+        extras = {"det_id": F.expr("(xxhash64(run_id, path) << 7) + place"), "emitted_at": F.localtimestamp()}
+        return out.table("detections.parquet", boxes.withColumns(extras)).drop(*extras)

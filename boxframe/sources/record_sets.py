@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from boxframe.functions import paths
 from boxframe.operators.examples import build_examples, example_boxes
-from boxframe.operators.images import attach_images, probe_images
+from boxframe.operators.images import attach_images, probe_images, route_images
 from boxframe.operators.screening import fail_on_rejected, flag
 from boxframe.operators.skew import distribute
 from boxframe.sources.tfrecords import read_examples, write_tfrecords
+from boxframe.workspace import materialize
 
 
 def write_image_records(
@@ -30,7 +31,7 @@ def write_image_records(
     plan = plan.select("file", "place", *keep, "path", "boxes")
     if image_files is None:
         return write_tfrecords(plan, folder, keep, complete=lambda rows: to_examples(attach_images(rows)))
-    return write_tfrecords(attach_images(plan, image_files), folder, keep, complete=to_examples)
+    return write_tfrecords(route_images(materialize(plan, "plan"), image_files), folder, keep, complete=to_examples)
 
 
 def describe_shard_sets(shards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,5 +49,6 @@ def read_image_records(shards: DataFrame) -> DataFrame:
         *files.columns,
         *(F.col(f"image/{name}").alias(name) for name in ("filename", "height", "width", "format")),
         F.md5("image/encoded").alias("image_md5"),
+        F.length("image/encoded").cast("long").alias("image_bytes"),
         "boxes",
     )

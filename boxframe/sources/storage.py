@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 BUFFER_BYTES = 1 << 20
 
+_DRAFT = ".draft-"
 _ADDRESS = re.compile(r"(?P<scheme>[a-zA-Z][a-zA-Z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,10 +32,10 @@ def qualify(spark: SparkSession, folder: str) -> str:
     return default.rstrip("/") + folder
 
 
-def open_file(address: str) -> NativeFile:
+def open_file(address: str, buffered: bool = True) -> NativeFile:
     """Open a file for reading from its start. The bytes come as stored, whatever the extension."""
     system, path = _locate(address)
-    return system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES)
+    return system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES if buffered else None)
 
 
 @contextmanager
@@ -45,7 +46,7 @@ def create_file(address: str) -> Iterator[NativeFile]:
     """
     system, path = _locate(address)
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}"
     system.create_dir(folder)
     stream = system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
     try:
@@ -57,11 +58,9 @@ def create_file(address: str) -> Iterator[NativeFile]:
     system.move(draft, path)
 
 
-def move_file(address: str, new_address: str) -> None:
-    """Give a file another address on the same file system."""
-    (system, path), (_, new_path) = _locate(address), _locate(new_address)
-    system.create_dir(posixpath.dirname(new_path))
-    system.move(path, new_path)
+def file_size(address: str) -> int:
+    system, path = _locate(address)
+    return system.get_file_info(path).size
 
 
 def file_exists(address: str) -> bool:
@@ -76,6 +75,13 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
 
+def list_entries(folder: str, recursive: bool) -> list[tuple[str, int | None]]:
+    """The address and size of everything in a folder, even if hidden or empty, but no drafts. Folders have no size."""
+    system, path = _locate(folder)
+    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    return [(folder + entry.path[len(path) :], entry.size) for entry in entries if not entry.base_name.startswith(_DRAFT)]
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     """Split an address by hand: a URI parser would decode the '%' and '+' that object keys may hold."""
     parts = _ADDRESS.fullmatch(address)

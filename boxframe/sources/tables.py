@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 VERSION = ("namespace", "version_id")
 RUN = ("run_id",)
+# How the sub-folders of files that are kept per version or per run are declared to a reader.
+VERSION_FOLDERS = "namespace STRING, version_id BIGINT"
+RUN_FOLDERS = "run_id BIGINT"
 
 FILE_TAGS = """ARRAY<STRUCT<id: STRING, name: STRING,
     annotations: ARRAY<STRUCT<bounding_poly: ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>>>"""
@@ -32,6 +35,10 @@ SCHEMAS = {
     "run_checkpoints": "run_id BIGINT, path STRING, saved_at TIMESTAMP_NTZ",
     "status_updates": """seq BIGINT, namespace STRING, version_id BIGINT, ts TIMESTAMP_NTZ, step STRING,
         new_step STRING, args ARRAY<STRING>""",
+    "checkpoint_weights": """path STRING, input_size INT, label_ids ARRAY<BIGINT>,
+        anchors ARRAY<STRUCT<width: DOUBLE, height: DOUBLE>>,
+        layers ARRAY<STRUCT<kernel: INT, stride: INT, weights: ARRAY<FLOAT>, bias: ARRAY<FLOAT>>>""",
+    "validation_images": "run_id BIGINT, path STRING",
 }
 
 BOX_COLUMNS = ("path", "type", "label", "xmin", "ymin", "xmax", "ymax")

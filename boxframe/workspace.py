@@ -27,9 +27,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/boxframe/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+    rows.write.options(compression="zstd").options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

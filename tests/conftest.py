@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,6 +47,13 @@ def output(tmp_path):
     return str(tmp_path / "job output")
 
 
+@pytest.fixture
+def default_output(monkeypatch, output):
+    """The folder that a job takes in the shared workspace when it is given no output."""
+    monkeypatch.setattr("boxframe.sources.job_output.scratch_folder", lambda spark, purpose: f"file:{output}")
+    return output
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the test ends."""

@@ -1,6 +1,28 @@
-"""Second opinions on pixels: the JVM's image codecs, and resizing by its definition."""
+"""Pixels for tests: the JVM's image codecs called directly, and resizing by its definition."""
+
+import functools
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from boxframe.operators.decoding import as_pixels, decode_images
+from tests.support.tables import load
+
+
+def decode_all(contents):
+    """The pixels that the library gets from each file, or None."""
+    files = pa.table({"n": range(len(contents)), "content": pa.array(contents, pa.binary())})
+    rows = decode_images(SparkSession.active().createDataFrame(files), max_pixels=1 << 22).collect()
+    return [None if row.reason else as_pixels(bytes(row.raster)) for row in sorted(rows)]
+
+
+@functools.cache
+def decoded(data_dir):
+    """``path -> pixels`` for the stored images that decode."""
+    rows = load(data_dir, "image_files")
+    found = zip(rows, decode_all([row["content"] for row in rows]))
+    return {row["path"]: pixels for row, pixels in found if pixels is not None}
 
 
 def jvm_decode(spark, content):

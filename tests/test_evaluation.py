@@ -1,16 +1,20 @@
 import math
+import time
 from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from boxframe.functions.thresholds import ScoreGrid
-from boxframe.operators import precision
+from boxframe.operators import detections as post_processing
+from boxframe.operators import greedy, precision
 from boxframe.operators.detections import PostProcessing, ground_truth, match_detections, non_max_suppression
 from boxframe.plans import detections, evaluation
 from boxframe.sources.tables import read_table
+from boxframe.workspace import materialize
 from tests.support.evaluation import LIMITS, average_precision, evaluate, iou, survivors
 from tests.support.tables import assert_same_rows, make_table, write_tables, written
 
@@ -74,6 +78,47 @@ def test_thinning_crowded_images_changes_nothing(spark, odd_dir, crowd):
     assert_same_rows(non_max_suppression(raw, crowd=crowd), non_max_suppression(raw).collect())
 
 
+def test_no_task_sorts_a_whole_crowded_image_for_matching(spark, monkeypatch):
+    # The best 30,000 boxes are one object, so the first survivors are far from filling the cap.
+    place = "if(id < 30000, 0D, double(id))"
+    columns = ("id AS det_id", "1L AS run_id", "'image' AS path", "1L AS label_id", "1 - id / 1e6 AS score")
+    box = (f"{place} AS xmin", "0D AS ymin", f"{place} + 1 AS xmax", "1D AS ymax")
+    raw, sorted_rows = materialize(spark.range(60_000, numPartitions=4).selectExpr(*columns, *box), "raw"), []
+
+    def counting(rows, image, sort=post_processing._image_by_image):
+        sorted_rows.append(rows.count())
+        return sort(rows, image)
+
+    def limited_in_every_task(*arguments, top_k=post_processing.top_k):
+        best = top_k(*arguments)
+        assert "row_number(), 1000, Partial" in best._jdf.queryExecution().executedPlan().toString()
+        return best
+
+    monkeypatch.setattr(post_processing, "_image_by_image", counting)
+    monkeypatch.setattr(post_processing, "top_k", limited_in_every_task)
+    kept = match_detections(raw, raw.drop("run_id").limit(0)).select("det_id")
+    assert_same_rows(kept, [(det_id,) for det_id in (0, *range(30_000, 30_099))])
+    assert max(sorted_rows) <= 1001
+
+
+def test_a_hundred_thousand_disjoint_boxes_are_suppressed_in_seconds():
+    rows, columns = np.divmod(np.random.default_rng(0).permutation(100_000), 300)
+    started = time.process_time()
+    kept = greedy.suppress(np.zeros(100_000, int), np.array([columns, rows, columns + 0.9, rows + 0.9]) / 400, 0.6, math.inf)
+    assert kept.all() and time.process_time() - started < 10
+
+
+@pytest.mark.parametrize("max_overlap", [0.05, 0.3, 0.6, 0.9])
+def test_searching_by_place_suppresses_exactly_what_trying_all_survivors_does(max_overlap):
+    draw = np.random.default_rng(0)
+    starts, sizes = draw.integers(-20, 40, (2, 6000)) / 40, draw.choice([-0.1, 0, 0.01, 0.1, 0.11, 0.2, 0.5, 3], (2, 6000))
+    boxes, groups, expected = np.vstack([starts, starts + sizes]), draw.choice([0, 0, 0, 5], 6000), np.zeros(6000, bool)
+    for row in range(6000):
+        rivals = boxes[:, expected & (groups == groups[row])]
+        expected[row] = not (greedy.overlap(rivals, boxes[:, [row]]) > max_overlap).any()
+    assert np.array_equal(greedy.suppress(groups, boxes, max_overlap, math.inf), expected)
+
+
 def test_the_two_caps_are_separate(spark, tmp_path):
     rows = [(n, 1, "image", n // 4, 0.9, float(n), 0.0, n + 1.0, 1.0) for n in range(12)]
     capped = detections.cap_detections(spark, write_tables(tmp_path, detections=rows), per_class=2, per_image=5)

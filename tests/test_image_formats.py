@@ -4,12 +4,11 @@ import struct
 import numpy as np
 import pytest
 
-from boxframe.formats.rasters import decode_image
 from boxframe.operators.images import probe_images
 from boxframe.plans import images
 from tests.support.files import bmp_bytes, plain_header, png_bytes
-from tests.support.imaging import jvm_convert, jvm_decode, plain_resize
-from tests.support.tables import assert_same_rows, load
+from tests.support.imaging import decode_all, decoded, jvm_convert, jvm_decode, plain_resize
+from tests.support.tables import assert_same_rows, load, write_tables, written
 
 NOISE = np.random.default_rng(3).integers(0, 256, (21, 35, 4), np.uint8)
 SMOOTH = plain_resize(NOISE[:2, :3, :3], 70, 45).astype(np.uint8)
@@ -54,46 +53,59 @@ def test_every_cut_of_a_file_is_probed_alike_and_none_inside_the_pixels_decodes(
     for content in (source, *(jvm_convert(spark, source, name) for name in ("jpeg", "gif", "bmp"))):
         cuts = [content[:size] for size in range(len(content))]
         assert probe(spark, *cuts) == [plain_header(cut) or (None, None, None) for cut in cuts]
-        assert all(decode_image(cut) is None for cut in cuts[: -22 if content is source else -5])
+        assert all(pixels is None for pixels in decode_all(cuts[: -22 if content is source else -5]))
 
 
 def test_no_damage_makes_decoding_raise(spark):
     # The damage is made up for the test: each byte in turn is set to an extreme value.
     source = png_bytes(NOISE[:6, :5, :3], range(5))
     for content in (source, *(jvm_convert(spark, source, name) for name in ("jpeg", "gif", "bmp"))):
-        for at, value in itertools.product(range(len(content)), (b"\x00", b"\xff")):
-            pixels = decode_image(content[:at] + value + content[at + 1 :])
+        places = itertools.product(range(len(content)), (b"\x00", b"\xff"))
+        for pixels in decode_all([content[:at] + value + content[at + 1 :] for at, value in places]):
             assert pixels is None or (pixels.size > 0 and pixels.shape[2] == 3 and pixels.dtype == np.uint8)
 
 
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (2, 1, 2, 0), (4, 0, 3, 1, 2)])
 @pytest.mark.parametrize(("channels", "as_rgb"), [(1, [0, 0, 0]), (2, [0, 0, 0]), (3, [0, 1, 2]), (4, [0, 1, 2])])
-def test_png_round_trip(filters, channels, as_rgb):
-    for pixels in (NOISE, NOISE[:1], NOISE[:, :1]):
-        assert np.array_equal(decode_image(png_bytes(pixels[..., :channels], filters)), pixels[..., as_rgb])
+def test_png_round_trip(spark, filters, channels, as_rgb):
+    originals = (NOISE, NOISE[:1], NOISE[:, :1])
+    for pixels, result in zip(originals, decode_all([png_bytes(image[..., :channels], filters) for image in originals])):
+        assert np.array_equal(result, pixels[..., as_rgb])
 
 
 @pytest.mark.parametrize("top_down", [False, True])
-def test_bmp_round_trip(top_down):
-    for width in range(1, 6):
-        assert np.array_equal(decode_image(bmp_bytes(NOISE[:, :width, :3], top_down)), NOISE[:, :width, :3])
-
-
-@pytest.mark.parametrize(
-    ("image_format", "image_type", "progressive", "tolerance"),
-    [
-        ("png", "TYPE_BYTE_INDEXED", False, 0),
-        ("png", "TYPE_BYTE_BINARY", False, 0),
-        ("gif", "TYPE_3BYTE_BGR", False, 0),
-        ("gif", "TYPE_BYTE_BINARY", True, 0),
-        ("jpeg", "TYPE_BYTE_GRAY", False, 0.1),
-        # The JVM halves the resolution of colour, which decoders restore in different ways.
-        ("jpeg", "TYPE_3BYTE_BGR", False, 2),
-    ],
-)
-def test_variants_written_by_another_encoder(spark, image_format, image_type, progressive, tolerance):
-    content = jvm_convert(spark, png_bytes(SMOOTH), image_format, image_type, progressive)
-    assert abs(decode_image(content).astype(int) - jvm_decode(spark, content)).mean() <= tolerance
+def test_bmp_round_trip(spark, top_down):
+    originals = [NOISE[:, :width, :3] for width in range(1, 6)]
+    assert all(map(np.array_equal, decode_all([bmp_bytes(image, top_down) for image in originals]), originals))
+
+
+def test_rarer_variants_are_preprocessed_like_any_other(spark, tmp_path):
+    variants = itertools.product(("png", "gif", "bmp"), ("3BYTE_BGR", "BYTE_INDEXED", "BYTE_BINARY"), (False, True))
+    variants = [*variants, *itertools.product(["jpeg"], ("3BYTE_BGR", "BYTE_GRAY"), (False, True))]
+    files, expected = [], []
+    for image_format, layout, progressive in variants:
+        content = jvm_convert(spark, png_bytes(SMOOTH), image_format, f"TYPE_{layout}", progressive)
+        pixels = jvm_decode(spark, content)
+        assert layout != "3BYTE_BGR" or abs(pixels.astype(int) - SMOOTH).mean() < 3
+        files.append((f"{image_format} {layout} {progressive}", None, content))
+        expected.append((files[-1][0], 70, 45, *(plain_resize(pixels, 224, 224) / 127 - 1).mean(axis=(0, 1))))
+        assert np.array_equal(decode_all([content])[0], pixels)
+    result = images.preprocess_images(spark, write_tables(tmp_path, image_files=files))
+    assert_same_rows(result.select("path", "width", "height", "mean_red", "mean_green", "mean_blue"), expected, 1e-5)
+
+
+def test_a_gif_frame_is_placed_on_its_canvas(spark):
+    frame = jvm_convert(spark, png_bytes(NOISE[:4, :5, :3]), "gif")
+    descriptor = b"," + struct.pack("<4H", 0, 0, 5, 4)
+    moved = frame[:6] + struct.pack("<HH", 9, 7) + frame[10:].replace(descriptor, b"," + struct.pack("<4H", 3, 1, 5, 4))
+    assert np.array_equal(decode_all([moved])[0], np.pad(NOISE[:4, :5, :3], ((1, 2), (3, 1), (0, 0))))
+
+
+def test_the_size_limit_is_a_parameter_with_a_reason_of_its_own(spark, tmp_path, output):
+    files = [(str(side), None, png_bytes(NOISE[:side, :side, :3])) for side in (10, 11)]
+    result = images.preprocess_images(spark, write_tables(tmp_path, image_files=files), output, max_pixels=100)
+    assert [row.path for row in result.collect()] == ["10"]
+    assert [row.reason for row in written(spark, output, "quarantine/images")] == ["image_too_large"]
 
 
 def test_a_jpeg_with_restart_markers(spark):
@@ -104,15 +116,14 @@ def test_a_jpeg_with_restart_markers(spark):
     ends = (b"\xff\xd0", b"\xff\xd1", b"\xff\xd9")
     data = b"".join(tile[scan + 10 : -2] + end for tile, end in zip(tiles, ends))
     content = widened + restart_after_each_tile + tiles[0][scan : scan + 10] + data
-    assert abs(decode_image(content).astype(int) - jvm_decode(spark, content)).max() <= 1
+    assert np.array_equal(decode_all([content])[0], np.hstack([jvm_decode(spark, tile) for tile in tiles]))
 
 
 def test_stored_images_decode_as_in_the_jvm(spark, sample_dir):
     for row in load(sample_dir, "image_files"):
-        pixels = decode_image(row["content"])
+        pixels = decoded(sample_dir).get(row["path"])
         if pixels is None:
             with pytest.raises(Exception, match="Exception|NoneType"):
                 jvm_decode(spark, row["content"])
         else:
-            error = abs(pixels.astype(int) - jvm_decode(spark, row["content"]))
-            assert error.max() <= (3 if plain_header(row["content"])[0] == "JPEG" else 0), row["path"]
+            assert np.array_equal(pixels, jvm_decode(spark, row["content"])), row["path"]

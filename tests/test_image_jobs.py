@@ -1,5 +1,4 @@
 import colorsys
-import functools
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -7,7 +6,6 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from boxframe.formats.rasters import decode_image
 from boxframe.operators import augmentation as edits
 from boxframe.operators.images import boxed_images
 from boxframe.operators.rendering import render_images
@@ -17,17 +15,11 @@ from boxframe.plans import augmentation, images
 from boxframe.sources.tables import read_table
 from tests.support.evaluation import CORNERS, corners, finite
 from tests.support.files import parse_example, png_bytes, unframed
-from tests.support.imaging import plain_resize
+from tests.support.imaging import decode_all, decoded, plain_resize
 from tests.support.manifests import job_files, readable_images
 from tests.support.tables import assert_same_rows, load, write_tables, written
 
 
-@functools.cache
-def decoded(data_dir):
-    rows = load(data_dir, "image_files")
-    return {row["path"]: pixels for row in rows if (pixels := decode_image(row["content"])) is not None}
-
-
 def training_boxes(data_dir):
     boxes = [row for row in load(data_dir, "boxes") if row["type"] == "TRAIN" and finite(*corners(row))]
     proper = [row for row in boxes if 0 <= row["xmin"] < row["xmax"] <= 1 and 0 <= row["ymin"] < row["ymax"] <= 1]
@@ -77,10 +69,30 @@ def is_whole(frame):
     return frame[2:] == (0, 0, *frame[:2])
 
 
-def test_attached_bytes_are_unchanged(spark, odd_dir, output):
-    assert_same_rows(images.attach_images(spark, odd_dir, output), images.attach_images(spark, odd_dir).collect())
-    store = {row["path"]: row["content"] for row in load(odd_dir, "image_files")}
-    assert all(row.content == store.get(row.path) for row in written(spark, output, "images"))
+def test_attached_bytes_are_unchanged(spark, odd_dir, default_output):
+    found = {row.path for row in images.attach_images(spark, odd_dir).collect() if row.found}
+    stored = {row.path: row.content for row in written(spark, default_output, "images") if row.content is not None}
+    assert stored == {row["path"]: row["content"] for row in load(odd_dir, "image_files") if row["path"] in found} != {}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        images.resize_fixed_shape,
+        images.resize_keep_aspect,
+        augmentation.augment_flip,
+        augmentation.augment_crop,
+        augmentation.augment_square_crop,
+        augmentation.augment_ssd_crop,
+        augmentation.augment_color,
+        augmentation.build_training_inputs,
+    ],
+)
+def test_pixels_and_boxes_are_stored_even_if_no_output_is_named(spark, odd_dir, default_output, job):
+    paths = {row.path for row in job(spark, odd_dir).collect()}
+    stored = [row for row in written(spark, default_output, "images") if row.reason is None]
+    assert {row.path for row in stored} == paths
+    assert all(stored_pixels(row).any() for row in stored) and any(row.boxes for row in stored)
 
 
 def test_preprocessing(spark, data_dir):
@@ -92,13 +104,14 @@ def test_preprocessing(spark, data_dir):
     assert_same_rows(images.preprocess_images(spark, data_dir), expected, 1e-5)
 
 
-def test_preprocessed_values_are_stored_by_row_column_and_channel(spark, odd_dir, output):
-    images.preprocess_images(spark, odd_dir, output)
-    stored = {row.path: row["values"] for row in written(spark, output, "images") if row.reason is None}
+def test_preprocessed_values_are_stored_by_row_column_and_channel(spark, odd_dir, default_output):
+    images.preprocess_images(spark, odd_dir)
+    stored = {row.path: row["values"] for row in written(spark, default_output, "images") if row.reason is None}
     assert stored.keys() == decoded(odd_dir).keys()
     for path, values in stored.items():
-        assert np.allclose(values, plain_resize(decoded(odd_dir)[path], 224, 224).ravel() / 127 - 1, atol=1e-5)
-    reasons = Counter(row.reason for row in written(spark, output, "quarantine/images"))
+        expected = plain_resize(decoded(odd_dir)[path], 224, 224).ravel() / 127 - 1
+        assert np.allclose(np.frombuffer(values, "<f4"), expected, atol=1e-5)
+    reasons = Counter(row.reason for row in written(spark, default_output, "quarantine/images"))
     assert reasons == {"unreadable_image": 3, "undecodable_image": 1}
 
 
@@ -253,7 +266,7 @@ def test_training_inputs(spark, data_dir):
         for position, features in enumerate(map(parse_example, unframed(file["content"])[0])):
             names = [*(f"bbox/{name}" for name in CORNERS), "class/text", "class/label"]
             lists = [features.get(f"image/object/{name}", []) for name in names]
-            pixels = decode_image(features.get("image/encoded", [b""])[0])
+            (pixels,) = decode_all(features.get("image/encoded", [b""]))
             if pixels is None or len(set(map(len, lists))) > 1:
                 continue
             row, boxes = rows.pop((file["path"], position)), list(zip(*lists[:4]))

@@ -1,16 +1,21 @@
 """A key with a third of all rows changes neither results nor the balance between tasks."""
 
 import math
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boxframe.operators.images import narrow_store
+from boxframe.operators.bloom import lookup_few, narrow
+from boxframe.operators.images import boxed_images, route_images
 from boxframe.operators.skew import Fold, even_blocks, latest, lookup, running, salted, top_k
 from boxframe.operators.splits import split_dataset
 from boxframe.plans import annotations, detections, images, status, training_logs
+from boxframe.sources.record_sets import write_image_records
 from boxframe.sources.tfrecords import plan_shards
+from tests.support.files import png_bytes
 from tests.support.tables import assert_same_rows
 
 N_ROWS = 30_000
@@ -83,10 +88,46 @@ def test_a_lookup_between_aggregations_on_its_key_is_still_split(skewed, set_con
     assert "skew=true" in final_plan(joined, capsys)
 
 
-def test_the_store_is_narrowed_only_for_few_paths(spark):
-    store, wanted = (spark.range(n).selectExpr("string(id) AS path") for n in (100, 10))
-    assert_same_rows(narrow_store(store, wanted, max_paths=10), wanted.collect())
-    assert narrow_store(store, wanted, max_paths=9) is store
+@pytest.fixture
+def store(spark, set_conf, tmp_path):
+    """An image table of many files, and a table of boxes on every tenth image. Nothing is broadcast unasked."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    content = F.lit(png_bytes(np.zeros((2, 2, 3)))).alias("content")
+    spark.range(400, numPartitions=16).select(F.expr("string(id) AS path"), content).write.parquet(str(tmp_path / "store"))
+    box = ("'cat' AS label", "1L AS label_id", "0D AS xmin", "0D AS ymin", "1D AS xmax", "1D AS ymax")
+    return spark.read.parquet(str(tmp_path / "store")), spark.range(0, 400, 10).selectExpr("string(id) AS path", *box)
+
+
+def steps_that_carry_content(rows, capsys):
+    """The joins and shuffles that image bytes pass, from the scan on."""
+    rows.explain("formatted")
+    pattern = r"\(\d+\) (Exchange|\w+Join).*\n(?:Input.*content|Left keys.*\n.*_word#)"
+    steps = re.findall(pattern, capsys.readouterr().out)
+    return ["shuffle" if step == "Exchange" else "filter" for step in steps]
+
+
+def test_unwanted_images_are_dropped_before_the_one_shuffle(spark, store, capsys):
+    images, boxes = store
+    assert steps_that_carry_content(boxed_images(boxes, images), capsys) == ["filter", "shuffle"]
+    assert steps_that_carry_content(route_images(boxes, images, max_broadcast_bytes=0), capsys) == ["filter", "shuffle"]
+    routed = (route_images(boxes, images.where("path != '10'"), limit).select("path", "content") for limit in (0, 10**6))
+    assert_same_rows(next(routed), next(routed).collect())
+
+    manifest = boxes.selectExpr("path", "'train' AS split", "1L AS n_bytes", "array(struct(*)) AS boxes")
+    shards = write_image_records(plan_shards(manifest, ["path"], ["train"]), images, "/never-written")
+    assert steps_that_carry_content(shards, capsys).count("shuffle") == 1
+
+
+def test_a_store_that_is_bucketed_by_path_is_not_shuffled(spark, store, capsys):
+    images, boxes = store
+    images.write.bucketBy(8, "path").saveAsTable("bucketed_images")
+    assert steps_that_carry_content(boxed_images(boxes, spark.table("bucketed_images")), capsys) == ["filter"]
+
+
+def test_a_bloom_filter_keeps_all_matches_and_few_others(skewed):
+    table = skewed.where("id % 100 = 1").selectExpr("id", "-id AS value")
+    assert table.count() <= narrow(skewed, table, ["id"]).count() < 1.01 * table.count()
+    assert_same_rows(lookup_few(skewed, table, ["id"]), skewed.join(table, "id", "left").collect())
 
 
 def test_top_k_and_latest_reduce_before_the_shuffle(skewed, capsys):
