@@ -14,6 +14,10 @@ SHARD_SUFFIX = ".tfrecords"
 TAG_MAP_SUFFIX = "/tag_map.csv"
 EVENT_LOG_PREFIX = "events.out.tfevents."
 
+# The characters that Spark escapes in the name of a partition's folder, and its name for an empty value.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def basename(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
@@ -63,3 +67,16 @@ def group_file(by: Sequence[str], name: Column) -> Column:
     """The relative path ``column=value/.../name`` of a file that belongs to one group."""
     folders = (F.concat(F.lit(f"{column}="), safe_name(F.col(column).cast("string"))) for column in by)
     return F.concat_ws("/", *folders, name)
+
+
+def partition_folder(by: Sequence[str]) -> Column:
+    """The relative folder into which Spark's own writers put a row when they partition by these columns."""
+
+    def escape(character: Column) -> Column:
+        return F.when(character.rlike(_ESCAPED_IN_FOLDERS), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+
+    def folder(column: str) -> Column:
+        value = F.array_join(F.transform(F.split(F.col(column).cast("string"), ""), escape), "")
+        return F.concat(F.lit(f"{column}="), F.when(value != "", value).otherwise(_EMPTY_PARTITION))
+
+    return F.concat_ws("/", *map(folder, by))

@@ -7,7 +7,7 @@ from boxframe.functions.boxes import CORNERS, polygon_extent
 from boxframe.functions.numbers import is_finite, list_size, list_sum
 from boxframe.functions.text import LIST_SEPARATOR
 from boxframe.operators.columns import with_fields
-from boxframe.operators.labels import join_tag_ids
+from boxframe.operators.labels import join_dictionaries, join_tag_ids
 from boxframe.operators.screening import flag
 
 MAX_BOXES = 100
@@ -78,13 +78,18 @@ def classed_boxes(files: DataFrame, tags: DataFrame) -> DataFrame:
 
 def build_manifest(files: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per file with its ``path`` and ``boxes``, and a ``reason`` if it cannot be trained on."""
-    return flag(
-        classed_boxes(files, tags).withColumnRenamed("url", "path"),
-        no_url=F.isnull("path"),
-        no_class=_some_box_lacks("label_id"),
-        no_label=_some_box_lacks("label"),
-        bad_polygon=_some_box_lacks("xmin"),
-    )
+    return _screened(classed_boxes(files, tags))
+
+
+def page_manifest(pages: DataFrame, tags: DataFrame) -> DataFrame:
+    """``build_manifest`` for the ``files`` of server pages. A page is joined once, so no file is ever regrouped."""
+
+    def boxes_of(tag: Column) -> Column:
+        return _boxes_of(_extents(tag), label=tag["name"], label_id=F.col("classes")[tag["id"]])
+
+    files = join_dictionaries(pages, tags).select("*", F.posexplode("files").alias("file_pos", "file"))
+    boxes = F.coalesce(F.flatten(F.transform("file.tags", boxes_of)), F.array())
+    return _screened(files.select(*pages.drop("files").columns, "file_pos", "file.url", "file.name", boxes.alias("boxes")))
 
 
 def annotation_faults(files: DataFrame, tags: DataFrame) -> DataFrame:
@@ -114,6 +119,16 @@ def cap_boxes(manifest: DataFrame, k: int = MAX_BOXES) -> DataFrame:
     return manifest.withColumns({"boxes": F.slice("boxes", 1, k), "n_dropped": n_dropped})
 
 
+def _screened(classed: DataFrame) -> DataFrame:
+    return flag(
+        classed.withColumnRenamed("url", "path"),
+        no_url=F.isnull("path"),
+        no_class=_some_box_lacks("label_id"),
+        no_label=_some_box_lacks("label"),
+        bad_polygon=_some_box_lacks("xmin"),
+    )
+
+
 def _extents(tag: Column) -> Column:
     return F.coalesce(F.transform(tag["annotations"]["bounding_poly"], polygon_extent), F.array())
 

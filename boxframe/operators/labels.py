@@ -11,8 +11,14 @@ from boxframe.sources.tables import VERSION
 
 def join_tag_ids(rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the ``label_id`` of each row's version and ``tag_id``; null if unknown. An id's last entry wins."""
-    classes = tags.groupBy(*VERSION, "tag_id").agg(F.max_by("label_map_id", "pos").alias("label_id"))
-    return lookup(rows, classes, [*VERSION, "tag_id"])
+    return lookup(rows, _class_ids(tags), [*VERSION, "tag_id"])
+
+
+def join_dictionaries(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add ``classes``, the map from tag id to class id of each row's version. It suits rows that hold many tags."""
+    entries = F.collect_list(F.struct("tag_id", "label_id"))
+    dictionaries = _class_ids(tags).dropna(subset="tag_id").groupBy(*VERSION).agg(F.map_from_entries(entries).alias("classes"))
+    return lookup(rows, dictionaries, VERSION)
 
 
 def join_label_names(boxes: DataFrame, label_map: DataFrame, how: str = "left") -> DataFrame:
@@ -39,3 +45,7 @@ def count_classes(tags: DataFrame, by: Sequence[str] = VERSION) -> DataFrame:
     )
     consistent = F.expr("least(n_usable, n_tag_ids, n_class_ids) = num_classes AND max_class_id <=> num_classes")
     return counts.withColumn("consistent", consistent).drop("n_usable")
+
+
+def _class_ids(tags: DataFrame) -> DataFrame:
+    return tags.groupBy(*VERSION, "tag_id").agg(F.max_by("label_map_id", "pos").alias("label_id"))

@@ -13,6 +13,7 @@ from boxframe.operators.screening import REASON, flag
 from boxframe.sources.job_output import job_output, output_root
 from boxframe.sources.stored_tables import KeyedTable
 from boxframe.sources.tables import read_table
+from boxframe.workspace import materialize
 
 
 def load_box_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,9 +60,8 @@ def unknown_labels(spark: SparkSession, data_dir: str, output: str | None = None
 
 def validate_box_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the rows that a trainer can take as ``clean_boxes``, set the others aside, and count rows by verdict."""
-    screened = box_table.screen_for_training(
-        read_table(spark, data_dir, "boxes"), read_table(spark, data_dir, "label_map")
-    )
+    boxes, label_map = read_table(spark, data_dir, "boxes"), read_table(spark, data_dir, "label_map")
+    screened = materialize(box_table.screen_for_training(boxes, label_map), "boxes")
     with job_output(spark, output) as out:
         out.table("clean_boxes", out.quarantine("boxes", screened))
     return screened.groupBy(F.coalesce(REASON, F.lit("ok")).alias("verdict")).agg(

@@ -1,5 +1,7 @@
 """Jobs on the manifest pages and tag maps in the folders of runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from boxframe.operators.packing import PACKED_COLUMNS, unpack_lists
 from boxframe.operators.splits import SEED, SPLITS, split_dataset, split_sizes
 from boxframe.sources import csv_files
 from boxframe.sources.files import write_text_files
-from boxframe.sources.job_output import job_output
+from boxframe.sources.job_output import JobOutput, build_once, job_output, published_or_plain
 from boxframe.sources.label_maps import label_map_file, render_tag_maps
-from boxframe.sources.tables import RUN, read_table
+from boxframe.sources.tables import RUN, RUN_FOLDERS, VERSION_FOLDERS, read_table, table_path
 from boxframe.workspace import materialize
 
 
@@ -26,22 +28,34 @@ def unpack_manifest_lists(spark: SparkSession, data_dir: str, output: str | None
 
 def split_manifest_files(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Unite each run's manifest pages, write them as train, val and test CSV under ``splits``, and read those back."""
-    rows = csv_files.manifest_page_rows(read_table(spark, data_dir, "job_files"))
-    assigned = materialize(split_dataset(rows, ["file", "row_pos"], RUN, seed=seed), "manifest")
-    with job_output(spark, output) as out:
-        folder = out.path("splits")
-        locations = {
-            f"{name}_folder": F.when(
-                F.col(f"n_{name}") > 0, F.concat(F.lit(f"{folder}/"), paths.group_file(RUN, F.lit(f"split={name}")))
-            )
-            for name in SPLITS
-        }
-        out.report("splits", split_sizes(assigned, RUN).withColumns(locations))
-        csv_files.write_split_csv(assigned, folder, RUN)
-    written = csv_files.scan_manifest_csv(spark, folder, "run_id BIGINT, split STRING")
+
+    def build(out: JobOutput) -> None:
+        rows = csv_files.manifest_page_rows(read_table(spark, data_dir, "job_files"))
+        _write_splits(out, split_dataset(rows, ["file", "row_pos"], RUN, seed=seed), RUN)
+
+    edition = build_once(spark, output, build, [table_path(data_dir, "job_files")], seed=seed)
+    written = csv_files.scan_split_csv(spark, f"{edition}/splits", RUN_FOLDERS)
     return written.select("run_id", "split", *PACKED_COLUMNS).withColumnRenamed("labelIds", "label_ids")
 
 
+def split_manifest_folder(
+    spark: SparkSession, data_dir: str, output: str, partitions: str = VERSION_FOLDERS, seed: int = SEED
+) -> DataFrame:
+    """Split the manifest pages in storage into train, val and test CSV, and give each group's sizes and folders.
+
+    ``data_dir`` is the output of ``extract_manifest_pages``, or any folder of pages with the sub-folders that
+    ``partitions`` declares. Without any, all its pages are one manifest.
+    """
+    pages, by = published_or_plain(spark, data_dir, "manifests"), csv_files.folder_columns(partitions).names
+
+    def build(out: JobOutput) -> None:
+        rows = materialize(csv_files.scan_manifest_csv(spark, pages, partitions), "pages")
+        _write_splits(out, split_dataset(rows, PACKED_COLUMNS, by, seed=seed), by)
+
+    edition = build_once(spark, output, build, [pages], partitions=partitions, seed=seed)
+    return spark.read.parquet(f"{edition}/reports/splits")
+
+
 def tag_maps_to_label_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Render each tag map CSV as a label map under ``label_maps``, and report the rows that it has to skip."""
     files = read_table(spark, data_dir, "job_files").where(F.col("path").endswith(paths.TAG_MAP_SUFFIX))
@@ -53,3 +67,11 @@ def tag_maps_to_label_maps(spark: SparkSession, data_dir: str, output: str | Non
         out.report("skipped_rows", rendered.select("path", "run_id", F.inline("skipped")).drop("item"))
         write_text_files(rendered, out.path("label_maps"), F.col("file"), F.col("label_map_text"))
     return rendered.select("path", "run_id", "num_classes", list_size("skipped").alias("n_skipped"), "label_map_text")
+
+
+def _write_splits(out: JobOutput, assigned: DataFrame, by: Sequence[str]) -> None:
+    assigned, folder = materialize(assigned, "manifest"), out.path("splits")
+    group = [paths.partition_folder(by)] if by else []
+    locations = {f"{name}_folder": F.concat_ws("/", F.lit(folder), *group, F.lit(f"split={name}")) for name in SPLITS}
+    out.report("splits", split_sizes(assigned, by).withColumns(locations))
+    csv_files.write_split_csv(assigned, folder, by)

@@ -14,18 +14,25 @@ from boxframe.functions.numbers import list_size
 from boxframe.functions.text import join_list
 from boxframe.operators.annotations import build_manifest, filter_version, filter_version_files
 from boxframe.operators.box_table import TABLE_SPLITS, filter_split, group_boxes, has_no_split
-from boxframe.operators.images import narrow_store, screen_images
+from boxframe.operators.images import screen_images
 from boxframe.operators.labels import join_label_names, unknown_labels
-from boxframe.operators.packing import unpack_lists
+from boxframe.operators.packing import PACKED_COLUMNS, unpack_lists
 from boxframe.operators.screening import flag
 from boxframe.operators.skew import lookup, spread
 from boxframe.operators.splits import SEED, SPLITS, split_dataset
-from boxframe.sources.csv_files import split_file_rows
+from boxframe.sources import csv_files
 from boxframe.sources.files import missing_files
-from boxframe.sources.job_output import JobOutput, current_output, job_output, output_root
+from boxframe.sources.job_output import (
+    JobOutput,
+    build_once,
+    current_output,
+    job_output,
+    output_root,
+    published_or_plain,
+)
 from boxframe.sources.label_maps import export_label_map
 from boxframe.sources.record_sets import describe_shard_sets, read_image_records, write_image_records
-from boxframe.sources.tables import RUN, VERSION, read_table, scan_box_table, table_path
+from boxframe.sources.tables import RUN, VERSION, VERSION_FOLDERS, read_table, scan_box_table, table_path
 from boxframe.sources.tfrecords import SHARD_BYTES, plan_shards
 from boxframe.workspace import materialize
 
@@ -47,15 +54,17 @@ def annotations_to_records(
     files = filter_version_files(read_table(spark, data_dir, "annotated_files"), namespace, version_id)
     tags = filter_version(read_table(spark, data_dir, "version_tags"), namespace, version_id)
     images = _image_table(spark, data_dir, fetch_images)
-    if images is not None and (namespace, version_id) != (None, None):
-        images = narrow_store(images, files.selectExpr("url AS path"))
-    with job_output(spark, output) as out:
+
+    def build(out: JobOutput) -> None:
         out.meanwhile(lambda: export_label_map(tags, files, out.path("label_maps")))
         screened = materialize(screen_images(build_manifest(spread(files, "file_id"), tags), images), "manifest")
         usable = out.quarantine("files", screened)
         manifest = out.table("manifest", split_dataset(usable, ["file_id"], VERSION, seed=seed))
-        plan = plan_shards(manifest, ["file_id"], SPLITS, VERSION, shard_bytes)
-        records = _write_and_read(out, plan, images, VERSION)
+        _write(out, plan_shards(manifest, ["file_id"], SPLITS, VERSION, shard_bytes), images, VERSION)
+
+    sources = _sources(data_dir, fetch_images, "annotated_files", "version_tags")
+    options = {"namespace": namespace, "version_id": version_id, "seed": seed, "shard_bytes": shard_bytes}
+    records = _read_back(spark, build_once(spark, output, build, sources, **options))
     return records.select(
         *VERSION,
         "split",
@@ -81,9 +90,13 @@ def box_table_to_records(
     """Write one record per image and split of the box table, or of another ``source`` with its columns."""
     boxes = scan_box_table(spark, source or table_path(data_dir, "boxes"), source_format)
     images = _image_table(spark, data_dir, fetch_images)
-    with job_output(spark, output) as out:
+
+    def build(out: JobOutput) -> None:
         manifest = _manifest_of_boxes(out, boxes, read_table(spark, data_dir, "label_map"), images)
-        records = _write_and_read(out, plan_shards(manifest, ["path"], TABLE_SPLITS, shard_bytes=shard_bytes), images)
+        _write(out, plan_shards(manifest, ["path"], TABLE_SPLITS, shard_bytes=shard_bytes), images)
+
+    sources = None if source else _sources(data_dir, fetch_images, "boxes", "label_map")
+    records = _read_back(spark, build_once(spark, output, build, sources, shard_bytes=shard_bytes))
     return records.select("*", F.posexplode("boxes")).selectExpr(
         "split", "filename", "height", "width", "format", "image_md5", "bigint(pos) AS box_no", "col.*"
     )
@@ -97,12 +110,15 @@ def split_files_to_records(
     fetch_images: bool = False,
 ) -> DataFrame:
     """Write one record per row of each run's train, val and test CSV."""
-    rows = unpack_lists(split_file_rows(read_table(spark, data_dir, "job_files")))
+    rows = unpack_lists(csv_files.split_file_rows(read_table(spark, data_dir, "job_files")))
     images = _image_table(spark, data_dir, fetch_images)
-    with job_output(spark, output) as out:
+
+    def build(out: JobOutput) -> None:
         manifest = out.quarantine("rows", materialize(screen_images(rows, images), "manifest"))
-        plan = plan_shards(manifest, ["file", "row_pos"], SPLITS, RUN, shard_bytes)
-        records = _write_and_read(out, plan, images, RUN)
+        _write(out, plan_shards(manifest, ["file", "row_pos"], SPLITS, RUN, shard_bytes), images, RUN)
+
+    sources = _sources(data_dir, fetch_images, "job_files")
+    records = _read_back(spark, build_once(spark, output, build, sources, shard_bytes=shard_bytes))
     return records.select(
         "run_id",
         "split",
@@ -116,6 +132,43 @@ def split_files_to_records(
     )
 
 
+def split_folder_to_records(
+    spark: SparkSession,
+    data_dir: str,
+    splits: str,
+    output: str,
+    tag_maps: str | None = None,
+    partitions: str = VERSION_FOLDERS,
+    shard_bytes: int = SHARD_BYTES,
+    fetch_images: bool = False,
+) -> DataFrame:
+    """Write one record per row of the train, val and test CSV in storage, and total each group's records.
+
+    ``splits`` is the output of ``split_manifest_folder`` or ``split_manifest_files``, or any folder laid out like
+    theirs, with the sub-folders that ``partitions`` declares. Label maps are written too if ``tag_maps`` names the
+    output of ``extract_manifest_pages`` or a folder of tag maps. ``data_dir`` supplies the images.
+    """
+    by, images = csv_files.folder_columns(partitions).names, _image_table(spark, data_dir, fetch_images)
+    splits = published_or_plain(spark, splits, "splits")
+    tag_maps = tag_maps and published_or_plain(spark, tag_maps, "tag_maps")
+
+    def build(out: JobOutput) -> None:
+        rows = unpack_lists(csv_files.scan_split_csv(spark, splits, partitions))
+        screened = materialize(screen_images(rows, images), "manifest")
+        if tag_maps:
+            tags = materialize(csv_files.scan_tag_maps(spark, tag_maps, partitions), "tags")
+            groups = tags.select(*by).union(screened.select(*by))
+            out.meanwhile(lambda: export_label_map(tags, groups, out.path("label_maps"), by))
+        _write(out, plan_shards(out.quarantine("rows", screened), PACKED_COLUMNS, SPLITS, by, shard_bytes), images, by)
+
+    stored_images = _sources(data_dir, fetch_images)
+    sources = stored_images and [*stored_images, *filter(None, [splits, tag_maps])]
+    edition = build_once(spark, output, build, sources, partitions=partitions, shard_bytes=shard_bytes)
+    amounts = {"n_boxes": list_size("boxes"), "image_bytes": "image_bytes", "area_sum": area_sum("boxes")}
+    totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    return _read_back(spark, edition).groupBy(*by).agg(F.count("*").alias("n_records"), *totals)
+
+
 def resume_record_build(
     spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 3
 ) -> DataFrame:
@@ -160,8 +213,6 @@ def continue_record_build(
     if max_shards is not None:
         due = due.orderBy("file").limit(max_shards)
     work = lookup(plan, materialize(due, "due-shards"), ["file"], "left_semi")
-    if images is not None:
-        images = narrow_store(images, work)
     write_image_records(work, images, folder).write.format("noop").mode("append").save()
     return shards.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"))
 
@@ -170,6 +221,11 @@ def _image_table(spark: SparkSession, data_dir: str, fetch_images: bool) -> Data
     return None if fetch_images else read_table(spark, data_dir, "image_files")
 
 
+def _sources(data_dir: str, fetch_images: bool, *tables: str) -> list[str] | None:
+    """Images in storage may change without a trace in any table, so a build that fetches them is never up to date."""
+    return None if fetch_images else [table_path(data_dir, name) for name in (*tables, "image_files")]
+
+
 def _manifest_of_boxes(out: JobOutput, boxes: DataFrame, label_map: DataFrame, images: DataFrame | None) -> DataFrame:
     classed = join_label_names(boxes, label_map)
     screened = flag(
@@ -180,7 +236,10 @@ def _manifest_of_boxes(out: JobOutput, boxes: DataFrame, label_map: DataFrame, i
     return group_boxes(usable, ["path", "split", "n_bytes"], ["label_id", *CORNERS, "label"])
 
 
-def _write_and_read(out: JobOutput, plan: DataFrame, images: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
+def _write(out: JobOutput, plan: DataFrame, images: DataFrame | None, by: Sequence[str] = ()) -> None:
     shards = out.table("shards", write_image_records(plan, images, out.path("records"), by))
     out.report("shard_sets", describe_shard_sets(shards, by))
-    return read_image_records(shards.where("n_records > 0"))
+
+
+def _read_back(spark: SparkSession, edition: str) -> DataFrame:
+    return read_image_records(spark.read.parquet(f"{edition}/shards").where("n_records > 0"))

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.boxes import area_sum
 from boxframe.functions.numbers import list_size
-from boxframe.operators.annotations import build_manifest, count_annotations, count_points, filter_version
+from boxframe.operators.annotations import count_annotations, count_points, filter_version, page_manifest
 from boxframe.operators.packing import pack_lists, unpack_lists
 from boxframe.operators.skew import latest, spread
 from boxframe.sources import csv_files
 from boxframe.sources.annotation_server import CONNECTIONS, HttpFetcher, fetch_annotation_pages
-from boxframe.sources.job_output import job_output, output_root
+from boxframe.sources.job_output import JobOutput, build_once, job_output, output_root
 from boxframe.sources.server_pages import current_pages, listed_files, page_coverage, parse_responses, scan_tags
 from boxframe.sources.storage import open_file
 from boxframe.sources.stored_tables import KeyedTable
-from boxframe.sources.tables import VERSION, read_table
+from boxframe.sources.tables import VERSION, VERSION_FOLDERS, read_table, table_path
 from boxframe.workspace import materialize
 
-VERSION_FOLDERS = "namespace STRING, version_id BIGINT"
 FILE_IN_VERSION = (*VERSION, "url")
 
 
@@ -85,14 +84,18 @@ def extract_manifest_pages(
 ) -> DataFrame:
     """Write each version's manifest as CSV pages under ``manifests``, with its tag map, and read the pages back."""
     saved = filter_version(read_table(spark, data_dir, "server_pages"), namespace, version_id)
-    with job_output(spark, output) as out:
+
+    def build(out: JobOutput) -> None:
         pages = out.quarantine("responses", materialize(parse_responses(spread(saved, "request_id")), "responses"))
         tags = scan_tags(pages)
         out.meanwhile(lambda: csv_files.write_tag_map(tags, out.path("tag_maps"), VERSION))
-        packed = pack_lists(build_manifest(listed_files(current_pages(pages)), tags))
+        packed = pack_lists(page_manifest(current_pages(pages), tags))
         packed = out.quarantine("files", materialize(packed, "manifest"))
         csv_files.write_manifest_pages(packed, out.path("manifests"), VERSION)
-    written = unpack_lists(csv_files.scan_manifest_csv(spark, out.path("manifests"), VERSION_FOLDERS))
+
+    sources = [table_path(data_dir, "server_pages")]
+    edition = build_once(spark, output, build, sources, namespace=namespace, version_id=version_id)
+    written = unpack_lists(csv_files.scan_manifest_csv(spark, f"{edition}/manifests", VERSION_FOLDERS))
     return written.select(
         *VERSION, "path", "name", "labels", F.col("labelIds").alias("label_ids"), area_sum("boxes").alias("area_sum")
     )

@@ -10,6 +10,9 @@ from boxframe.functions import paths
 from boxframe.functions.text import csv_fields, csv_records, or_empty
 from boxframe.operators.packing import PACKED_COLUMNS
 from boxframe.operators.skew import distribute, salted
+from boxframe.operators.splits import SPLITS
+from boxframe.sources.files import write_files
+from boxframe.sources.storage import qualify
 
 PAGE_SIZE = 200
 # The header of a tag map, and the dictionary column under each name.
@@ -56,13 +59,17 @@ def split_file_rows(job_files: DataFrame) -> DataFrame:
     return parse_csv_files(files, PACKED_COLUMNS, by_header=False)
 
 
+def folder_columns(partitions: str) -> StructType:
+    return StructType.fromDDL(partitions) if partitions else StructType()
+
+
 def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], partitions: str = "") -> DataFrame:
     """Read the CSV files under a folder as text, bound by position; ``partitions`` declares its sub-folders in DDL.
 
     Nothing is inferred, which would turn the id 3 into 3.0 or the name 007 into 7.
     """
     fields = [StructField(name, StringType()) for name in columns]
-    schema = StructType(fields + (StructType.fromDDL(partitions).fields if partitions else []))
+    schema = StructType(fields + folder_columns(partitions).fields)
     return spark.read.schema(schema).csv(folder, multiLine=True, **_DIALECT).fillna("")
 
 
@@ -70,9 +77,14 @@ def scan_manifest_csv(spark: SparkSession, folder: str, partitions: str = "") ->
     return scan_csv(spark, folder, PACKED_COLUMNS, partitions)
 
 
+def scan_split_csv(spark: SparkSession, folder: str, partitions: str = "") -> DataFrame:
+    return scan_manifest_csv(spark, folder, f"{partitions}, split STRING".lstrip(", "))
+
+
 def scan_tag_maps(spark: SparkSession, folder: str, partitions: str = "") -> DataFrame:
+    """The entries of the tag maps under a folder. A file is read by one task, so ``pos`` rises along each."""
     tags = scan_csv(spark, folder, list(TAG_MAP_COLUMNS), partitions).withColumnsRenamed(TAG_MAP_COLUMNS)
-    return tags.withColumn("label_map_id", F.col("label_map_id").try_cast("long"))
+    return tags.withColumns({"label_map_id": F.col("label_map_id").try_cast("long"), "pos": F.monotonically_increasing_id()})
 
 
 def write_manifest_pages(packed: DataFrame, folder: str, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> None:
@@ -82,9 +94,14 @@ def write_manifest_pages(packed: DataFrame, folder: str, by: Sequence[str] = (),
 
 
 def write_split_csv(packed: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
-    """Write each group's train, val and test rows to a ``split=<name>`` sub-folder of its own."""
-    by = [*by, "split"]
-    _write_csv(salted(packed, by, _SPLIT_ROWS_PER_TASK).select(*by, *PACKED_COLUMNS), folder, by)
+    """Write each group's train, val and test rows to a ``split=<name>`` sub-folder. An empty one gets a header."""
+    keys = [*by, "split"]
+    _write_csv(salted(packed, keys, _SPLIT_ROWS_PER_TASK).select(*keys, *PACKED_COLUMNS), folder, keys)
+    lacking = F.array_except(F.lit(list(SPLITS)), F.collect_set("split"))
+    empty = packed.groupBy(*by).agg(lacking.alias("splits")).withColumn("split", F.explode("splits"))
+    files = empty.select(F.concat(paths.partition_folder(keys), F.lit("/part-00000.csv")).alias("file"))
+    header = ",".join(PACKED_COLUMNS).encode() + b"\n"
+    write_files(files, qualify(packed.sparkSession, folder), lambda batch: [header] * len(batch)).count()
 
 
 def write_tag_map(tags: DataFrame, folder: str, by: Sequence[str]) -> None:

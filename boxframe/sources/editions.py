@@ -2,14 +2,14 @@
 
 Data goes to a new folder, and a numbered note under ``_published`` then says which folders are current. Readers
 follow the highest note, so they see a whole result or the one before it, and never a mix of two runs or the
-remains of a failed one. A location has one writer at a time.
+remains of a failed one. Of two runs that overlap, the one that finishes later fails.
 """
 
 import json
 import uuid
 from typing import Any
 
-from boxframe.sources.storage import create_file, list_names, open_file
+from boxframe.sources.storage import create_file, file_exists, list_names, open_file
 
 NOTES = "_published"
 
@@ -30,5 +30,8 @@ def next_edition(previous: dict[str, Any] | None) -> tuple[int, str]:
 
 
 def publish(root: str, number: int, **facts: Any) -> None:
-    with create_file(f"{root}/{NOTES}/{number:012d}.json") as stream:
+    note = f"{root}/{NOTES}/{number:012d}.json"
+    if file_exists(note):
+        raise FileExistsError(f"Another run has published edition {number} of {root} meanwhile")
+    with create_file(note) as stream:
         stream.write(json.dumps({"number": number, **facts}).encode())

@@ -1,5 +1,6 @@
 """Reading and writing files in tasks, for formats and file names that Spark's own sources cannot give."""
 
+import functools
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxframe.operators.skew import distribute
-from boxframe.sources.storage import create_file, file_exists, open_file, qualify
+from boxframe.sources.storage import create_file, file_exists, list_entries, open_file, qualify
 from boxframe.tasks import Batches, flat_map, map_batches, python_rows
 from boxframe.workspace import store
 
@@ -32,6 +33,23 @@ def list_files(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
         return spark.createDataFrame([], "path STRING")
 
 
+def walk_folder(spark: SparkSession, folder: str, shared_levels: int = 2) -> DataFrame:
+    """The ``path`` and ``n_bytes`` of all files under a folder, including the empty and hidden ones that Spark skips.
+
+    The tasks do the listing. They share out the sub-folders of the first levels, and then each walks its own.
+    """
+
+    def expand(path: str, n_bytes: int | None, recursive: bool) -> list[tuple]:
+        return list_entries(path, recursive) if n_bytes is None else [(path, n_bytes)]
+
+    entries = spark.sql("SELECT :folder AS path, bigint(NULL) AS n_bytes", {"folder": qualify(spark, folder)})
+    for level in range(shared_levels + 1):
+        step = functools.partial(expand, recursive=level == shared_levels)
+        shared = distribute(entries, "path") if level else entries
+        entries = flat_map(shared, step, ["path", "n_bytes"], "path STRING, n_bytes BIGINT", keep=[])
+    return entries.where("n_bytes IS NOT NULL")
+
+
 def read_files(
     files: DataFrame, parse: Callable[[BinaryIO], Iterable[tuple]], outputs: StructType | str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe import __version__
 from boxframe.operators.screening import accepted, rejected
 from boxframe.sources import editions
 from boxframe.sources.storage import qualify
@@ -25,9 +26,9 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return store(rows, self.path(name), partition_by)
+        return store(rows, self.path(name), partition_by, **options)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a table to ``reports/<name>``."""
@@ -53,7 +54,7 @@ def output_root(spark: SparkSession, output: str | None) -> str:
 
 
 @contextmanager
-def job_output(spark: SparkSession, output: str | None) -> Iterator[JobOutput]:
+def job_output(spark: SparkSession, output: str | None, recipe: str | None = None) -> Iterator[JobOutput]:
     """Open a new edition under ``output``, which replaces the current one if the block and all its writes succeed."""
     root = output_root(spark, output)
     number, name = editions.next_edition(editions.last_note(root))
@@ -61,7 +62,30 @@ def job_output(spark: SparkSession, output: str | None) -> Iterator[JobOutput]:
         edition = JobOutput(spark, f"{root}/{name}", pool)
         yield edition
         edition.wait()
-    editions.publish(root, number, folder=name)
+    editions.publish(root, number, folder=name, recipe=recipe)
+
+
+def build_once(
+    spark: SparkSession,
+    output: str | None,
+    build: Callable[[JobOutput], None],
+    sources: Sequence[str] | None,
+    **options: object,
+) -> str:
+    """Run ``build`` on a new edition of ``output`` and return its folder, unless the current one is still up to date.
+
+    It is if the same job made it with the same ``options`` from the same files under ``sources``, going by their
+    names, sizes and times. A rerun then adds nothing. Inputs that cannot be listed are declared as None.
+    """
+    root, recipe = output_root(spark, output), None
+    if output and sources:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(sources))
+        state = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        recipe = repr([__version__, build.__qualname__, state, options])
+    if recipe is None or recipe != (editions.last_note(root) or {}).get("recipe"):
+        with job_output(spark, root, recipe) as out:
+            build(out)
+    return current_output(spark, root)
 
 
 def current_output(spark: SparkSession, output: str) -> str | None:
@@ -69,3 +93,9 @@ def current_output(spark: SparkSession, output: str) -> str | None:
     root = qualify(spark, output)
     note = editions.last_note(root)
     return f"{root}/{note['folder']}" if note else None
+
+
+def published_or_plain(spark: SparkSession, folder: str, part: str = "") -> str:
+    """Where to read from ``folder``: that ``part`` of its current edition if it is a job's output, or else itself."""
+    edition = current_output(spark, folder)
+    return qualify(spark, f"{edition}/{part}" if edition else folder)

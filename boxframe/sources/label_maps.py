@@ -24,7 +24,7 @@ def export_label_map(tags: DataFrame, wanted: DataFrame, folder: str, by: Sequen
 
     A tag without a name or a class number adds nothing, and a group without usable tags gets an empty file.
     """
-    tags = lookup(wanted.select(*by).distinct(), tags, by)
+    tags = lookup(wanted.select(*by).distinct(), tags, by) if by else tags
     usable = (F.col("name") != "") & F.isnotnull("label_map_id")
     item = F.when(usable, label_map_item(F.col("name"), F.col("label_map_id")))
     return write_text_files(tags, folder, label_map_file(by), item, order=["pos"], keep=by)

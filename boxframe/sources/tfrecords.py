@@ -42,6 +42,7 @@ EXAMPLE = (
 SHARD_BYTES = 256 << 20
 SHARD_RECORDS = 4096
 MAX_SHARDS = 99_999
+MALFORMED = "malformed_record"
 
 _LIST_KINDS = {"string": "bytes_list", "binary": "bytes_list", "float": "float_list", "long": "int64_list"}
 
@@ -92,7 +93,7 @@ def read_records(files: DataFrame, message: str, to_row: Callable[[Any], tuple],
         try:
             for payload in read_frames(stream):
                 parsed = parse_message(message, payload)
-                yield (position, *nothing, "malformed_record") if parsed is None else (position, *to_row(parsed), None)
+                yield (position, *nothing, MALFORMED) if parsed is None else (position, *to_row(parsed), None)
                 position += 1
         except DamagedFile as damage:
             yield position, *nothing, str(damage)

@@ -56,8 +56,8 @@ def test_split_files_hold_every_row_once(spark, data_dir, output):
     for report in written(spark, output, "reports/splits"):
         for split in ("train", "val", "test"):
             folder = report[f"{split}_folder"]
-            files = [csv_rows(file.read_bytes()) for file in local(folder).glob("*.csv")] if folder else []
-            assert all(file[0] == HEADER for file in files)
+            files = [csv_rows(file.read_bytes()) for file in local(folder).glob("*.csv")]
+            assert files and all(file[0] == HEADER for file in files)
             assert sum(len(file) - 1 for file in files) == report[f"n_{split}"]
             on_disk += [(report.run_id, split, *fields) for file in files for fields in file[1:]]
     assert_same_rows(on_disk, rows)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from boxframe.operators.images import screen_images
 from boxframe.plans import record_builds
 from boxframe.sources.tables import read_table
 from boxframe.sources.tfrecords import EXAMPLE
@@ -118,6 +119,15 @@ def test_images_can_be_fetched_from_storage(spark, tmp_path, output):
     assert sizes == {"train": 0, "validation": 0, "test": 1}
 
 
+def test_screening_fetched_images_finds_a_header_however_late_it_comes(spark, tmp_path):
+    # These headers are made up for the test and have no pixels.
+    frame, filler = b"\xff\xc0\x00\x0b\x08\x00\x02\x00\x03\x01", b"\xff\xe1\xff\xff" + bytes(65533)
+    for name, content in (("early", frame + filler * 3), ("late", filler * 3 + frame)):
+        (tmp_path / name).write_bytes(b"\xff\xd8" + content)
+    paths = spark.createDataFrame([(str(tmp_path / name),) for name in ("early", "late")], "path STRING")
+    assert_same_rows(screen_images(paths).select("n_bytes", "width", "height", "reason"), [(196_623, 3, 2, None)] * 2)
+
+
 def test_records_from_split_files(spark, data_dir, output):
     images, expected, n_rejected = readable_images(data_dir), [], 0
     for file in job_files(data_dir, r"/split/(train|val|test)\.csv$"):

@@ -29,6 +29,12 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, output):
     assert_same_rows(written(spark, output, "quarantine/numbers"), [(1, "odd"), (3, "odd")])
 
 
+def test_of_two_overlapping_runs_the_later_one_fails(spark, output):
+    with pytest.raises(FileExistsError), job_output(spark, output), job_output(spark, output) as first_to_finish:
+        pass
+    assert current_output(spark, output) == first_to_finish.folder
+
+
 def test_a_file_has_its_name_only_once_it_is_complete(tmp_path):
     with pytest.raises(InterruptedError), create_file(f"file:{tmp_path}/shard") as stream:
         stream.write(b"half")
