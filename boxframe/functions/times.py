@@ -24,3 +24,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC wall time that many seconds after 1970, or null if that is no date up to the year 9999."""
     whole = seconds.cast("decimal(18, 6)")
     return F.when(seconds.between(0, _LAST_SECOND), F.expr(_EPOCH) + F.make_dt_interval(secs=whole))
+
+
+def iso_seconds(name: str) -> Column:
+    """A time like 2025-01-31T09:05:00. ``date_format`` would pass it through the session's zone."""
+    return F.replace(F.substring_index(F.col(name).cast("string"), ".", 1), F.lit(" "), F.lit("T"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions.text import args_to_map, merge_maps
-from boxframe.functions.times import seconds_between, time_slot
+from boxframe.functions.times import iso_seconds, seconds_between, time_slot
 from boxframe.operators.skew import Fold, lookup, running
 from boxframe.sources.tables import VERSION
 
@@ -85,16 +85,34 @@ def version_progress(updates: DataFrame) -> DataFrame:
 
 
 def publish_model_uris(status: DataFrame, exports: DataFrame) -> DataFrame:
-    """The entries of the versions that have an export and a done entry, as they are once it is published.
+    """All entries, with each version's export published if the version has a done entry.
 
-    The done entry gets the two addresses and the status becomes done. All other keys and all times stay.
+    That entry gets the two addresses and the status becomes done. All other keys and all times stay.
     """
     finished = status.where(F.col("step") == DONE).select(*VERSION)
-    publishable = lookup(exports.select(*VERSION, *MODEL_URIS.values()), finished, VERSION, "left_semi")
-    addresses = F.map_from_arrays(F.lit(list(MODEL_URIS)), F.array(*MODEL_URIS.values()))
-    payload = F.when(F.col("step") == DONE, merge_maps(F.col("payload"), addresses)).otherwise(F.col("payload"))
-    changed = lookup(status, publishable, VERSION, "inner").withColumns({"status": F.lit(DONE), "payload": payload})
-    return changed.select(*status.columns)
+    addresses = F.map_from_arrays(F.lit(list(MODEL_URIS)), F.array(*MODEL_URIS.values())).alias("addresses")
+    publishable = lookup(exports.select(*VERSION, addresses), finished, VERSION, "left_semi")
+    published, merged = F.isnotnull("addresses"), merge_maps(F.col("payload"), F.col("addresses"))
+    changes = {
+        "status": F.when(published, DONE).otherwise(F.col("status")),
+        "payload": F.when(published & (F.col("step") == DONE), merged).otherwise(F.col("payload")),
+    }
+    return lookup(status, publishable, VERSION).withColumns(changes).select(*status.columns)
+
+
+def status_documents(status: DataFrame) -> DataFrame:
+    """Each version's entries as the JSON ``document`` that the annotation server takes, with a few of its values."""
+    times = F.create_map(F.lit("startedAt"), iso_seconds("started_at"), F.lit("endedAt"), iso_seconds("ended_at"))
+    entry = merge_maps(F.col("payload"), F.map_filter(times, lambda _, time: time.isNotNull()))
+    by_step = F.array_sort(F.collect_list(F.struct("step", "entry")), lambda a, b: F.when(a.step < b.step, -1).otherwise(1))
+    versions = status.withColumn("entry", entry).groupBy(*VERSION, "status")
+    document = F.struct("namespace", F.col("status").alias("trainingStatus"), F.map_from_entries(by_step).alias("trainingData"))
+    return versions.agg(
+        F.min("entry.startedAt").alias("first_started"),
+        F.max("entry.endedAt").alias("last_ended"),
+        F.max(F.when(F.col("step") == DONE, F.col("entry.deploymentUri"))).alias("deployment_uri"),
+        F.to_json(document, {"ignoreNullFields": "false"}).alias("document"),
+    )
 
 
 def step_durations(status: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxframe.functions.paths import group_file
 from boxframe.functions.text import join_list
 from boxframe.functions.times import seconds_between
 from boxframe.operators import status
 from boxframe.operators.status import DONE, ENTRY, MODEL_URIS
 from boxframe.operators.training_requests import TRAINING_KINDS, latest_requests
+from boxframe.sources.files import write_text_files
 from boxframe.sources.job_output import job_output, output_root
-from boxframe.sources.stored_tables import KeyedTable
+from boxframe.sources.status_table import StatusTable
 from boxframe.sources.tables import VERSION, read_table
 from boxframe.workspace import materialize
 
@@ -24,9 +26,8 @@ def fold_training_status(spark: SparkSession, data_dir: str, output: str | None
 def publish_model_uris(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put each version's latest converted model into the stored ``status``; report versions without a done entry."""
     root = output_root(spark, output)
-    table = _stored_status(spark, data_dir, root)
-    exports = latest_requests(read_table(spark, data_dir, "job_requests"), "convert")
-    table.upsert(status.publish_model_uris(table.read(), exports))
+    exports = _exports(spark, data_dir)
+    table = _stored_status(spark, data_dir, root, exports)
 
     done_payload = F.any_value(F.when(F.col("step") == DONE, F.col("payload")), True)
     versions = table.read().groupBy(*VERSION).agg(F.max("status").alias("status"), done_payload.alias("done"))
@@ -46,6 +47,17 @@ def publish_model_uris(spark: SparkSession, data_dir: str, output: str | None =
     return outcomes
 
 
+def export_status_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each version's status, with its published model, as one JSON file under ``documents``."""
+    root = output_root(spark, output)
+    entries = _stored_status(spark, data_dir, root, _exports(spark, data_dir)).read()
+    with job_output(spark, root) as out:
+        documents = out.table("versions", status.status_documents(entries))
+        file = group_file(VERSION, F.lit("status.json"))
+        write_text_files(documents, out.path("documents"), file, F.col("document"), keep=VERSION)
+    return documents
+
+
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long versions spend in each step of dataset building and training."""
     entries = status.fold_training_status(read_table(spark, data_dir, "status_updates"))
@@ -61,7 +73,12 @@ def find_unfinished_versions(spark: SparkSession, data_dir: str, silent_hours: f
     return stuck.join(requests.select(*VERSION, "run_id"), list(VERSION), "left")
 
 
-def _stored_status(spark: SparkSession, data_dir: str, root: str) -> KeyedTable:
-    table = KeyedTable(spark, f"{root}/status", ENTRY)
-    table.upsert(status.fold_training_status(read_table(spark, data_dir, "status_updates")))
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_requests(read_table(spark, data_dir, "job_requests"), "convert")
+
+
+def _stored_status(spark: SparkSession, data_dir: str, root: str, exports: DataFrame | None = None) -> StatusTable:
+    table = StatusTable(spark, root)
+    entries = status.fold_training_status(read_table(spark, data_dir, "status_updates"))
+    table.store(entries, exports)
     return table

@@ -8,8 +8,9 @@ where per-key stream state would put it into one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.operators.status import ENTRY, TRAINING_STEP, fold_training_status, request_starts
+from boxframe.operators.status import TRAINING_STEP, fold_training_status, request_starts
 from boxframe.operators.training_requests import TRAINING_KINDS
+from boxframe.sources.status_table import StatusTable
 from boxframe.sources.stored_tables import AppendTable, KeyedTable
 from boxframe.sources.tables import RUN, VERSION
 from boxframe.streaming.runner import StreamJob
@@ -23,14 +24,14 @@ class TrainingStatusStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.history = AppendTable(spark, f"{self.folder}/history", group=VERSION)
-        self.status = KeyedTable(spark, f"{self.folder}/status", ENTRY)
+        self.status = StatusTable(spark, self.folder)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         known = self.history.read(matching=self.history.append(batch, batch_id))
-        self.status.upsert(fold_training_status(known))
+        self.status.store(fold_training_status(known))
 
     def result(self) -> DataFrame:
         return self.status.read()

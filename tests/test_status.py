@@ -1,9 +1,10 @@
+import json
 from datetime import datetime
 
 from boxframe.operators.status import ENTRY, fold_training_status
-from boxframe.plans import status
+from boxframe.plans import status, streams
 from boxframe.sources.stored_tables import KeyedTable
-from tests.support.tables import assert_same_rows, make_table, written
+from tests.support.tables import assert_same_rows, load, local, make_table, written
 
 TIMES = [datetime(2025, 1, 1, hour) for hour in range(4)]
 
@@ -40,5 +41,41 @@ def test_publishing_changes_only_the_addresses_and_the_status(spark, odd_dir, ou
     assert published and stored() == expected
     assert len(written(spark, output, "reports/not_done")) == len(outcomes) - len(published)
 
-    status.publish_model_uris(spark, odd_dir, output)
-    assert stored() == expected
+    for job in (status.fold_training_status, streams.stream_training_status, status.publish_model_uris):
+        job(spark, odd_dir, output)
+        assert stored() == expected
+
+
+def replayed_documents(data_dir):
+    documents = {}
+    updates = {(row["ts"], row["seq"]): row for row in load(data_dir, "status_updates")}
+    for (ts, _), update in sorted(updates.items()):
+        blank = {"namespace": update["namespace"], "trainingStatus": None, "trainingData": {}}
+        document = documents.setdefault((update["namespace"], update["version_id"]), blank)
+        data, left, entered, args = document["trainingData"], document["trainingStatus"], update["new_step"], update["args"]
+        started = data.get(entered, {}).get("startedAt", ts.isoformat())
+        data[update["step"]] = dict(pair for pair in zip((args or [])[::2], (args or [])[1::2]) if None not in pair)
+        if entered is not None:
+            data.get(entered, {})["startedAt"] = started
+            if left != entered:
+                data.get(left, {})["endedAt"] = ts.isoformat()
+            document["trainingStatus"] = entered
+    for request in sorted(load(data_dir, "job_requests"), key=lambda row: (row["requested_at"], row["run_id"])):
+        document = documents.get((request["namespace"], request["version_id"]))
+        if request["kind"] == "convert" and document and "done" in document["trainingData"]:
+            document["trainingData"]["done"] |= {"deploymentUri": request["tf_url"], "tfliteUri": request["tflite_url"]}
+            document["trainingStatus"] = "done"
+    return documents
+
+
+def test_exported_documents_equal_a_replay_of_the_updates(spark, data_dir, output):
+    expected = replayed_documents(data_dir)
+    rows = status.export_status_documents(spark, data_dir, output).collect()
+    assert {row[:2]: json.loads(row.document) for row in rows} == expected
+    for row in rows:
+        data = expected[row[:2]]["trainingData"]
+        starts, ends = ([entry[key] for entry in data.values() if key in entry] for key in ("startedAt", "endedAt"))
+        summary = min(starts, default=None), max(ends, default=None), data.get("done", {}).get("deploymentUri")
+        assert row[2:6] == (expected[row[:2]]["trainingStatus"], *summary)
+    files = written(spark, output, "documents/index")
+    assert {file[:2]: json.loads(local(file.path).read_bytes()) for file in files} == expected
