@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams that never drop late rows keep more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

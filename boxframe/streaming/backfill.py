@@ -1,40 +1,28 @@
-"""Passing stored tables through a streaming job in several batches."""
+"""Replaying stored tables through a streaming job in several batches."""
 
-import math
+import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from boxframe.sources.job_output import current_output, job_output
-from boxframe.sources.storage import file_exists, list_names, move_file, qualify
 from boxframe.sources.tables import read_table, table_path
-from boxframe.streaming.runner import FILES_PER_BATCH, StreamJob
+from boxframe.streaming.runner import FILES_PER_BATCH, StreamJob, stream_table
 
 
-def backfill(job: StreamJob, data_dir: str, min_batches: int = 3) -> DataFrame:
-    """Let the job catch up with its input tables and return its result. Calling this again goes on where it stopped.
+def backfill(job: StreamJob, data_dir: str, pieces: int = 3) -> DataFrame:
+    """Let the job catch up with its input tables and return its result. A later call takes the files added since.
 
-    Tables of many files are streamed where they lie. A file cannot be divided between batches, so tables of fewer
-    files are first cut into pieces, which then land one at a time, with the stream stopped and restarted in between.
+    A file cannot be divided between batches, so every new file is first copied to the job's own landing folder as
+    ``pieces`` files. That copy is a stream too, whose checkpoint records which files are done. For tables that are
+    too large to copy, ``StreamJob.catch_up`` reads them where they lie.
     """
-    spark = job.spark
-    n_files = min(len(_data_files(qualify(spark, table_path(data_dir, name)))) for name in job.inputs)
-    if n_files >= min_batches:
-        job.catch_up(data_dir, min(math.ceil(n_files / min_batches), FILES_PER_BATCH))
-        return job.result()
-
-    pieces, landing = f"{job.folder}/pieces", f"{job.folder}/landing"
-    if current_output(spark, pieces) is None:
-        with job_output(spark, pieces) as out:
-            for name in job.inputs:
-                out.table(name, read_table(spark, data_dir, name).repartition(min_batches))
-    for _ in range(min_batches):
-        for name in job.inputs:
-            waiting = f"{current_output(spark, pieces)}/{name}"
-            for file in _data_files(waiting)[:1]:
-                move_file(f"{waiting}/{file}", f"{table_path(landing, name)}/{file}")
-        job.catch_up(landing)
+    landing = f"{job.folder}/landing"
+    for name in job.inputs:
+        rows = stream_table(job.spark, data_dir, name)
+        piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
+        cut = functools.reduce(lambda done, more: done.union(more), (rows.where(piece == n) for n in range(pieces)))
+        writer = cut.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{job.folder}/copied/{name}")
+        writer.start(table_path(landing, name), "parquet").awaitTermination()
+    n_files = min(len(read_table(job.spark, data_dir, name).inputFiles()) for name in job.inputs)
+    job.catch_up(landing, min(max(n_files, 1), FILES_PER_BATCH))
     return job.result()
-
-
-def _data_files(folder: str) -> list[str]:
-    return [] if file_exists(folder) else [name for name in list_names(folder) if not name.startswith("_")]

@@ -9,10 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxframe.session import SHUFFLE_PARTITIONS, task_count
 from boxframe.sources.job_output import output_root
+from boxframe.sources.storage import file_exists, qualify
 from boxframe.sources.tables import SCHEMAS, table_path
 
 FILES_PER_BATCH = 1000
 
+# Streams that never drop late rows keep more state than fits on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+    """Stream the files of ``<data_dir>/<name>.parquet``. Spark takes a single file only if it is given as a pattern."""
+    path = table_path(qualify(spark, data_dir), name)
+    source = f"{path[:-1]}[{path[-1]}]" if file_exists(path) else path
+    return spark.readStream.options(**options).schema(SCHEMAS[name]).parquet(source)
+
 
 class StreamJob(ABC):
     """Keeps stored tables under ``output`` current with the files that land for its ``inputs``.
@@ -30,17 +45,11 @@ class StreamJob(ABC):
 
     def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH, **trigger: str | bool) -> StreamingQuery:
         """Go on from the job's checkpoint, reading ``<landing>/<input>.parquet``. ``trigger`` is passed to Spark."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        streams = [reader.schema(SCHEMAS[name]).parquet(table_path(landing, name)) for name in self.inputs]
+        session = self._own_session()
+        streams = [stream_table(session, landing, name, maxFilesPerTrigger=files_per_batch) for name in self.inputs]
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A stream copies the settings when it starts, and keeps one state store per shuffle partition from then on.
-        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, task_count(self.spark))
-        try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process everything that has landed so far, then stop."""
@@ -58,6 +67,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer as of the last batch."""
 
+    def _own_session(self) -> SparkSession:
+        """A copy of the session with the stream's settings. It keeps one state store per shuffle partition."""
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        settings = _STATE_ON_DISK | self.spark.conf.getAll | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        for name, value in settings.items() - inherited.items():
+            session.conf.set(name, value)
+        return session
+
 
 @contextmanager
 def reused(batch: DataFrame) -> Iterator[None]:

@@ -9,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from boxframe.operators.metrics import MEAN_AP_TAG
 from boxframe.plans import streams, streams_sql
+from boxframe.plans.catalog import all_jobs
+from boxframe.sources.tables import SCHEMAS
 from boxframe.streaming.intake import AnnotationPageStream, ImageIntakeStream
 from boxframe.streaming.logs import BestStepStream, LogSessionStream, ThresholdCountStream
 from boxframe.streaming.progress import RequestStartStream, TrainingStatusStream
 from tests.support.files import plain_header
-from tests.support.tables import arrow_table, assert_same_rows, load, run_sql
+from tests.support.tables import arrow_table, assert_same_rows, load, local, run_sql, write_tables
+from tests.test_jobs_against_sql import sql_of
 
 
 def land(landing, name, rows):
@@ -83,14 +86,23 @@ def test_a_backfill_can_be_run_again(spark, data_dir, output):
         assert_same_rows(streams.stream_image_intake(spark, data_dir, output), daily_counts(data_dir))
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
-    uploads, output = load(odd_dir, "image_files"), tmp_path / "output"
+@pytest.mark.parametrize("job", [job for name, job in all_jobs().items() if name.startswith("stream_")])
+def test_a_table_may_grow_file_by_file_between_calls(spark, odd_dir, tmp_path, output, job):
+    tables = {name: load(odd_dir, name) for name in SCHEMAS}
     for piece in range(4):
-        land(tmp_path, "image_files", uploads[piece::4])
-        if piece >= 2:
-            result = streams.stream_image_intake(spark, str(tmp_path), str(output))
-    assert_same_rows(result, daily_counts(odd_dir))
-    assert not (output / "landing").exists()
+        for name, rows in tables.items():
+            land(tmp_path / "growing", name, rows[piece::4])
+        landed = {name: [row for n, row in enumerate(rows) if n % 4 <= piece] for name, rows in tables.items()}
+        so_far = write_tables(tmp_path / f"after-{piece}", **landed)
+        expected = run_sql(so_far, sql_of(job))[1] if sql_of(job) else daily_counts(so_far)
+        assert_same_rows(job(spark, str(tmp_path / "growing"), output), expected)
+
+
+def test_a_single_file_comes_in_several_batches_and_the_session_is_left_alone(spark, odd_dir, output):
+    settings = spark.conf.getAll
+    streams.stream_image_intake(spark, odd_dir, output)
+    assert len(list(local(output).glob("checkpoint/commits/[0-9]*"))) == 3
+    assert spark.conf.getAll == settings
 
 
 def test_a_step_logged_again_can_lower_or_remove_a_runs_best(spark, tmp_path, output):
