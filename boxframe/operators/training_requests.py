@@ -13,6 +13,8 @@ TRAINING_KINDS = ("train", "retrain")
 BATCH_SIZE = 8
 DEFAULT_STEPS = 20_000
 DEFAULT_OPTIMIZATION = "high-accuracy"
+# The detector families, and the name of each one's block in a trainer config.
+ARCHITECTURES = {"faster_rcnn": "faster_rcnn", "ssd": "ssd", "ssd_mobilenet": "ssd"}
 
 _MODEL_NAME = """
     CASE WHEN train_method = 'edge' THEN 'ssd_mobilenet'
@@ -27,9 +29,8 @@ def latest_requests(requests: DataFrame, *kinds: str) -> DataFrame:
 
 
 def choose_model(requests: DataFrame) -> DataFrame:
-    """Add the ``model_name`` of the detector family that suits each request's options, and its ``architecture``."""
-    chosen = requests.withColumn("model_name", F.expr(_MODEL_NAME))
-    return chosen.withColumn("architecture", F.expr("if(model_name = 'ssd_mobilenet', 'ssd', model_name)"))
+    """Add the ``model_name`` of the detector family that suits each request's options."""
+    return requests.withColumn("model_name", F.expr(_MODEL_NAME))
 
 
 def resume_steps(requests: DataFrame, checkpoints: DataFrame) -> DataFrame:

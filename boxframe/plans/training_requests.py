@@ -1,16 +1,26 @@
 """Jobs that prepare requested training runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.functions import paths
 from boxframe.operators.lineage import chain_totals
 from boxframe.operators.screening import flag
+from boxframe.operators.skew import lookup
 from boxframe.operators.training_requests import BATCH_SIZE, resume_steps, training_settings
 from boxframe.sources.job_output import job_output
-from boxframe.sources.label_maps import export_label_map, label_map_file
+from boxframe.sources.label_maps import LABEL_MAP_NAME, export_label_map, label_map_file
 from boxframe.sources.tables import VERSION, read_table
-from boxframe.sources.trainer_configs import write_trainer_configs
+from boxframe.sources.trainer_configs import (
+    PRETRAINED_CHECKPOINT,
+    ModelFamily,
+    model_families,
+    read_configs,
+    write_configs,
+)
+from boxframe.workspace import materialize
 
 
 def prepare_training(
@@ -19,28 +29,28 @@ def prepare_training(
     output: str | None = None,
     batch_size: int = BATCH_SIZE,
     records_dir: str | None = None,
+    templates: str | None = None,
+    checkpoint: str = PRETRAINED_CHECKPOINT,
 ) -> DataFrame:
     """Write the ``settings``, trainer config and label map of every training request; report those that cannot resume.
 
-    Given the ``records`` folder of ``annotations_to_records``, the configs name each version's shards too.
+    Given the ``records`` folder of ``annotations_to_records``, the configs name each version's shards there, and
+    otherwise those in the run's own folder. ``templates`` and ``checkpoint`` are as in ``write_trainer_configs``.
     """
-    requests = read_table(spark, data_dir, "job_requests").where("kind = 'train'").drop("kind", "tf_url", "tflite_url")
-    tags = read_table(spark, data_dir, "version_tags")
-    settings = training_settings(
-        requests, tags, read_table(spark, data_dir, "annotated_files"), read_table(spark, data_dir, "run_checkpoints")
-    )
+    requests = read_table(spark, data_dir, "job_requests").where("kind = 'train'")
+    tags, settings = read_table(spark, data_dir, "version_tags"), _training_settings(spark, data_dir)
     with job_output(spark, output) as out:
         label_maps = out.path("label_maps")
         out.meanwhile(lambda: export_label_map(tags, requests, label_maps))
         extras = {
             "batch_size": F.lit(batch_size),
             "label_map_path": F.concat(F.lit(f"{label_maps}/"), label_map_file()),
-            "train_path": _shards_of_version(records_dir, "train"),
-            "val_path": _shards_of_version(records_dir, "val"),
+            "train_path": _shards("train", records_dir),
+            "eval_path": _shards("val", records_dir),
         }
         settings = out.table("settings", settings.withColumns(extras))
         out.report("no_checkpoint", settings.where(F.isnull("resume_step")).select("run_id", *VERSION, "prev_run_id"))
-        write_trainer_configs(settings.where(F.isnotnull("total_steps")), out.path("configs"))
+        write_configs(settings.dropna(subset="total_steps"), model_families(templates, checkpoint), out.path("configs"))
     return settings.select(
         "run_id", "model_name", "num_classes", "eval_count", "resume_step", "total_steps", "quantization_delay"
     )
@@ -49,7 +59,7 @@ def prepare_training(
 def prepare_retraining(
     spark: SparkSession, data_dir: str, output: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Write the ``settings`` and trainer config of each retraining request that can resume; set the others aside."""
+    """Write the ``settings`` of each retraining request that can resume; set the others aside."""
     requests = read_table(spark, data_dir, "job_requests").where("kind = 'retrain'")
     requests = requests.select("run_id", *VERSION, "prev_run_id", "num_steps")
     resumed = resume_steps(requests, read_table(spark, data_dir, "run_checkpoints"))
@@ -60,13 +70,53 @@ def prepare_retraining(
         no_step_target=F.isnull("total_steps"),
     )
     with job_output(spark, output) as out:
-        ready = out.quarantine("requests", screened).withColumn("batch_size", F.lit(batch_size))
-        write_trainer_configs(out.table("settings", ready), out.path("configs"))
+        out.table("settings", out.quarantine("requests", screened).withColumn("batch_size", F.lit(batch_size)))
     return resumed.selectExpr(
         "run_id", "prev_run_id", "last_step", "checkpoint_path", "total_steps", "total_steps IS NOT NULL AS ready"
     )
 
 
+def write_trainer_configs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    templates: str | None = None,
+    checkpoint: str = PRETRAINED_CHECKPOINT,
+    families: Mapping[str, ModelFamily] | None = None,
+) -> DataFrame:
+    """Write a complete config for every training and retraining request, and read its settings back from the file.
+
+    A training request fills in its family's template, ``<templates>/<family>.config``, and starts from ``checkpoint``
+    with ``{family}`` replaced. ``families`` may give both directly instead. A retraining request has the config of the
+    run that it continues, with a new step target. Requests that get no config are set aside.
+    """
+    requests = read_table(spark, data_dir, "job_requests")
+    fresh = materialize(_training_settings(spark, data_dir), "settings")
+    continued = resume_steps(requests.where("kind = 'retrain'"), read_table(spark, data_dir, "run_checkpoints"))
+    targets = fresh.select("run_id", "total_steps")
+    targets = materialize(continued.select(*targets.columns, "prev_run_id").unionByName(targets, True), "targets")
+    chains = chain_totals(targets, F.isnull("total_steps").cast("long")).withColumnRenamed("total", "n_without_target")
+    origins = fresh.selectExpr("run_id AS root_run_id", "model_name", "num_classes", "eval_count", "quantization_delay")
+    screened = flag(
+        lookup(targets.join(chains, "run_id"), origins, ["root_run_id"]),
+        no_step_target=F.isnull("total_steps"),
+        retrain_cycle=F.isnull("root_run_id"),
+        no_previous_config=F.isnull("model_name") | (F.col("n_without_target") > 0),
+    )
+    extras = {
+        "batch_size": F.lit(batch_size),
+        "label_map_path": F.format_string(f"%d/pipeline/{LABEL_MAP_NAME}", "root_run_id"),
+        "train_path": _shards("train", run="root_run_id"),
+        "eval_path": _shards("val", run="root_run_id"),
+    }
+    with job_output(spark, output) as out:
+        settings = out.quarantine("requests", materialize(screened, "requests")).withColumns(extras)
+        files = write_configs(settings, families or model_families(templates, checkpoint), out.path("configs"))
+    columns = "run_id fine_tune_checkpoint num_classes train_path eval_path label_map_path total_steps config_text"
+    return read_configs(files).select(*columns.split())
+
+
 def retrain_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every run back to the first one that it descends from, adding up the steps asked for along the way."""
     # Sums keep doubling around a cycle until it is recognized, so they are kept in a type that has room for that.
@@ -74,6 +124,14 @@ def retrain_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.selectExpr("run_id", "root_run_id", "depth", "try_cast(total AS BIGINT) AS chain_steps")
 
 
-def _shards_of_version(records_dir: str | None, split: str) -> Column:
-    pattern = paths.group_file(VERSION, paths.shard_pattern(F.lit(split)))
-    return F.concat(F.lit(records_dir).cast("string"), F.lit("/"), pattern)
+def _training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "job_requests").where("kind = 'train'").drop("kind", "tf_url", "tflite_url")
+    tables = (read_table(spark, data_dir, name) for name in ("version_tags", "annotated_files", "run_checkpoints"))
+    return training_settings(requests, *tables)
+
+
+def _shards(split: str, records_dir: str | None = None, run: str = "run_id") -> Column:
+    pattern = paths.shard_pattern(F.lit(split))
+    if records_dir is None:
+        return F.format_string("%d/records/%s", run, pattern)
+    return F.concat(F.lit(f"{records_dir}/"), paths.group_file(VERSION, pattern))

@@ -1,37 +1,102 @@
-"""Each run's settings in the protocol buffer text format, for the trainer to merge over its model's template."""
+"""Each run's complete trainer config: its model family's template, with the run's settings put in."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.functions.numbers import all_of
+from boxframe.formats.config_text import field_pattern, parse_config, render_config, with_field
 from boxframe.functions.paths import group_file
 from boxframe.functions.text import quoted
-from boxframe.sources.files import write_text_files
+from boxframe.operators.skew import distribute
+from boxframe.operators.training_requests import ARCHITECTURES
+from boxframe.sources.files import read_files, write_text_files
+from boxframe.sources.storage import open_file
 from boxframe.sources.tables import RUN
 
-CONFIG_NAME = "overrides.config"
-
-# The trainer's configuration fields, and the settings that fill each line.
-_LINES = {
-    "model { %s { num_classes: %d } }": ("architecture", "num_classes"),
-    "train_config { num_steps: %d batch_size: %d }": ("total_steps", "batch_size"),
-    "train_input_reader { label_map_path: %s }": ("label_map_path",),
-    "train_input_reader { tf_record_input_reader { input_path: %s } }": ("train_path",),
-    "eval_config { num_examples: %d num_visualizations: 1 }": ("eval_count",),
-    "eval_input_reader { label_map_path: %s tf_record_input_reader { input_path: %s } }": (
-        "label_map_path",
-        "val_path",
-    ),
-    "graph_rewriter { quantization { delay: %d weight_bits: 8 activation_bits: 8 } }": ("quantization_delay",),
+CONFIG_NAME = "pipeline.config"
+PRETRAINED_CHECKPOINT = "pretrained/{family}/ckpt-0"
+
+# The trainer's configuration fields, and the setting that fills each.
+_NUMBERS = {
+    "model.{architecture}.num_classes": "num_classes",
+    "train_config.batch_size": "batch_size",
+    "train_config.num_steps": "total_steps",
+    "eval_config.num_examples": "eval_count",
 }
+_TEXTS = {
+    "train_config.fine_tune_checkpoint": "fine_tune_checkpoint",
+    "train_input_reader.label_map_path": "label_map_path",
+    "train_input_reader.tf_record_input_reader.input_path": "train_path",
+    "eval_input_reader.label_map_path": "label_map_path",
+    "eval_input_reader.tf_record_input_reader.input_path": "eval_path",
+}
+_QUANTIZATION = "graph_rewriter.quantization"
+_QUANTIZED_BITS = 8
+
+# A stand-in that shows a template's shape. Real training needs the template that came with the starting checkpoint.
+_EXAMPLE_TEMPLATE = """
+model { ARCHITECTURE { num_classes: 1 image_resizer { fixed_shape_resizer { height: 512 width: 512 } } } }
+train_config { data_augmentation_options { random_horizontal_flip { } } }
+train_input_reader { tf_record_input_reader { input_path: "unset" } }
+eval_config { num_visualizations: 1 }
+eval_input_reader { shuffle: false tf_record_input_reader { input_path: "unset" } }
+"""
+
+
+class ModelFamily(NamedTuple):
+    template: str
+    checkpoint: str
+
+
+def model_families(templates: str | None = None, checkpoint: str = PRETRAINED_CHECKPOINT) -> dict[str, ModelFamily]:
+    """Each family's template, read from ``<templates>/<family>.config``, and its starting ``checkpoint``."""
+
+    def template(family: str) -> str:
+        if templates is None:
+            return _EXAMPLE_TEMPLATE.replace("ARCHITECTURE", ARCHITECTURES[family])
+        with open_file(f"{templates}/{family}.config") as stream:
+            return stream.read().decode()
+
+    return {family: ModelFamily(template(family), checkpoint.replace("{family}", family)) for family in ARCHITECTURES}
+
+
+def write_configs(settings: DataFrame, families: Mapping[str, ModelFamily], folder: str) -> DataFrame:
+    """Write one complete config for each run, and list the files.
+
+    Whatever paths and evaluation readers a template has, a config has just one of each. All its other fields stay.
+    """
+    texts = []
+    for name, family in families.items():
+        fields = {path.format(architecture=ARCHITECTURES[name]): F.col(setting) for path, setting in _NUMBERS.items()}
+        values = {setting: F.col(setting) for setting in _TEXTS.values()} | {"fine_tune_checkpoint": F.lit(family.checkpoint)}
+        fields |= {path: quoted(values[setting]) for path, setting in _TEXTS.items()}
+        quantization = {f"{_QUANTIZATION}.{kind}_bits": F.lit(_QUANTIZED_BITS) for kind in ("weight", "activation")}
+        quantized = _filled(family.template, fields | quantization | {f"{_QUANTIZATION}.delay": F.col("quantization_delay")})
+        text = F.when(F.isnull("quantization_delay"), _filled(family.template, fields)).otherwise(quantized)
+        texts.append(F.when(F.col("model_name") == name, text))
+    text = F.coalesce(*texts, F.raise_error(F.concat(F.lit("There is no template for "), "model_name")))
+    return write_text_files(settings, folder, group_file(RUN, F.lit(CONFIG_NAME)), text, keep=RUN)
+
+
+def read_configs(files: DataFrame) -> DataFrame:
+    """Read listed configs back: their ``config_text``, and the settings that stand in it."""
+    texts = read_files(distribute(files, "path"), lambda stream: [(stream.read().decode(),)], "config_text STRING")
+
+    def value(path: str) -> Column:
+        return F.regexp_extract("config_text", field_pattern(path.format(architecture=r"\w+").split(".")), 1)
 
+    def unquoted(text: Column) -> Column:
+        options = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
+        return F.from_json(F.format_string("[%s]", text), "ARRAY<STRING>", options)[0]
 
-def write_trainer_configs(settings: DataFrame, folder: str) -> DataFrame:
-    """Write one file per run with the lines whose settings it has, and list the files."""
+    numbers = {setting: value(path).cast("long") for path, setting in _NUMBERS.items()}
+    return texts.withColumns(numbers | {setting: unquoted(value(path)) for path, setting in _TEXTS.items()})
 
-    def line(template: str, names: tuple[str, ...]) -> Column:
-        values = [quoted(F.col(name)) if name.endswith("_path") else F.col(name) for name in names]
-        return F.when(all_of(map(F.isnotnull, names)), F.format_string(f"{template}\n", *values))
 
-    lines = [line(template, names) for template, names in _LINES.items() if set(names) <= set(settings.columns)]
-    return write_text_files(settings, folder, group_file(RUN, F.lit(CONFIG_NAME)), F.concat_ws("", *lines), keep=RUN)
+def _filled(template: str, fields: Mapping[str, Column]) -> Column:
+    config = parse_config(template.replace("%", "%%"))
+    for number, path in enumerate(fields, 1):
+        config = with_field(config, path.split("."), f"%{number}$s")
+    return F.format_string(render_config(config), *fields.values())

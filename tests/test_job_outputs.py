@@ -4,15 +4,24 @@ import glob
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxframe.operators.box_table import screen_incomplete
 from boxframe.operators.screening import accepted
-from boxframe.plans import annotations, box_table, record_builds, server_pages, training_logs, training_requests
+from boxframe.plans import (
+    annotations,
+    box_table,
+    manifest_files,
+    record_builds,
+    server_pages,
+    training_logs,
+    training_requests,
+)
 from boxframe.sources.tables import read_table
 from tests.support.files import csv_rows
 from tests.support.manifests import HEADER, extent, tagged_files
-from tests.support.tables import assert_same_rows, edition, load, local, written
+from tests.support.tables import assert_same_rows, edition, load, local, write_tables, written
 
 
 def test_the_manifest_holds_ordered_typed_boxes(spark, odd_dir, output):
@@ -93,9 +102,10 @@ def test_trainer_configs_name_the_shards_that_were_built(spark, odd_dir, tmp_pat
     assert configs.keys() == {row.run_id for row in ready}
     for row in ready:
         config, architecture = configs[row.run_id], row.model_name.removesuffix("_mobilenet")
-        assert config.startswith(f"model {{ {architecture} {{ num_classes: {row.num_classes} }} }}\n")
-        assert f"num_steps: {row.total_steps} batch_size: 8" in config
-        assert (f"delay: {row.quantization_delay} " in config) == (row.quantization_delay is not None)
+        assert config.startswith(f"model {{\n  {architecture} {{\n    num_classes: {row.num_classes}\n")
+        assert f"batch_size: 8\n  num_steps: {row.total_steps}\n" in config
+        assert (f"delay: {row.quantization_delay}\n" in config) == (row.quantization_delay is not None)
+        assert config.count(f'label_map_path: "{row.label_map_path}"') == 2
         n_found = [len(glob.glob(pattern)) for pattern in re.findall('input_path: "(.+?)"', config)]
         assert n_found == ([1, 1] if row.namespace == "a/b c%20=*" else [0, 0])
 
@@ -105,12 +115,33 @@ def test_only_ready_retraining_requests_get_settings(spark, odd_dir, output):
     for name, ready in (("settings", True), ("quarantine/requests", False)):
         expected = {row.run_id for row in rows if row.ready == ready}
         assert {row.run_id for row in written(spark, output, name)} == expected
-    assert {row.run_id: local(row.path).read_text() for row in written(spark, output, "configs/index")} == {
-        row.run_id: f"train_config {{ num_steps: {row.total_steps} batch_size: 8 }}\n" for row in rows if row.ready
-    }
 
 
 def test_step_metrics_are_stored_as_maps(spark, odd_dir, output):
     rows = training_logs.merge_step_metrics(spark, odd_dir, output).drop("n_logged")
     stored = written(spark, output, "step_metrics")
     assert_same_rows(rows, [(row.run_id, row.step, *entry) for row in stored for entry in row.metrics.items()])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        record_builds.annotations_to_records,
+        record_builds.box_table_to_records,
+        record_builds.split_files_to_records,
+        server_pages.extract_manifest_pages,
+        manifest_files.split_manifest_files,
+    ],
+)
+def test_a_rerun_adds_nothing_anywhere_under_the_output(spark, odd_dir, output, job):
+    rows = job(spark, odd_dir, output).collect()
+    files = sorted(local(output).rglob("*"))
+    assert_same_rows(job(spark, odd_dir, output), rows)
+    assert sorted(local(output).rglob("*")) == files
+
+
+def test_a_rerun_on_changed_input_builds_anew(spark, odd_dir, tmp_path, output):
+    files = load(odd_dir, "job_files")
+    for run_id in (1, 2):
+        tables = write_tables(tmp_path / "tables", job_files=[row for row in files if row["run_id"] == run_id])
+        assert {row.run_id for row in manifest_files.split_manifest_files(spark, tables, output).collect()} == {run_id}
