@@ -32,8 +32,9 @@ def group_near_duplicates(
 
     Documents with equal sets are first reduced to one. The members of each MinHash bucket are then compared with
     the bucket's hub only, so there are no more candidates than members. Where that leaves a bucket in several
-    groups, its other pairs are screened in tiles of ``part_rows`` by a bound that loses no link. Every link is
-    confirmed on the full texts, and a pair right at the threshold is missed with a chance of ``miss_rate``.
+    groups, the members with too much text of their own leave it, and its other pairs are screened in tiles of
+    ``part_rows``. Neither step can lose a link. Every link is confirmed on the full texts, and a pair right at the
+    threshold is missed with a chance of ``miss_rate``.
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or blank text has none and links to nothing.
     Long texts count whole. Rows without an id are left out. Rows that share an id are one document, which links
@@ -52,7 +53,9 @@ def group_near_duplicates(
     spokes = stars.where("id != hub").selectExpr("id", "hub AS other").distinct()
     components = connected_components(copies.drop("digest").union(_confirm(spokes, texts, limit, shingle_words)))
 
-    leftovers = materialize(_leftover_pairs(stars, sets, components, limit, part_rows), "pairs")
+    divided = _divided_buckets(_spokes_by_component(stars, components))
+    divided = _without_loners(divided, sets, texts, limit, shingle_words, crowd=part_rows // 8)
+    leftovers = materialize(_leftover_pairs(divided, sets, limit, part_rows), "pairs")
     if leftovers.count():
         components = connected_components(components.union(_confirm(leftovers, texts, limit, shingle_words)))
 
@@ -70,10 +73,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return top_k(docs, 1, ["doc_id"], [F.desc("text")], place).drop(place).join(kept, "doc_id", "left_semi")
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    words = spaced_words(texts)
+    return [minhash.shingle_set(hashes, width) for hashes in words.by_text(hash_words(words.values))]
+
+
 def _sketch(docs: DataFrame, hasher: minhash.OnePermutationHasher, width: int) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Iterator:
-        words = spaced_words(batch["text"])
-        sets = [minhash.shingle_set(hashes, width) for hashes in words.by_text(hash_words(words.values))]
+        sets = _shingle_sets(batch["text"], width)
         yield batch["id"]
         for describe in (len, xxhash.xxh3_128_digest, hasher.buckets, minhash.parity_bitmap):
             yield [describe(shingles) for shingles in sets]
@@ -93,7 +100,8 @@ def _stars(sets: DataFrame) -> DataFrame:
     of them link even if they are too far from one another.
     """
     members = sets.select("id", F.explode("buckets").alias("bucket"))
-    shared = materialize(lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner"), "buckets")
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    shared = materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
     ranked = shared.join(shared.groupBy("id").agg(F.sum("count").alias("company")), "id")
     hubs = ranked.groupBy("bucket").agg(F.min_by("id", F.struct(-F.col("company"), "id")).alias("hub"))
     return materialize(lookup(shared.drop("count"), hubs, ["bucket"]), "stars")
@@ -120,20 +128,58 @@ def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[place:] for place in range(min(width, len(words))))))
 
 
-def _leftover_pairs(
-    stars: DataFrame, sets: DataFrame, components: DataFrame, limit: Fraction, part_rows: int
-) -> DataFrame:
-    """The pairs that share a bucket but not yet a component, and that their sizes and bitmaps do not rule out."""
+def _spokes_by_component(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The members other than hubs, each with its ``component``. Those in their hub's are ``settled``."""
     spokes = with_component(stars.where("id != hub"), components, "id", "component")
-    spokes = with_component(spokes, components, "hub", "hub_component")
-    spokes = materialize(spokes.selectExpr("bucket", "id", "component", "component = hub_component AS settled"), "spokes")
+    spokes = with_component(spokes, components, "hub", "of_hub")
+    return materialize(spokes.selectExpr("bucket", "id", "component", "component = of_hub AS settled"), "spokes")
+
+
+def _divided_buckets(spokes: DataFrame) -> DataFrame:
+    """The spokes of the buckets that hold several components, with each bucket's ``n_open`` and ``n_settled``."""
     buckets = spokes.groupBy("bucket").agg(
         F.count_if(~F.col("settled")).alias("n_open"),
         F.count_if("settled").alias("n_settled"),
         (F.min("component") < F.max("component")).alias("divided"),
     )
-    members = lookup(spokes, buckets.where("divided").drop("divided"), ["bucket"], "inner")
-    members = members.join(sets.select("id", "n_shingles", "bitmap"), "id")
+    return materialize(lookup(spokes, buckets.where("divided").drop("divided"), ["bucket"], "inner"), "divided")
+
+
+def _without_loners(
+    divided: DataFrame, sets: DataFrame, texts: DataFrame, limit: Fraction, width: int, crowd: int
+) -> DataFrame:
+    """Thin out the buckets with more than ``crowd`` open members, such as those that a common template fills.
+
+    A shingle that no other text in such a bucket has cannot be shared. A member leaves if the rest would fall short
+    even against the bucket's smallest set. This takes linear time, where screening all its pairs would not.
+    """
+    is_crowded = F.col("n_open") > crowd
+    crowded = divided.where(is_crowded)
+    if not crowded.count():
+        return divided
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        sets = _shingle_sets(batch["text"], width)
+        sizes = np.array([len(shingles) for shingles in sets])
+        return [np.repeat(batch["id"].to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)]
+
+    involved = texts.join(crowded, "id", "left_semi")
+    holders = map_texts(involved, list_shingles, "id BIGINT, size BIGINT, shingle BIGINT").groupBy("shingle")
+    holders = holders.agg(F.count("*").alias("n_holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+    shareable = holders.where("n_holders = 1").groupBy("id", "size").agg(F.expr("size - count(*)").alias("shareable"))
+    sized = crowded.join(sets.selectExpr("id", "n_shingles AS size"), "id")
+    smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    least_union = F.expr("size + greatest(smallest - shareable, 0)")
+    hopeless = F.col("shareable") * limit.denominator < least_union * limit.numerator
+    judged = lookup(sized.join(shareable, ["id", "size"], "left"), smallest, ["bucket"])
+    hopeful = judged.where(~hopeless.eqNullSafe(True))
+    spokes = divided.where(~is_crowded).drop("n_open", "n_settled")
+    return _divided_buckets(materialize(spokes.union(hopeful.select(*spokes.columns)), "spokes"))
+
+
+def _leftover_pairs(divided: DataFrame, sets: DataFrame, limit: Fraction, part_rows: int) -> DataFrame:
+    """The pairs that share a bucket but not yet a component, and that their sizes and bitmaps do not rule out."""
+    members = divided.join(sets.select("id", "n_shingles", "bitmap"), "id")
 
     def screen(left: pa.RecordBatch, right: pa.RecordBatch, due: np.ndarray) -> list[np.ndarray]:
         sizes, other_sizes = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from boxframe.llm import minhash
+from boxframe.llm import minhash, near_duplicates
 from boxframe.llm.components import connected_components
 from boxframe.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, with_clashing_columns
@@ -37,6 +37,20 @@ def test_groups_equal_those_of_all_pairs_among_many_edited_copies(spark):
     assert_same_rows(group_near_duplicates(documents(spark, rows), 0.85, part_rows=16), all_pairs_result(rows, 85))
 
 
+def test_pages_of_one_template_are_not_paired_but_copies_among_them_are_found(spark, monkeypatch):
+    template, screened = prose(0, 100), []
+    texts = [f"{template} {prose(n + 1, 20)}" for n in range(400)]
+    rows = list(enumerate([*texts, *(edited(text, 119) for text in texts[:10])]))
+
+    def counting(members, *arguments, compare=near_duplicates.compare_in_tiles):
+        screened.extend(members.select("id").distinct().collect())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", counting)
+    assert_same_rows(group_near_duplicates(documents(spark, rows), part_rows=8), all_pairs_result(rows, 80))
+    assert len(screened) <= 20
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = prose(0, 24).split(), prose(1, 300_000)
     texts = [None, None, "", " \t\n", "a b", "A\x0bB ", "a b c", "É", "é", "a\xa0b", "x " * 50_000, "x " * 5]
@@ -48,7 +62,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(0, 100)
-    rows = [(2, text, "en"), (2, text, "en"), (5, edited(text, 50), "de"), (7, None, None), (8, "a", "x"), (8, "b", "y")]
+    rows = [*[(2, text, "en")] * 2, (5, edited(text, 50), "de"), (7, None, None), (8, "a", "x"), (8, "b", "y")]
     docs = with_clashing_columns(documents(spark, [*rows, (None, "no id")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -83,7 +97,8 @@ def test_bitmaps_bound_the_difference_from_below_and_closely():
 def test_components_of_paths_stars_and_random_links(spark):
     draw = random.Random(0)
     shuffled = draw.sample(range(1000, 1200), 200)
-    links = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled), *((2999, leaf) for leaf in range(2000, 2999))]
+    links = [*itertools.pairwise(range(200)), *itertools.pairwise(shuffled)]
+    links += [(2999, leaf) for leaf in range(2000, 2999)]
     links += [(draw.randrange(300, 700), draw.randrange(300, 700)) for _ in range(250)]
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
