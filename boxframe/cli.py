@@ -3,32 +3,34 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from boxframe.plans.catalog import Job, all_jobs
 from boxframe.session import build_session
 from boxframe.sources.job_output import current_output
+from boxframe.workspace import temporary_tables
 
 _OPTION_TYPES = (str, int, float, bool)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, master, result, n_shown = (options.pop(name) for name in ("job", "master", "result", "show"))
     spark = build_session(master)
-    rows = job(spark, **options)
-    if result:
-        rows.write.parquet(result)
-    else:
-        rows.show(n_shown, truncate=60)
+    with temporary_tables():
+        rows = job(spark, **options)
+        if result:
+            rows.write.parquet(result)
+        else:
+            rows.show(n_shown, truncate=60)
     if options.get("output"):
         print("Output:", current_output(spark, options["output"]) or options["output"])
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("boxframe", description="Build detection datasets and evaluate training runs.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("boxframe", description="Prepare training data and evaluate training runs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

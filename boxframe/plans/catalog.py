@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,13 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
+    """The jobs of all modules in this package."""
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(info.name) for info in found]
+    return jobs_in(*(importlib.import_module(info.name) for info in found))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of these modules whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
         for module in modules

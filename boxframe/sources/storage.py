@@ -34,7 +34,7 @@ def qualify(spark: SparkSession, folder: str) -> str:
 
 def open_file(address: str, buffered: bool = True) -> NativeFile:
     """Open a file for reading from its start. The bytes come as stored, whatever the extension."""
-    system, path = _locate(address)
+    system, path = locate(address)
     return system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES if buffered else None)
 
 
@@ -44,7 +44,7 @@ def create_file(address: str) -> Iterator[NativeFile]:
 
     Every attempt writes its own hidden draft, so retried and speculative tasks cannot mix their bytes.
     """
-    system, path = _locate(address)
+    system, path = locate(address)
     folder = posixpath.dirname(path)
     draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}"
     system.create_dir(folder)
@@ -59,30 +59,31 @@ def create_file(address: str) -> Iterator[NativeFile]:
 
 
 def file_size(address: str) -> int:
-    system, path = _locate(address)
+    system, path = locate(address)
     return system.get_file_info(path).size
 
 
 def file_exists(address: str) -> bool:
-    system, path = _locate(address)
+    system, path = locate(address)
     return system.get_file_info(path).is_file
 
 
 def list_names(folder: str) -> list[str]:
     """The names directly inside a folder, sorted and without hidden ones. A missing folder has none."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     return sorted(entry.base_name for entry in entries if not entry.base_name.startswith("."))
 
 
 def list_entries(folder: str, recursive: bool) -> list[tuple[str, int | None]]:
     """The address and size of everything in a folder, even if hidden or empty, but no drafts. Folders have no size."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
-    return [(folder + entry.path[len(path) :], entry.size) for entry in entries if not entry.base_name.startswith(_DRAFT)]
+    finished = (entry for entry in entries if not entry.base_name.startswith(_DRAFT))
+    return [(folder + entry.path[len(path) :], entry.size) for entry in finished]
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
+def locate(address: str) -> tuple[fs.FileSystem, str]:
     """Split an address by hand: a URI parser would decode the '%' and '+' that object keys may hold."""
     parts = _ADDRESS.fullmatch(address)
     if parts is None:

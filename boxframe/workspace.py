@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.session import is_local
-from boxframe.sources.storage import qualify
+from boxframe.sources.storage import locate, qualify
+
+_MADE: ContextVar[list[str] | None] = ContextVar("intermediate tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,4 +39,21 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **opti
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that several later steps read."""
-    return store(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = store(rows, folder)
+    if (made := _MADE.get()) is not None:
+        made.append(folder)
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, at the end of the block, the tables that ``materialize`` made in it. Results must be written by then."""
+    token = _MADE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+        for folder in made:
+            system, path = locate(folder)
+            system.delete_dir(path)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from boxframe.operators.screening import fail_on_rejected, flag
 from boxframe.sources import editions
 from boxframe.sources.job_output import current_output, job_output
-from boxframe.sources.storage import create_file, list_names, qualify
+from boxframe.sources.storage import create_file, file_exists, list_names, qualify
 from boxframe.sources.stored_tables import AppendTable, KeyedTable
 from boxframe.tasks import OUTPUT_BATCH_BYTES, flat_map, python_rows
-from boxframe.workspace import materialize, shared_folder
+from boxframe.workspace import materialize, shared_folder, temporary_tables
 from tests.support.tables import assert_same_rows, written
 
 
@@ -59,6 +59,15 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3), "x").inputFiles())
 
 
+def test_only_the_intermediate_tables_of_a_block_are_deleted_after_it(spark, output):
+    earlier = materialize(spark.range(3), "x")
+    with temporary_tables(), job_output(spark, output) as out:
+        inside = materialize(earlier, "x")
+        result = out.table("result", inside)
+    assert not any(map(file_exists, inside.inputFiles()))
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
