@@ -17,11 +17,11 @@ from boxframe.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or no clear language, by a model learned from their ``lang``.
+    """Drop the documents that have no letters or no clear language.
 
-    If no document that may be learned from has a language, no language can be told and all go.
+    The model is learned from the ``documents`` table. If none of its rows has a language, none can be told and all go.
     """
-    return keep_identified(docs, fit_language_model(docs.where(~held_out())))
+    return keep_identified(docs, fit_language_model(read_table(spark, sf_dir, "documents").where(~held_out())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
