@@ -42,8 +42,9 @@ class CapFilters:
 
     def decode(self, units: np.ndarray) -> list[np.ndarray]:
         """The ascending numbers of all the filters that each unit vector passes."""
-        rows, filters = (np.concatenate(found) for found in zip(*(self._decode(units, n) for n in range(len(self.codes)))))
-        return np.split(filters[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=len(units)))[:-1])
+        rows, filters = np.hstack([self._decode(units, code) for code in range(len(self.codes))])
+        ends = np.cumsum(np.bincount(rows, minlength=len(units)))
+        return np.split(filters[np.argsort(rows, kind="stable")], ends[:-1])
 
     def sketch(self, units: np.ndarray) -> list[bytes]:
         """The side of random planes that each vector is on. Close vectors differ in at most ``sketch_radius`` bits."""

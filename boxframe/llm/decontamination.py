@@ -108,7 +108,7 @@ def _keyed(fingerprints: DataFrame, keys: Column) -> DataFrame:
 
 def _index(items: DataFrame, radius: int) -> DataFrame:
     """File each item's windows of the largest size that fits it, and of the size below, which edits spoil less."""
-    spans = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(size + STRIDES[size] - 1).alias("span")) for size in STRIDES))
+    spans = F.array(*(F.expr(f"struct({size} AS size, {size + STRIDES[size] - 1} AS span)") for size in STRIDES))
     fitting = F.reverse(F.filter(spans, lambda window: window["span"] <= F.col("n_words"))["size"])
     sizes = F.filter(fitting, lambda size, place: (place == 0) | ((place == 1) & (size >= _SMALLEST_EXTRA_SIZE)))
     sized = items.select("item", "n_words", _hashes(F.col("words")).alias("hashes"), F.explode(sizes).alias("size"))
@@ -134,7 +134,8 @@ def _score(candidates: DataFrame, docs: DataFrame, items: DataFrame, shingle_wor
     """Weights are whole thousandths of an inverse item frequency, so that their sums do not depend on order."""
     shingles = _shingles(items, shingle_words)
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
-    weighted = materialize(lookup(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"]), "weights")
+    weights = shingles.groupBy("shingle").agg(rarity.alias("weight"))
+    weighted = materialize(lookup(shingles, weights, ["shingle"]), "weights")
     totals = weighted.groupBy("item", "item_id").agg(F.sum("weight").alias("total"))
 
     suspects = semi_join(docs, candidates, ["row_key"]).distinct().select("doc_id", "row_key", _words().alias("words"))

@@ -41,7 +41,8 @@ class LanguageModel(NamedTuple):
         words = letter_words(texts)
         distinct = words.values.dictionary_encode()
         lattice, codes, owners = Lattice(distinct.dictionary, self.trie), distinct.indices.to_numpy(), words.owners
-        by_language = [np.bincount(owners, lattice.log_likelihoods(row)[codes], len(texts)) for row in self.probabilities]
+        by_word = (lattice.log_likelihoods(row)[codes] for row in self.probabilities)
+        by_language = [np.bincount(owners, likelihoods, len(texts)) for likelihoods in by_word]
         joint = np.column_stack(by_language) + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)

@@ -25,7 +25,7 @@ class PieceTrie:
         self._edges = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For the lengths 1, 2 and so on: the ``starts`` where a piece that long fits before the end, and the piece."""
         nodes = np.full(len(starts), -1)
         for length in itertools.count(1):

@@ -99,7 +99,7 @@ def pack_into_buckets(
 
 
 def collate_batches(sequences: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """A row per batch of ``pack_into_buckets``: ``doc_ids``, ``lengths`` and the padded matrix ``tokens``, row by row."""
+    """A row per batch of packed sequences: ``doc_ids``, ``lengths`` and the padded matrix ``tokens``, row by row."""
     padding = np.array(tokenizer.end_of_text, tokenizer.dtype).tobytes()
     padded = F.rpad("tokens", (F.col("padded_length") * len(padding)).cast("int"), F.lit(padding))
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("tokens"))))

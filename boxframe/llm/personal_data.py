@@ -23,6 +23,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX = string.ascii_lowercase + string.digits + "._%+-"
 _AFTER_CUE = r"(?<![a-z])[a-z]+(?: security)?(?: (?:number|no|nr))?[ .:#=]{1,4}"
+_IBAN = r"([a-z]{2}[0-9]{2}(?:[a-z0-9]{11,30}| [a-z0-9]{4}(?: (?=[a-z]*[0-9])[a-z0-9]{1,4}){2,7}))\b"
 _IBAN_LENGTHS = range(15, 35)
 
 
@@ -102,12 +103,7 @@ _PARSERS = (
         _is_ipv6,
         lead=string.hexdigits + ":",
     ),
-    _Parser(
-        "iban",
-        ["iban"],
-        re.compile(_AFTER_CUE + r"([a-z]{2}[0-9]{2}(?:[a-z0-9]{11,30}| [a-z0-9]{4}(?: (?=[a-z]*[0-9])[a-z0-9]{1,4}){2,7}))\b"),
-        _is_iban,
-    ),
+    _Parser("iban", ["iban"], re.compile(_AFTER_CUE + _IBAN), _is_iban),
     _Parser("account", ["account", "acct", "konto"], re.compile(_AFTER_CUE + r"([0-9][0-9-]*+)"), _has_digits(6, 20)),
     _Parser(
         "national_id",

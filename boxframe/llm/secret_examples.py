@@ -47,7 +47,8 @@ class _Examples:
         before, after = self._prose() + self._pick(" ", "\n") + before, after + self._pick(" ", "\n") + self._prose()
         if self._random.random() < 0.1:
             before, value, after = before.upper(), value.upper(), after.upper()
-        path = self._pick(*OTHER_PATHS * 4, *(SETTINGS_PATHS if is_secret else HARMLESS_PATHS), *SETTINGS_PATHS, *HARMLESS_PATHS)
+        likelier_paths = SETTINGS_PATHS if is_secret else HARMLESS_PATHS
+        path = self._pick(*OTHER_PATHS * 4, *SETTINGS_PATHS, *HARMLESS_PATHS, *likelier_paths)
         return {"before": before, "value": value, "after": after, "path": path, "is_secret": is_secret}
 
     def _secret(self) -> tuple[str, str]:

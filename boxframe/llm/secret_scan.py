@@ -48,18 +48,24 @@ def fit_secret_model(
     def describe(*finding: str) -> Iterator[tuple]:
         yield (features(*finding),)
 
+    sample = training_sample(labelled, findings_per_label, by="is_secret")
     # The forest draws its bootstrap samples by partition and place, so only one fixed order gives one fixed model.
-    sample = training_sample(labelled, findings_per_label, by="is_secret").coalesce(1).sortWithinPartitions(*labelled.columns)
-    examples = materialize(flat_map(sample, describe, FINDING_COLUMNS, "features ARRAY<DOUBLE>", ["is_secret"]), "examples")
-    if examples.select("is_secret").distinct().count() < 2:
+    ordered = sample.coalesce(1).sortWithinPartitions(*sample.columns)
+    described = flat_map(ordered, describe, FINDING_COLUMNS, "features ARRAY<DOUBLE>", keep=["is_secret"])
+    examples = materialize(described.selectExpr("features", "int(is_secret) AS label"), "examples")
+    if examples.select("label").distinct().count() < 2:
         raise ValueError("The findings must include both secrets and false alarms")
-    training = examples.select(array_to_vector("features").alias("features"), F.col("is_secret").cast("int").alias("label"))
+    training = examples.withColumn("features", array_to_vector("features"))
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
     return SecretModel(features, forest.fit(training))
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, path: str | None = "source", min_probability: float = 0.5, name: str = "secrets"
+    docs: DataFrame,
+    model: SecretModel,
+    path: str | None = "source",
+    min_probability: float = 0.5,
+    name: str = "secrets",
 ) -> DataFrame:
     """Add ``name``: the ``start``, ``end``, ``rule`` and ``probability`` of each secret in ``text``, in order.
 
@@ -72,7 +78,8 @@ def find_secrets(
     origin = whole_text(path) if path else F.lit("")
     key = F.xxhash64("text", origin)
     judged = model.forest.transform(_candidates(docs, key, origin, model.features))
-    secrets = judged.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= min_probability)
+    judged = judged.withColumn("probability", vector_to_array("probability")[1])
+    secrets = judged.where(F.col("probability") >= min_probability)
     listed = F.sort_array(F.collect_set(F.struct("start", "end", "rule", "probability"))).alias(name)
     found = attach(docs, key, materialize(secrets.groupBy("row_key").agg(listed), "secrets"))
     return found.withColumn(name, F.coalesce(name, F.array()))

@@ -31,7 +31,8 @@ def with_fingerprint(windows: DataFrame, max_words: int) -> DataFrame:
         votes = {f"vote_{place}": _vote(place) for place in unread[:_VOTES_PER_LEVEL]}
         terms[0] += votes
         unread = unread[_VOTES_PER_LEVEL:]
-        columns = [*others, *["window"] * bool(unread), *(f"{value} AS {name}" for name, value in (level | votes).items())]
+        carried = [*others, "window"] if unread else others
+        columns = [*carried, *(f"{value} AS {name}" for name, value in (level | votes).items())]
         # A generator begins a new Java method. In a single one, the tree would be too long for the JVM to compile.
         windows = windows.selectExpr(*columns, "explode(array(0))")
     return windows.selectExpr(*others, f"{' | '.join(terms[top])} AS fingerprint")

@@ -47,7 +47,8 @@ def group_similar_vectors(
     given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.when(is_finite & F.exists("vector", lambda value: value != 0), F.col("vector"))
-    rows = materialize(latest(given.dropna(subset="vec_id"), ["vec_id"], ["vector"]).withColumn("vector", usable), "rows")
+    one_per_id = latest(given.dropna(subset="vec_id"), ["vec_id"], ["vector"])
+    rows = materialize(one_per_id.withColumn("vector", usable), "rows")
 
     n_vectors, dimensions = rows.agg(F.count("vector"), F.max(F.array_size("vector"))).first()
     filters = CapFilters(dimensions or 1, bucket_rows / max(n_vectors, 1), threshold, miss_rate, seed)

@@ -99,7 +99,8 @@ def _fit_classifier(sample: DataFrame, voters: Sequence[Voter], label_model: Lab
         return [batch["draw"], label_model.posterior(votes), *lists]
 
     drawn = sample.withColumn("draw", F.xxhash64("text"))
-    table = map_texts(drawn, describe, "draw BIGINT, posterior DOUBLE, columns ARRAY<INT>, values ARRAY<FLOAT>").toArrow()
+    outputs = "draw BIGINT, posterior DOUBLE, columns ARRAY<INT>, values ARRAY<FLOAT>"
+    table = map_texts(drawn, describe, outputs).toArrow()
     _, posteriors, columns, values = (column.combine_chunks() for column in table.sort_by("draw").columns)
     start = np.zeros(_n_dense(voters) + WORD_BUCKETS)
     start[0] = _PRIOR_LOG_ODDS

@@ -37,7 +37,7 @@ DENSE = 1 / 400
 # Common abusive words. Lexicons learned from labels add what is particular to a corpus.
 INSULTS = """clown clowns coward cretin dimwit disgusting dumb fool fools idiot idiot* imbecile jerk loser losers moron
     moron* pathetic scum scumbag stupid trash ugly worthless""".split()
-PROFANITY = "arsehole asshole bastard bitch bitch* bullshit crap cunt damn dickhead fuck fuck* shit shit* wanker".split()
+PROFANITY = "asshole bastard bitch bitch* bullshit crap cunt damn dickhead fuck fuck* shit shit* wanker".split()
 VIOLENCE = "behead exterminate kill lynch lynch* murder slaughter stab strangle torture".split()
 DEHUMANISING = "cockroaches degenerates filth parasites savages subhuman subhumans vermin".split()
 FOREIGN_INSULTS = """abruti arschloch cabrón connard crétin dummkopf estúpida estúpido gilipollas imbécil imbécile merde
@@ -51,7 +51,7 @@ BUILT_IN_VOTERS = (
     LexiconVoter("violence", VIOLENCE, DENSE),
     LexiconVoter("dehumanising", DEHUMANISING),
     LexiconVoter("foreign insults", FOREIGN_INSULTS),
-    PatternVoter("name calling", r"(?i)\byou(?:'re| are)? (?:such an? |an? |so )?(?:idiot|moron|stupid|loser|pathetic)"),
+    PatternVoter("attack", r"(?i)\byou(?:'re| are)? (?:such an? |an? |so )?(?:idiot|moron|stupid|loser|pathetic)"),
     PatternVoter("threat", r"(?i)\b(?:(?:kill|hurt|destroy) you(?:rself)?|shut up|go to hell|drop dead)\b"),
     PatternVoter("masked swearing", r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]+t|b[*#@!1]+t?ch|a[$*]{2}hole)"),
     PatternVoter("shouting", r"(?:[A-Z]{3,} +){3,}[A-Z]{2,}!"),
@@ -73,7 +73,8 @@ class Terms:
 
     def counts(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which text holds which of ``terms``, and in how many different words."""
-        owners, codes = np.divmod(sorted_distinct(self.owners * len(self.vocabulary) + self.codes), len(self.vocabulary))
+        n_codes = len(self.vocabulary)
+        owners, codes = np.divmod(sorted_distinct(self.owners * n_codes + self.codes), n_codes)
         numbers = self._numbers(terms)[:, codes]
         cells, counts = np.unique((owners * len(terms) + numbers)[numbers >= 0], return_counts=True)
         return *np.divmod(cells, len(terms)), counts

@@ -53,8 +53,8 @@ def write_warc(
     Every file is written under a temporary name and renamed when whole, so tasks can be retried. The manifest comes
     last and commits the archives. A folder that already has one is refused, and one without can be written again.
 
-    A null html is an empty payload, and a null or empty URL becomes ``about:blank``. A record larger than the limit gets
-    a file to itself. Repeated rows give repeated records, and all rows that tie for the largest id are responses.
+    A null html is an empty payload, and a null or empty URL becomes ``about:blank``. A record larger than the limit
+    gets a file to itself. Repeated rows give repeated records, and all rows that tie for the largest id are responses.
     A null id is smaller than any other. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = pages.sparkSession
@@ -62,9 +62,8 @@ def write_warc(
     if file_exists(f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds committed archives")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest")
-    )
+    pages = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     catalog = materialize(pages.select("page_id", "url", "digest", F.length("payload").alias("n_bytes")), "pages")
 
     cuts = _range_cuts(catalog, range_bytes, min_ranges)
@@ -81,7 +80,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses and revisits in the committed archives of ``folder``, streamed and checked against their digests."""
+    """The responses and revisits in the committed archives of ``folder``, each checked against its digests."""
 
     def parse(stream: BinaryIO) -> Iterator[tuple]:
         for headers, payload in warc_records.read_records(stream):
@@ -117,7 +116,8 @@ def _range_cuts(catalog: DataFrame, range_bytes: int, min_ranges: int) -> list[t
     n_sampled = _SAMPLED_PER_RANGE * min(max(min_ranges, math.ceil(total / range_bytes)), MAX_RANGES)
     draw = F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 52)) / (1 << 52)
     sampled = catalog.where(draw < weight * (n_sampled / total))
-    keys = sampled.select(F.substring(F.col("url").cast("binary"), 1, _SAMPLED_URL_BYTES), "page_id").distinct().collect()
+    url_start = F.substring(F.col("url").cast("binary"), 1, _SAMPLED_URL_BYTES)
+    keys = sampled.select(url_start, "page_id").distinct().collect()
     return sorted(_sort_key(bytes(url), page_id) for url, page_id in keys)[_SAMPLED_PER_RANGE::_SAMPLED_PER_RANGE]
 
 
@@ -141,7 +141,8 @@ def _write_ranges(ordered: DataFrame, folder: str, date: str, max_file_bytes: in
         for number in itertools.count():
             name = f"pages-{range_number:05d}-{number:05d}.warc.gz"
             info = warc_records.info_record(name, date)
-            entry, checksum = {"name": name, "n_records": 0, "n_bytes": len(info), "first_url": url}, hashlib.sha256(info)
+            entry = {"name": name, "n_records": 0, "n_bytes": len(info), "first_url": url}
+            checksum = hashlib.sha256(info)
             with create_file(f"{folder}/{name}") as stream:
                 stream.write(info)
                 while member and (not entry["n_records"] or entry["n_bytes"] + len(member) <= max_file_bytes):
@@ -165,4 +166,5 @@ def _commit(files: DataFrame, folder: str) -> None:
     """Write the manifest, a line per archive. The row without a line makes sure that it exists."""
     lines = files.select("name", F.concat(F.to_json(F.struct("*")), F.lit("\n")).cast("binary").alias("line"))
     lines = lines.union(files.sparkSession.sql("SELECT NULL, NULL")).withColumn("file", F.lit(MANIFEST))
-    write_files(lines.repartition(1).sortWithinPartitions("name"), folder, lambda batch: batch["line"].to_pylist()).count()
+    in_order = lines.repartition(1).sortWithinPartitions("name")
+    write_files(in_order, folder, lambda batch: batch["line"].to_pylist()).count()

@@ -34,7 +34,8 @@ class Capture(NamedTuple):
 
 def info_record(file_name: str, date: str) -> bytes:
     headers = {"WARC-Filename": file_name, "Content-Type": "application/warc-fields"}
-    return _record("warcinfo", _record_id(file_name), date, headers, b"software: boxframe\r\nformat: WARC File Format 1.1\r\n")
+    fields = b"software: boxframe\r\nformat: WARC File Format 1.1\r\n"
+    return _record("warcinfo", _record_id(file_name), date, headers, fields)
 
 
 def page_record(page: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:

@@ -71,7 +71,8 @@ def test_items_of_every_size_are_found_as_by_trying_every_window(spark, max_broa
     ]
     expected = list(every_window_result(docs, items))
     assert {doc_id for doc_id, *_ in expected} == {*range(90), 100, 101, 102, 103}
-    found = find_contamination(documents(spark, docs), table(spark, "benchmark", items), max_broadcast_rows=max_broadcast_rows)
+    tables = documents(spark, docs), table(spark, "benchmark", items)
+    found = find_contamination(*tables, max_broadcast_rows=max_broadcast_rows)
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
@@ -81,14 +82,13 @@ def test_odd_rows_and_items(spark):
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "other"), (None, item), (5, prose(1, 20))]
     docs = with_clashing_columns(documents(spark, [*rows, (6, f"{prose(2, 200_000)} {item}")]))
     matches = find_contamination(docs, with_clashing_columns(benchmark))
-    clean, dirty = (False, [], 0.0), (True, [1, 2], 1.0)
-    assert_same_rows(
-        flag_contamination(docs, matches).select("doc_id", "contaminated", "item_ids", "similarity"),
-        [(1, *clean), (2, *clean), (3, *dirty), (3, *dirty), (3, *clean), (None, *dirty), (5, True, [], 1.0), (6, *dirty)],
-    )
+    clean = [(doc_id, False, [], 0.0) for doc_id in (1, 2, 3)]
+    contaminated = [*((doc_id, True, [1, 2], 1.0) for doc_id in (3, 3, None, 6)), (5, True, [], 1.0)]
+    flagged = flag_contamination(docs, matches)
+    assert_same_rows(flagged.select("doc_id", "contaminated", "item_ids", "similarity"), clean + contaminated)
     kept = drop_contaminated(docs, matches)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "similarity"), [(1, None, "mine"), (2, "", "mine"), (3, "other", "mine")])
+    assert_same_rows(kept.select("doc_id", "text", "similarity"), [(*rows[n], "mine") for n in (0, 1, 4)])
 
 
 def test_empty_tables_hold_no_contamination_and_no_python_runs(spark, monkeypatch):

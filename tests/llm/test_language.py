@@ -38,7 +38,8 @@ def test_the_lattice_sums_over_every_segmentation():
 
     lattice = Lattice(pa.array(words), trie)
     assert lattice.log_likelihoods(probabilities) == pytest.approx(np.log(totals))
-    assert lattice.expected_counts(probabilities, frequencies) == pytest.approx([counts[piece] for piece in trie.pieces])
+    by_piece = [counts[piece] for piece in trie.pieces]
+    assert lattice.expected_counts(probabilities, frequencies) == pytest.approx(by_piece)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):

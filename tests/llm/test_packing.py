@@ -40,7 +40,8 @@ def test_batches_hold_every_token_once_within_the_budget(spark, tokenizer):
         ids[row.doc_id] += np.frombuffer(row.tokens, tokenizer.dtype, row.n_tokens).tolist()
         batches[row.batch_id].append(row)
     assert all(tokens.pop() == tokenizer.end_of_text for tokens in ids.values())
-    assert [b"".join(tokenizer.pieces[n] for n in tokens).decode() for tokens in ids.values()] == [t or "" for t in texts]
+    restored = [b"".join(tokenizer.pieces[n] for n in tokens).decode() for tokens in ids.values()]
+    assert restored == [text or "" for text in texts]
 
     histogram = dict(sorted(Counter(row.n_tokens for row in rows).items()))
     boundaries = optimal_boundaries(list(histogram), list(histogram.values()), 5)

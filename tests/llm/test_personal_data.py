@@ -40,7 +40,8 @@ def searched(text):
 
 def test_anchor_expansion_finds_what_a_search_of_the_whole_text_finds(spark):
     draw = random.Random(0)
-    parts = [*"0129aZ..@@+- ()%_:\nİé😀K", "255", "256", "1.2.3.4", "007", "x.org", CARD, "+49 30 1234567", "iban ", "://"]
+    parts = [*"0129aZ..@@+- ()%_:\nİé😀K", "255", "256", "1.2.3.4", "007", "x.org"]
+    parts += [CARD, "+49 30 1234567", "iban ", "://"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(5000)]
     rows = find_personal_data(documents(spark, enumerate(texts))).collect()
     assert {span.kind for row in rows for span in row.personal_data} >= set(BASE_KINDS)

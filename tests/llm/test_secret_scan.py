@@ -55,7 +55,8 @@ def test_the_forest_is_accurate_on_findings_that_it_has_not_seen(spark, model):
 
 
 def test_reviewed_findings_teach_it_where_secrets_are_harmless(spark):
-    reviewed = [("token = ", made_up(n, 30), None, "tests/a.py" if n % 2 else "src/a.py", n % 2 == 0) for n in range(200)]
+    places = [("src/a.py", True), ("tests/a.py", False)]
+    reviewed = [("token = ", made_up(n, 30), None, *places[n % 2]) for n in range(200)]
     schema = "before STRING, value STRING, after STRING, path STRING, is_secret BOOLEAN"
     findings = spark.createDataFrame([*reviewed, (None,) * 5], schema)
     docs = documents(spark, [(1, f"token = {HEX}", None, "tests/b.py"), (2, f"token = {HEX}", None, "lib/b.py")])

@@ -59,7 +59,8 @@ def test_unknown_abuse_is_learned_and_held_out_labels_change_nothing(spark, tmp_
 
 def test_without_labels_the_classifier_reaches_beyond_its_voters_and_takes_odd_rows(spark):
     texts = [f"{sprinkled(n, ['idiot', 'moron'])} blorg shit" if n % 5 == 0 else prose(n, 80) for n in range(500)]
-    odd = [(600, None), (601, ""), (None, "..."), *[(602, "you idiot, shit")] * 2, (603, "blorg"), (604, prose(0, 300_000))]
+    odd = [(600, None), (601, ""), (None, "..."), *[(602, "you idiot, shit")] * 2]
+    odd += [(603, "blorg"), (604, prose(0, 300_000))]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd]))
     useless_labels = table(spark, "labels", [(None, 1, 1), (1, 1, None), (2, 1, 7), (9999, 1, 1)])
     scored = score_toxicity(docs, fit_toxicity_model(docs, useless_labels))

@@ -47,14 +47,16 @@ def test_archives_are_sorted_rolled_listed_and_the_same_however_pages_are_partit
 
 def test_odd_pages_and_revisits_survive_the_round_trip(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" + prose(0, 500_000)
-    responses = [(9, None, large), (9, None, large), (4, "", small), (5, "u", small), (6, "u", None), (7, "u", ""), (8, "u", long)]
+    responses = [(9, None, large), (9, None, large), (4, "", small), (5, "u", small)]
+    responses += [(6, "u", None), (7, "u", ""), (8, "u", long)]
     revisits = [(1, "a b\r\nWARC-Type: é", large), (2, "u", large), (2, "u", large), (None, "u", large)]
 
     def described(page, *record):
         payload = (page[2] or "").encode()
         return page[0], len(payload), hashlib.sha1(payload).hexdigest(), *record
 
-    expected = [*(described(page, "response", None) for page in responses), *(described(page, "revisit", 9) for page in revisits)]
+    expected = [described(page, "response", None) for page in responses]
+    expected += [described(page, "revisit", 9) for page in revisits]
     assert_same_rows(queries.warc_archives(spark, write_corpus(tmp_path, pages=responses + revisits)), expected)
 
 
