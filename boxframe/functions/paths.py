@@ -73,7 +73,8 @@ def partition_folder(by: Sequence[str]) -> Column:
     """The relative folder into which Spark's own writers put a row when they partition by these columns."""
 
     def escape(character: Column) -> Column:
-        return F.when(character.rlike(_ESCAPED_IN_FOLDERS), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+        escaped = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED_IN_FOLDERS), escaped).otherwise(character)
 
     def folder(column: str) -> Column:
         value = F.array_join(F.transform(F.split(F.col(column).cast("string"), ""), escape), "")

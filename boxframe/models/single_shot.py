@@ -118,4 +118,5 @@ def apply_networks(
             yield reason, *([None] * len(DETECTED) if reason else current.detect(as_pixels(raster)))
 
     outputs = ", ".join([f"{REASON} STRING", *(f"{name} ARRAY<{kind}>" for name, kind in DETECTED.items())])
-    return flat_map(decode_images(rows, max_pixels), apply, ["network", "raster", REASON], outputs, [*RUN, "step", "path"])
+    decoded = decode_images(rows, max_pixels)
+    return flat_map(decoded, apply, ["network", "raster", REASON], outputs, keep=[*RUN, "step", "path"])

@@ -58,7 +58,8 @@ def anchor_coverage(boxes: DataFrame, grids: AnchorGrids = AnchorGrids(), min_ov
         last = F.floor((high[axis] - needed + size[axis] / 2) / stride)
         return F.explode(F.sequence(F.greatest(first, F.lit(0)), F.least(last, last_cell)))
 
-    shaped = boxes.select(*box).distinct().select("*", F.inline(grids.shapes())).withColumn("best_iou", overlap(nearest))
+    shaped = boxes.select(*box).distinct().select("*", F.inline(grids.shapes()))
+    shaped = shaped.withColumn("best_iou", overlap(nearest))
     pairs = (
         shaped.where(F.col("best_iou") >= min_overlap)
         .withColumn("x", cells_in_reach("x", "y"))

@@ -89,7 +89,8 @@ def page_manifest(pages: DataFrame, tags: DataFrame) -> DataFrame:
 
     files = join_dictionaries(pages, tags).select("*", F.posexplode("files").alias("file_pos", "file"))
     boxes = F.coalesce(F.flatten(F.transform("file.tags", boxes_of)), F.array())
-    return _screened(files.select(*pages.drop("files").columns, "file_pos", "file.url", "file.name", boxes.alias("boxes")))
+    page = pages.drop("files").columns
+    return _screened(files.select(*page, "file_pos", "file.url", "file.name", boxes.alias("boxes")))
 
 
 def annotation_faults(files: DataFrame, tags: DataFrame) -> DataFrame:

@@ -105,7 +105,9 @@ def _take_turns(
     return np.concatenate([undecided[:0], *kept])
 
 
-def _halve(rows: np.ndarray, ranks: np.ndarray, groups: np.ndarray, boxes: np.ndarray, max_overlap: float) -> np.ndarray:
+def _halve(
+    rows: np.ndarray, ranks: np.ndarray, groups: np.ndarray, boxes: np.ndarray, max_overlap: float
+) -> np.ndarray:
     """The survivors of the better half of each group, and of those in the worse half that they leave alone."""
     if not len(rows):
         return rows
@@ -147,7 +149,8 @@ def _conflicts(rows: np.ndarray, others: np.ndarray, groups: np.ndarray, boxes:
     others, filed = others[np.argsort(filed)], np.sort(filed)
     found = np.zeros(len(rows), bool)
     wanted = np.concatenate(keys(rows, -0.5, 0.5))
-    seekers, at, end = np.arange(len(wanted)) % len(rows), *(np.searchsorted(filed, wanted, side) for side in ("left", "right"))
+    seekers = np.arange(len(wanted)) % len(rows)
+    at, end = (np.searchsorted(filed, wanted, side) for side in ("left", "right"))
     while (going := (at < end) & ~found[seekers]).any():
         seekers, at, end = seekers[going], at[going], end[going]
         one, other = rows[seekers], others[at]

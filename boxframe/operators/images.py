@@ -85,7 +85,8 @@ def boxed_images(boxes: DataFrame, image_files: DataFrame | None, fields: Sequen
 
 
 def _fetch_headers(paths: DataFrame) -> DataFrame:
-    heads = flat_map(paths, lambda path: [_fetch(path, HEAD_BYTES)], ["path"], "content BINARY, n_bytes BIGINT", ["path"])
+    outputs = "content BINARY, n_bytes BIGINT"
+    heads = flat_map(paths, lambda path: [_fetch(path, HEAD_BYTES)], ["path"], outputs, keep=["path"])
     probed = materialize(with_fields(heads, image_header()).drop("content"), "headers")
     undecided = F.isnull("format") & (F.zeroifnull("n_bytes") > HEAD_BYTES)
     whole = probe_images(attach_images(probed.where(undecided).select("path"))).drop("content")

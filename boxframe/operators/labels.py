@@ -16,8 +16,8 @@ def join_tag_ids(rows: DataFrame, tags: DataFrame) -> DataFrame:
 
 def join_dictionaries(rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Add ``classes``, the map from tag id to class id of each row's version. It suits rows that hold many tags."""
-    entries = F.collect_list(F.struct("tag_id", "label_id"))
-    dictionaries = _class_ids(tags).dropna(subset="tag_id").groupBy(*VERSION).agg(F.map_from_entries(entries).alias("classes"))
+    classes = F.map_from_entries(F.collect_list(F.struct("tag_id", "label_id"))).alias("classes")
+    dictionaries = _class_ids(tags).dropna(subset="tag_id").groupBy(*VERSION).agg(classes)
     return lookup(rows, dictionaries, VERSION)
 
 

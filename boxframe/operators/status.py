@@ -104,9 +104,10 @@ def status_documents(status: DataFrame) -> DataFrame:
     """Each version's entries as the JSON ``document`` that the annotation server takes, with a few of its values."""
     times = F.create_map(F.lit("startedAt"), iso_seconds("started_at"), F.lit("endedAt"), iso_seconds("ended_at"))
     entry = merge_maps(F.col("payload"), F.map_filter(times, lambda _, time: time.isNotNull()))
-    by_step = F.array_sort(F.collect_list(F.struct("step", "entry")), lambda a, b: F.when(a.step < b.step, -1).otherwise(1))
+    entries = F.collect_list(F.struct("step", "entry"))
+    by_step = F.map_from_entries(F.array_sort(entries, lambda a, b: F.when(a.step < b.step, -1).otherwise(1)))
     versions = status.withColumn("entry", entry).groupBy(*VERSION, "status")
-    document = F.struct("namespace", F.col("status").alias("trainingStatus"), F.map_from_entries(by_step).alias("trainingData"))
+    document = F.struct("namespace", F.col("status").alias("trainingStatus"), by_step.alias("trainingData"))
     return versions.agg(
         F.min("entry.startedAt").alias("first_started"),
         F.max("entry.endedAt").alias("last_ended"),

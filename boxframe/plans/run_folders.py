@@ -53,7 +53,8 @@ def _inspect(out: JobOutput, files: DataFrame, by: Sequence[str]) -> DataFrame:
     examples = tfrecords.read_examples(shards, tfrecords.features(xmins))
     examples = examples.withColumns({"n_records": was_read, "n_boxes": list_size(xmins)})
     scalars = F.array_compact("summary.value.simple_value")
-    events = read_events(logs).withColumns({"path": F.col("file"), "n_events": was_read, "n_scalars": list_size(scalars)})
+    events = read_events(logs).withColumnRenamed("file", "path")
+    events = events.withColumns({"n_events": was_read, "n_scalars": list_size(scalars)})
     totals = [*(F.zeroifnull(F.sum(name)).alias(name) for name in _CONTENTS), F.max("last_step").alias("last_step")]
     records = examples.unionByName(events.withColumnRenamed("step", "last_step"), allowMissingColumns=True)
     damage = F.max(F.nullif(REASON, F.lit(tfrecords.MALFORMED))).alias("damage")

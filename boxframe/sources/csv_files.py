@@ -84,7 +84,8 @@ def scan_split_csv(spark: SparkSession, folder: str, partitions: str = "") -> Da
 def scan_tag_maps(spark: SparkSession, folder: str, partitions: str = "") -> DataFrame:
     """The entries of the tag maps under a folder. A file is read by one task, so ``pos`` rises along each."""
     tags = scan_csv(spark, folder, list(TAG_MAP_COLUMNS), partitions).withColumnsRenamed(TAG_MAP_COLUMNS)
-    return tags.withColumns({"label_map_id": F.col("label_map_id").try_cast("long"), "pos": F.monotonically_increasing_id()})
+    class_id = F.col("label_map_id").try_cast("long")
+    return tags.withColumns({"label_map_id": class_id, "pos": F.monotonically_increasing_id()})
 
 
 def write_manifest_pages(packed: DataFrame, folder: str, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> None:

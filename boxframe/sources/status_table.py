@@ -16,7 +16,7 @@ class StatusTable:
         self._exports = KeyedTable(spark, f"{folder}/exports", VERSION)
 
     def store(self, entries: DataFrame, exports: DataFrame | None = None) -> None:
-        """Store all the folded ``entries`` of some versions, with these and all earlier ``exports`` published in them."""
+        """Store the folded ``entries`` of whole versions, with these and all earlier ``exports`` published."""
         if exports is not None:
             self._exports.upsert(exports.select(*VERSION, *MODEL_URIS.values()))
         if self._exports.exists():

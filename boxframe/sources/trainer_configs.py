@@ -67,15 +67,7 @@ def write_configs(settings: DataFrame, families: Mapping[str, ModelFamily], fold
 
     Whatever paths and evaluation readers a template has, a config has just one of each. All its other fields stay.
     """
-    texts = []
-    for name, family in families.items():
-        fields = {path.format(architecture=ARCHITECTURES[name]): F.col(setting) for path, setting in _NUMBERS.items()}
-        values = {setting: F.col(setting) for setting in _TEXTS.values()} | {"fine_tune_checkpoint": F.lit(family.checkpoint)}
-        fields |= {path: quoted(values[setting]) for path, setting in _TEXTS.items()}
-        quantization = {f"{_QUANTIZATION}.{kind}_bits": F.lit(_QUANTIZED_BITS) for kind in ("weight", "activation")}
-        quantized = _filled(family.template, fields | quantization | {f"{_QUANTIZATION}.delay": F.col("quantization_delay")})
-        text = F.when(F.isnull("quantization_delay"), _filled(family.template, fields)).otherwise(quantized)
-        texts.append(F.when(F.col("model_name") == name, text))
+    texts = [F.when(F.col("model_name") == name, _config_text(name, family)) for name, family in families.items()]
     text = F.coalesce(*texts, F.raise_error(F.concat(F.lit("There is no template for "), "model_name")))
     return write_text_files(settings, folder, group_file(RUN, F.lit(CONFIG_NAME)), text, keep=RUN)
 
@@ -95,6 +87,16 @@ def read_configs(files: DataFrame) -> DataFrame:
     return texts.withColumns(numbers | {setting: unquoted(value(path)) for path, setting in _TEXTS.items()})
 
 
+def _config_text(name: str, family: ModelFamily) -> Column:
+    fields = {path.format(architecture=ARCHITECTURES[name]): F.col(setting) for path, setting in _NUMBERS.items()}
+    for path, setting in _TEXTS.items():
+        fields[path] = quoted(F.lit(family.checkpoint) if setting == "fine_tune_checkpoint" else F.col(setting))
+    delay, bits = F.col("quantization_delay"), F.lit(_QUANTIZED_BITS)
+    quantization = {"weight_bits": bits, "activation_bits": bits, "delay": delay}
+    quantized = fields | {f"{_QUANTIZATION}.{field}": value for field, value in quantization.items()}
+    return F.when(delay.isNull(), _filled(family.template, fields)).otherwise(_filled(family.template, quantized))
+
+
 def _filled(template: str, fields: Mapping[str, Column]) -> Column:
     config = parse_config(template.replace("%", "%%"))
     for number, path in enumerate(fields, 1):

@@ -104,14 +104,16 @@ def test_no_task_sorts_a_whole_crowded_image_for_matching(spark, monkeypatch):
 def test_a_hundred_thousand_disjoint_boxes_are_suppressed_in_seconds():
     rows, columns = np.divmod(np.random.default_rng(0).permutation(100_000), 300)
     started = time.process_time()
-    kept = greedy.suppress(np.zeros(100_000, int), np.array([columns, rows, columns + 0.9, rows + 0.9]) / 400, 0.6, math.inf)
+    boxes = np.array([columns, rows, columns + 0.9, rows + 0.9]) / 400
+    kept = greedy.suppress(np.zeros(100_000, int), boxes, 0.6, math.inf)
     assert kept.all() and time.process_time() - started < 10
 
 
 @pytest.mark.parametrize("max_overlap", [0.05, 0.3, 0.6, 0.9])
 def test_searching_by_place_suppresses_exactly_what_trying_all_survivors_does(max_overlap):
     draw = np.random.default_rng(0)
-    starts, sizes = draw.integers(-20, 40, (2, 6000)) / 40, draw.choice([-0.1, 0, 0.01, 0.1, 0.11, 0.2, 0.5, 3], (2, 6000))
+    starts = draw.integers(-20, 40, (2, 6000)) / 40
+    sizes = draw.choice([-0.1, 0, 0.01, 0.1, 0.11, 0.2, 0.5, 3], (2, 6000))
     boxes, groups, expected = np.vstack([starts, starts + sizes]), draw.choice([0, 0, 0, 5], 6000), np.zeros(6000, bool)
     for row in range(6000):
         rivals = boxes[:, expected & (groups == groups[row])]

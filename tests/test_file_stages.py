@@ -60,7 +60,8 @@ def test_pages_become_checked_records_by_way_of_files(spark, data_dir, output):
     assert all(label_maps[row[:2]].startswith("item {") for row in expected if row[6])
 
     inspected = run_folders.inspect_folder(spark, f"{output}/built").where("n_shards > 0")
-    assert_same_rows(inspected.select("n_damaged", "n_records", "n_boxes"), [(0, *row[5:7]) for row in expected if row[5]])
+    counts = [(0, *row[5:7]) for row in expected if row[5]]
+    assert_same_rows(inspected.select("n_damaged", "n_records", "n_boxes"), counts)
 
 
 def test_the_stages_take_a_plain_folder_and_an_empty_split_gets_a_header(spark, odd_dir, tmp_path):
@@ -69,7 +70,8 @@ def test_the_stages_take_a_plain_folder_and_an_empty_split_gets_a_header(spark,
     (pages / "files-0.csv").write_bytes(csv_bytes(HEADER, *([path, "", "cat", 1, 0, 1, 0, 1] for path in IMAGES[:3])))
     sizes = manifest_files.split_manifest_folder(spark, str(pages), str(splits), partitions="")
     assert_same_rows(sizes.select("n_train", "n_val", "n_test"), [(2, 0, 1)])
-    assert [csv_rows(file.read_bytes()) for file in edition(spark, str(splits)).glob("splits/split=val/*")] == [[HEADER]]
+    (val_file,) = edition(spark, str(splits)).glob("splits/split=val/*")
+    assert csv_rows(val_file.read_bytes()) == [HEADER]
 
     totals = record_builds.split_folder_to_records(spark, odd_dir, str(splits), str(built), partitions="")
     assert_same_rows(totals.select("n_records", "n_boxes"), [(3, 3)])
@@ -90,7 +92,7 @@ def test_run_folders_are_counted_from_storage(spark, data_dir, output):
             run.update(logs=1, damaged=damaged, events=len(events), scalars=n_scalars)
             steps[file["run_id"]] += [step for step, _ in events]
     names = "files bytes shards logs damaged records boxes events scalars".split()
-    expected = [(run_id, *(run[name] for name in names), max(steps[run_id], default=None)) for run_id, run in counts.items()]
+    expected = [(run, *(counts[run][name] for name in names), max(steps[run], default=None)) for run in counts]
     assert_same_rows(run_folders.inspect_run_folders(spark, data_dir, output), expected)
     assert len(written(spark, output, "reports/damaged_files")) == sum(run["damaged"] for run in counts.values())
 

@@ -69,7 +69,8 @@ def test_no_damage_makes_decoding_raise(spark):
 @pytest.mark.parametrize(("channels", "as_rgb"), [(1, [0, 0, 0]), (2, [0, 0, 0]), (3, [0, 1, 2]), (4, [0, 1, 2])])
 def test_png_round_trip(spark, filters, channels, as_rgb):
     originals = (NOISE, NOISE[:1], NOISE[:, :1])
-    for pixels, result in zip(originals, decode_all([png_bytes(image[..., :channels], filters) for image in originals])):
+    results = decode_all([png_bytes(image[..., :channels], filters) for image in originals])
+    for pixels, result in zip(originals, results):
         assert np.array_equal(result, pixels[..., as_rgb])
 
 

@@ -93,7 +93,8 @@ def store(spark, set_conf, tmp_path):
     """An image table of many files, and a table of boxes on every tenth image. Nothing is broadcast unasked."""
     set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     content = F.lit(png_bytes(np.zeros((2, 2, 3)))).alias("content")
-    spark.range(400, numPartitions=16).select(F.expr("string(id) AS path"), content).write.parquet(str(tmp_path / "store"))
+    stored = spark.range(400, numPartitions=16).select(F.expr("string(id) AS path"), content)
+    stored.write.parquet(str(tmp_path / "store"))
     box = ("'cat' AS label", "1L AS label_id", "0D AS xmin", "0D AS ymin", "1D AS xmax", "1D AS ymax")
     return spark.read.parquet(str(tmp_path / "store")), spark.range(0, 400, 10).selectExpr("string(id) AS path", *box)
 
@@ -110,7 +111,8 @@ def test_unwanted_images_are_dropped_before_the_one_shuffle(spark, store, capsys
     images, boxes = store
     assert steps_that_carry_content(boxed_images(boxes, images), capsys) == ["filter", "shuffle"]
     assert steps_that_carry_content(route_images(boxes, images, max_broadcast_bytes=0), capsys) == ["filter", "shuffle"]
-    routed = (route_images(boxes, images.where("path != '10'"), limit).select("path", "content") for limit in (0, 10**6))
+    one_missing = images.where("path != '10'")
+    routed = (route_images(boxes, one_missing, limit).select("path", "content") for limit in (0, 10**6))
     assert_same_rows(next(routed), next(routed).collect())
 
     manifest = boxes.selectExpr("path", "'train' AS split", "1L AS n_bytes", "array(struct(*)) AS boxes")

@@ -52,9 +52,10 @@ def replayed_documents(data_dir):
     for (ts, _), update in sorted(updates.items()):
         blank = {"namespace": update["namespace"], "trainingStatus": None, "trainingData": {}}
         document = documents.setdefault((update["namespace"], update["version_id"]), blank)
-        data, left, entered, args = document["trainingData"], document["trainingStatus"], update["new_step"], update["args"]
+        data, left = document["trainingData"], document["trainingStatus"]
+        entered, args = update["new_step"], update["args"] or []
         started = data.get(entered, {}).get("startedAt", ts.isoformat())
-        data[update["step"]] = dict(pair for pair in zip((args or [])[::2], (args or [])[1::2]) if None not in pair)
+        data[update["step"]] = dict(pair for pair in zip(args[::2], args[1::2]) if None not in pair)
         if entered is not None:
             data.get(entered, {})["startedAt"] = started
             if left != entered:

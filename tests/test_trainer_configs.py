@@ -37,7 +37,10 @@ def test_a_retrained_run_has_its_templates_settings_and_only_its_own_paths(spark
         (tmp_path / f"{family}.config").write_text(TEMPLATE)
     tables = write_tables(
         tmp_path,
-        job_requests=[(1, "train", "a", 1, None, "balanced", "edge", 100), (2, "retrain", "b", 2, None, None, None, 40, 1)],
+        job_requests=[
+            (1, "train", "a", 1, None, "balanced", "edge", 100),
+            (2, "retrain", "b", 2, None, None, None, 40, 1),
+        ],
         version_tags=[("a", 1, 0, "x"), ("a", 1, 1, "y")],
         run_checkpoints=[(1, "ckpt-95")],
     )

@@ -33,8 +33,9 @@ def tables(spark, tmp_path_factory):
         3: [(16, "build"), (26, "train")],
         4: [(43, "build"), (50, "train")],
     }
-    updates = [(version, hour, step, step) for version, steps in moves.items() for hour, step in steps] + [(5, 3, "note", None)]
-    shards = ["a-00000-of-00002", "a-00001-of-00002", "b-00000-of-00001", "b-00002-of-00003", "c-00001-of-00001", "d-0-of-1"]
+    updates = [(version, at(hour), step, step) for version, steps in moves.items() for hour, step in steps]
+    updates += [(5, at(3), "note", None)]
+    shards = "a-00000-of-00002 a-00001-of-00002 b-00000-of-00001 b-00002-of-00003 c-00001-of-00001 d-0-of-1".split()
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         metric_events=[
@@ -47,7 +48,7 @@ def tables(spark, tmp_path_factory):
             for run_id, parent in PARENTS.items()
         ],
         run_checkpoints=[(1, "b/ckpt-50000"), (1, "a/ckpt-050000"), (1, "ckpt-60001"), (2, "ckpt-1"), (3, "ckpt-1")],
-        status_updates=[(seq, "acme", version, at(hour), *steps) for seq, (version, hour, *steps) in enumerate(updates)],
+        status_updates=[(seq, "acme", *update) for seq, update in enumerate(updates)],
         job_files=[(f"{name}.tfrecords", 1, None, b"12") for name in shards],
     )
 
