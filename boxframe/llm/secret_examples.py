@@ -25,6 +25,7 @@ HARMLESS_PATHS = ("README.md", "docs/setup.md", "package-lock.json", "tests/fixt
 OTHER_PATHS = ("", "crawl", "forum", "src/client.py", "web/index.html")
 
 _HEX = string.digits + "abcdef"
+_BASE32 = string.ascii_uppercase + "234567"
 _BASE62 = string.digits + string.ascii_letters
 
 
@@ -52,7 +53,7 @@ class _Examples:
         return {"before": before, "value": value, "after": after, "path": path, "is_secret": is_secret}
 
     def _secret(self) -> tuple[str, str]:
-        issued = self._pick(*ISSUER_PREFIXES) + self._draw(self._pick(_BASE62, _BASE62.upper()), 16, 48)
+        issued = self._pick(*ISSUER_PREFIXES) + self._draw(self._pick(_BASE62, _BASE32), 16, self._pick(20, 48))
         password = self._draw(_BASE62 + "!#%&*", 8, 20)
         key_block = f"-----BEGIN PRIVATE KEY-----\n{self._draw(_BASE62 + '+/', 64, 1600)}\n-----END PRIVATE KEY-----"
         return self._pick(
@@ -61,7 +62,7 @@ class _Examples:
             (self._assigned(CREDENTIAL_NAMES), issued),
             ("Authorization: Bearer |", self._random_string()),
             (self._database_address(), password),
-            ("|", issued),
+            *[("|", issued)] * 3,
             ("|", key_block),
         )
 
@@ -74,6 +75,7 @@ class _Examples:
             (self._pick("|", self._assigned(IDENTIFIER_NAMES)), str(uuid.UUID(int=self._random.getrandbits(128)))),
             ("|", self._draw(self._pick(_HEX, string.digits), 20, 64)),
             ("|", name + self._draw(string.digits, 1, 4)),
+            ("|", self._pick(*ISSUER_PREFIXES) + self._pick(name, "X" * 16, "0" * 32)),
             (self._assigned(CREDENTIAL_NAMES), name),
             (self._assigned(CREDENTIAL_NAMES), self._pick(*PLACEHOLDERS)),
             (self._database_address(), self._pick("password", *PLACEHOLDERS)),

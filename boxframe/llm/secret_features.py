@@ -8,6 +8,10 @@ from itertools import pairwise
 
 CONTEXT_CHARS = 80
 
+# How the tokens of some well-known services begin.
+ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xox")
+
+_ISSUED = rf"(?:{'|'.join(ISSUER_PREFIXES)})[\w-]{{16}}"
 _KEY_NAME = r"(?i:key|token|secret|passw(?:or)?d|passphrase|pwd|credentials?|auth)"
 _ASSIGNMENT = r"""["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?"""
 
@@ -16,12 +20,13 @@ RULES = {
     "private_key": re.compile(r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]+-----)"),
     "url_password": re.compile(r"://[^\s:/@]{1,256}:([^\s/@]{4,256})@"),
     "assignment": re.compile(_KEY_NAME + _ASSIGNMENT + r"""([^\s"',;]{6,})"""),
+    "issued_token": re.compile(rf"(?<![\w-])({_ISSUED}[\w-]*+(?:\.[\w-]{{10,}})*+)", re.ASCII),
     "token": re.compile(r"(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w-]{10,})*+={0,2})", re.ASCII),
 }
 
 # Holds for every text in which a rule finds a candidate. It is for RE2, which rules out most texts many times faster.
 _NEAR_DIGIT = r"[0-9][\w+/.-]{9}|[\w+/.-]{9}[0-9]"
-MAY_HOLD_CANDIDATE = "|".join(["PRIVATE KEY-----", "://", _KEY_NAME + _ASSIGNMENT, _NEAR_DIGIT])
+MAY_HOLD_CANDIDATE = "|".join(["PRIVATE KEY-----", "://", _KEY_NAME + _ASSIGNMENT, _ISSUED, _NEAR_DIGIT])
 
 # Words that stand near credentials, near harmless random strings, and near or in mock values.
 NEIGHBOURS = {
@@ -36,8 +41,6 @@ PATH_PARTS = {
     "settings": "cfg conf config credentials deploy env ini prod properties secrets settings tfvars yaml yml",
     "harmless": "changelog doc docs example examples fixtures lock md readme sample sum test tests vendor",
 }
-# How the tokens of some well-known services begin.
-ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xox")
 
 _NEIGHBOURS = {name: frozenset(words.split()) for name, words in NEIGHBOURS.items()}
 _PATH_PARTS = [frozenset(words.split()) for words in PATH_PARTS.values()]

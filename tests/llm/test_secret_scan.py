@@ -35,6 +35,8 @@ def test_credentials_are_told_from_strings_that_only_look_random(spark, model):
         f"mysql://root:{made_up(6, 14)}@db.invalid": made_up(6, 14),
         f"my key:\n{key_block}\nthanks": key_block,
     }
+    key_ids = ["AKIA" + made_up(n, 16, string.ascii_uppercase + "234567") for n in range(300)]
+    secrets |= {f"with {key_id} as before": key_id for key_id in key_ids}
     harmless = [
         f"fixed in commit {HEX}",
         f'sha1 = "{HEX}"',
