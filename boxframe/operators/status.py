@@ -21,11 +21,15 @@ TRAINING_STEP = "startTrainingJob"
 # The payload keys under which a converted model's addresses are published, and the request column of each.
 MODEL_URIS = {"deploymentUri": "tf_url", "tfliteUri": "tflite_url"}
 
+# How long after a request a start of training still counts as its own.
+PATIENCE = datetime.timedelta(hours=24)
+
 _BLOCK_SECONDS = 60
+_FIRST_SEQ = -(2**63)
 
 
-def fold_training_status(updates: DataFrame) -> DataFrame:
-    """One row per entry: the version's ``status``, and the entry's ``payload``, ``last_seq`` and two times.
+def fold_training_status(updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per entry: its ``payload``, ``last_seq`` and two times, and the version's ``status`` and ``reached``.
 
     Nothing is replayed, because the outcome follows from a few extremes that tasks can aggregate separately:
 
@@ -33,7 +37,11 @@ def fold_training_status(updates: DataFrame) -> DataFrame:
     * the start is the first move to the step after the last write that went elsewhere, or, if there was none, the
       entry's first write;
     * the end is the last move away from the step, unless the entry was written again later.
+
+    ``earlier`` is a result of this function for updates that all precede these. It stands in for them.
     """
+    if earlier is not None:
+        updates = updates.unionByName(_as_first_updates(earlier))
     updates = updates.withColumn("at", _moment())
     moves = updates.where(F.isnotnull("new_step")).select(*VERSION, "at", "new_step").distinct()
     moves = running(
@@ -49,6 +57,9 @@ def fold_training_status(updates: DataFrame) -> DataFrame:
     departures = moves.where("before.new_step != new_step").selectExpr(
         *VERSION, "before.new_step AS step", "at", "'leave' AS event"
     )
+    if earlier is not None:
+        arrivals = arrivals.union(_as_events(earlier, "started_at", "arrive"))
+        departures = departures.union(_as_events(earlier, "ended_at", "leave"))
     resets = writes.where("is_reset").groupBy(*ENTRY).agg(F.max("at").alias("last_reset"))
     restarts = lookup(arrivals, resets, ENTRY, "inner").where("at > last_reset")
 
@@ -72,15 +83,17 @@ def fold_training_status(updates: DataFrame) -> DataFrame:
         F.col("last_write.at.seq").alias("last_seq"),
         F.expr("if(was_reset, restarted_at, first_written)").alias("started_at"),
         F.expr("if(last_left >= last_write.at, last_left.ts, NULL)").alias("ended_at"),
+        "reached",
     )
 
 
 def version_progress(updates: DataFrame) -> DataFrame:
-    """Each version's ``status``, and the ``last_step`` and ``last_ts`` of its last update."""
+    """Each version's ``status``, and its last update's ``last_step``, ``last_ts`` and place in order, ``reached``."""
     return updates.groupBy(*VERSION).agg(
         F.max_by("new_step", F.when(F.isnotnull("new_step"), _moment())).alias("status"),
         F.max_by("step", _moment()).alias("last_step"),
         F.max("ts").alias("last_ts"),
+        F.max(_moment()).alias("reached"),
     )
 
 
@@ -134,9 +147,7 @@ def step_durations(status: DataFrame) -> DataFrame:
     )
 
 
-def request_starts(
-    requests: DataFrame, starts: DataFrame, patience: datetime.timedelta = datetime.timedelta(hours=24)
-) -> DataFrame:
+def request_starts(requests: DataFrame, starts: DataFrame, patience: datetime.timedelta = PATIENCE) -> DataFrame:
     """Count the ``starts`` of each request's version within ``patience`` after the request, and time the first.
 
     Both ends of each period are placed among the starts, and the starts after each end are counted. A version with
@@ -162,5 +173,17 @@ def request_starts(
     )
 
 
+def _as_first_updates(entries: DataFrame) -> DataFrame:
+    """Updates at the dawn of time that move each version to its status, and then write each entry without times."""
+    args = "flatten(transform(map_entries(payload), pair -> array(pair.key, pair.value))) AS args"
+    both = f"stack(2, {_FIRST_SEQ}, status, last_seq, NULL) AS (seq, new_step)"
+    return entries.selectExpr(*ENTRY, "TIMESTAMP_NTZ '0001-01-01' AS ts", args, both)
+
+
+def _as_events(entries: DataFrame, time: str, event: str) -> DataFrame:
+    at = f"struct({time} AS ts, {_FIRST_SEQ} AS seq) AS at"
+    return entries.where(F.isnotnull(time)).selectExpr(*ENTRY, at, f"'{event}' AS event")
+
+
 def _moment() -> Column:
     return F.struct("ts", "seq")

@@ -70,7 +70,7 @@ def find_unfinished_versions(spark: SparkSession, data_dir: str, silent_hours: f
     silence = seconds_between(F.col("last_ts"), updates.agg(F.max("ts")).scalar())
     stuck = status.version_progress(updates).where(~F.col("status").eqNullSafe(DONE) & (silence > 3600 * silent_hours))
     requests = latest_requests(read_table(spark, data_dir, "job_requests"), *TRAINING_KINDS)
-    return stuck.join(requests.select(*VERSION, "run_id"), list(VERSION), "left")
+    return stuck.drop("reached").join(requests.select(*VERSION, "run_id"), list(VERSION), "left")
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:

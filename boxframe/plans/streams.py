@@ -10,7 +10,7 @@ from boxframe.streaming.progress import RequestStartStream, TrainingStatusStream
 
 def stream_training_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every version's status document current as updates arrive late, twice or out of order."""
-    return backfill(TrainingStatusStream(spark, output), data_dir).drop("payload")
+    return backfill(TrainingStatusStream(spark, output), data_dir).drop("payload", "reached")
 
 
 def stream_request_starts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

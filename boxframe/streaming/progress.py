@@ -1,37 +1,52 @@
 """Streams of progress updates and training requests.
 
-A late update can change how all later ones apply, so these jobs keep the history in a table and work out the
-versions that a batch touches again. They do so with the batch operators, which spread a busy version over many tasks
-where per-key stream state would put it into one.
+A late update can change how all later ones apply, so these jobs keep the history in a table and go back to as much of
+it as a batch can affect. They use the batch operators, which spread a busy version over many tasks where per-key stream
+state would put it into one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.operators.status import TRAINING_STEP, fold_training_status, request_starts
+from boxframe.operators.skew import lookup
+from boxframe.operators.status import ENTRY, PATIENCE, TRAINING_STEP, fold_training_status, request_starts
 from boxframe.operators.training_requests import TRAINING_KINDS
 from boxframe.sources.status_table import StatusTable
 from boxframe.sources.stored_tables import AppendTable, KeyedTable
 from boxframe.sources.tables import RUN, VERSION
 from boxframe.streaming.runner import StreamJob
+from boxframe.workspace import materialize, temporary_tables
 
 
 class TrainingStatusStream(StreamJob):
-    """Keeps every version's status document in the table ``status``."""
+    """Keeps every version's status document in the table ``status``.
+
+    A batch is folded onto the version's stored entries. Only a late or repeated update makes it start from scratch.
+    """
 
     inputs = ("status_updates",)
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.history = AppendTable(spark, f"{self.folder}/history", group=VERSION)
+        self.folded = KeyedTable(spark, f"{self.folder}/folded", ENTRY, group=VERSION)
         self.status = StatusTable(spark, self.folder)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return updates
 
+    @temporary_tables()
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.history.read(matching=self.history.append(batch, batch_id))
-        self.status.store(fold_training_status(known))
+        updates, earlier = self.history.append(batch, batch_id), None
+        if self.folded.exists():
+            earlier = materialize(self.folded.read(matching=updates), "entries")
+            reached = earlier.select(*VERSION, "reached").distinct()
+            late = lookup(updates, reached, VERSION).where("struct(ts, seq) <= reached").select(*VERSION).distinct()
+            late = materialize(late, "late-versions")
+            updates = lookup(updates, late, VERSION, "left_anti").unionByName(self.history.read(matching=late))
+            updates = materialize(updates, "updates")
+            earlier = lookup(earlier, late, VERSION, "left_anti")
+        self.status.store(self.folded.upsert(fold_training_status(updates, earlier)))
 
     def result(self) -> DataFrame:
         return self.status.read()
@@ -53,8 +68,12 @@ class RequestStartStream(StreamJob):
         return requests.unionByName(starts, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.history.read(matching=self.history.append(batch, batch_id))
-        self.starts.upsert(request_starts(known.where(F.isnotnull("run_id")), known.where(F.isnotnull("seq"))))
+        arrived, time = self.history.append(batch, batch_id), F.coalesce("requested_at", "ts")
+        span = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
+        nearby = self.history.read(matching=arrived).where(time.between(first - PATIENCE, last + PATIENCE))
+        requests = nearby.where(F.col("requested_at") <= last)
+        self.starts.upsert(request_starts(requests, nearby.where(F.isnotnull("seq"))))
 
     def result(self) -> DataFrame:
         return self.starts.read()

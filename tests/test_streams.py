@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boxframe.operators.metrics import MEAN_AP_TAG
+from boxframe.operators.status import TRAINING_STEP, fold_training_status
 from boxframe.plans import streams, streams_sql
 from boxframe.plans.catalog import all_jobs
-from boxframe.sources.tables import SCHEMAS
+from boxframe.sources.tables import SCHEMAS, read_table
 from boxframe.streaming.intake import AnnotationPageStream, ImageIntakeStream
 from boxframe.streaming.logs import BestStepStream, LogSessionStream, ThresholdCountStream
 from boxframe.streaming.progress import RequestStartStream, TrainingStatusStream
@@ -105,6 +106,26 @@ def test_a_single_file_comes_in_several_batches_and_the_session_is_left_alone(sp
     assert spark.conf.getAll == settings
 
 
+def test_updates_that_arrive_in_order_are_folded_without_the_history(spark, odd_dir, tmp_path, output, monkeypatch):
+    by_moment = {(row["ts"], row["seq"]): row for row in load(odd_dir, "status_updates")}
+    updates = [by_moment[moment] for moment in sorted(by_moment)]
+    job = TrainingStatusStream(spark, output)
+    monkeypatch.setattr(job.history, "read", lambda matching, read=job.history.read: read(matching).limit(0))
+    for start in range(0, len(updates), 45):
+        land(tmp_path, "status_updates", updates[start : start + 45])
+        job.catch_up(str(tmp_path))
+    assert_same_rows(job.result(), fold_training_status(read_table(spark, odd_dir, "status_updates")).collect())
+
+
+def test_a_start_reaches_back_exactly_a_day_into_earlier_batches(spark, tmp_path, output):
+    start, job = datetime(2025, 1, 2), RequestStartStream(spark, output)
+    land(tmp_path, "job_requests", [(hours, "train", "a", 1, start - timedelta(hours=hours)) for hours in (24, 25)])
+    for updates in ([(1, "a", 1, start - timedelta(hours=23))], [(2, "a", 1, start)]):
+        land(tmp_path, "status_updates", [(*update, TRAINING_STEP, TRAINING_STEP) for update in updates])
+        job.catch_up(str(tmp_path))
+    assert_same_rows(job.result().select("run_id", "n_updates", "wait_seconds"), [(24, 2, 3600), (25, 1, 7200)])
+
+
 def test_a_step_logged_again_can_lower_or_remove_a_runs_best(spark, tmp_path, output):
     def log(file, values):
         events = [(1, file, step, None, step, ([(MEAN_AP_TAG, value)],)) for step, value in values.items()]
