@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.operators.bloom import lookup_few
-from boxframe.operators.skew import spread
 from boxframe.sources.tables import table_path
 
 SCHEMAS = {
@@ -19,6 +18,7 @@ SCHEMAS = {
 
 MAX_SAMPLED_GROUPS = 512
 _DRAWS = 1 << 52
+_SMALL_FILE_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,8 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the documents so that even a single small file keeps all cores busy."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    """Read the documents so that even a single small file keeps all cores busy. A large table is not shuffled."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) < cores and docs.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES).isEmpty():
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def held_out() -> Column:
