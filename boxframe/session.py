@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps, and streams in every batch, would otherwise compile the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
