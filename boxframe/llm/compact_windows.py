@@ -5,6 +5,8 @@ the spans whose smallest hash is that of one shingle, its centre. Their starts f
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,21 +23,24 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
     All trees are built together, a level at a time. Equal minima split their stretch at once, and the leftmost in a
     span counts, so a text that repeats itself is no deeper than any other.
     """
-    levels = [np.empty((3, 0), np.int64)]
+    candidates = _local_minima(hashes, (width + 1) // 2)
+    levels, hashes = [np.empty((3, 0), np.int64)], hashes[candidates]
     while (wide := rights - lefts >= width).any():
         lefts, rights = lefts[wide], rights[wide]
-        sizes = rights - lefts
+        lows = np.searchsorted(candidates, lefts)
+        sizes = np.searchsorted(candidates, rights) - lows
         offsets = np.cumsum(sizes) - sizes
-        positions = np.arange(sizes.sum()) + np.repeat(lefts - offsets, sizes)
-        values = hashes[positions]
+        inside = np.arange(sizes.sum()) + np.repeat(lows - offsets, sizes)
+        values = hashes[inside]
         minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets), sizes))
 
-        roots, stretches = positions[minima], np.searchsorted(offsets, minima, "right") - 1
+        roots, stretches = candidates[inside[minima]], np.searchsorted(offsets, minima, "right") - 1
         is_first = np.diff(stretches, prepend=-1) > 0
         starts = np.where(is_first, lefts[stretches], np.roll(roots, 1) + 1)
         nodes = np.stack([roots, np.maximum(starts, roots - width + 1), np.minimum(roots, rights[stretches] - width)])
         levels.append(nodes[:, nodes[1] <= nodes[2]])
-        lefts, rights = np.concatenate([starts, roots[np.roll(is_first, -1)] + 1]), np.concatenate([roots, rights])
+        lefts = np.sort(np.concatenate([starts, roots[np.roll(is_first, -1)] + 1]))
+        rights = np.sort(np.concatenate([roots, rights]))
     return np.hstack(levels)
 
 
@@ -66,11 +71,12 @@ def members(intervals: np.ndarray) -> np.ndarray:
 
 
 class Alignment(NamedTuple):
-    """A stretch of a source, and rows of ``start``, ``end`` and ``source_start`` that lay a text's words against it."""
+    """A stretch of a source, and triples of start, end and start in the source that lay a text's words against it."""
 
+    source_id: int
     source_start: int
     source_end: int
-    runs: np.ndarray
+    runs: list[int]
 
 
 class SpanRules(NamedTuple):
@@ -88,26 +94,32 @@ class SpanRules(NamedTuple):
 
     @property
     def min_familiar(self) -> int:
-        """If fewer of a span's min-hashes were seen before, it is the first holder of enough to be found as a source."""
+        """A span with fewer min-hashes seen before is the first holder of enough to be found as a source."""
         return self.n_hashes - self.min_agreeing + 1
 
-    def align(self, windows: np.ndarray, source_windows: np.ndarray) -> Iterator[Alignment]:
-        """Join the windows that a text shares with one source, and give the places where enough hashes agree.
+    def align(self, sources: np.ndarray, windows: np.ndarray, source_windows: np.ndarray) -> Iterator[Alignment]:
+        """Join the windows that a text shares with its sources, and give the places where enough hashes agree on one.
 
-        Windows are joined along their shift from the source. Shifts that a few inserted words explain go together.
+        Windows are joined along their shift from the source. Shifts that a few inserted words explain form a chain.
         """
-        (centres, firsts, lasts), (source_centres, source_firsts, source_lasts) = unpack(windows), unpack(source_windows)
+        (centres, firsts, lasts), (source_centres, *source_starts) = unpack(windows), unpack(source_windows)
         shifts = source_centres - centres
-        firsts, lasts = np.maximum(firsts, source_firsts - shifts), np.minimum(lasts, source_lasts - shifts)
-        for chain in groups(shifts, max_gap=int(self.width / self.threshold) - self.width):
-            if len(chain) >= self.min_agreeing and len(overlaps(firsts[chain], lasts[chain], self.min_agreeing)):
-                runs = []
-                for run in (chain[same] for same in groups(shifts[chain])):
-                    shift = shifts[run[0]]
-                    start = max(centres[run].min() - self.width + 1, 0, -shift)
-                    runs.append((start, centres[run].max() + self.min_words, start + shift))
-                starts, ends, source_starts = (runs := np.array(runs)).T
-                yield Alignment(int(source_starts.min()), int((source_starts + ends - starts).max()), runs)
+        firsts, lasts = np.maximum(firsts, source_starts[0] - shifts), np.minimum(lasts, source_starts[1] - shifts)
+        order = np.lexsort((centres, shifts, sources))
+        breaks = (np.diff(sources[order]) != 0) | (np.diff(shifts[order]) > self.width / self.threshold - self.width)
+        chains = np.cumsum(np.append(False, breaks))[: len(order)]
+
+        # Each chain is moved to a range of its own, so that one join serves them all.
+        agreed = overlaps(firsts[order] + (chains << 33), lasts[order] + (chains << 33), self.min_agreeing)[:, 0] >> 33
+        matches = np.column_stack([chains, sources[order], shifts[order], centres[order]])
+        for (_, source), chain in groupby(matches[np.isin(chains, agreed)].tolist(), itemgetter(0, 1)):
+            runs = []
+            for shift, run in groupby(chain, itemgetter(2)):
+                places = [centre for *_, centre in run]
+                start, end = max(places[0] - self.width + 1, 0, -shift), places[-1] + self.min_words
+                runs.append((start, end, start + shift, end + shift))
+            stretch = min(run[2] for run in runs), max(run[3] for run in runs)
+            yield Alignment(source, *stretch, [number for run in runs for number in run[:3]])
 
     def verify(self, words: np.ndarray, source: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Compare aligned ``words`` with a ``source``. Returns the passages, and the starts of the verbatim spans.
@@ -135,12 +147,19 @@ class SpanRules(NamedTuple):
         return passages[passages[:, 1] - passages[:, 0] >= self.min_words], np.flatnonzero(verbatim)
 
 
-def groups(values: np.ndarray, max_gap: int = 0) -> list[np.ndarray]:
-    """The places of ``values`` in ascending groups, cut wherever the next value is more than ``max_gap`` greater."""
-    order = np.argsort(values, kind="stable")
-    return np.split(order, np.flatnonzero(values[order[1:]] > values[order[:-1]] + max_gap) + 1)
+def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
+    """The places that are smallest among the ``reach`` values that begin or that end there. Only they can be nodes."""
+    minima, covered = values, 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+    is_minimum = np.zeros(len(values), bool)
+    is_minimum[: len(minima)] = values[: len(minima)] == minima
+    is_minimum[reach - 1 :] |= values[reach - 1 :] == minima
+    return np.flatnonzero(is_minimum)
 
 
 def _moving_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    totals = np.concatenate([[0], np.cumsum(flags)])
+    totals = np.zeros(len(flags) + 1, np.int32)
+    flags.cumsum(out=totals[1:])
     return totals[width:] - totals[:-width]

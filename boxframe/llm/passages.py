@@ -1,5 +1,6 @@
 """Passages that repeat, verbatim or nearly, what a document with a smaller id already says."""
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -7,19 +8,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from boxframe.llm import compact_windows as cw
 from boxframe.llm.tables import attach, row_key
-from boxframe.llm.texts import map_texts, replace_spans, whole_text
+from boxframe.llm.texts import as_batch, map_texts, replace_spans, sorted_groups, whole_text
 from boxframe.llm.words import hash_shingles, hash_words, mix, spaced_words
 from boxframe.operators.bloom import narrow
 from boxframe.operators.skew import lookup
-from boxframe.tasks import flat_map
+from boxframe.session import task_count
+from boxframe.tasks import Batches, flat_map, map_batches
 from boxframe.workspace import materialize
 
 # The spans of a document are handled in blocks of this many, so that no row grows with the length of a text.
 BLOCK_SPANS = 1 << 13
 
+_BLOCKS_PER_BATCH = 500
 _WORD = re.compile(r"\S+", re.ASCII)
 _PASSAGES = "passages ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT>>"
 
@@ -34,8 +39,8 @@ def find_repeated_passages(
 ) -> DataFrame:
     """Find passages of ``min_words`` or more words that an earlier document, one with a smaller id, also holds.
 
-    Every span of that many words in a passage has a Jaccard similarity of ``threshold`` or more, over word shingles,
-    with a span of the source. Words are what stands between ASCII white space, with A to Z in lower case.
+    Every word of a passage lies in a span of that many words whose shingles have a Jaccard similarity of ``threshold``
+    or more with a span of the source. Words are what stands between ASCII white space, with A to Z in lower case.
 
     Under each of ``n_hashes`` hash functions, a text's spans fall into a few compact windows. Each window is joined
     only to the first holder of its min-hash, so a passage that a third of the corpus shares costs one link per copy.
@@ -56,7 +61,7 @@ def find_repeated_passages(
 
     unmatched = checked.select("doc_id", "row_key", F.inline(F.arrays_zip("starts", "fingerprints")))
     holders = unmatched.groupBy("fingerprints").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeated = lookup(unmatched, holders.where("source_id < last"), ["fingerprints"], "inner").where("source_id < doc_id")
+    repeated = lookup(unmatched, holders.where("source_id < last"), ["fingerprints"]).where("source_id < doc_id")
     verbatim = repeated.selectExpr("doc_id", "row_key", "starts AS start", f"starts + {min_words} AS end", "source_id")
     return materialize(checked.select("doc_id", "row_key", F.inline("passages")).union(verbatim), "passages")
 
@@ -64,9 +69,9 @@ def find_repeated_passages(
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut what ``find_repeated_passages`` found out of each ``text``, so that every passage stays where it came first.
 
-    Adds ``removed``, the disjoint ``start`` and ``end`` of the cuts in code points of the original, ``n_removed_words``,
-    the ``source_ids`` of the cuts, and ``is_source`` for documents that others copied. All rows stay, and null texts
-    stay null. Columns of the new names are replaced.
+    Adds ``removed`` (the disjoint ``start`` and ``end`` of the cuts, in code points of the original),
+    ``n_removed_words``, the ``source_ids`` of the cuts, and ``is_source`` for documents that others copied. All rows
+    stay, and null texts stay null. Columns of the new names are replaced.
     """
 
     def locate(text: str, found: list[dict]) -> Iterator[tuple]:
@@ -98,11 +103,11 @@ def _windows(docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> list:
         words = spaced_words(batch["text"])
-        shingles = hash_shingles(hash_words(words.values), rules.shingle_words)
-        found = []
-        for salt in mix(np.arange(rules.n_hashes, dtype=np.uint64)):
-            hashes = mix(shingles ^ salt)
-            nodes = cw.compact_windows(hashes, words.bounds[:-1], words.bounds[1:] - rules.shingle_words + 1, rules.width)
+        shingles = mix(hash_shingles(hash_words(words.values), rules.shingle_words))
+        lefts, rights, found = words.bounds[:-1], words.bounds[1:] - rules.shingle_words + 1, []
+        for multiplier in mix(np.arange(rules.n_hashes, dtype=np.uint64)) | 1:
+            hashes = shingles * multiplier
+            nodes = cw.compact_windows((hashes >> 32).astype(np.uint32), lefts, rights, rules.width)
             rows = np.searchsorted(words.bounds, nodes[0], "right") - 1
             found.append([rows, hashes[nodes[0]].view(np.int64), cw.pack(*(nodes - words.bounds[rows]))])
         rows, min_hashes, windows = np.hstack(found)
@@ -126,29 +131,36 @@ def _shared_windows(docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
 
 def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
     """For each ``block`` of a text, its ``familiar`` spans and its ``alignments`` with earlier documents."""
-
-    def propose(doc_id: int, matches: list[list[int]]) -> Iterator[tuple]:
-        sources, windows, source_windows, _ = np.array(matches).T
-        familiar = cw.overlaps(*cw.unpack(windows)[1:], rules.min_familiar)
-        alignments = [
-            (sources[same[0]], alignment.source_start, alignment.source_end, alignment.runs.ravel())
-            for same in cw.groups(sources)
-            if len(same) >= rules.min_agreeing and sources[same[0]] != doc_id
-            for alignment in rules.align(windows[same], source_windows[same])
-        ]
-        if alignments or len(familiar):
-            centres = cw.unpack(windows)[0]
-            yield max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words, familiar.ravel(), alignments
+    schema = StructType.fromDDL(
+        """doc_id BIGINT, row_key BIGINT, block BIGINT, start INT, end INT, familiar ARRAY<BIGINT>,
+        alignments ARRAY<STRUCT<source_id: BIGINT, source_start: INT, source_end: INT, runs: ARRAY<INT>>>"""
+    )
+    arrow_schema, keys = to_arrow_schema(schema), schema.names[:3]
+
+    def proposals(batches: Batches) -> Iterator[tuple]:
+        for key, matches in sorted_groups(batches, keys):
+            if len(matches) >= min(rules.min_agreeing, rules.min_familiar):
+                columns = [matches[name].to_numpy() for name in ("source_id", "window", "source_window")]
+                centres, firsts, lasts = cw.unpack(columns[1])
+                familiar = cw.overlaps(firsts, lasts, rules.min_familiar).ravel()
+                alignments = []
+                if len(cw.overlaps(firsts, lasts, rules.min_agreeing)):
+                    alignments += rules.align(*(column[columns[0] != key[0]] for column in columns))
+                if alignments or len(familiar):
+                    start, end = max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words
+                    yield *key, start, end, familiar, alignments
+
+    def propose(batches: Batches) -> Batches:
+        found = proposals(batches)
+        while rows := list(itertools.islice(found, _BLOCKS_PER_BATCH)):
+            yield as_batch(zip(*rows), arrow_schema)
 
     # A window also goes to the block before its centre's, if spans that start there can reach it.
     centre = F.shiftright("window", 32)
-    blocks = F.sequence(F.floor(F.greatest(centre - rules.width, F.lit(0)) / BLOCK_SPANS), F.floor(centre / BLOCK_SPANS))
-    matches = F.collect_set(F.array("source_id", "window", "source_window", "min_hash")).alias("matches")
-    grouped = shared.withColumn("block", F.explode(blocks)).groupBy("doc_id", "row_key", "block").agg(matches)
-    outputs = """start INT, end INT, familiar ARRAY<BIGINT>,
-        alignments ARRAY<STRUCT<source_id: BIGINT, source_start: INT, source_end: INT, runs: ARRAY<BIGINT>>>"""
-    promising = grouped.where(F.size("matches") >= min(rules.min_agreeing, rules.min_familiar))
-    return flat_map(promising, propose, ["doc_id", "matches"], outputs, keep=["doc_id", "row_key", "block"])
+    first_block, last_block = (F.floor(F.greatest(centre - back, F.lit(0)) / BLOCK_SPANS) for back in (rules.width, 0))
+    dealt = shared.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+    gathered = dealt.repartition(task_count(shared.sparkSession), *keys).distinct().sortWithinPartitions(*keys)
+    return map_batches(gathered.drop("min_hash"), propose, schema)
 
 
 def _word_codes(docs: DataFrame) -> DataFrame:
@@ -164,6 +176,7 @@ def _word_codes(docs: DataFrame) -> DataFrame:
 
 def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
     """Each block's ``passages``, and the ``starts`` and ``fingerprints`` of familiar spans not found verbatim."""
+    weights = mix(np.arange(rules.min_words, dtype=np.uint64)) | 1
 
     def verify(origin: int, codes: bytes, familiar: list[int], excerpts: list[dict] | None) -> Iterator[tuple]:
         words = np.frombuffer(codes, np.uint32)
@@ -171,12 +184,14 @@ def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataF
         unmatched[cw.members(np.array(familiar, int).reshape(-1, 2)) - origin] = True
         passages = []
         for excerpt in excerpts or []:
-            runs = np.reshape(excerpt["runs"], (-1, 3)) - [origin, origin, excerpt["source_start"]]
-            found, verbatim = rules.verify(words, np.frombuffer(excerpt["codes"], np.uint32), runs)
-            passages += [(start, end, excerpt["source_id"]) for start, end in (found + origin).tolist()]
-            unmatched[verbatim] = False
+            runs = np.reshape(excerpt["runs"], (-1, 3))
+            first, end = runs[:, 0].min(), runs[:, 1].max()
+            aligned, source = words[first - origin : end - origin], np.frombuffer(excerpt["codes"], np.uint32)
+            found, verbatim = rules.verify(aligned, source, runs - [first, first, excerpt["source_start"]])
+            passages += [(*passage, excerpt["source_id"]) for passage in (found + first).tolist()]
+            unmatched[verbatim + first - origin] = False
         starts = np.flatnonzero(unmatched)
-        fingerprints = hash_shingles(mix(words.astype(np.uint64)), rules.min_words)[starts] if len(starts) else starts
+        fingerprints = np.lib.stride_tricks.sliding_window_view(words, rules.min_words)[starts] @ weights
         yield passages, (starts + origin).astype(np.int32), fingerprints.view(np.int64)
 
     alignments = proposals.select("row_key", "block", F.inline("alignments"))
@@ -185,7 +200,8 @@ def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataF
 
     sourced = lookup(alignments, codes.selectExpr("doc_id AS source_id", "codes"), ["source_id"], "inner")
     cut_out = F.expr("substring(codes, 4 * source_start + 1, 4 * (source_end - source_start)) AS codes")
-    excerpts = sourced.select("row_key", "block", F.struct("source_id", "source_start", "runs", cut_out).alias("excerpt"))
+    excerpt = F.struct("source_id", "source_start", "runs", cut_out).alias("excerpt")
+    excerpts = sourced.select("row_key", "block", excerpt)
     excerpts = excerpts.groupBy("row_key", "block").agg(F.collect_list("excerpt").alias("excerpts"))
     blocks = proposals.drop("alignments").join(codes.drop("doc_id"), "row_key")
     blocks = blocks.withColumn("codes", F.expr("substring(codes, 4 * start + 1, 4 * (end - start))"))

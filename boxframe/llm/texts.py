@@ -1,7 +1,8 @@
 """Running Python on whole texts, in slices of bounded size."""
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,21 @@ def replace_spans(rows: DataFrame, spans: str, replacement: str) -> DataFrame:
     return rows.withColumn("text", F.coalesce(replaced(affected, spans), "text"))
 
 
+def sorted_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The whole-number ``keys`` and the rows of each group in sorted batches. Every group must be of bounded size."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        values = np.column_stack([batch[name].to_numpy() for name in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in itertools.pairwise([0, *changes.tolist(), len(batch)]):
+            yield values[start].tolist(), batch[start:end]
+
+    all_pieces = (piece for batch in batches if len(batch) for piece in pieces(batch))
+    for key, group in itertools.groupby(all_pieces, itemgetter(0)):
+        first, *later = (piece for _, piece in group)
+        yield key, pa.concat_batches([first, *later]) if later else first
+
+
 def as_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from columns given as lists, NumPy arrays or Arrow arrays."""
     return pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, schema.types, strict=True)], schema)

@@ -4,9 +4,7 @@ A bucket is cut into parts of bounded size, and two parts meet in a tile. Tiles
 as arrays, so pairs never become rows unless the comparison keeps them.
 """
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxframe.functions.numbers import divide_up
-from boxframe.llm.texts import as_batch
+from boxframe.llm.texts import as_batch, sorted_groups
 from boxframe.operators.skew import distribute
 from boxframe.tasks import Batches, map_batches, merge_batches
 
@@ -53,19 +51,10 @@ def compare_in_tiles(members: DataFrame, compare: Comparison, outputs: str, part
 
 
 def _tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
-    for (_, low_part, high_part), pieces in itertools.groupby(_pieces(batches), itemgetter(0)):
-        tile = pa.concat_batches([piece for _, piece in pieces])
+    for (_, low_part, high_part), tile in sorted_groups(batches, _TILE):
         n_low = np.count_nonzero(tile["part"].to_numpy() == low_part)
         if low_part == high_part:
             if n_low > 1:
                 yield tile, tile, np.tri(n_low, k=-1, dtype=bool)
         elif 0 < n_low < len(tile):
             yield tile[:n_low], tile[n_low:], np.ones((n_low, len(tile) - n_low), bool)
-
-
-def _pieces(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
-        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for start, end in itertools.pairwise([0, *changes.tolist(), len(batch)]):
-            yield keys[start].tolist(), batch[start:end]
