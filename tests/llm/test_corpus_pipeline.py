@@ -1,10 +1,13 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from boxframe.llm.packing import Tokenizer
 from boxframe.llm.tables import read_table
 from boxframe.workspace import materialize
-from tests.llm.corpus import edited, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns, write_corpus
 
 # This token is made up for the test.
 TOKEN = "9f2c41d07be35a68c1f4e09d72b6a8530cde1f47"
@@ -36,5 +39,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert b"".join(row.tokens for row in packed) == tokens.tobytes()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3]),
+        *((name, [1, 2, 3, 3, 4, None]) for name in ("decontamination", "secrets", "packing")),
+    ],
+)
+def test_every_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    text = prose(0, 40)
+    folder = write_corpus(tmp_path, documents=[(n, text, "aa") for n in range(4)], benchmark=[(1, prose(1, 20))])
+    docs = with_clashing_columns(documents(spark, [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, text)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept)
+    assert name == "packing" or set(result) <= set(docs.collect())
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
