@@ -64,6 +64,12 @@ def overlaps(firsts: np.ndarray, lasts: np.ndarray, depth: int) -> np.ndarray:
     return np.column_stack([np.append(firsts[:1], firsts[1:][gaps]), np.append(lasts[:-1][gaps], lasts[-1:])])
 
 
+def reach_depth(firsts: np.ndarray, lasts: np.ndarray, depth: int) -> bool:
+    """Whether ``overlaps`` would find anything among non-empty intervals, at a fraction of its cost."""
+    firsts = np.sort(firsts)[depth - 1 :]
+    return bool((firsts <= np.sort(lasts)[: len(firsts)]).any())
+
+
 def members(intervals: np.ndarray) -> np.ndarray:
     """All numbers in some rows of first and last."""
     sizes = intervals[:, 1] - intervals[:, 0] + 1
@@ -111,15 +117,21 @@ class SpanRules(NamedTuple):
 
         # Each chain is moved to a range of its own, so that one join serves them all.
         agreed = overlaps(firsts[order] + (chains << 33), lasts[order] + (chains << 33), self.min_agreeing)[:, 0] >> 33
-        matches = np.column_stack([chains, sources[order], shifts[order], centres[order]])
-        for (_, source), chain in groupby(matches[np.isin(chains, agreed)].tolist(), itemgetter(0, 1)):
-            runs = []
-            for shift, run in groupby(chain, itemgetter(2)):
-                places = [centre for *_, centre in run]
-                start, end = max(places[0] - self.width + 1, 0, -shift), places[-1] + self.min_words
-                runs.append((start, end, start + shift, end + shift))
-            stretch = min(run[2] for run in runs), max(run[3] for run in runs)
-            yield Alignment(source, *stretch, [number for run in runs for number in run[:3]])
+        if not len(agreed):
+            return
+        is_agreed = np.bincount(agreed, minlength=len(chains)).astype(bool)[chains]
+        order, chains = order[is_agreed], chains[is_agreed]
+        sources, shifts, centres = sources[order], shifts[order], centres[order]
+
+        # A run is the stretch that the windows of one chain and shift cover.
+        cuts = np.flatnonzero((chains[1:] != chains[:-1]) | (shifts[1:] != shifts[:-1]))
+        heads, tails = np.append(0, cuts + 1), np.append(cuts, len(chains) - 1)
+        starts = np.maximum(centres[heads] - self.width + 1, np.maximum(-shifts[heads], 0))
+        runs = np.column_stack([starts, centres[tails] + self.min_words, starts + shifts[heads]]).tolist()
+        for (_, source), chain in groupby(zip(chains[heads].tolist(), sources[heads].tolist(), runs), itemgetter(0, 1)):
+            own = [run for *_, run in chain]
+            stretch = min(there for _, _, there in own), max(there + end - start for start, end, there in own)
+            yield Alignment(source, *stretch, [number for run in own for number in run])
 
     def verify(self, words: np.ndarray, source: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Compare aligned ``words`` with a ``source``. Returns the passages, and the starts of the verbatim spans.
@@ -127,14 +139,18 @@ class SpanRules(NamedTuple):
         A span passes if the shingles that it shares with the aligned span of the source are ``threshold`` of their
         union. A passage joins such spans, runs from its first to its last shared word, and is at least a span long.
         """
+        starts, ends, source_starts = runs.T
+        lengths = np.minimum(np.minimum(ends, len(words)) - starts, len(source) - source_starts).clip(0)
+        index, steps = np.arange(lengths.sum()), places_within(lengths)
+        here, there = starts.repeat(lengths) + steps, source_starts.repeat(lengths) + steps
+        last_difference = np.maximum.accumulate(np.where(words[here] == source[there], -1, index))
+        equal_so_far = np.minimum(index - last_difference, steps + 1)
+
+        shingles = np.flatnonzero(equal_so_far[self.shingle_words - 1 :] >= self.shingle_words)
         partners = np.full(len(words) - self.shingle_words + 1, -1)
+        partners[here[shingles]] = there[shingles]
         verbatim = np.zeros(len(words), bool)
-        for start, end, source_start in runs.tolist():
-            length = max(min(end - start, len(words) - start, len(source) - source_start), 0)
-            same = words[start : start + length] == source[source_start : source_start + length]
-            shared = np.flatnonzero(_moving_sums(same, self.shingle_words) == self.shingle_words)
-            partners[start + shared] = source_start + shared
-            verbatim[start + np.flatnonzero(_moving_sums(same, self.min_words) == self.min_words)] = True
+        verbatim[here[equal_so_far >= self.min_words] - self.min_words + 1] = True
 
         shared = np.flatnonzero(partners >= 0)
         n_shared = _moving_sums(partners >= 0, self.width)

@@ -136,19 +136,19 @@ def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
         alignments ARRAY<STRUCT<source_id: BIGINT, source_start: INT, source_end: INT, runs: ARRAY<INT>>>"""
     )
     arrow_schema, keys = to_arrow_schema(schema), schema.names[:3]
+    min_depth = min(rules.min_agreeing, rules.min_familiar)
 
     def proposals(batches: Batches) -> Iterator[tuple]:
         for key, matches in sorted_groups(batches, keys):
-            if len(matches) >= min(rules.min_agreeing, rules.min_familiar):
-                columns = [matches[name].to_numpy() for name in ("source_id", "window", "source_window")]
-                centres, firsts, lasts = cw.unpack(columns[1])
-                familiar = cw.overlaps(firsts, lasts, rules.min_familiar).ravel()
-                alignments = []
-                if len(cw.overlaps(firsts, lasts, rules.min_agreeing)):
-                    alignments += rules.align(*(column[columns[0] != key[0]] for column in columns))
-                if alignments or len(familiar):
-                    start, end = max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words
-                    yield *key, start, end, familiar, alignments
+            centres, firsts, lasts = cw.unpack(matches["window"].to_numpy())
+            if not cw.reach_depth(firsts, lasts, min_depth):
+                continue
+            familiar = cw.overlaps(firsts, lasts, rules.min_familiar).ravel()
+            columns = [matches[name].to_numpy() for name in ("source_id", "window", "source_window")]
+            alignments = list(rules.align(*(column[columns[0] != key[0]] for column in columns)))
+            if alignments or len(familiar):
+                start, end = max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words
+                yield *key, start, end, familiar, alignments
 
     def propose(batches: Batches) -> Batches:
         found = proposals(batches)

@@ -53,6 +53,8 @@ def test_the_interval_join_finds_the_places_that_enough_intervals_cover(interval
     found = compact_windows.overlaps(*np.array(intervals, int).reshape(-1, 2).T, depth)
     deep = [place for place in range(21) if sum(first <= place <= last for first, last in intervals) >= depth]
     assert compact_windows.members(found).tolist() == deep
+    proper = np.array([(first, last) for first, last in intervals if first <= last], int).reshape(-1, 2)
+    assert compact_windows.reach_depth(*proper.T, depth) == bool(deep)
 
 
 def test_no_verbatim_repeat_is_missed_in_the_sample(spark, sample_dir):
