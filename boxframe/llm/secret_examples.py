@@ -26,6 +26,7 @@ OTHER_PATHS = ("", "crawl", "forum", "src/client.py", "web/index.html")
 
 _HEX = string.digits + "abcdef"
 _BASE32 = string.ascii_uppercase + "234567"
+_BASE36 = string.digits + string.ascii_lowercase
 _BASE62 = string.digits + string.ascii_letters
 
 
@@ -54,11 +55,11 @@ class _Examples:
 
     def _secret(self) -> tuple[str, str]:
         issued = self._pick(*ISSUER_PREFIXES) + self._draw(self._pick(_BASE62, _BASE32), 16, self._pick(20, 48))
-        password = self._draw(_BASE62 + "!#%&*", 8, 20)
+        password = self._draw(self._pick(_HEX, _BASE36, _BASE62, _BASE62 + "!#%&*"), 8, 20)
         key_block = f"-----BEGIN PRIVATE KEY-----\n{self._draw(_BASE62 + '+/', 64, 1600)}\n-----END PRIVATE KEY-----"
         return self._pick(
             *[(self._assigned(CREDENTIAL_NAMES), self._random_string())] * 5,
-            (self._assigned(CREDENTIAL_NAMES), password),
+            *[(self._assigned(CREDENTIAL_NAMES), password)] * 2,
             (self._assigned(CREDENTIAL_NAMES), issued),
             ("Authorization: Bearer |", self._random_string()),
             (self._database_address(), password),

@@ -37,6 +37,8 @@ def test_credentials_are_told_from_strings_that_only_look_random(spark, model):
     }
     key_ids = ["AKIA" + made_up(n, 16, string.ascii_uppercase + "234567") for n in range(300)]
     secrets |= {f"with {key_id} as before": key_id for key_id in key_ids}
+    passwords = [made_up(n, 18, "0123456789abcdef") for n in range(300)]
+    secrets |= {f"log in with password={password} as before": password for password in passwords}
     harmless = [
         f"fixed in commit {HEX}",
         f'sha1 = "{HEX}"',
