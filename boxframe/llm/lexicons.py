@@ -14,14 +14,17 @@ N_LEXICONS = 3
 MAX_CANDIDATES = 3000
 MAX_TERMS = 500
 MIN_LIKELIHOOD_RATIO = 8
-# The lexicons take turns to vote at these densities, so that the votes also tell how thick the abuse is.
-DENSITIES = (0, 1 / 1000, 1 / 500, 1 / 300, 1 / 200, 1 / 100)
+# The lexicons take turns to vote at these densities and numbers of hits, so that the votes also tell how thick the
+# abuse is. In a short text, one stray word reaches any density.
+THRESHOLDS = ((0, 1), (1 / 1000, 2), (1 / 500, 1), (1 / 300, 2), (1 / 200, 1), (1 / 100, 2))
 
 # What is left of a toxic text's weight once a chosen term explains it.
 _UNEXPLAINED = 0.2
 # A term has to explain this many texts more than it costs, and this share of all toxic ones.
 _MIN_GAIN = 2.2
 _MIN_GAIN_SHARE = 0.002
+# Uses and densities are summed as whole millionths, so that the sums do not depend on order.
+_UNIT = 10**6
 
 
 def learn_lexicons(labelled: DataFrame, known_terms: Set[str]) -> list[LexiconVoter]:
@@ -43,28 +46,34 @@ def learn_lexicons(labelled: DataFrame, known_terms: Set[str]) -> list[LexiconVo
     names = terms.to_pylist()
     covers = ({names[place] for place in _cover(uses, parts != n, costs)} for n in range(N_LEXICONS))
     lexicons = [sorted(cover | (known_terms & set(names))) for cover in covers]
-    return [LexiconVoter(f"learned {n}", lexicons[n % N_LEXICONS], density) for n, density in enumerate(DENSITIES)]
+    return [LexiconVoter(f"learned {n}", lexicons[n % N_LEXICONS], *least) for n, least in enumerate(THRESHOLDS)]
 
 
 def _candidates(labelled: DataFrame, clean_cost: float) -> pa.Table:
-    """The terms that are densest in toxic texts, with the ``cost`` of their clean texts, counted in toxic ones."""
+    """The terms that are densest in toxic texts, with the ``cost`` of their use in clean ones."""
 
     def tally(batch: pa.RecordBatch) -> list:
         found = Terms(batch["text"])
         terms = found.all_terms()
         rows, numbers, counts = found.counts(terms)
-        toxic = batch["toxic"].to_numpy()[rows]
-        summands = (toxic, 1 - toxic, toxic * (counts * 10**6 // found.n_words[rows]))
+        toxic, use = batch["toxic"].to_numpy()[rows], (_use(counts) * _UNIT).astype(int)
+        summands = (toxic, toxic * use, (1 - toxic) * use, toxic * (counts * _UNIT // found.n_words[rows]))
         return [terms, *(np.bincount(numbers, values, len(terms)).astype(int) for values in summands)]
 
-    partial = map_texts(labelled, tally, "term STRING, toxic BIGINT, clean BIGINT, density BIGINT")
-    totals = partial.groupBy("term").sum().toDF(*partial.columns).withColumn("cost", F.col("clean") * clean_cost)
-    likely = totals.where("toxic >= 2 AND toxic > cost")
+    partial = map_texts(labelled, tally, "term STRING, n_toxic BIGINT, toxic BIGINT, clean BIGINT, density BIGINT")
+    totals = partial.groupBy("term").sum().toDF(*partial.columns)
+    costed = totals.withColumn("cost", F.col("clean") / _UNIT * clean_cost)
+    likely = costed.where(f"n_toxic >= 2 AND toxic / {_UNIT} > cost")
     return likely.orderBy(F.desc("density"), F.length("term").desc(), F.desc("term")).limit(MAX_CANDIDATES).toArrow()
 
 
+def _use(n_forms: np.ndarray) -> np.ndarray:
+    """How much a text uses a term. More forms of a stem count more, in toxic and in clean texts alike."""
+    return np.log2(n_forms + np.float32(1))
+
+
 def _uses(toxic: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's part of the sample, and a matrix of how much it uses each term. More forms of a stem count more."""
+    """Each text's part of the sample, and a matrix of how much it uses each term."""
 
     def count(batch: pa.RecordBatch) -> list:
         rows, numbers, counts = Terms(batch["text"]).counts(terms)
@@ -75,7 +84,7 @@ def _uses(toxic: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     drawn = toxic.select(F.xxhash64("text").alias("draw"), "text")
     table = map_texts(drawn, count, "draw BIGINT, counts BINARY").toArrow().sort_by("draw")
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(len(table), len(terms))
-    return table["draw"].to_numpy() % (4 * N_LEXICONS), np.log2(counts + np.float32(1))
+    return table["draw"].to_numpy() % (4 * N_LEXICONS), _use(counts)
 
 
 def _cover(uses: np.ndarray, included: np.ndarray, costs: np.ndarray) -> list[int]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm.label_model import UNLABELLED, LabelModel, fit_label_model, sigmoid
-from boxframe.llm.lexicons import DENSITIES, learn_lexicons
+from boxframe.llm.lexicons import THRESHOLDS, learn_lexicons
 from boxframe.llm.logistic import SparseRows, fit_logistic
 from boxframe.llm.tables import training_sample
 from boxframe.llm.texts import map_texts, with_text_columns
@@ -53,8 +53,8 @@ def fit_toxicity_model(
     is fitted to the votes on all documents, and the classifier to about ``classifier_texts`` distinct texts.
     Labels other than 0 and 1 and labels without a document are ignored, and of two labels for one document 1 counts.
     """
-    if len(voters) + len(DENSITIES) > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - len(DENSITIES)} voters can be given")
+    if len(voters) + len(THRESHOLDS) > MAX_VOTERS:
+        raise ValueError(f"At most {MAX_VOTERS - len(THRESHOLDS)} voters can be given")
     docs = docs.select("doc_id", "text")
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = materialize(labels, "labels")

@@ -14,11 +14,12 @@ STEM_LENGTHS = range(3, 10)
 
 
 class LexiconVoter(NamedTuple):
-    """Fires if its ``terms`` occur, and make up at least the share ``min_density`` of a text's words."""
+    """Fires if its ``terms`` occur ``min_hits`` times, and make up the share ``min_density`` of a text's words."""
 
     name: str
     terms: Sequence[str]
     min_density: float = 0.0
+    min_hits: int = 1
 
 
 class PatternVoter(NamedTuple):
@@ -93,7 +94,7 @@ class Terms:
                 own = np.flatnonzero(np.isin(listed, voter.terms))
                 matching = places[np.isin(numbers[:, self.codes[places]], own).any(axis=0)]
                 hits[:, column] = np.bincount(self.owners[matching], minlength=len(self.texts))
-                fired[:, column] = hits[:, column] >= np.maximum(1, voter.min_density * self.n_words)
+                fired[:, column] = hits[:, column] >= np.maximum(voter.min_hits, voter.min_density * self.n_words)
         return fired, hits
 
     def _numbers(self, terms: pa.Array) -> np.ndarray:

@@ -4,11 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from boxframe.llm import queries
 from boxframe.llm.label_model import UNLABELLED, fit_label_model
+from boxframe.llm.lexicons import learn_lexicons
 from boxframe.llm.toxicity import fit_toxicity_model, score_toxicity
+from boxframe.llm.voters import Terms
 from tests.llm.corpus import SYLLABLES, documents, prose, table, with_clashing_columns, write_corpus
 from tests.support.tables import assert_same_rows
 
@@ -57,6 +60,17 @@ def test_unknown_abuse_is_learned_and_held_out_labels_change_nothing(spark, tmp_
     assert_same_rows(scores(flipped, [(*doc, "xx", "elsewhere") for doc in reversed(docs)]), rows)
 
 
+def test_a_stray_use_in_clean_texts_neither_hides_a_stem_nor_wins_all_votes(spark):
+    toxic = [" ".join(f"grr{syllable}" for syllable in SYLLABLES[n::3]) for n in range(3)]
+    toxic += [f"{prose(n, 10)} idiot" for n in range(30)]
+    clean = [f"{prose(100 + n, 10)} {'grrx' if n < 3 else ''}" for n in range(240)]
+    rows = [*((text, 1) for text in toxic), *((text, 0) for text in clean)]
+    voters = learn_lexicons(spark.createDataFrame(rows, "text STRING, toxic INT"), set())
+    assert all("grr*" in voter.terms for voter in voters)
+    (stray, repeated), _ = Terms(pa.array(["one grrba", "grrba and grrco"])).poll(voters)
+    assert repeated.all() and 0 < stray.sum() < len(voters)
+
+
 def test_without_labels_the_classifier_reaches_beyond_its_voters_and_takes_odd_rows(spark):
     texts = [f"{sprinkled(n, ['idiot', 'moron'])} blorg shit" if n % 5 == 0 else prose(n, 80) for n in range(500)]
     odd = [(600, None), (601, ""), (None, "..."), *[(602, "you idiot, shit")] * 2]
