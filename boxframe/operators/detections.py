@@ -87,6 +87,11 @@ def non_max_suppression(
     return _surviving(_candidates(detections, sizes, post, crowd), group, post)
 
 
+def image_sizes(detections: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
+    """A stored table of the images that each run has seen, with the ``count`` of their raw detections."""
+    return materialize(detections.groupBy(*by, "path").count(), "images")
+
+
 def match_detections(
     detections: DataFrame,
     truth: DataFrame,
@@ -95,16 +100,18 @@ def match_detections(
     same_class: bool = True,
     by: Sequence[str] = RUN,
     crowd: int = CROWD_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Post-process raw detections and pair them one to one with truth boxes, separately at each overlap limit.
 
     The result has a row for each surviving detection and, with a null ``det_id`` and ``score``, for each truth box
     on an image that the run has seen. ``overlaps`` holds a row's overlap with its partner at each limit, and is
     empty if it never has one. ``partner_id`` is the class of its partner at the first limit. Detections are shuffled
-    once for all of this. Truth is found by ``path``, and by any of the ``by`` columns that it has.
+    once for all of this. Truth is found by ``path``, and by any of the ``by`` columns that it has. A caller that has
+    the detections' ``image_sizes`` saves a scan by passing them as ``sizes``.
     """
     image = [*by, "path"]
-    sizes = materialize(detections.groupBy(*image).count(), "images")
+    sizes = image_sizes(detections, by) if sizes is None else sizes
     run_truth = lookup(sizes, truth, [key for key in image if key in truth.columns], "inner")
     rows = _candidates(detections.select(*image, "det_id", "label_id", "score", *CORNERS), sizes, post, crowd)
     rows = rows.unionByName(run_truth.select(*image, "label_id", *CORNERS), allowMissingColumns=True)

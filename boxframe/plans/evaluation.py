@@ -40,8 +40,9 @@ def class_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's mean average precision and average recall; null for a run whose images have no truth."""
-    scores = precision.mean_average_precision(materialize(_matches(spark, data_dir), "matches"))
-    return _runs(spark, data_dir).join(scores, "run_id", "left").fillna({"n_classes": 0})
+    sizes = detections.image_sizes(read_table(spark, data_dir, "detections"))
+    scores = precision.mean_average_precision(materialize(_matches(spark, data_dir, sizes=sizes), "matches"))
+    return _runs(sizes).join(scores, "run_id", "left").fillna({"n_classes": 0})
 
 
 def average_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,10 @@ def evaluate_score_thresholds(
 ) -> DataFrame:
     """Write each run's ``curves`` of mean average precision and recall over a grid of score thresholds."""
     grid = ScoreGrid(increment)
-    points = precision.threshold_sweep(materialize(_matches(spark, data_dir, min_score=increment), "matches"), grid)
-    every_point = _runs(spark, data_dir).withColumn("threshold_no", F.explode(grid.numbers()))
+    sizes = detections.image_sizes(read_table(spark, data_dir, "detections"))
+    matches = materialize(_matches(spark, data_dir, min_score=increment, sizes=sizes), "matches")
+    points = precision.threshold_sweep(matches, grid)
+    every_point = _runs(sizes).withColumn("threshold_no", F.explode(grid.numbers()))
     curves = every_point.join(points, ["run_id", "threshold_no"], "left").select(
         "run_id",
         grid.percent(F.col("threshold_no")).alias("score_pct"),
@@ -99,11 +102,12 @@ def _matches(
     limits: Sequence[float] = COCO_LIMITS,
     min_score: float = 0.0,
     same_class: bool = True,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     truth = detections.ground_truth(read_table(spark, data_dir, "boxes"), read_table(spark, data_dir, "label_map"))
     raw = read_table(spark, data_dir, "detections")
-    return detections.match_detections(raw, truth, limits, PostProcessing(min_score), same_class)
+    return detections.match_detections(raw, truth, limits, PostProcessing(min_score), same_class, sizes=sizes)
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "detections").select("run_id").distinct()
+def _runs(sizes: DataFrame) -> DataFrame:
+    return sizes.select("run_id").distinct()
