@@ -39,8 +39,8 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
         starts = np.where(is_first, lefts[stretches], np.roll(roots, 1) + 1)
         nodes = np.stack([roots, np.maximum(starts, roots - width + 1), np.minimum(roots, rights[stretches] - width)])
         levels.append(nodes[:, nodes[1] <= nodes[2]])
-        lefts = np.sort(np.concatenate([starts, roots[np.roll(is_first, -1)] + 1]))
-        rights = np.sort(np.concatenate([roots, rights]))
+        lefts = np.sort(np.concatenate([starts, roots[np.roll(is_first, -1)] + 1]), kind="stable")
+        rights = np.sort(np.concatenate([roots, rights]), kind="stable")
     return np.hstack(levels)
 
 

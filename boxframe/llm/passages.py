@@ -98,33 +98,45 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text").dropna()
 
 
-def _windows(docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
+def _windows(batch: pa.RecordBatch, rules: cw.SpanRules) -> pa.RecordBatch:
     """The ``min_hash`` and the packed ``window`` of every compact window of every text, under all hash functions."""
+    words = spaced_words(batch["text"])
+    shingles = mix(hash_shingles(hash_words(words.values), rules.shingle_words))
+    lefts, rights, found = words.bounds[:-1], words.bounds[1:] - rules.shingle_words + 1, []
+    for multiplier in mix(np.arange(rules.n_hashes, dtype=np.uint64)) | 1:
+        hashes = shingles * multiplier
+        nodes = cw.compact_windows((hashes >> 32).astype(np.uint32), lefts, rights, rules.width)
+        rows = np.searchsorted(words.bounds, nodes[0], "right") - 1
+        found.append([rows, hashes[nodes[0]].view(np.int64), cw.pack(*(nodes - words.bounds[rows]))])
+    rows, min_hashes, windows = np.hstack(found)
+    keys = batch.drop_columns("text").take(rows)
+    return keys.append_column("min_hash", pa.array(min_hashes)).append_column("window", pa.array(windows))
+
+
+def _first_holders(docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
+    """The first ``source_id`` and ``source_window`` of each ``min_hash`` that two or more documents have.
+
+    A span that two documents share gives both all its min-hashes, so those that one text merely repeats do not count.
+    """
 
-    def find(batch: pa.RecordBatch) -> list:
-        words = spaced_words(batch["text"])
-        shingles = mix(hash_shingles(hash_words(words.values), rules.shingle_words))
-        lefts, rights, found = words.bounds[:-1], words.bounds[1:] - rules.shingle_words + 1, []
-        for multiplier in mix(np.arange(rules.n_hashes, dtype=np.uint64)) | 1:
-            hashes = shingles * multiplier
-            nodes = cw.compact_windows((hashes >> 32).astype(np.uint32), lefts, rights, rules.width)
-            rows = np.searchsorted(words.bounds, nodes[0], "right") - 1
-            found.append([rows, hashes[nodes[0]].view(np.int64), cw.pack(*(nodes - words.bounds[rows]))])
-        rows, min_hashes, windows = np.hstack(found)
-        return [batch["doc_id"].take(rows), batch["row_key"].take(rows), min_hashes, windows]
+    def first_of_each_text(batch: pa.RecordBatch) -> list[pa.Array]:
+        held = pa.table(_windows(batch, rules)).group_by(["min_hash", "doc_id"], use_threads=False)
+        return [column.combine_chunks() for column in held.aggregate([("window", "min")]).columns]
 
-    return map_texts(docs, find, "doc_id BIGINT, row_key BIGINT, min_hash BIGINT, window BIGINT")
+    outputs = "min_hash BIGINT, source_id BIGINT, source_window BIGINT"
+    held = map_texts(docs.drop("row_key"), first_of_each_text, outputs).groupBy("min_hash")
+    holders = held.agg(F.min(F.struct("source_id", "source_window")).alias("first"), F.max("source_id").alias("last"))
+    return materialize(holders.where("first.source_id < last").select("min_hash", "first.*"), "holders")
 
 
 def _shared_windows(docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
-    """Each window whose min-hash has an earlier holder, with that one's ``source_id`` and ``source_window``.
+    """Each window that comes after the first holder of its min-hash, with that ``source_id`` and ``source_window``.
 
     The windows are computed twice, which costs less than storing them: they outweigh the text, and most are unique.
     """
-    windows = _windows(docs, rules)
-    first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("window").alias("source_window")))
-    holders = windows.groupBy("min_hash").agg(first.alias("first"), F.count("*").alias("n_holders"))
-    holders = materialize(holders.where("n_holders > 1").select("min_hash", "first.*"), "holders")
+    holders = _first_holders(docs, rules)
+    outputs = "doc_id BIGINT, row_key BIGINT, min_hash BIGINT, window BIGINT"
+    windows = map_texts(docs, lambda batch: _windows(batch, rules).columns, outputs)
     shared = lookup(narrow(windows, holders, ["min_hash"]), holders, ["min_hash"], "inner")
     return shared.where("source_id != doc_id OR source_window != window")
 

@@ -74,6 +74,14 @@ def test_no_verbatim_repeat_hides_behind_partial_copies_or_repeated_lines(spark)
     assert_complete_and_sound(spark, list(enumerate(texts)))
 
 
+def test_a_passage_made_of_one_documents_repeated_lines_is_found_in_another(spark):
+    lines = [prose(n, 20) for n in range(4)]
+    passage = " ".join(lines[n] for n in (2, 0, 3, 1, 0))
+    chorus = " ".join([prose(9, 7)] * 200)
+    rows = [(1, " ".join([*lines, *lines[::-1], passage])), (2, f"{prose(5, 30)} {passage} {chorus}")]
+    assert covered_words(spark, rows) == {2: set(range(30, 130))}
+
+
 def test_edited_passages_are_found_and_short_or_garbled_ones_are_not(spark):
     passages = [prose(n, 200) for n in range(44)]
     copies = [edited(text, 40, 100, 160) for text in passages[:20]]
