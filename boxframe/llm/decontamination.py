@@ -1,6 +1,6 @@
 """Benchmark items inside documents, found with SimHash windows. It uses DataFrame functions only: no Python runs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.llm import simhash
@@ -9,10 +9,8 @@ from boxframe.operators.bloom import semi_join
 from boxframe.operators.skew import lookup
 from boxframe.workspace import materialize
 
-# Window sizes in words, each with the stride at which documents are cut into windows of that size. Items are cut at
-# every word, so a copy of size + stride - 1 words always holds a document window that equals one of the item's.
-STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12, 63: 16}
-_SMALLEST_EXTRA_SIZE = 11
+# Wider shingles are looked up by their first words, which finds them all and keeps the fingerprints cheap.
+_MAX_WINDOW = 15
 
 
 def find_contamination(
@@ -25,11 +23,14 @@ def find_contamination(
 ) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) that stand in ``docs``, verbatim or lightly edited.
 
-    Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. Documents are
-    cut into windows of the items' sizes, rounded down to ``STRIDES``. Every window whose SimHash lies within
-    ``radius`` bits of one of an item's is found, and tells where that item would begin. The stretch there, exactly as
-    long as the item, is then verified: ``similarity`` is the weight of the item's shingles that it holds over that of
-    all of them, where a shingle weighs less the more items have it. A verbatim copy is never missed.
+    Words are runs of letters and digits in lower case, so case, spacing and punctuation hide nothing. The
+    ``similarity`` of a stretch as long as an item is the weight of the item's shingles that it holds over that of all
+    of them, where a shingle weighs less the more items have it.
+
+    Documents are cut at every word into windows no longer than a shingle, so that no edit spoils the windows of the
+    shingles that it leaves whole. A window stands for each shingle whose SimHash lies within ``radius`` bits of its
+    own. Where those weigh enough for an item, every stretch of the document is verified. No stretch that reaches
+    ``threshold`` is missed, whatever the ``radius``.
 
     The index is broadcast if it has at most ``max_broadcast_rows`` rows, and otherwise joined by a shuffle. A lower
     ``radius`` makes it more selective, which pays for benchmarks of many thousand items.
@@ -41,22 +42,29 @@ def find_contamination(
     """
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), _words().alias("words"))
     items = materialize(items.distinct().withColumn("n_words", F.size("words")).where("n_words > 0"), "items")
-    index = materialize(_index(items, radius), "index")
-    rows_by_size = dict(index.groupBy("item_size").count().collect())
+    items = items.withColumn("width", F.least(F.lit(shingle_words), "n_words"))
+    shingles = materialize(_weighted_shingles(items), "weights")
+    index = materialize(_index(shingles, radius), "index")
+    rows_by_width = dict(index.groupBy("width").count().collect())
+    widths = sorted(rows_by_width) or [shingle_words]
     docs = docs.select("doc_id", row_key().alias("row_key"), "text")
 
-    probes = _probes(docs, sorted(rows_by_size) or [max(STRIDES)], radius)
-    if sum(rows_by_size.values()) <= max_broadcast_rows:
-        hits = probes.join(F.broadcast(index), "key")
-    else:
-        hits = lookup(probes, index, ["key"], "inner")
+    def join_items(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+        if sum(rows_by_width.values()) <= max_broadcast_rows:
+            return rows.join(F.broadcast(table), on)
+        return lookup(rows, table, [on], "inner")
+
+    hits = join_items(_probes(docs, widths, radius), index, "key")
     near = hits.where(F.bit_count(F.expr("fingerprint ^ item_fingerprint")) <= radius)
-    candidates = near.selectExpr("row_key", "item", "n_words", "start - offset AS start").distinct()
+    bounds = near.groupBy("row_key", "item").agg((F.sum("weight") / F.max("total")).alias("at_most"))
+    candidates = materialize(bounds.where(F.col("at_most") >= threshold).drop("at_most"), "candidates")
 
-    scored = _score(materialize(candidates, "candidates"), docs, items, shingle_words)
-    start = F.greatest("start", F.lit(0))
+    suspects = semi_join(docs, candidates, ["row_key"]).distinct().select("doc_id", "row_key", _words().alias("words"))
+    cut = _shingles(suspects.withColumn("width", F.explode(F.lit(widths)))).drop("width")
+    shared = lookup(join_items(cut, shingles, "shingle"), candidates, ["row_key", "item"], "left_semi")
+    scored = _score(shared)
     best = F.max("similarity").alias("similarity")
-    first = F.min_by(start, F.struct(-F.col("similarity"), start)).alias("start_word")
+    first = F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start_word")
     return scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "row_key", "item_id").agg(best, first)
 
 
@@ -92,56 +100,65 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _fingerprints(rows: DataFrame, stride: Column, max_size: int) -> DataFrame:
-    """Replace ``hashes`` by the ``start`` and ``fingerprint`` of each window of ``size`` words."""
-    last_start = F.size("hashes") - F.col("size")
-    starts = rows.where(last_start >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last_start, stride)))
-    windows = starts.withColumn("window", F.slice("hashes", F.col("start") + 1, F.col("size"))).drop("hashes")
-    return simhash.with_fingerprint(windows, max_size)
+def _window_size(width: int | Column) -> int | Column:
+    """How many of a shingle's words vote on its fingerprint. A majority needs an odd number."""
+    return width - (width + 1) % 2
 
 
 def _keyed(fingerprints: DataFrame, keys: Column) -> DataFrame:
-    """A row for each ``key``. Windows of different sizes never share one."""
+    """Replace ``size`` by a row for each ``key``. Windows of different sizes never share one."""
     exploded = fingerprints.withColumn("key", F.explode(keys))
-    return exploded.withColumn("key", F.col("key") * (max(STRIDES) + 1) + F.col("size"))
+    return exploded.withColumn("key", F.col("key") * (_MAX_WINDOW + 1) + F.col("size")).drop("size")
+
+
+def _index(shingles: DataFrame, radius: int) -> DataFrame:
+    """File each shingle of each item under the fingerprint of the window that it begins with."""
+    sized = shingles.withColumn("size", _window_size(F.least("width", F.lit(_MAX_WINDOW))))
+    window = _hashes(F.slice(F.split("shingle", " "), 1, F.col("size"))).alias("window")
+    windows = sized.select("item", "width", "weight", "total", "size", window)
+    keyed = _keyed(simhash.with_fingerprint(windows, _MAX_WINDOW), simhash.index_keys(radius))
+    return keyed.withColumnRenamed("fingerprint", "item_fingerprint")
+
 
+def _probes(docs: DataFrame, widths: list[int], radius: int) -> DataFrame:
+    """The ``fingerprint`` and each ``key`` of the windows that begin at every word."""
+    sizes = sorted({_window_size(min(width, _MAX_WINDOW)) for width in widths})
+    sized = docs.select("row_key", _hashes(_words()).alias("hashes")).withColumn("size", F.explode(F.lit(sizes)))
+    windows = _windows(sized, "hashes", "size").drop("place")
+    return _keyed(simhash.with_fingerprint(windows, max(sizes)), simhash.probe_keys(radius))
 
-def _index(items: DataFrame, radius: int) -> DataFrame:
-    """File each item's windows of the largest size that fits it, and of the size below, which edits spoil less."""
-    spans = F.array(*(F.expr(f"struct({size} AS size, {size + STRIDES[size] - 1} AS span)") for size in STRIDES))
-    fitting = F.reverse(F.filter(spans, lambda window: window["span"] <= F.col("n_words"))["size"])
-    sizes = F.filter(fitting, lambda size, place: (place == 0) | ((place == 1) & (size >= _SMALLEST_EXTRA_SIZE)))
-    sized = items.select("item", "n_words", _hashes(F.col("words")).alias("hashes"), F.explode(sizes).alias("size"))
-    keyed = _keyed(_fingerprints(sized, F.lit(1), max(STRIDES)), simhash.index_keys(radius))
-    return keyed.withColumnsRenamed({"size": "item_size", "start": "offset", "fingerprint": "item_fingerprint"})
 
+def _windows(rows: DataFrame, values: str, size: str) -> DataFrame:
+    """Replace the array ``values`` by a row for each ``window`` of ``size`` of them, and its ``place``."""
+    last = F.size(values) - F.col(size)
+    places = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return places.withColumn("window", F.slice(values, F.col("place") + 1, F.col(size))).drop(values)
 
-def _probes(docs: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    windows = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(STRIDES[size]).alias("stride")) for size in sizes))
-    sized = docs.select("row_key", _hashes(_words()).alias("hashes")).select("*", F.inline(windows))
-    return _keyed(_fingerprints(sized, F.col("stride"), max(sizes)), simhash.probe_keys(radius))
 
+def _shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by a row for each ``shingle`` of ``width`` words, and its ``place``."""
+    return _windows(rows, "words", "width").withColumn("shingle", F.array_join("window", " ")).drop("window")
 
-def _shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``words`` by a row for each distinct ``shingle``, as wide as an item of ``n_words`` allows."""
-    width = F.least(F.lit(shingle_words), "n_words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
-    return rows.withColumn("shingle", F.explode(F.array_distinct(shingles))).drop("words")
 
+def _weighted_shingles(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, with their ``weight`` and its ``total`` over the item.
 
-def _score(candidates: DataFrame, docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Weights are whole thousandths of an inverse item frequency, so that their sums do not depend on order."""
-    shingles = _shingles(items, shingle_words)
+    Weights are whole thousandths of an inverse item frequency, so that their sums do not depend on order.
+    """
+    shingles = _shingles(items).drop("place").distinct()
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
-    weights = shingles.groupBy("shingle").agg(rarity.alias("weight"))
-    weighted = materialize(lookup(shingles, weights, ["shingle"]), "weights")
-    totals = weighted.groupBy("item", "item_id").agg(F.sum("weight").alias("total"))
+    weighted = lookup(shingles, shingles.groupBy("shingle").agg(rarity.alias("weight")), ["shingle"])
+    return lookup(weighted, weighted.groupBy("item").agg(F.sum("weight").alias("total")), ["item"])
 
-    suspects = semi_join(docs, candidates, ["row_key"]).distinct().select("doc_id", "row_key", _words().alias("words"))
-    first = F.greatest("start", F.lit(0))
-    stretch = F.slice("words", first + 1, F.col("start") + F.col("n_words") - first)
-    found = _shingles(candidates.join(suspects, "row_key").withColumn("words", stretch), shingle_words)
-    shared = lookup(found, weighted.select("item", "shingle", "weight"), ["item", "shingle"], "inner")
-    sums = shared.groupBy("doc_id", "row_key", "item", "start").agg(F.sum("weight").alias("shared"))
-    return lookup(sums, totals, ["item"], "inner").withColumn("similarity", F.col("shared") / F.col("total"))
+
+def _score(shared: DataFrame) -> DataFrame:
+    """Slide an item-sized stretch over the ``shared`` shingles, giving ``similarity`` at each ``start`` that alters it.
+
+    A shingle counts from the first stretch that holds it, and no earlier occurrence of it, to the one that it begins.
+    """
+    pair = ["doc_id", "row_key", "item_id", "item"]
+    previous = F.lag("place", 1, -1).over(Window.partitionBy(*pair, "shingle").orderBy("place"))
+    entered = shared.withColumn("entry", F.greatest(previous + 1, F.expr("place + width - n_words")))
+    steps = F.expr("array(struct(entry AS start, weight AS change), struct(place + 1 AS start, -weight AS change))")
+    held = F.sum("change").over(Window.partitionBy(*pair).orderBy("start"))
+    return entered.select(*pair, "total", F.inline(steps)).withColumn("similarity", held / F.col("total"))

@@ -76,6 +76,24 @@ def test_items_of_every_size_are_found_as_by_trying_every_window(spark, max_broa
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_copies_with_a_word_inserted_or_deleted_are_found_as_by_trying_every_window(spark):
+    items = [(size, prose(size, size)) for size in range(29, 61)]
+    copies = []
+    # The damaged copies are made up for the test.
+    for size, text in items:
+        words = text.split()
+        for place in (size // 3, size // 2):
+            before, after = words[:place], words[place:]
+            copies += [[*before, "inserted", *after], before + after[1:], after + before, before * 3]
+            copies.append([*before, prose(1000, size), *after])
+    docs = [(n, " ".join([prose(n + 2000, n % 13), *copy, prose(n + 3000, n % 3)])) for n, copy in enumerate(copies)]
+    expected = list(every_window_result(docs, items))
+    assert len(expected) > 180
+    found = find_contamination(documents(spark, docs), table(spark, "benchmark", items))
+    assert found.count() == len(expected)
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_odd_rows_and_items(spark):
     item = prose(0, 20)
     benchmark = table(spark, "benchmark", [(1, item), (1, item), (2, item), (3, None), (4, "?!"), (None, prose(1, 20))])
