@@ -99,9 +99,14 @@ class SpanRules(NamedTuple):
         return self.min_words - self.shingle_words + 1
 
     @property
-    def min_familiar(self) -> int:
-        """A span with fewer min-hashes seen before is the first holder of enough to be found as a source."""
-        return self.n_hashes - self.min_agreeing + 1
+    def source_lengths(self) -> list[int]:
+        """How many words a stretch can have that begins and ends like a span and is alike enough to it."""
+        lengths = []
+        for width in range(1, int(self.width / self.threshold) + 2):
+            n_shared = min(width, self.width) - self.shingle_words + 1
+            if width == self.width or n_shared >= self.threshold * (self.width + max(width, self.width) - n_shared):
+                lengths.append(width + self.shingle_words - 1)
+        return lengths
 
     def align(self, sources: np.ndarray, windows: np.ndarray, source_windows: np.ndarray) -> Iterator[Alignment]:
         """Join the windows that a text shares with its sources, and give the places where enough hashes agree on one.

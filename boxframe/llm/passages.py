@@ -25,6 +25,7 @@ from boxframe.workspace import materialize
 BLOCK_SPANS = 1 << 13
 
 _BLOCKS_PER_BATCH = 500
+_FILTER_BITS = 1 << 27
 _WORD = re.compile(r"\S+", re.ASCII)
 _PASSAGES = "passages ARRAY<STRUCT<start: INT, end: INT, source_id: BIGINT>>"
 
@@ -45,8 +46,11 @@ def find_repeated_passages(
     Under each of ``n_hashes`` hash functions, a text's spans fall into a few compact windows. Each window is joined
     only to the first holder of its min-hash, so a passage that a third of the corpus shares costs one link per copy.
     Spans on which ``min_agreeing`` functions point to one source are then verified word by word. A span whose
-    min-hashes were taken by partial copies would escape that, so the spans that look familiar but were not
-    matched verbatim are also grouped by a hash of all their words. No verbatim repeat is missed.
+    min-hashes were taken by partial copies would escape that, so familiar spans, those with any min-hash seen before,
+    are also grouped by a hash of all their words unless they were matched verbatim. No verbatim repeat is missed.
+
+    Familiar spans that are still not covered are then verified against every distinct earlier stretch that begins and
+    ends with the same shingles, so partial copies cannot hide the source of a passage that was edited inside.
 
     Returns ``doc_id``, ``row_key``, ``source_id``, and ``start`` and ``end`` in words; passages may overlap. Null and
     short texts have none, long ones are searched whole, and repeats within one document do not count. Rows without an
@@ -59,11 +63,17 @@ def find_repeated_passages(
     proposals = materialize(_propose(_shared_windows(docs, rules), rules), "proposals")
     checked = materialize(_verify(proposals, docs, rules), "checked")
 
-    unmatched = checked.select("doc_id", "row_key", F.inline(F.arrays_zip("starts", "fingerprints")))
+    unmatched = checked.select("doc_id", "row_key", F.inline(F.arrays_zip("starts", "fingerprints", "ends")))
     holders = unmatched.groupBy("fingerprints").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeated = lookup(unmatched, holders.where("source_id < last"), ["fingerprints"]).where("source_id < doc_id")
-    verbatim = repeated.selectExpr("doc_id", "row_key", "starts AS start", f"starts + {min_words} AS end", "source_id")
-    return materialize(checked.select("doc_id", "row_key", F.inline("passages")).union(verbatim), "passages")
+    linked = lookup(unmatched, holders.where("source_id < last"), ["fingerprints"]).withColumnRenamed("starts", "start")
+    linked = materialize(linked.drop("fingerprints", "last"), "spans")
+    repeated = linked.where("source_id < doc_id")
+    verbatim = repeated.selectExpr("doc_id", "row_key", "start", f"start + {min_words} AS end", "source_id")
+
+    uncovered = linked.where("ends IS NOT NULL AND (source_id IS NULL OR source_id = doc_id)").drop("source_id")
+    rechecked = _verify(materialize(_propose_by_ends(uncovered, docs, rules), "proposals"), docs, rules)
+    verified = checked.union(rechecked).select("doc_id", "row_key", F.inline("passages"))
+    return materialize(verified.union(verbatim), "passages")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -148,19 +158,16 @@ def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
         alignments ARRAY<STRUCT<source_id: BIGINT, source_start: INT, source_end: INT, runs: ARRAY<INT>>>"""
     )
     arrow_schema, keys = to_arrow_schema(schema), schema.names[:3]
-    min_depth = min(rules.min_agreeing, rules.min_familiar)
 
     def proposals(batches: Batches) -> Iterator[tuple]:
         for key, matches in sorted_groups(batches, keys):
             centres, firsts, lasts = cw.unpack(matches["window"].to_numpy())
-            if not cw.reach_depth(firsts, lasts, min_depth):
-                continue
-            familiar = cw.overlaps(firsts, lasts, rules.min_familiar).ravel()
-            columns = [matches[name].to_numpy() for name in ("source_id", "window", "source_window")]
-            alignments = list(rules.align(*(column[columns[0] != key[0]] for column in columns)))
-            if alignments or len(familiar):
-                start, end = max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words
-                yield *key, start, end, familiar, alignments
+            alignments = []
+            if cw.reach_depth(firsts, lasts, rules.min_agreeing):
+                columns = [matches[name].to_numpy() for name in ("source_id", "window", "source_window")]
+                alignments = list(rules.align(*(column[columns[0] != key[0]] for column in columns)))
+            start, end = max(centres.min() - rules.width + 1, 0), centres.max() + rules.min_words
+            yield *key, start, end, cw.overlaps(firsts, lasts, 1).ravel(), alignments
 
     def propose(batches: Batches) -> Batches:
         found = proposals(batches)
@@ -175,6 +182,70 @@ def _propose(shared: DataFrame, rules: cw.SpanRules) -> DataFrame:
     return map_batches(gathered.drop("min_hash"), propose, schema)
 
 
+def _shingle_codes(words: np.ndarray, rules: cw.SpanRules) -> np.ndarray:
+    """32 bits for each shingle. Those of a stretch's first and last, side by side, are its ``ends``."""
+    return (mix(hash_shingles(words.astype(np.uint64), rules.shingle_words)) >> 32).view(np.int64)
+
+
+def _ends_filter(spans: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size, as bytes, with a bit for each half of all ``ends`` and for their exclusive or."""
+    codes = spans.selectExpr("explode(array(shiftright(ends, 32), ends, shiftright(ends, 32) ^ ends)) AS code")
+    bits = codes.selectExpr(f"int(code & {_FILTER_BITS - 1}) AS bit")
+    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit & 63))")).toArrow()
+    words = np.zeros(_FILTER_BITS // 64, "<i8")
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return words.view(np.uint8)
+
+
+def _stretches(spans: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
+    """The first holder of every distinct stretch that has the ``ends`` of one of ``spans``, and of a few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_ends_filter(spans))
+
+    def is_wanted(codes: np.ndarray) -> np.ndarray:
+        return (wanted.value[(codes & _FILTER_BITS - 1) >> 3] >> (codes & 7).astype(np.uint8) & 1).view(bool)
+
+    def cut(batch: pa.RecordBatch) -> np.ndarray:
+        words = spaced_words(batch["text"])
+        codes = hash_words(words.values).astype(np.uint32)
+        shingles, owners, ids = _shingle_codes(codes, rules), words.owners, batch["doc_id"].to_numpy()
+        can_end, found = is_wanted(shingles), []
+        for length in rules.source_lengths:
+            reach = length - rules.shingle_words
+            starts = np.flatnonzero(can_end[reach:] & can_end[: len(can_end[reach:])])
+            starts = starts[is_wanted(shingles[starts] ^ shingles[starts + reach])]
+            starts = starts[owners[starts] == owners[starts + length - 1]]
+            weights = mix(np.arange(length, dtype=np.uint64)) | 1
+            contents = sum(codes[starts + place] * weight for place, weight in enumerate(weights)).view(np.int64)
+            ends, rows = shingles[starts] << 32 | shingles[starts + reach], owners[starts]
+            found.append([ends, contents, ids[rows], starts - words.bounds[rows], np.full(len(starts), length)])
+        return np.hstack(found)
+
+    outputs = "ends BIGINT, content BIGINT, source_id BIGINT, source_start INT, length INT"
+    held = map_texts(docs.drop("row_key"), cut, outputs).groupBy("ends", "content", "length")
+    return held.agg(F.min(F.struct("source_id", "source_start")).alias("first")).select("ends", "length", "first.*")
+
+
+def _propose_by_ends(spans: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
+    """Like ``_propose``, aligning ``spans`` and their surroundings with all earlier stretches of the same ``ends``."""
+    pairs = lookup(spans, _stretches(spans, docs, rules), ["ends"], "inner").where("source_id < doc_id")
+    shifts = f"array_distinct(array(source_start - start, source_start + length - start - {rules.min_words}))"
+    pairs = pairs.withColumns({"block": F.expr(f"start DIV {BLOCK_SPANS}"), "shifts": F.expr(shifts)})
+    aligned = pairs.groupBy("doc_id", "row_key", "block", "source_id", "shifts").agg(
+        F.greatest(F.min("start") - rules.min_words, F.lit(0)).alias("start"),
+        (F.max("start") + 2 * rules.min_words).alias("end"),
+    )
+    alignment = F.expr(
+        """struct(
+            source_id, greatest(start + array_min(shifts), 0) AS source_start, end + array_max(shifts) AS source_end,
+            flatten(transform(shifts, shift -> array(greatest(start, -shift), end, greatest(start + shift, 0)))) AS runs
+        )"""
+    )
+    blocks = aligned.groupBy("doc_id", "row_key", "block").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list(alignment).alias("alignments")
+    )
+    return blocks.withColumn("familiar", F.array().cast("array<bigint>"))
+
+
 def _word_codes(docs: DataFrame) -> DataFrame:
     """Each text as ``codes``, four bytes per word, so that SQL can cut out any run of words."""
 
@@ -187,7 +258,10 @@ def _word_codes(docs: DataFrame) -> DataFrame:
 
 
 def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataFrame:
-    """Each block's ``passages``, and the ``starts`` and ``fingerprints`` of familiar spans not found verbatim."""
+    """Each block's ``passages``, and the ``starts`` and ``fingerprints`` of familiar spans not found verbatim.
+
+    Their ``ends`` are null where the passages cover all their words.
+    """
     weights = mix(np.arange(rules.min_words, dtype=np.uint64)) | 1
 
     def verify(origin: int, codes: bytes, familiar: list[int], excerpts: list[dict] | None) -> Iterator[tuple]:
@@ -204,7 +278,13 @@ def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataF
             unmatched[verbatim + first - origin] = False
         starts = np.flatnonzero(unmatched)
         fingerprints = np.lib.stride_tricks.sliding_window_view(words, rules.min_words)[starts] @ weights
-        yield passages, (starts + origin).astype(np.int32), fingerprints.view(np.int64)
+        uncovered = np.ones(len(words), bool)
+        for start, end, _ in passages:
+            uncovered[start - origin : end - origin] = False
+        n_uncovered, shingles = np.append(0, uncovered.cumsum()), _shingle_codes(words, rules)
+        ends = (shingles[starts] << 32 | shingles[starts + rules.width - 1]).astype(object)
+        ends[n_uncovered[starts] == n_uncovered[starts + rules.min_words]] = None
+        yield passages, (starts + origin).astype(np.int32), fingerprints.view(np.int64), ends.tolist()
 
     alignments = proposals.select("row_key", "block", F.inline("alignments"))
     involved = proposals.select("doc_id").union(alignments.select("source_id"))
@@ -221,6 +301,6 @@ def _verify(proposals: DataFrame, docs: DataFrame, rules: cw.SpanRules) -> DataF
         blocks.join(excerpts, ["row_key", "block"], "left"),
         verify,
         ["start", "codes", "familiar", "excerpts"],
-        f"{_PASSAGES}, starts ARRAY<INT>, fingerprints ARRAY<BIGINT>",
+        f"{_PASSAGES}, starts ARRAY<INT>, fingerprints ARRAY<BIGINT>, ends ARRAY<BIGINT>",
         keep=["doc_id", "row_key"],
     )

@@ -95,6 +95,32 @@ def test_edited_passages_are_found_and_short_or_garbled_ones_are_not(spark):
     assert sum(map(len, covered.values())) >= 0.99 * sum(map(len, wanted.values()))
 
 
+def test_edited_copies_are_found_behind_earlier_excerpts_of_their_source(spark):
+    def spans(text):
+        words = text.split()
+        shingles = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        return [set(shingles[start : start + 46]) for start in range(len(shingles) - 45)]
+
+    rows, wanted = [], {}
+    # The excerpts and damaged copies are made up for the test.
+    for n in range(40):
+        words, first_id = prose(n, 70).split(), 100 * n
+        excerpts = [" ".join(words[start : start + 40]) for start in range(0, 31, 5)]
+        earlier = [f"{prose(f'{n} {k}', 9)} {text} {prose(f'{k}-{n}', 9)}" for k, text in enumerate(excerpts)]
+        earlier.append(" ".join(words))
+        middle = [["replaced", words[36]], ["inserted", *words[35:37]], [words[36]]][n % 3]
+        copy = [*words[:35], *middle, *words[37:]]
+        text = " ".join([prose(-n - 100, 10), *copy, "end"])
+        own = spans(text)
+        alike = [any(len(a & b) >= 0.8 * len(a | b) for a in spans(other) for b in own) for other in earlier]
+        assert alike == [False] * len(excerpts) + [True]
+        rows += enumerate([*earlier, text], first_id)
+        wanted[first_id + len(earlier)] = set(range(10, 10 + len(copy)))
+    covered = covered_words(spark, rows)
+    assert len(covered) == len(wanted)
+    assert covered == wanted
+
+
 def test_odd_rows_are_cut_and_the_first_occurrence_stays(spark):
     passage, long, monotone = prose(0, 50), prose(1, 60_000), "la " * 20_000
     rows = [(1, f"{long} {passage}"), *[(2, f"é😀 {passage.upper()}\nend")] * 2, (3, None), (4, ""), (None, passage)]
