@@ -2,11 +2,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from boxframe.llm import compact_windows
 from boxframe.llm.passages import cut_passages, find_repeated_passages
+from boxframe.workspace import materialize
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support.tables import assert_same_rows, load
 
@@ -121,6 +123,35 @@ def test_edited_copies_are_found_behind_earlier_excerpts_of_their_source(spark):
     assert covered == wanted
 
 
+@pytest.mark.parametrize("n_words", [49, 50, 51, 52])
+def test_one_edit_anywhere_inside_a_shortest_passage_is_found_behind_excerpts(spark, n_words):
+    rows, wanted = [], {}
+    # The excerpts and damaged copies are made up for the test.
+    for place in range(5, 45):
+        words, first_id = prose(place, n_words).split(), 10 * place
+        middle = ["edited"] if n_words <= 50 else []
+        copy = [*words[:place], *middle, *words[place + len(middle) - 50 :]]
+        texts = [words[:40] + prose(-place, 20).split(), prose(place + 100, 20).split() + words[-40:], words, copy]
+        rows += enumerate(map(" ".join, texts), first_id)
+        wanted[first_id + 3] = set(range(50))
+    assert covered_words(spark, rows) == wanted
+
+
+def test_texts_that_share_only_two_short_phrases_are_not_compared_pair_by_pair(spark, monkeypatch):
+    n_alignments = []
+
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        if "alignments" in stored.columns:
+            n_alignments.append(stored.selectExpr("explode(alignments)").count())
+        return stored
+
+    monkeypatch.setattr("boxframe.llm.passages.materialize", counting)
+    rows = [(n, f"{prose(-1, 12)} {prose(n, 30)} {prose(-2, 12)}") for n in range(200)]
+    assert covered_words(spark, rows) == {}
+    assert n_alignments and sum(n_alignments) <= 2 * len(rows)
+
+
 def test_odd_rows_are_cut_and_the_first_occurrence_stays(spark):
     passage, long, monotone = prose(0, 50), prose(1, 60_000), "la " * 20_000
     rows = [(1, f"{long} {passage}"), *[(2, f"é😀 {passage.upper()}\nend")] * 2, (3, None), (4, ""), (None, passage)]
