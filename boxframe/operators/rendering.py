@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from boxframe.formats.pixels import EDITS, resize, to_model_values, to_whole_values
+from boxframe.formats.pixels import EDITS, from_deltas, resize, to_deltas, to_model_values, to_whole_values
 from boxframe.operators.decoding import MAX_PIXELS, as_pixels, decode_images
 from boxframe.operators.screening import REASON
 from boxframe.tasks import Batches, flat_map, map_batches
@@ -43,9 +43,25 @@ def add_edit(images: DataFrame, edit: Callable, *arguments: Column | float, when
     return images.withColumn("edits", F.concat("edits", step) if "edits" in images.columns else step)
 
 
-def render_images(images: DataFrame, statistics: Statistics = NO_STATISTICS, max_pixels: int = MAX_PIXELS) -> DataFrame:
-    """Replace ``content`` and ``edits`` by ``pixels``: the result's RGB bytes in row, column, channel order."""
-    return _finish(decode_images(images, max_pixels), to_whole_values, statistics, "pixels")
+def render_images(
+    images: DataFrame, statistics: Statistics = NO_STATISTICS, max_pixels: int = MAX_PIXELS, deltas: bool = False
+) -> DataFrame:
+    """Replace ``content`` and ``edits`` by ``pixels``: the result's RGB bytes in row, column, channel order.
+
+    With ``deltas`` they come as ``pixel_deltas``, which take less room in a table. ``restore_pixels`` undoes that.
+    """
+    result = ("pixel_deltas", to_deltas) if deltas else ("pixels",)
+    return _finish(decode_images(images, max_pixels), to_whole_values, statistics, *result)
+
+
+def restore_pixels(images: DataFrame) -> DataFrame:
+    """Replace the ``pixel_deltas`` of images with a ``width`` by the very ``pixels`` that they were made from."""
+
+    def restore(deltas: bytes | None, width: int | None) -> Iterator[tuple]:
+        yield (deltas and from_deltas(np.frombuffer(deltas, np.uint8).reshape(-1, width, 3)).tobytes(),)
+
+    keep = images.drop("pixel_deltas").columns
+    return flat_map(images, restore, ["pixel_deltas", "width"], "pixels BINARY", keep)
 
 
 def preprocess_images(
@@ -99,7 +115,11 @@ def _serving_input(pixels: np.ndarray, side: int) -> np.ndarray:
 
 
 def _finish(
-    decoded: DataFrame, finish: Callable[[np.ndarray], np.ndarray], statistics: Statistics, result: str
+    decoded: DataFrame,
+    finish: Callable[[np.ndarray], np.ndarray],
+    statistics: Statistics,
+    result: str,
+    encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> DataFrame:
     outputs = [f"{REASON} STRING", *(f"{name} DOUBLE" for name in statistics.names), f"{result} BINARY"]
     nothing = (None,) * (len(outputs) - 1)
@@ -112,7 +132,7 @@ def _finish(
         for edit in edits or ():
             pixels = EDITS[edit["name"]](pixels, *edit["arguments"])
         pixels = finish(pixels)
-        yield None, *statistics.measure(pixels), pixels.tobytes()
+        yield None, *statistics.measure(pixels), encode(pixels).tobytes()
 
     inputs = ["raster", "edits", REASON]
     images = decoded if "edits" in decoded.columns else decoded.withColumn("edits", F.lit(None).cast("string"))

@@ -84,7 +84,8 @@ def build_training_inputs(spark: SparkSession, data_dir: str, output: str | None
         .transform(resize_to_shape, TRAINING_SIDE, TRAINING_SIDE)
         .transform(cap_boxes)
     )
-    rendered = render_and_store(inputs, Statistics(("mean_value",), lambda pixels: (mean_value(pixels),)), output)
+    statistics = Statistics(("mean_value",), lambda pixels: (mean_value(pixels),))
+    rendered = render_and_store(inputs, statistics, output, deltas=True)
     return rendered.selectExpr(
         *record, "n_boxes", "flipped", *_WINDOW_COLUMNS, "bigint(size(boxes)) AS n_kept", "mean_value"
     )

@@ -11,8 +11,8 @@ import pytest
 from boxframe.formats.pixels import scale_contrast, scale_saturation, shift_hue
 from boxframe.operators import augmentation as edits
 from boxframe.operators.images import boxed_images
-from boxframe.operators.rendering import NO_STATISTICS, render_images
-from boxframe.operators.resizing import pad_to_square, resize_to_range
+from boxframe.operators.rendering import NO_STATISTICS, render_images, restore_pixels
+from boxframe.operators.resizing import pad_to_square, resize_to_range, resize_to_shape
 from boxframe.operators.screening import accepted
 from boxframe.plans import augmentation, images
 from boxframe.sources.tables import read_table
@@ -20,7 +20,7 @@ from tests.support.evaluation import CORNERS, corners, finite
 from tests.support.files import parse_example, png_bytes, unframed
 from tests.support.imaging import decode_all, decoded, plain_resize
 from tests.support.manifests import job_files, readable_images
-from tests.support.tables import assert_same_rows, load, write_tables, written
+from tests.support.tables import assert_same_rows, edition, load, write_tables, written
 
 
 def training_boxes(data_dir):
@@ -35,6 +35,9 @@ def fitted_size(width, height, short_side, long_side):
 
 
 def stored_pixels(row):
+    if "pixel_deltas" in row:
+        deltas = np.frombuffer(row.pixel_deltas, np.uint8).reshape(row.height, row.width, 3)
+        return deltas.cumsum(axis=0).cumsum(axis=1) % 256
     return np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, 3)
 
 
@@ -147,6 +150,21 @@ def test_resizing_to_a_fixed_shape(spark, data_dir):
     assert_same_rows(images.resize_fixed_shape(spark, data_dir), expected, 1e-3)
 
 
+def test_resized_images_are_stored_without_loss_in_less_room(spark, tmp_path, output):
+    shades = np.random.default_rng(0).integers(-3, 4, (20, 24, 32, 3)).cumsum(axis=1).cumsum(axis=2) // 2 + 128
+    files = [(str(n), None, png_bytes(pixels.clip(0, 255))) for n, pixels in enumerate(shades)]
+    tables = write_tables(tmp_path, image_files=files, boxes=[{"path": path} for path, *_ in files])
+    images.resize_fixed_shape(spark, tables, output)
+    boxed = boxed_images(read_table(spark, tables, "boxes"), read_table(spark, tables, "image_files"))
+    images.render_and_store(resize_to_shape(boxed, 300, 300), NO_STATISTICS, f"{output} plain")
+    compact, plain = (edition(spark, folder) / "images" for folder in (output, f"{output} plain"))
+    restored = {row.path: row.pixels for row in restore_pixels(spark.read.parquet(str(compact))).collect()}
+    assert len(restored) == len(files)
+    assert restored == {row.path: row.pixels for row in spark.read.parquet(str(plain)).collect()}
+    n_compact, n_plain = (sum(file.stat().st_size for file in folder.glob("*.parquet")) for folder in (compact, plain))
+    assert n_compact < 0.7 * n_plain
+
+
 def test_resizing_with_the_aspect_kept(spark, data_dir):
     wanted = {row["path"] for row in load(data_dir, "boxes") if row["type"] == "VALIDATION"}
     expected = []
