@@ -81,3 +81,8 @@ def partition_folder(by: Sequence[str]) -> Column:
         return F.concat(F.lit(f"{column}="), F.when(value != "", value).otherwise(_EMPTY_PARTITION))
 
     return F.concat_ws("/", *map(folder, by))
+
+
+def partition_value(escaped: Column) -> Column:
+    """The text that stands after the '=' of a partition's folder, unescaped; null for an empty value."""
+    return F.when(~escaped.isin("", _EMPTY_PARTITION), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))

@@ -52,7 +52,7 @@ def split_manifest_folder(
         rows = materialize(csv_files.scan_manifest_csv(spark, pages, partitions), "pages")
         _write_splits(out, split_dataset(rows, PACKED_COLUMNS, by, seed=seed), by)
 
-    edition = build_once(spark, output, build, [pages], partitions=partitions, seed=seed)
+    edition = build_once(spark, output, build, [pages], csv_files.own_folders(pages), partitions=partitions, seed=seed)
     return spark.read.parquet(f"{edition}/reports/splits")
 
 

@@ -163,7 +163,8 @@ def split_folder_to_records(
 
     stored_images = _sources(data_dir, fetch_images)
     sources = stored_images and [*stored_images, *filter(None, [splits, tag_maps])]
-    edition = build_once(spark, output, build, sources, partitions=partitions, shard_bytes=shard_bytes)
+    walked = csv_files.own_folders(splits, tag_maps)
+    edition = build_once(spark, output, build, sources, walked, partitions=partitions, shard_bytes=shard_bytes)
     amounts = {"n_boxes": list_size("boxes"), "image_bytes": "image_bytes", "area_sum": area_sum("boxes")}
     totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
     return _read_back(spark, edition).groupBy(*by).agg(F.count("*").alias("n_records"), *totals)

@@ -1,8 +1,14 @@
 """Manifest and tag map CSV, both as files in storage and as file contents held in a table."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import itertools
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,8 +17,8 @@ from boxframe.functions.text import csv_fields, csv_records, or_empty
 from boxframe.operators.packing import PACKED_COLUMNS
 from boxframe.operators.skew import distribute, salted
 from boxframe.operators.splits import SPLITS
-from boxframe.sources.files import write_files
-from boxframe.sources.storage import qualify
+from boxframe.sources.files import read_files, walk_folder, write_files
+from boxframe.sources.storage import create_file, file_exists, list_names, qualify
 
 PAGE_SIZE = 200
 # The header of a tag map, and the dictionary column under each name.
@@ -20,6 +26,8 @@ TAG_MAP_COLUMNS = {"id": "tag_id", "labelMapId": "label_map_id", "name": "name"}
 
 _PAGES_PER_TASK = 50
 _SPLIT_ROWS_PER_TASK = 250_000
+# Marks a folder that was written here, whose files are therefore uncompressed and well formed.
+_MARKER = "_RFC4180"
 # RFC 4180 rather than Spark's defaults: quotes are doubled, and backslashes and outer spaces are ordinary text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -63,6 +71,11 @@ def folder_columns(partitions: str) -> StructType:
     return StructType.fromDDL(partitions) if partitions else StructType()
 
 
+def own_folders(*folders: str | None) -> list[str]:
+    """Those of the folders that this module has written."""
+    return [folder for folder in folders if folder and file_exists(f"{folder}/{_MARKER}")]
+
+
 def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], partitions: str = "") -> DataFrame:
     """Read the CSV files under a folder as text, bound by position; ``partitions`` declares its sub-folders in DDL.
 
@@ -70,6 +83,8 @@ def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], partition
     """
     fields = [StructField(name, StringType()) for name in columns]
     schema = StructType(fields + folder_columns(partitions).fields)
+    if partitions and own_folders(qualify(spark, folder)):
+        return _scan_own_csv(spark, qualify(spark, folder), columns, folder_columns(partitions)).fillna("")
     return spark.read.schema(schema).csv(folder, multiLine=True, **_DIALECT).fillna("")
 
 
@@ -90,26 +105,76 @@ def scan_tag_maps(spark: SparkSession, folder: str, partitions: str = "") -> Dat
 
 def write_manifest_pages(packed: DataFrame, folder: str, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> None:
     """Write each group's manifest to its own sub-folder, as files of at most ``page_size`` rows."""
-    rows = salted(packed, by, _PAGES_PER_TASK * page_size) if by else packed
-    _write_csv(rows.select(*by, *PACKED_COLUMNS), folder, by, maxRecordsPerFile=page_size)
+    rows = packed.select(*by, *PACKED_COLUMNS)
+    if not by:
+        rows.write.option("maxRecordsPerFile", page_size).csv(folder, emptyValue="", **_DIALECT)
+        return
+    place = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*PACKED_COLUMNS)) - 1
+    paged = salted(rows, by, _PAGES_PER_TASK * page_size, "_part").withColumn("_page", F.floor(place / page_size))
+    _write_csv(paged, folder, by, PACKED_COLUMNS, F.format_string("part-%05d-%05d.csv", "_part", "_page"))
 
 
 def write_split_csv(packed: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
     """Write each group's train, val and test rows to a ``split=<name>`` sub-folder. An empty one gets a header."""
     keys = [*by, "split"]
-    _write_csv(salted(packed, keys, _SPLIT_ROWS_PER_TASK).select(*keys, *PACKED_COLUMNS), folder, keys)
+    parts = salted(packed, keys, _SPLIT_ROWS_PER_TASK, "_part")
+    _write_csv(parts, folder, keys, PACKED_COLUMNS, F.format_string("part-%05d.csv", "_part"))
     lacking = F.array_except(F.lit(list(SPLITS)), F.collect_set("split"))
     empty = packed.groupBy(*by).agg(lacking.alias("splits")).withColumn("split", F.explode("splits"))
     files = empty.select(F.concat(paths.partition_folder(keys), F.lit("/part-00000.csv")).alias("file"))
-    header = ",".join(PACKED_COLUMNS).encode() + b"\n"
+    header = _header(PACKED_COLUMNS)
     write_files(files, qualify(packed.sparkSession, folder), lambda batch: [header] * len(batch)).count()
 
 
 def write_tag_map(tags: DataFrame, folder: str, by: Sequence[str]) -> None:
     """Write each dictionary as one file, in its ``pos`` order, since the last entry of a repeated id wins."""
     columns = [F.col(source).alias(name) for name, source in TAG_MAP_COLUMNS.items()]
-    _write_csv(distribute(tags, *by).sortWithinPartitions(*by, "pos").select(*by, *columns), folder, by)
+    entries = distribute(tags, *by).select(*by, "pos", *columns)
+    _write_csv(entries, folder, by, list(TAG_MAP_COLUMNS), F.lit("part-00000.csv"), order=["pos"])
+
+
+def _scan_own_csv(spark: SparkSession, folder: str, columns: Sequence[str], by: StructType) -> DataFrame:
+    """The tasks find and stream the files, so no list of all groups' folders is gathered in one place."""
+    n_columns = len(columns)
+
+    def parse(stream: BinaryIO) -> Iterator[list[str]]:
+        csv.field_size_limit(sys.maxsize)
+        records = csv.reader(io.TextIOWrapper(stream, "utf-8", "replace", newline=""))
+        for record in itertools.islice(filter(None, records), 1, None):
+            yield record[:n_columns] + [""] * (n_columns - len(record))
 
+    def value_of(field: StructField) -> Column:
+        escaped = F.regexp_extract("name", f"/{re.escape(field.name)}=([^/]*)/", 1)
+        return paths.partition_value(escaped).cast(field.dataType).alias(field.name)
 
-def _write_csv(rows: DataFrame, folder: str, by: Sequence[str], **options: int) -> None:
-    rows.write.options(**options).partitionBy(*by).csv(folder, emptyValue="", **_DIALECT)
+    files = walk_folder(spark, folder).withColumn("name", F.substr("path", F.lit(len(folder) + 1)))
+    files = distribute(files.where(~F.col("name").rlike(r"/\.|/_[^/=]*(/|\z)")), "path")
+    fields = {f"_field_{number}": name for number, name in enumerate(columns)}
+    rows = read_files(files.select("path", *map(value_of, by)), parse, ", ".join(f"{name} STRING" for name in fields))
+    return rows.select(*fields, *by.names).withColumnsRenamed(fields)
+
+
+def _header(columns: Sequence[str]) -> bytes:
+    return ",".join(columns).encode() + b"\n"
+
+
+def _write_csv(
+    rows: DataFrame, folder: str, by: Sequence[str], columns: Sequence[str], name: Column, order: Sequence[str] = ()
+) -> None:
+    """Write each row to the file ``name`` of its group. The rows of a file must lie in one partition.
+
+    The layout and the lines are those of Spark's partitioned writer. That one builds every folder a second time for
+    each task and has them all moved one by one, which takes far longer than writing where groups are many and small.
+    """
+    folder = qualify(rows.sparkSession, folder)
+    if list_names(folder):
+        raise FileExistsError(f"{folder} already holds files")
+    line = F.concat(F.to_csv(F.struct(*columns), {**_DIALECT, "header": False, "emptyValue": ""}), F.lit("\n"))
+    file = F.concat_ws("/", *([paths.partition_folder(by)] if by else []), name)
+    lines = rows.select(file.alias("file"), *order, line.cast("binary").alias("line"))
+    arranged = lines.sortWithinPartitions("file", *order)
+    written = write_files(arranged, folder, lambda batch: batch["line"].to_pylist(), header=_header(columns))
+    written.write.format("noop").mode("append").save()
+    for marker in (_MARKER, "_SUCCESS"):
+        with create_file(f"{folder}/{marker}"):
+            pass

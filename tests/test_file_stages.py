@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 from boxframe.plans import dataset_builds, manifest_files, record_builds, run_folders
+from boxframe.sources import csv_files
 from tests.support.files import csv_bytes, csv_rows, event_bytes, framed, parse_event, parse_example, unframed
 from tests.support.manifests import HEADER, exact_sizes, extent, readable_images, stored_area
 from tests.support.odd_tables import IMAGES
@@ -78,6 +79,26 @@ def test_the_stages_take_a_plain_folder_and_an_empty_split_gets_a_header(spark,
     assert run_folders.inspect_folder(spark, str(tmp_path / "absent")).collect() == []
 
 
+def test_grouped_pages_hold_what_spark_would_write_and_are_listed_by_the_tasks(spark, tmp_path):
+    texts = ["", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", "#a", "é+%2F/=:", "_a", "a\tb"]
+    rows = [(group or "none", *[text] * len(HEADER)) for group in texts for text in [*texts, "long" * 40_000]]
+    packed, ours, theirs = spark.createDataFrame(rows, ["group", *HEADER]), tmp_path / "ours", tmp_path / "theirs"
+    csv_files.write_manifest_pages(packed, str(ours), ["group"], page_size=5)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    packed.write.partitionBy("group").csv(str(theirs), header=True, escape='"', emptyValue="", **untrimmed)
+
+    def lines(folder):
+        files = folder.rglob("*.csv")
+        return Counter((file.parent.name, line) for file in files for line in file.read_bytes().split(b"\n")[1:-1])
+
+    assert lines(ours) == lines(theirs)
+    pages = spark.read.csv(str(ours), header=True, escape='"', multiLine=True).groupBy("_metadata.file_path").count()
+    assert {page["count"] for page in pages.collect()} == {3, 5}
+    scanned = csv_files.scan_manifest_csv(spark, str(ours), "group STRING")
+    assert_same_rows(scanned.select(*packed.columns), rows)
+    assert scanned.inputFiles() == []
+
+
 def test_run_folders_are_counted_from_storage(spark, data_dir, output):
     counts, steps = defaultdict(Counter), defaultdict(list)
     for file in load(data_dir, "job_files"):
