@@ -26,6 +26,8 @@ MIN_SCORE = 1e-8
 # The box coder divides a centre's offset and the log of a size by these.
 _CENTRE_SCALE, _SIZE_SCALE = 10, 5
 _IMAGES_PER_PART = 128
+# The survivors are nearly always among this many best candidates, which spares sorting the others.
+_SHORTLIST = 5 * MAX_DETECTIONS
 
 
 def is_whole_network() -> Column:
@@ -63,17 +65,21 @@ class Network:
     def detect(self, pixels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The columns of ``DETECTED`` for the best boxes that suppression leaves, best first."""
         boxes, scores = self._candidates(self._grid(pixels))
-        anchors, classes = np.nonzero((scores > MIN_SCORE) & (boxes[2:] > boxes[:2]).all(axis=0)[:, None])
-        order = np.argsort(-scores[anchors, classes], kind="stable")
-        kept = order[greedy.first_survivors(classes[order], boxes[:, anchors[order]], MAX_OVERLAP, MAX_DETECTIONS)]
+        usable = np.flatnonzero((scores > MIN_SCORE) & (boxes[2:] > boxes[:2]).all(axis=0)[:, None])
+        for n_best in (_SHORTLIST, len(usable)):
+            anchors, classes = np.divmod(usable[_best_first(scores.take(usable), n_best)], scores.shape[1])
+            kept = greedy.first_survivors(classes, boxes.take(anchors, axis=1), MAX_OVERLAP, MAX_DETECTIONS)
+            if len(kept) == MAX_DETECTIONS or len(anchors) == len(usable):
+                break
         anchors, classes = anchors[kept], classes[kept]
         return anchors, self._label_ids[classes], scores[anchors, classes], *boxes.take(anchors, axis=1)
 
     def _grid(self, pixels: np.ndarray) -> np.ndarray:
         values = to_model_values(resize(pixels, self._input_size, self._input_size).astype(float))
         for number, (kernel, stride, weights, bias) in enumerate(self._layers):
-            margin = (kernel // 2, kernel // 2)
-            padded = np.pad(np.maximum(values, 0) if number else values, (margin, margin, (0, 0)))
+            side, inside = len(values) + kernel - 1, slice(kernel // 2, kernel // 2 + len(values))
+            padded = np.zeros((side, side, values.shape[2]))
+            padded[inside, inside] = np.maximum(values, 0) if number else values
             patches = np.lib.stride_tricks.sliding_window_view(padded, (kernel, kernel, padded.shape[2]))
             patches = patches[::stride, ::stride]
             values = patches.reshape(*patches.shape[:2], -1) @ weights + bias
@@ -91,6 +97,13 @@ class Network:
         return boxes.reshape(-1, 4).T, scores.reshape(-1, len(self._label_ids))
 
 
+def _best_first(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores and of all that tie with them. Equal scores keep their order."""
+    lowest = np.partition(scores, -count)[-count] if count < len(scores) else -np.inf
+    best = np.flatnonzero(scores >= lowest)
+    return best[np.argsort(-scores[best], kind="stable")]
+
+
 def apply_networks(
     listed: DataFrame, networks: DataFrame, image_files: DataFrame, max_pixels: int = MAX_PIXELS
 ) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 _MAX_PASSES = 512
 # Below this limit nearly any two boxes may conflict, however they differ in size and place.
 _MIN_SEARCHABLE_OVERLAP = 0.05
+_ROWS_PER_STEP = 128
 
 
 def overlap(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -53,13 +54,25 @@ def suppress(groups: np.ndarray, boxes: np.ndarray, max_overlap: float, max_kept
 
 
 def first_survivors(groups: np.ndarray, boxes: np.ndarray, max_overlap: float, count: int) -> np.ndarray:
-    """The first ``count`` rows that survive, over all groups. Only as many rows are looked at as it takes."""
-    seen = 2 * count
-    while True:
-        survivors = np.flatnonzero(suppress(groups[:seen], boxes[:, :seen], max_overlap, count))
-        if len(survivors) >= count or seen >= len(groups):
-            return survivors[:count]
-        seen *= 3
+    """The first ``count`` rows that survive, over all groups. Only as many rows are looked at as it takes.
+
+    Each step compares a few more rows, all at once, with one another and with the survivors so far.
+    """
+    survivors = np.empty(0, np.intp)
+    for start in range(0, len(groups), _ROWS_PER_STEP):
+        new = np.arange(start, min(start + _ROWS_PER_STEP, len(groups)))
+        rows = np.concatenate([survivors, new])
+        better, worse = np.divmod(np.flatnonzero((groups[rows, None] == groups[new]) & (rows[:, None] < new)), len(new))
+        better, worse = rows[better], new[worse]
+        conflicts = overlap(boxes.take(worse, axis=1), boxes.take(better, axis=1)) > max_overlap
+        ousted = set()
+        for winner, loser in zip(better[conflicts].tolist(), worse[conflicts].tolist()):
+            if winner not in ousted:
+                ousted.add(loser)
+        survivors = np.concatenate([survivors, np.delete(new, np.fromiter(ousted, np.intp) - start)])
+        if len(survivors) >= count:
+            break
+    return survivors[:count]
 
 
 def match(
