@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from boxframe.formats.exact_pixels import pack, resize_exactly, unpack
 from boxframe.formats.pixels import EDITS, from_deltas, resize, to_deltas, to_model_values, to_whole_values
 from boxframe.operators.decoding import MAX_PIXELS, as_pixels, decode_images
 from boxframe.operators.screening import REASON
@@ -65,14 +66,43 @@ def restore_pixels(images: DataFrame) -> DataFrame:
 
 
 def preprocess_images(
-    images: DataFrame, side: int = SERVING_SIDE, statistics: Statistics = NO_STATISTICS, max_pixels: int = MAX_PIXELS
+    images: DataFrame,
+    side: int = SERVING_SIDE,
+    statistics: Statistics = NO_STATISTICS,
+    max_pixels: int = MAX_PIXELS,
+    deltas: bool = False,
 ) -> DataFrame:
-    """Replace ``content`` by ``values``: the served model's little-endian 32-bit floats, by row, column and channel."""
+    """Replace ``content`` by ``values``: the served model's little-endian 32-bit floats, by row, column and channel.
+
+    With ``deltas`` they come as ``value_deltas``, exact numbers that take less room in a table; see ``restore_values``.
+    Either way, ``statistics`` describe the floats that ``score_images`` hands to a model.
+    """
+    if deltas and "edits" in images.columns:
+        raise ValueError("deltas need whole pixel values, which images with edits may not have")
 
     def serving_values(pixels: np.ndarray) -> np.ndarray:
         return _serving_input(pixels, side).astype("<f4", copy=False)
 
-    return _finish(decode_images(images, max_pixels), serving_values, statistics, "values")
+    def value_deltas(pixels: np.ndarray) -> np.ndarray:
+        return pack(resize_exactly(pixels, side, side))
+
+    decoded = decode_images(images, max_pixels)
+    if not deltas:
+        return _finish(decoded, serving_values, statistics, "values")
+    of_values = Statistics(statistics.names, lambda pixels: statistics.measure(serving_values(pixels)))
+    return _finish(decoded, np.asarray, of_values, "value_deltas", value_deltas)
+
+
+def restore_values(images: DataFrame) -> DataFrame:
+    """Replace ``value_deltas`` by ``values``, each the 32-bit float nearest to the exact result.
+
+    Those made without ``deltas`` come from arithmetic on floats, and differ from these by less than a millionth.
+    """
+
+    def restore(deltas: bytes | None) -> Iterator[tuple]:
+        yield (deltas and unpack(deltas).model_values().tobytes(),)
+
+    return flat_map(images, restore, ["value_deltas"], "values BINARY", images.drop("value_deltas").columns)
 
 
 def score_images(

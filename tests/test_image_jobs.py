@@ -8,10 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from boxframe.formats.exact_pixels import pack, resize_exactly, unpack
 from boxframe.formats.pixels import scale_contrast, scale_saturation, shift_hue
 from boxframe.operators import augmentation as edits
 from boxframe.operators.images import boxed_images
-from boxframe.operators.rendering import NO_STATISTICS, render_images, restore_pixels
+from boxframe.operators.rendering import (
+    NO_STATISTICS,
+    add_edit,
+    preprocess_images,
+    render_images,
+    restore_pixels,
+    restore_values,
+)
 from boxframe.operators.resizing import pad_to_square, resize_to_range, resize_to_shape
 from boxframe.operators.screening import accepted
 from boxframe.plans import augmentation, images
@@ -112,7 +120,8 @@ def test_preprocessing(spark, data_dir):
 
 def test_preprocessed_values_are_stored_by_row_column_and_channel(spark, odd_dir, default_output):
     images.preprocess_images(spark, odd_dir)
-    stored = {row.path: row["values"] for row in written(spark, default_output, "images") if row.reason is None}
+    table = spark.read.parquet(str(edition(spark, default_output) / "images"))
+    stored = {row.path: row["values"] for row in restore_values(table).collect() if row.reason is None}
     assert stored.keys() == decoded(odd_dir).keys()
     for path, values in stored.items():
         expected = plain_resize(decoded(odd_dir)[path], 224, 224).ravel() / 127 - 1
@@ -121,6 +130,55 @@ def test_preprocessed_values_are_stored_by_row_column_and_channel(spark, odd_dir
     assert reasons == {"unreadable_image": 3, "undecodable_image": 1}
 
 
+def test_values_of_enlarged_images_take_a_fraction_of_the_room_of_floats(spark, tmp_path, output):
+    noise = np.random.default_rng(0).integers(0, 256, (20, 23, 31, 3))
+    tables = write_tables(tmp_path, image_files=[(str(n), None, png_bytes(pixels)) for n, pixels in enumerate(noise)])
+    assert [row.n_values for row in images.preprocess_images(spark, tables, output).collect()] == [224 * 224 * 3] * 20
+    n_bytes = sum(file.stat().st_size for file in edition(spark, output).rglob("*.parquet"))
+    assert n_bytes < 0.1 * 20 * 224 * 224 * 3 * 4
+
+
+def test_stored_values_and_their_summary_agree_with_plain_values(spark, odd_dir, output):
+    spots = {row.path: row.spot_green for row in images.preprocess_images(spark, odd_dir, output).collect()}
+    table = spark.read.parquet(str(edition(spark, output) / "images"))
+    restored = {row.path: row["values"] for row in restore_values(table).collect()}
+    plain = preprocess_images(read_table(spark, odd_dir, "image_files")).collect()
+    assert {path: values is None for path, values in restored.items()} == {row.path: bool(row.reason) for row in plain}
+    grids = {row.path: np.frombuffer(row["values"], "<f4").reshape(224, 224, 3) for row in plain if not row.reason}
+    assert all(abs(np.frombuffer(restored[path], "<f4") - grid.ravel()).max() < 1e-6 for path, grid in grids.items())
+    assert spots == {path: float(grid[100, 60, 1]) for path, grid in grids.items()} != {}
+
+
+@pytest.mark.parametrize(
+    ("height", "width", "side"),
+    [(1, 1, 224), (23, 31, 224), (224, 224, 224), (375, 501, 224), (3, 999, 224), (9, 7, 1), (4, 6, 1459)],
+)
+def test_packed_values_are_the_nearest_floats_at_any_size(height, width, side):
+    noise = np.random.default_rng(0).integers(0, 256, (height, width, 3), np.uint8)
+    for pixels in (noise, np.zeros_like(noise), np.full_like(noise, 255)):
+        resized = resize_exactly(pixels, side, side)
+        restored = unpack(pack(resized).tobytes())
+        assert restored.denominator == resized.denominator and np.array_equal(restored.numerators, resized.numerators)
+        values = restored.model_values()
+        assert (abs(values - (plain_resize(pixels, side, side) / 127 - 1)) <= abs(np.spacing(values)) / 2 + 1e-12).all()
+
+
+def test_differences_that_wrap_around_are_restored():
+    board = (np.indices((1447, 1449, 3)).sum(axis=0) % 2 * 255).astype(np.uint8)
+    resized = resize_exactly(board, 1450, 1448)
+    assert 255 * resized.denominator < 2**31 < 2 * int(resized.numerators.max())
+    assert np.array_equal(unpack(pack(resized).tobytes()).numerators, resized.numerators)
+
+
+def test_edited_images_are_preprocessed_without_rounding(spark):
+    pixels = np.random.default_rng(0).integers(0, 256, (5, 7, 3), np.uint8)
+    edited = add_edit(spark.createDataFrame([(png_bytes(pixels),)], "content BINARY"), scale_contrast, 0.3)
+    expected = plain_resize(scale_contrast(pixels, 0.3), 224, 224).ravel() / 127 - 1
+    assert np.allclose(np.frombuffer(preprocess_images(edited).first()["values"], "<f4"), expected, atol=1e-5)
+    with pytest.raises(ValueError, match="whole pixel values"):
+        preprocess_images(edited, deltas=True)
+
+
 def test_scoring(spark, data_dir):
     expected = []
     for path, pixels in decoded(data_dir).items():
