@@ -94,6 +94,26 @@ def test_copies_with_a_word_inserted_or_deleted_are_found_as_by_trying_every_win
     assert_same_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_no_text_is_shuffled_when_the_suspects_are_too_many_to_broadcast(spark, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(5)])
+    found = find_contamination(docs, table(spark, "benchmark", [(7, prose(2, 30))]))
+    found.explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(text|words)#", columns) for columns in shuffled)
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), [(2, 7, 1.0)])
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10**7])
+def test_copies_of_a_row_add_nothing_to_its_similarity(spark, max_broadcast_rows):
+    words = prose(0, 24).split()
+    most, half = (" ".join(["one", "two", *words[:size]]) for size in (22, 14))
+    docs = documents(spark, [(1, most), (1, half), (None, most), (2, half), (3, None), (4, "")] * 3)
+    benchmark = table(spark, "benchmark", [(7, " ".join(words))])
+    found = find_contamination(docs, benchmark, max_broadcast_rows=max_broadcast_rows)
+    assert_same_rows(found.select("doc_id", "item_id", "similarity", "start_word"), [(1, 7, 0.9, 0), (None, 7, 0.9, 0)])
+
+
 def test_odd_rows_and_items(spark):
     item = prose(0, 20)
     benchmark = table(spark, "benchmark", [(1, item), (1, item), (2, item), (3, None), (4, "?!"), (None, prose(1, 20))])
