cap_detections: drop copies while ranking, in one shuffle instead of two

Symptom: Capping 38 MB of detections wrote and read 148 MB of shuffle.
Evidence: All 3.3 million rows were shuffled to remove copies (72 MB) and again by image (76 MB); the first shuffle scattered each image, so the limit per task cut almost nothing.
Fix: Copies share a dense rank and only the first of each is kept, so the scan tasks limit each image and feed the one shuffle by image. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 503 s, shuffle 1.79 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2633 -> 1551 s, shuffle 11.50 -> 3.42 GB, spill 2.79 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 648 -> 494 s, shuffle 1.79 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -58,14 +58,21 @@ def ground_truth(boxes: DataFrame, label_map: DataFrame, split: str = "validatio
 
 
 def cap_detections(
-    detections: DataFrame, per_class: int = MAX_DETECTIONS, per_image: int = MAX_DETECTIONS, by: Sequence[str] = RUN
+    detections: DataFrame,
+    per_class: int = MAX_DETECTIONS,
+    per_image: int = MAX_DETECTIONS,
+    by: Sequence[str] = RUN,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Keep an image's best detections of each class, and the best of those; add ``class_rank`` and ``image_rank``."""
+    """Keep an image's best detections of each class, and the best of those; add ``class_rank`` and ``image_rank``.
+
+    With ``drop_copies``, an image's rows with the same ``det_id``, class and score count once.
+    """
     caps = [(per_class, [*by, "path", "label_id"], "class_rank"), (per_image, [*by, "path"], "image_rank")]
     capped = detections
     # If the image's cap implies the class's, the ranks are the same in either order, and this one saves a shuffle.
-    for k, group, place in caps if per_class < per_image else reversed(caps):
-        capped = top_k(capped, k, group, _best_first(), place)
+    for step, (k, group, place) in enumerate(caps if per_class < per_image else reversed(caps)):
+        capped = top_k(capped, k, group, [*_best_first(), "label_id"], place, drop_copies and step == 0)
     return capped.select(*detections.columns, "class_rank", "image_rank")
 
 

@@ -42,14 +42,23 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFram
     return winners.select(*(name if name in by else f"_row.{name}" for name in rows.columns))
 
 
-def top_k(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column | str], place: str) -> DataFrame:
+def top_k(
+    rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column | str], place: str, drop_copies: bool = False
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
     Up to ``MAX_PARTIAL_TOP_K``, Spark limits each group within every task before the shuffle, so a hot group sends
     ``k`` rows per task. For a larger ``k``, one task sorts the whole group.
+
+    With ``drop_copies``, rows of a group that tie in ``order`` count once. That takes no further shuffle or sort, but
+    a task sends its copies of the ``k`` rows along.
     """
-    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(place) <= k).withColumn(place, F.col(place).cast("long"))
+    group = Window.partitionBy(*by).orderBy(*order)
+    number = F.dense_rank() if drop_copies else F.row_number()
+    best = rows.withColumn(place, number.over(group)).where(F.col(place) <= k)
+    if drop_copies:
+        best = best.withColumn("_first", F.lag(place, 1, 0).over(group) < F.col(place)).where("_first").drop("_first")
+    return best.withColumn(place, F.col(place).cast("long"))
 
 
 def running(

@@ -29,7 +29,7 @@ def cap_detections(
 ) -> DataFrame:
     """Each image's best detections per class and in all, with their ranks."""
     usable = detections.usable_detections(read_table(spark, data_dir, "detections"))
-    return detections.cap_detections(usable.select(*_SCORED).distinct(), per_class, per_image)
+    return detections.cap_detections(usable.select(*_SCORED), per_class, per_image, drop_copies=True)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,19 @@ def test_the_two_caps_are_separate(spark, tmp_path):
     assert_same_rows(matched.select("det_id"), [row[:1] for row in expected])
 
 
+@pytest.mark.parametrize(("per_class", "third"), [(2, (4, "a", 8, 1, 3)), (3, (3, "a", 7, 3, 3))])
+def test_copies_take_no_room_under_a_cap_and_odd_rows_keep_their_ranks(spark, tmp_path, per_class, third):
+    copied = [(1, 1, "a", 7, 0.9)] * 5 + [(2, 1, "a", 7, 0.9), (3, 1, "a", 7, 0.8), (4, 1, "a", 8, 0.7)] * 2
+    without_keys = [(5, None, None, 7, 0.5), (None, None, None, 7, 0.5)] * 2
+    one_id = [(6, 1, "b", 7, 0.5), (6, 1, "b", 8, 0.5), (6, 1, "b", 7, 0.4), (6, 1, "c", 7, 0.5)]
+    unusable = [(7, 1, "a", None, 1.0), (8, 1, "a", 7, None), (9, 1, "a", 7, math.nan)]
+    rows = [(*row, 0.0, 0.0, 1.0, 1.0) for row in copied + without_keys + one_id + unusable]
+    capped = detections.cap_detections(spark, write_tables(tmp_path, detections=rows), per_class, per_image=3)
+    expected = [(1, "a", 7, 1, 1), (2, "a", 7, 2, 2), third, (None, None, 7, 1, 1), (5, None, 7, 2, 2)]
+    expected += [(6, "b", 7, 1, 1), (6, "b", 8, 1, 2), (6, "b", 7, 2, 3), (6, "c", 7, 1, 1)]
+    assert_same_rows(capped.select("det_id", "path", "label_id", "class_rank", "image_rank"), expected)
+
+
 def test_class_average_precision(spark, data_dir):
     assert_same_rows(evaluation.class_average_precision(spark, data_dir), expected_class_scores(data_dir))
 

@@ -137,6 +137,14 @@ def test_top_k_and_latest_reduce_before_the_shuffle(skewed, capsys):
     assert "partial_max_by" in final_plan(latest(skewed, ["key"], ["id"]), capsys)
 
 
+@pytest.mark.parametrize(("per_class", "n_shuffles"), [(100, 1), (10, 2)])
+def test_capping_limits_each_task_first_and_needs_no_shuffle_for_copies(spark, odd_dir, capsys, per_class, n_shuffles):
+    detections.cap_detections(spark, odd_dir, per_class).explain()
+    *later_stages, scan_stage = capsys.readouterr().out.split("Exchange")
+    assert len(later_stages) == n_shuffles
+    assert f"{per_class}, Partial" in scan_stage
+
+
 @pytest.mark.parametrize(
     "job",
     [
