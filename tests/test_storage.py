@@ -1,3 +1,5 @@
+import gc
+import weakref
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boxframe.operators.screening import fail_on_rejected, flag
 from boxframe.sources import editions
+from boxframe.sources.files import walk_folder, write_files
 from boxframe.sources.job_output import current_output, job_output
 from boxframe.sources.storage import create_file, file_exists, list_names, qualify
 from boxframe.sources.stored_tables import AppendTable, KeyedTable
@@ -14,6 +17,32 @@ from boxframe.workspace import materialize, shared_folder, temporary_tables
 from tests.support.tables import assert_same_rows, written
 
 
+def test_file_tasks_collect_their_own_garbage_without_going_over_their_imports(spark, tmp_path):
+    def describe_collector(batch):
+        class Cycle:
+            pass
+
+        cycle = Cycle()
+        cycle.itself, watched = cycle, weakref.ref(cycle)
+        del cycle
+        gc.collect()
+        module = vars(pa)
+        visited = any(found is module for found in gc.get_objects())
+        return [f"imports visited: {visited}, garbage left: {watched() is not None}".encode()]
+
+    write_files(spark.sql("SELECT 'state' AS file"), str(tmp_path), describe_collector).collect()
+    assert (tmp_path / "state").read_text() == "imports visited: False, garbage left: False"
+
+
+def test_null_empty_and_repeated_pieces_are_written_and_listed(spark, tmp_path):
+    rows = [("a", None), ("b", b""), ("c/d", b"x"), ("c/d", None), ("c/d", b"x")]
+    pieces = spark.createDataFrame(rows, "file STRING, piece BINARY").coalesce(1)
+    for some in (pieces.where("file IS NULL"), pieces):
+        write_files(some, str(tmp_path), lambda batch: batch["piece"].to_pylist()).collect()
+    expected = [(f"file:{tmp_path}/{name}", size) for name, size in [("a", 0), ("b", 0), ("c/d", 2)]]
+    assert_same_rows(walk_folder(spark, str(tmp_path)), expected)
+
+
 def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, output):
     def run(n, report):
         with job_output(spark, output) as out:
