@@ -77,8 +77,10 @@ def partition_folder(by: Sequence[str]) -> Column:
         return F.when(character.rlike(_ESCAPED_IN_FOLDERS), escaped).otherwise(character)
 
     def folder(column: str) -> Column:
-        value = F.array_join(F.transform(F.split(F.col(column).cast("string"), ""), escape), "")
-        return F.concat(F.lit(f"{column}="), F.when(value != "", value).otherwise(_EMPTY_PARTITION))
+        text = F.col(column).cast("string")
+        escaped = F.array_join(F.transform(F.split(text, ""), escape), "")
+        value = F.when(text.rlike(_ESCAPED_IN_FOLDERS), escaped).when(text != "", text).otherwise(_EMPTY_PARTITION)
+        return F.concat(F.lit(f"{column}="), value)
 
     return F.concat_ws("/", *map(folder, by))
 

@@ -31,7 +31,7 @@ from boxframe.sources.job_output import (
     published_or_plain,
 )
 from boxframe.sources.label_maps import export_label_map
-from boxframe.sources.record_sets import describe_shard_sets, read_image_records, write_image_records
+from boxframe.sources.record_sets import IMAGE_DETAILS, describe_shard_sets, read_image_records, write_image_records
 from boxframe.sources.tables import RUN, VERSION, VERSION_FOLDERS, read_table, scan_box_table, table_path
 from boxframe.sources.tfrecords import SHARD_BYTES, plan_shards
 from boxframe.workspace import materialize
@@ -167,7 +167,7 @@ def split_folder_to_records(
     edition = build_once(spark, output, build, sources, walked, partitions=partitions, shard_bytes=shard_bytes)
     amounts = {"n_boxes": list_size("boxes"), "image_bytes": "image_bytes", "area_sum": area_sum("boxes")}
     totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
-    return _read_back(spark, edition).groupBy(*by).agg(F.count("*").alias("n_records"), *totals)
+    return _read_back(spark, edition, details=()).groupBy(*by).agg(F.count("*").alias("n_records"), *totals)
 
 
 def resume_record_build(
@@ -242,5 +242,5 @@ def _write(out: JobOutput, plan: DataFrame, images: DataFrame | None, by: Sequen
     out.report("shard_sets", describe_shard_sets(shards, by))
 
 
-def _read_back(spark: SparkSession, edition: str) -> DataFrame:
-    return read_image_records(spark.read.parquet(f"{edition}/shards").where("n_records > 0"))
+def _read_back(spark: SparkSession, edition: str, details: Sequence[str] = IMAGE_DETAILS) -> DataFrame:
+    return read_image_records(spark.read.parquet(f"{edition}/shards").where("n_records > 0"), details)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions import paths
-from boxframe.operators.examples import build_examples, example_boxes
+from boxframe.operators.examples import BOX_FEATURES, build_examples, example_boxes
 from boxframe.operators.images import attach_images, probe_images, route_images
 from boxframe.operators.screening import fail_on_rejected, flag
 from boxframe.operators.skew import distribute
-from boxframe.sources.tfrecords import read_examples, write_tfrecords
+from boxframe.sources.tfrecords import features, read_examples, write_tfrecords
 from boxframe.workspace import materialize
 
+IMAGE_DETAILS = ("filename", "height", "width", "format")
+
 
 def write_image_records(
     plan: DataFrame, image_files: DataFrame | None, folder: str, by: Sequence[str] = ()
@@ -42,12 +44,16 @@ def describe_shard_sets(shards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_image_records(shards: DataFrame) -> DataFrame:
-    """Read listed shards back, one row per record with its ``boxes``. Any damage is an error."""
+def read_image_records(shards: DataFrame, details: Sequence[str] = IMAGE_DETAILS) -> DataFrame:
+    """Read listed shards back, one row per record with its ``boxes``. Any damage is an error.
+
+    Spark cannot prune what the Python reader decodes, so ask only for the image ``details`` that are used.
+    """
     files = distribute(shards.drop("n_records", "n_bytes"), "path")
-    return fail_on_rejected(example_boxes(read_examples(files))).select(
+    needed = features("image/encoded", *BOX_FEATURES.values(), *(f"image/{name}" for name in details))
+    return fail_on_rejected(example_boxes(read_examples(files, needed))).select(
         *files.columns,
-        *(F.col(f"image/{name}").alias(name) for name in ("filename", "height", "width", "format")),
+        *(F.col(f"image/{name}").alias(name) for name in details),
         F.md5("image/encoded").alias("image_md5"),
         F.length("image/encoded").cast("long").alias("image_bytes"),
         "boxes",

@@ -68,10 +68,10 @@ class _Feature(NamedTuple):
         values = [as_text(value) for value in values] if self.is_text else values[:]
         return values if self.is_list else next(iter(values), None)
 
-    def write(self, value: Any, example: Any) -> None:
+    def write(self, value: Any, add_entry: Callable[..., Any]) -> None:
         if value is not None:
             values = value if self.is_list else [value]
-            stored = getattr(example.features.feature.add(key=self.name.encode()).value, self.kind)
+            stored = getattr(add_entry(key=self.name.encode()).value, self.kind)
             stored.SetInParent()
             stored.value.extend([text.encode() for text in values] if self.is_text else values)
 
@@ -178,12 +178,16 @@ def write_tfrecords(
     """
     declared = [_Feature.of(column) for column in schema]
 
+    def serialize(values: Sequence[Any]) -> bytes:
+        example = new_message("Example")
+        add_entry = example.features.feature.add
+        for feature, value in zip(declared, values):
+            feature.write(value, add_entry)
+        return example.SerializeToString()
+
     def encode(batch: pa.RecordBatch) -> Iterator[bytes | None]:
         for place, *values in python_rows(batch, ["place", *schema.names]):
-            example = new_message("Example")
-            for feature, value in zip(declared, values):
-                feature.write(value, example)
-            yield None if place is None else frame(example.SerializeToString())
+            yield None if place is None else frame(serialize(values))
 
     arranged = arrange_by_file(plan, ["place"])
     examples = (complete(arranged) if complete else arranged).select("file", "place", *keep, *schema.names)

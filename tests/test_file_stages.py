@@ -3,8 +3,11 @@
 import json
 from collections import Counter, defaultdict
 
+import pytest
+
 from boxframe.plans import dataset_builds, manifest_files, record_builds, run_folders
 from boxframe.sources import csv_files
+from boxframe.sources.files import write_files
 from tests.support.files import csv_bytes, csv_rows, event_bytes, framed, parse_event, parse_example, unframed
 from tests.support.manifests import HEADER, exact_sizes, extent, readable_images, stored_area
 from tests.support.odd_tables import IMAGES
@@ -99,6 +102,34 @@ def test_grouped_pages_hold_what_spark_would_write_and_are_listed_by_the_tasks(s
     assert scanned.inputFiles() == []
 
 
+@pytest.mark.parametrize(
+    ("write", "unnamed", "n_shuffles"),
+    [
+        (csv_files.write_manifest_pages, [None, ""], 2),
+        (csv_files.write_split_csv, [None], 1),
+        (csv_files.write_split_csv, [""], 1),
+    ],
+)
+def test_csv_rows_are_not_shuffled_to_learn_the_size_of_their_group(
+    spark, tmp_path, monkeypatch, capsys, write, unnamed, n_shuffles
+):
+    def explain_and_write(arranged, *arguments, **options):
+        if "line" in arranged.columns:
+            arranged.explain()
+        return write_files(arranged, *arguments, **options)
+
+    monkeypatch.setattr(csv_files, "write_files", explain_and_write)
+    groups, texts = (*unnamed, "plain", "a/b"), (None, "x", "x")
+    rows = [(group, "train", *[text] * len(HEADER)) for group in groups for text in texts]
+    write(spark.createDataFrame(rows, ["group", "split", *HEADER]), str(tmp_path), ["group"])
+
+    folders = {folder.name for folder in tmp_path.glob("group=*")}
+    assert folders == {"group=__HIVE_DEFAULT_PARTITION__", "group=plain", "group=a%2Fb"}
+    scanned = csv_files.scan_manifest_csv(spark, str(tmp_path), "group STRING")
+    assert_same_rows(scanned.select("group", "path"), [(group or "", path or "") for group, _, path, *_ in rows])
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == n_shuffles
+
+
 def test_run_folders_are_counted_from_storage(spark, data_dir, output):
     counts, steps = defaultdict(Counter), defaultdict(list)
     for file in load(data_dir, "job_files"):
